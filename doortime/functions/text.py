@@ -13,10 +13,10 @@ MISSING_LITERALS = ("", "NaN", "nan", "None", "conditions NaN")
 # The narrower list that the source system writes for a field it did not log; the missing-value reports use it.
 ABSENT_LITERALS = ("", "NaN", "conditions NaN")
 
-# Accepted shapes of a number, a day-month-year date and a clock time. The first group is the part that counts.
-DECIMAL_PATTERN = r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?)"
-DATE_PATTERN = r"([0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4})"
-CLOCK_PATTERN = r"((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(?::[0-9]{2})?"
+# Accepted shapes of a number, a day-month-year date and a clock time.
+DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
+DATE_PATTERN = r"[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}"
+CLOCK_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-9]{2})?"
 
 
 def literal(text: str) -> str:
@@ -35,8 +35,12 @@ def identifier(name: str) -> str:
 
 
 def trimmed(text: str) -> str:
-    """``text`` without Unicode white space at either end; SQL's plain ``trim`` removes spaces only."""
-    return f"btrim(trim({text}), {literal(WHITE_SPACE)})"
+    """``text`` without Unicode white space at either end.
+
+    Plain ``trim`` removes spaces only but is several times faster, so it serves wherever it leaves visible ends.
+    """
+    plain = f"trim({text})"
+    return f"IF({_ends_between(plain, '!', '}')}, {plain}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def trimmed_or_empty(text: str) -> str:
@@ -58,26 +62,49 @@ def null_if_missing(trimmed_text: str) -> str:
     return f"IF({trimmed_text} IN ({literals(MISSING_LITERALS)}), NULL, {trimmed_text})"
 
 
-def matched(text: str, pattern: str) -> str:
-    """The first group of ``pattern`` if it matches all of ``text`` but for white space around it, else null."""
-    return f"nullif(regexp_extract({text}, r'^{SPACE_PATTERN}*+{pattern}{SPACE_PATTERN}*+\\z', 1), '')"
+def to_number(text: str) -> str:
+    """Raw ``text`` as a double if, but for padding, it has the shape of ``DECIMAL_PATTERN``.
+
+    A bare cast also accepts '2d', '4.5f', 'NaN' and '0x1p3'. It cannot err on text that has no 'x' and begins and
+    ends with a digit, sign or point, so the usual value skips the slower pattern.
+    """
+    plain = f"trim({text})"
+    is_usual = f"{_ends_between(plain, '+', '9')} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    matched = f"regexp_substr(btrim({text}, {literal(WHITE_SPACE)}), r'^{DECIMAL_PATTERN}\\z')"
+    return f"try_cast(IF({is_usual}, {plain}, {matched}) AS DOUBLE)"
 
 
-def to_number(text: str) -> str:
-    """Raw ``text`` as a double. The pattern keeps out '2d', '4.5f' and 'NaN', which a bare cast accepts."""
-    return f"CAST({matched(text, DECIMAL_PATTERN)} AS DOUBLE)"
+def to_date(trimmed_text: str) -> str:
+    """The date that day-month-year text names; null for another shape or a day that does not exist."""
+    day, month, year = (_piece(trimmed_text, "-", number) for number in (1, 2, -1))
+    return _if_shaped(trimmed_text, DATE_PATTERN, f"try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE)")
+
+
+def to_minute_of_day(trimmed_text: str) -> str:
+    """Minutes since midnight for 'H:MM' or 'HH:MM'; seconds may follow and are ignored."""
+    hour, minute = (f"CAST({_piece(trimmed_text, ':', number)} AS INT)" for number in (1, 2))
+    return _if_shaped(trimmed_text, CLOCK_PATTERN, f"{hour} * 60D + {minute}")
+
+
+def without_prefix(trimmed_text: str, word: str) -> str:
+    """``trimmed_text`` without one leading ``word`` and the white space that must follow it."""
+    has_one_space = f"{trimmed_text} >= {literal(f'{word} !')} AND {trimmed_text} < {literal(f'{word} ~')}"
+    stripped = f"regexp_replace({trimmed_text}, r'^\\Q{word}\\E{SPACE_PATTERN}+', '')"
+    return f"IF({has_one_space}, substr({trimmed_text}, {len(word) + 2}), {stripped})"
 
 
-def date_of(day_month_year: str) -> str:
-    """The date that a match of ``DATE_PATTERN`` names; null if there is no such day."""
-    return f"try_cast(concat_ws('-', reverse(split({day_month_year}, '-'))) AS DATE)"
+def _ends_between(text: str, low: str, high: str) -> str:
+    """Whether the first and the last character lie in an ASCII range; compares bytes and decodes nothing."""
+    last_byte = f"substr(CAST({text} AS BINARY), -1)"
+    first = f"{text} >= {literal(low)} AND {text} < {literal(chr(ord(high) + 1))}"
+    return f"{first} AND {last_byte} >= X'{ord(low):x}' AND {last_byte} <= X'{ord(high):x}'"
 
 
-def minute_of_day(clock: str) -> str:
-    """Minutes since midnight for a match of ``CLOCK_PATTERN``."""
-    return f"CAST(substring_index({clock}, ':', 1) AS INT) * 60D + CAST(substring_index({clock}, ':', -1) AS INT)"
+def _piece(text: str, separator: str, number: int) -> str:
+    """The piece of ``text`` with this ``number`` counted from 1, or the last one for -1."""
+    up_to = f"substring_index({text}, '{separator}', {number})"
+    return up_to if abs(number) == 1 else f"substring_index({up_to}, '{separator}', -1)"
 
 
-def without_prefix(text: str, word: str) -> str:
-    """``text`` without one leading ``word`` and the white space that must follow it."""
-    return f"regexp_replace({text}, r'^\\Q{word}\\E{SPACE_PATTERN}+', '')"
+def _if_shaped(text: str, pattern: str, value: str) -> str:
+    return f"IF({text} RLIKE r'^{pattern}\\z', {value}, NULL)"

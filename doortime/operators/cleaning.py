@@ -93,21 +93,20 @@ def _with_minutes(orders: DataFrame) -> DataFrame:
 
 
 def _typed(orders: DataFrame) -> DataFrame:
-    """Give every order field its type: first cut out the part of the text that counts, then convert it."""
-    cut, convert = {}, {}
-    for name, data_type in ((f.name, f.dataType) for f in orders.schema if f.name in ORDER_FIELDS):
-        is_text = isinstance(data_type, StringType)
-        if name in NUMBER_FIELDS:
-            cut[name] = text.to_number(name) if is_text else f"CAST({name} AS DOUBLE)"
-        elif name in TIME_FIELDS:
-            cut[name] = text.matched(name, text.CLOCK_PATTERN) if is_text else name
-            convert[name] = text.minute_of_day(name) if is_text else f"CAST({name} AS DOUBLE)"
-        elif name == DATE_FIELD:
-            cut[name] = text.matched(name, text.DATE_PATTERN) if is_text else name
-            convert[name] = text.date_of(name) if is_text else f"CAST({name} AS DATE)"
+    """Give every order field its type. Text is trimmed in one step and read in the next."""
+    first, second = {}, {}
+    for name in set(ORDER_FIELDS).intersection(orders.columns):
+        is_text = isinstance(orders.schema[name].dataType, StringType)
+        if name not in (*NUMBER_FIELDS, *TIME_FIELDS, DATE_FIELD):
+            first[name], second[name] = text.trimmed(f"CAST({name} AS STRING)"), text.null_if_missing(name)
+        elif not is_text:
+            first[name] = f"CAST({name} AS {'DATE' if name == DATE_FIELD else 'DOUBLE'})"
+        elif name in NUMBER_FIELDS:
+            second[name] = text.to_number(name)
         else:
-            cut[name], convert[name] = text.trimmed(f"CAST({name} AS STRING)"), text.null_if_missing(name)
-    return _rewrite(_rewrite(orders, cut), convert)
+            first[name] = text.trimmed(name)
+            second[name] = text.to_date(name) if name == DATE_FIELD else text.to_minute_of_day(name)
+    return _rewrite(_rewrite(orders, first), second)
 
 
 def _repaired(name: str, limits: CleaningLimits) -> str:
