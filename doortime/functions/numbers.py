@@ -26,11 +26,12 @@ def finite_or_null(number: str) -> str:
 
 
 def magnitude_cell(number: str, cells_per_doubling: int) -> str:
-    """Number the cell of a logarithmic grid that a finite ``number`` lies in; cells are ordered as their numbers.
+    """Number the cell of a logarithmic grid that ``number`` lies in; cells are ordered as their numbers.
 
     The grid is fixed, so cells can be counted in a first pass, before anything is known about the data.
     """
-    steps = f"floor((log2(abs({number})) + 1100) * {cells_per_doubling})"
+    # The binary exponent of every finite double but 0 lies between -1100 and 1100.
+    steps = f"floor((least(log2(abs({number})), 1100) + 1100) * {cells_per_doubling})"
     return f"IF({number} = 0, 0L, CAST(signum({number}) AS BIGINT) * {steps})"
 
 

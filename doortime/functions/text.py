@@ -40,7 +40,7 @@ def trimmed(text: str) -> str:
     Plain ``trim`` removes spaces only but is several times faster, so it serves wherever it leaves visible ends.
     """
     plain = f"trim({text})"
-    return f"IF({_ends_between(plain, '!', '}')}, {plain}, btrim({text}, {literal(WHITE_SPACE)}))"
+    return f"IF({_ends_between(plain, '!', '}')}, {plain}, {_fully_trimmed(text)})"
 
 
 def trimmed_or_empty(text: str) -> str:
@@ -70,7 +70,7 @@ def to_number(text: str) -> str:
     """
     plain = f"trim({text})"
     is_usual = f"{_ends_between(plain, '+', '9')} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-    matched = f"regexp_substr(btrim({text}, {literal(WHITE_SPACE)}), r'^{DECIMAL_PATTERN}\\z')"
+    matched = f"regexp_substr({_fully_trimmed(text)}, r'^{DECIMAL_PATTERN}\\z')"
     return f"try_cast(IF({is_usual}, {plain}, {matched}) AS DOUBLE)"
 
 
@@ -93,6 +93,12 @@ def without_prefix(trimmed_text: str, word: str) -> str:
     return f"IF({has_one_space}, substr({trimmed_text}, {len(word) + 2}), {stripped})"
 
 
+def _fully_trimmed(text: str) -> str:
+    # Whole-stage code generation would put all fields of an order into one method, too long for the JVM to compile.
+    # A projection that holds a lambda gets one method per field instead, and runs about twice as fast.
+    return f"transform(array({text}), padded -> btrim(padded, {literal(WHITE_SPACE)}))[0]"
+
+
 def _ends_between(text: str, low: str, high: str) -> str:
     """Whether the first and the last character lie in an ASCII range; compares bytes and decodes nothing."""
     last_byte = f"substr(CAST({text} AS BINARY), -1)"

@@ -1,5 +1,5 @@
 """Regression models that train on Spark: a median, ridge regression, boosted trees and a neural network.
 
-Cross-validation fits one model per fold, and experiments fit many variants. Each family therefore trains all of
-its fits together, so that they share every pass over the rows; see ``doortime.models.fitting``.
+Cross-validation fits one model per split. Every model fits all of its splits together, so that they share each
+pass over the rows; ``doortime.models.fitting`` has the interfaces.
 """

@@ -5,7 +5,7 @@ numbers, so their sum over blocks, and with it the model, does not depend on the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,8 +17,9 @@ _MAGNITUDES = (np.arange(_FIRST_CODE, _LAST_CODE + 1, dtype=np.int32) << _DROPPE
 RESIDUAL_GRID = np.concatenate([-_MAGNITUDES[::-1], [0.0], _MAGNITUDES])
 
 # A row weighs _ROW_WEIGHT plus its gradient, so one weighted count yields both the rows and the gradient sum.
-# That is exact for blocks of up to 2**18 rows with whole-number gradients of at most MAX_GRADIENT.
-MAX_GRADIENT = 2.0**14
+# That is exact for up to MAX_BLOCK_ROWS rows with whole-number gradients of at most _MAX_GRADIENT.
+MAX_BLOCK_ROWS = 2**18
+_MAX_GRADIENT = 2.0**14
 _ROW_WEIGHT = 2.0**34
 
 # A nominal level's mean gradient is shrunk as if it had this many more rows, which calms rare levels.
@@ -55,7 +56,14 @@ def total_effect(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     return effect
 
 
-def gradient_histograms(trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+def whole_gradient(standardised_residual: np.ndarray) -> np.ndarray:
+    """The gradient of the squared loss in thousandths of the target's spread."""
+    return np.clip(np.rint(1000 * standardised_residual), -_MAX_GRADIENT, _MAX_GRADIENT)
+
+
+def gradient_histograms(
+    trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
     """Row count and gradient sum for each leaf of each tree and each bin of each feature: ``[2, leaf, bin]``."""
     starts = np.cumsum([0, *(tree.n_leaves for tree in trees)])
     n_leaves = starts[-1]
@@ -63,7 +71,7 @@ def gradient_histograms(trees: Sequence[Tree], bins: np.ndarray, widths: np.ndar
     weights = np.tile(gradient + _ROW_WEIGHT, len(trees))
     cell = np.empty_like(leaf)
     weighed = [
-        np.bincount(np.add(leaf, column * n_leaves, out=cell).ravel(), weights, width * n_leaves)
+        np.bincount(np.add(leaf, column.astype(np.intp) * n_leaves, out=cell).ravel(), weights, width * n_leaves)
         for column, width in zip(bins, widths)
     ]
     weighed = np.concatenate(weighed).reshape(-1, n_leaves).T
@@ -71,7 +79,9 @@ def gradient_histograms(trees: Sequence[Tree], bins: np.ndarray, widths: np.ndar
     return np.stack([rows, weighed - rows * _ROW_WEIGHT]).astype(np.int64)
 
 
-def deepen(tree: Tree, histogram: np.ndarray, widths: np.ndarray, n_ordered: int, max_leaves: int, min_rows: int) -> Tree:
+def deepen(
+    tree: Tree, histogram: np.ndarray, widths: np.ndarray, n_ordered: int, max_leaves: int, min_rows: int
+) -> Tree:
     """Split the leaves of ``tree`` once more, best gain first, as far as ``max_leaves`` allows.
 
     The first ``n_ordered`` features are cut between neighbouring bins, with missing values on the better side.
@@ -124,5 +134,11 @@ def leaf_medians(counts: np.ndarray) -> np.ndarray:
     return np.where(n_rows.ravel() > 0, (RESIDUAL_GRID[lower] + RESIDUAL_GRID[upper]) / 2, 0.0)
 
 
-def with_values(tree: Tree, values: np.ndarray) -> Tree:
-    return replace(tree, values=values)
+def residual_sums(leaf: np.ndarray, n_leaves: int, residual: np.ndarray) -> np.ndarray:
+    """The rows and the summed residual of each leaf."""
+    return np.stack([np.bincount(leaf, minlength=n_leaves), np.bincount(leaf, residual, n_leaves)])
+
+
+def leaf_means(sums: np.ndarray) -> np.ndarray:
+    """The mean residual of each leaf, given its ``residual_sums``; 0 for an empty leaf."""
+    return sums[1] / np.maximum(sums[0], 1)

@@ -56,6 +56,11 @@ def labelled(orders: DataFrame) -> DataFrame:
     return _with_minutes(orders).withColumn("y", F.expr(f"explode(IF({numbers.is_finite('y')}, array(y), NULL))"))
 
 
+def unlabelled(orders: DataFrame) -> DataFrame:
+    """The raw orders that ``labelled`` sets aside, unchanged."""
+    return orders.where(f"{numbers.is_finite(_minutes(orders))} IS NOT TRUE")
+
+
 def cleaning_losses(orders: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count per raw field the values that cleaning finds missing, cannot read, rules out, keeps and flips."""
     fields = [name for name in ORDER_FIELDS if name in orders.columns]
@@ -84,12 +89,14 @@ def _outcome(name: str, limits: CleaningLimits) -> str:
     )
 
 
-def _with_minutes(orders: DataFrame) -> DataFrame:
+def _minutes(orders: DataFrame) -> str:
     if isinstance(orders.schema[RAW_TARGET].dataType, StringType):
-        minutes = text.to_number(f"replace({RAW_TARGET}, '(min)', '')")
-    else:
-        minutes = f"CAST({RAW_TARGET} AS DOUBLE)"
-    return orders.selectExpr("*", f"{minutes} AS y").drop(RAW_TARGET)
+        return text.to_number(f"replace({RAW_TARGET}, '(min)', '')")
+    return f"CAST({RAW_TARGET} AS DOUBLE)"
+
+
+def _with_minutes(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr(f"* EXCEPT ({RAW_TARGET})", f"{_minutes(orders)} AS y")
 
 
 def _typed(orders: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """How numbers are distributed: summaries, histograms and box plots, for whole tables or per group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions import text
-from doortime.functions.windows import over
-from doortime.operators.joins import join_back, side_by_side
-from doortime.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles, sketched_quantiles
+from doortime.operators.joins import join_back, side_by_side, stage_with_size
+from doortime.operators.profile import Profile
+from doortime.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from doortime.sources.scratch import stage
+from doortime.sources.tables import small_table
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -22,42 +23,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return counted.selectExpr(f"array({text.literals(columns)})[position] AS feature", "value", *by, "count AS n")
 
 
-def describe_counts(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float] = MEDIAN) -> DataFrame:
-    """Summarise values that occur ``n`` times each; ``counts`` is scanned several times.
-
-    Gives ``n``, ``n_null``, ``mean``, ``squares`` (summed squared deviations), ``min``, ``max`` and the quantiles.
-    """
-    # Spark's stable variance takes no weights, so values of equal weight are pooled first and the pools combined.
-    pools = counts.groupBy(*keys, "n").agg(
-        F.expr("n * count(value) AS size"),
-        F.expr("n * count_if(value IS NULL) AS n_null"),
-        *(F.expr(f"{function}(value) AS {function}") for function in ("avg", "var_pop", "min", "max")),
-    )
-    centred = pools.selectExpr("*", f"try_divide(sum(size * avg) {over(keys)}, sum(size) {over(keys)}) AS mean")
-    moments = centred.groupBy(*keys).agg(
-        F.expr("sum(size) AS n"),
-        F.expr("sum(n_null) AS n_null"),
-        F.expr("IF(min(min) = max(max), min(min), max(mean)) AS mean"),
-        F.expr("IF(min(min) = max(max), 0, sum(size * (var_pop + (avg - mean) * (avg - mean)))) AS squares"),
-        F.expr("min(min) AS min"),
-        F.expr("max(max) AS max"),
-    )
-    return side_by_side([moments, exact_quantiles(counts, keys, wanted, weight="n")], keys)
-
-
 def feature_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Centre, spread, range and missing share of each column; nothing is filled in."""
-    described = describe_counts(stage(value_counts(rows, columns), "value-counts"), ["feature"])
-    return described.selectExpr(
-        "feature",
-        "n",
-        "mean",
-        "IF(n < 2, NULL, sqrt(squares / (n - 1))) AS std",
-        "min",
-        "median",
-        "max",
-        "n_null / (n + n_null) AS missing_share",
-    )
+    """Centre, spread, range and missing share of each column; nothing is filled in. ``rows`` is scanned twice."""
+    profile = Profile(rows.withColumn("fold", F.lit(0)), columns, splits=[{0}])
+    lines = [
+        (name, column.n, column.mean, column.sample_std, column.min, median, column.max, column.n_null / column.n_rows)
+        for name, column, median in zip(columns, profile.distributions[0], profile.medians()[0])
+        if column.n_rows
+    ]
+    measures = ", ".join(f"{name} double" for name in ("mean", "std", "min", "median", "max", "missing_share"))
+    return small_table(rows.sparkSession, lines, f"feature string, n bigint, {measures}")
 
 
 def sketched_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,9 +71,9 @@ def histogram(rows: DataFrame, value: str, n_bins: int, per: str | None = None)
     ranges = values.groupBy(*keys).agg(
         F.expr("count(*) AS n"), F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
-    ranges = stage(ranges.where("n > 0"), "histogram-ranges")
+    ranges, size = stage_with_size(ranges.where("n > 0"), "histogram-ranges")
     if per:
-        bounded = join_back(values, ranges, per)
+        bounded = join_back(values, ranges, per, size)
     else:
         bounded = values.withColumns({edge: ranges.select(edge).scalar() for edge in ("low", "high")})
     position = f"least(CAST(floor(({n_bins} * (value - low)) / (high - low)) AS INT), {n_bins - 1})"
@@ -118,9 +93,10 @@ def box_plots(rows: DataFrame, value: str, per: str) -> DataFrame:
     """Per group: count, quartiles, and whiskers at the farthest values within 1.5 interquartile ranges of the box."""
     counts = stage(rows.groupBy(per, F.expr(f"{value} AS value")).count(), "value-counts")
     sizes = counts.groupBy(per).agg(F.expr("sum(count) AS n"))
-    boxes = stage(side_by_side([sizes, exact_quantiles(counts, [per], QUARTILES, weight="count")], [per]), "boxes")
+    quartiles = exact_quantiles(counts, [per], QUARTILES, weight="count")
+    boxes, size = stage_with_size(side_by_side([sizes, quartiles], [per]), "boxes")
     return (
-        join_back(counts, boxes, per)
+        join_back(counts, boxes, per, size)
         .groupBy(per, *QUARTILES)
         .agg(
             F.expr("sum(count) AS n"),

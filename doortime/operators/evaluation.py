@@ -80,9 +80,10 @@ def leaderboard(predictions: DataFrame, tie_order: Sequence[str] = ()) -> DataFr
     return board.selectExpr("*", f"row_number() OVER (ORDER BY mae, {tie}) AS place")
 
 
-def winner(board: DataFrame) -> str | None:
-    """The name at place 1 of a leaderboard; ``None`` if it is empty."""
-    best = board.where("place = 1").select("model_name").first()
+def winner(predictions: DataFrame) -> str | None:
+    """The name at place 1 of the leaderboard; ``None`` if no row can be scored."""
+    errors = error_sums(scored(predictions), ["model_name"]).selectExpr("model_name", *metrics.from_sums(["mae"]))
+    best = errors.orderBy("mae", "model_name").first()
     return best.model_name if best else None
 
 

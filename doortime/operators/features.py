@@ -1,8 +1,8 @@
 """The 26 model features of an order. Like cleaning, they depend on nothing but the order itself."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions import numbers, text
@@ -56,8 +56,16 @@ def featurize(orders: DataFrame, keep: Sequence[str] = (), limits: CleaningLimit
 
 def blank_features(features: DataFrame, names: Iterable[str]) -> DataFrame:
     """Make the named features constant (0, or 'unknown' for text), so that no model can learn from them."""
-    names = checked_features(names)
-    return features.withColumns({name: F.lit(0.0 if name in NUMERIC_FEATURES else UNKNOWN) for name in names})
+    return features.withColumns({name: _blank(name) for name in checked_features(names)})
+
+
+def with_ablations(features: DataFrame, variants: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row once per ``variant``, with that variant's features blanked; ``features`` is computed only once."""
+    blanked = {}
+    for name in checked_features(name for names in variants.values() for name in names):
+        is_hidden = F.col("variant").isin([variant for variant, names in variants.items() if name in names])
+        blanked[name] = F.when(is_hidden, _blank(name)).otherwise(F.col(name))
+    return features.select(F.explode(F.lit(list(variants))).alias("variant"), "*").withColumns(blanked)
 
 
 def checked_features(names: Iterable[str]) -> tuple[str, ...]:
@@ -73,3 +81,7 @@ def feature_kinds(columns: Iterable[str] = FEATURES) -> dict[str, int]:
     present = set(columns)
     kinds = {"numeric": NUMERIC_FEATURES, "ordinal": (TRAFFIC,), "nominal": NOMINAL_FEATURES}
     return {kind: len(present.intersection(names)) for kind, names in kinds.items()}
+
+
+def _blank(name: str) -> Column:
+    return F.lit(0.0 if name in NUMERIC_FEATURES else UNKNOWN)

@@ -3,38 +3,41 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from doortime.session import shuffle_partitions
+from doortime.sources.scratch import stage_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> str:
     """The size of a row in memory, for tables of numbers, text and arrays of numbers."""
-    parts = [str(8 + 8 * len(table.columns))]
+    parts = [f"{8 + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             parts.append(f"coalesce(octet_length({field.name}) + 8, 0)")
         elif isinstance(field.dataType, ArrayType):
             parts.append(f"coalesce(8 * array_size({field.name}) + 16, 0)")
-    return F.expr(" + ".join(parts))
+    return " + ".join(parts)
 
 
-def table_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+def stage_with_size(table: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Store ``table`` and give its size in memory, as ``join_back`` needs it."""
+    staged, measured = stage_and_measure(table, label, size=f"sum({row_bytes(table)})")
+    return staged, measured["size"] or 0
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, key: str, size_bytes: int | None = None) -> DataFrame:
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, size_bytes: int) -> DataFrame:
     """Left-join facts about each value of ``key`` back onto the rows that they were aggregated from.
 
     ``per_key`` has one row per value, with the number of its rows in ``n``, and should be cheap to scan again.
-    It is broadcast if it is small, as measured here unless the caller knows ``size_bytes``. Otherwise the join
-    is salted: the rows of a frequent value are dealt out over as many tasks as their number calls for.
+    It is broadcast if its measured ``size_bytes`` allow. Otherwise the join is salted: the rows of a frequent
+    value are dealt out over as many tasks as their number calls for.
     """
-    if (table_bytes(per_key) if size_bytes is None else size_bytes) <= MAX_BROADCAST_BYTES:
+    if size_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(per_key.drop("n")), key, "left")
 
     tasks = shuffle_partitions(rows.sparkSession)
@@ -45,7 +48,7 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: str, size_bytes: int | N
     ways = F.expr(f"coalesce(_ways, IF({key} IS NULL, {4 * tasks}, 1))")
     salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
     copies = dealt.withColumn("_salt", F.expr("explode(sequence(0, greatest(_ways, 1) - 1))"))
-    return salted.drop("_ways").join(copies.drop("_ways"), [key, "_salt"], "left").drop("_salt")
+    return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doortime.functions import numbers
 from doortime.functions.windows import over
 from doortime.operators.joins import join_null_safe
-from doortime.sources.scratch import stage
+from doortime.sources.scratch import stage_and_measure
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -27,28 +27,41 @@ _SUBCELLS = 4096
 _CELLS_PER_DOUBLING = 128
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], weight: str = "1L") -> DataFrame:
+def grid_cell(value: str) -> str:
+    """The cell of the fixed grid that ``value`` lies in; a cell is about half a percent of its values wide."""
+    return numbers.magnitude_cell(value, _CELLS_PER_DOUBLING)
+
+
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], weight: str = "1L"
+) -> DataFrame:
     """Quantiles of the column ``value`` per group, interpolated linearly between neighbouring values.
 
     ``wanted`` maps output columns to probabilities, and ``weight`` says how often each row counts. Nulls are
     ignored; a group of nothing else has no row. ``values`` is scanned once if ties settle every position, twice
     for up to about 10^8 distinct values per group, and once more for each further factor of 4,096.
     """
-    largest = numbers.double(1.7976931348623157e308)
-    cell = numbers.magnitude_cell(f"greatest(least(value, {largest}), -{largest})", _CELLS_PER_DOUBLING)
-    values = values.where("value IS NOT NULL").selectExpr(*keys, "value", f"{weight} AS weight", f"{cell} AS cell")
+    values = values.where("value IS NOT NULL")
+    values = values.selectExpr(*keys, "value", f"{weight} AS weight", f"{grid_cell('value')} AS cell")
     cells = _count(values, [*keys, "cell"]).selectExpr(
         "*", f"sum(n) {over(keys)} AS total", f"sum(n) {over(keys, ['cell'])} - n AS before"
     )
-    spans = _holding(cells, wanted)
-    while True:
-        spans = stage(spans, "quantile-spans")
-        open_rows = spans.where("low < high").agg(F.max("n")).first()[0]
-        if open_rows is None:
-            return _interpolate(spans, keys, wanted)
+    return resolve_spans(values, *_staged(_holding(cells, wanted)), keys, wanted)
+
+
+def resolve_spans(
+    values: DataFrame, spans: DataFrame, open_rows: int, keys: Sequence[str], wanted: Mapping[str, float]
+) -> DataFrame:
+    """Finish a selection whose first count is done.
+
+    ``values`` has ``value``, ``weight`` and ``cell``. ``spans`` are the cells that hold the wanted positions, with
+    their ``low`` and ``high`` value, their ``n`` rows, and the group's rows ``before`` them and in ``total``.
+    ``open_rows`` is the greatest ``n`` of a span that holds different values, or 0.
+    """
+    while open_rows:
         spans = _holding(_narrow(values, spans, keys), wanted).unionByName(spans.where("low = high"))
-        if open_rows <= MAX_SORTED_ROWS:
-            return _interpolate(spans, keys, wanted)
+        spans, open_rows = _staged(spans) if open_rows > MAX_SORTED_ROWS else (spans, 0)
+    return _interpolate(spans, keys, wanted)
 
 
 def sketched_quantiles(value: str, wanted: Mapping[str, float]) -> list[str]:
@@ -57,6 +70,11 @@ def sketched_quantiles(value: str, wanted: Mapping[str, float]) -> list[str]:
     return [f"{sketch}[{position}] AS {name}" for position, name in enumerate(wanted)]
 
 
+def _staged(spans: DataFrame) -> tuple[DataFrame, int]:
+    staged, measured = stage_and_measure(spans, "quantile-spans", open_rows="max(IF(low < high, n, 0))")
+    return staged, measured["open_rows"] or 0
+
+
 def _count(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(*map(F.expr, ("sum(weight) AS n", "min(value) AS low", "max(value) AS high")))
 

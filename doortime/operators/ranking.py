@@ -1,6 +1,6 @@
 """Row numbers, running totals and ranks over groups of any size.
 
-A window sorts each group in one task. Here a group is cut into ranges of its order instead: windows run within
+A window sorts each group in one task. Here a group is cut into ranges of its order instead: tasks count within
 the ranges, and a small table of range totals supplies what came before each range.
 """
 
@@ -11,62 +11,66 @@ from pyspark.sql import functions as F
 
 from doortime.functions.windows import over
 from doortime.operators.joins import join_back, join_null_safe, row_bytes
-from doortime.session import shuffle_partitions
-from doortime.sources.scratch import stage
+from doortime.sources.scratch import stage, stage_and_measure
 
-RANGE = "_range"
-_MAX_RANGE_BITS = 18
+# A table that is known to have no more rows than this is left to a plain window.
+MAX_WINDOW_ROWS = 250_000
 
 
-def with_place(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``, counting each group's rows from 1 in ``order``."""
-    ranged = _in_ranges(rows, keys, order)
-    return with_place_in_ranges(ranged, range_offsets(ranged, keys, {"rows": "1L"}), order, keys).drop("rows_total")
+def with_place(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
+    """Add ``place``, counting each group's rows from 1 in ``order``. Pass ``n_rows`` if it is known."""
+    if _is_small(n_rows):
+        return rows.selectExpr("*", f"CAST(row_number() {over(keys, order)} AS BIGINT) AS place")
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return with_place_in_runs(ordered.withColumn("_range", F.spark_partition_id()), ["_range"], keys).drop("_range")
 
 
-def with_shuffled_place(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``place``, counting from 1 in a seeded random order, and ``rows_total``.
+def with_place_in_runs(rows: DataFrame, run: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``place`` to rows that tasks see in unbroken, ordered runs, which in turn sort by the columns ``run``."""
+    serial = stage(rows.withColumn("_serial", F.monotonically_increasing_id()), "runs")
+    runs = serial.groupBy(*keys, *run).agg(F.expr("count(*) AS size"), F.expr("max(_serial) AS last"))
+    shifts = stage(runs.selectExpr(*keys, *run, f"sum(size) {over(keys, run)} - last AS _shift"), "run-offsets")
+    return join_null_safe(serial, shifts, [*keys, *run]).select(*rows.columns, F.expr("_serial + _shift AS place"))
 
-    The order is that of a hash of the unique ``key``, so it does not depend on how the rows are stored, and a
-    repeated task gives the same places. Hashes are uniform, so their leading bits make balanced ranges.
-    """
-    bits = min((16 * shuffle_partitions(rows.sparkSession)).bit_length(), _MAX_RANGE_BITS)
-    draw = f"xxhash64({int(seed)}L, {key})"
-    ranged = rows.selectExpr("*", f"shiftright({draw}, {64 - bits}) AS {RANGE}")
-    # One row of three numbers for each of at most 2**18 ranges.
-    offsets = F.broadcast(range_offsets(ranged, (), {"rows": "1L"}))
-    return with_place_in_ranges(ranged, offsets, [draw, key])
 
+def with_place_by_number(rows: DataFrame, number: str, per: str | None = None) -> DataFrame:
+    """Add ``place`` by a whole ``number`` that is unique, overall or ``per`` group.
 
-def with_place_in_ranges(
-    ranged: DataFrame, offsets: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``place`` to rows that carry their ``RANGE``, given the ``range_offsets`` of the weight 'rows'."""
-    numbered = ranged.selectExpr("*", f"row_number() {over([*keys, RANGE], order)} AS place")
-    placed = join_null_safe(numbered, offsets, [*keys, RANGE])
-    return placed.withColumn("place", F.expr("rows_offset + place")).drop(RANGE, "rows_offset")
-
-
-def range_offsets(ranged: DataFrame, keys: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """Per group and ``RANGE``: each weight's sum over the earlier ranges (``_offset``) and over all (``_total``)."""
-    sums = ranged.groupBy(*keys, RANGE).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in weights.items()))
-    return sums.selectExpr(
-        *keys,
-        RANGE,
-        *(f"sum({name}) {over(keys, [RANGE])} - {name} AS {name}_offset" for name in weights),
-        *(f"sum({name}) {over(keys)} AS {name}_total" for name in weights),
+    Numbers without gaps, as the rows of a file mostly have, are only shifted, which needs no shuffle.
+    """
+    keys = [per] if per else []
+    extents = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS n"), F.expr(f"min({number}) AS _first"), F.expr(f"max({number}) AS _last")
     )
+    extents, measured = stage_and_measure(
+        extents, "extents", has_gaps="max(_first + (n - 1) < _last)", size=f"coalesce(sum({row_bytes(extents)}), 0)"
+    )
+    if measured["has_gaps"]:
+        return with_place(rows, [number], keys)
+    if per:
+        located = join_back(rows, extents, per, measured["size"])
+    else:
+        located = rows.withColumn("_first", extents.select("_first").scalar())
+    return located.select(*rows.columns, F.expr(f"{number} - _first + 1 AS place"))
 
 
-def with_running_totals(counts: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    counts: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """Add ``<weight>_before``, the sum over a group's rows with a smaller ``order``, and ``<weight>_total``.
 
     ``counts`` has one row per group and value of ``order``, so ties cannot unbalance the ranges.
     """
-    ranged = _in_ranges(counts, keys, [order])
-    within = ranged.selectExpr("*", *(f"sum({w}) {over([*keys, RANGE], [order])} - {w} AS {w}_within" for w in weights))
-    joined = join_null_safe(within, range_offsets(ranged, keys, {w: w for w in weights}), [*keys, RANGE])
-    return joined.selectExpr(
+    if _is_small(n_rows):
+        return counts.selectExpr("*", *_sums_before(weights, keys, order, "before"), *_totals(weights, keys))
+    # Spark draws range bounds anew in every job, so the rows are stored together with the range they fell in.
+    ranged = stage(counts.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    per_range = ranged.groupBy(*keys, "_range").agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
+    offsets = per_range.selectExpr(
+        *keys, "_range", *_sums_before(weights, keys, "_range", "offset"), *_totals(weights, keys)
+    )
+    within = ranged.selectExpr("*", *_sums_before(weights, [*keys, "_range"], order, "within"))
+    return join_null_safe(within, offsets, [*keys, "_range"]).selectExpr(
         *counts.columns, *(f"{w}_offset + {w}_within AS {w}_before" for w in weights), *(f"{w}_total" for w in weights)
     )
 
@@ -78,20 +82,24 @@ def with_average_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     """
     cells = rows.selectExpr(f"posexplode(array({', '.join(ranks.values())})) AS (feature, value)")
     counts = cells.where("value IS NOT NULL").groupBy("feature", "value").agg(F.count("*").alias("n"))
-    ranked = with_running_totals(counts, ["feature"], "value", ["n"])
-    return join_ranks(rows, ranked.selectExpr("feature", "value", "n", "n_before + (n + 1) / 2 AS rank"), ranks)
-
-
-def join_ranks(rows: DataFrame, ranked_values: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    """Look up each row's ranks in ``(feature, value, n, rank)``, where ``feature`` is the position in ``ranks``."""
-    table = stage(ranked_values, "ranks")
-    sizes = dict(table.groupBy("feature").agg(F.sum(row_bytes(table))).collect())
+    counts, measured = stage_and_measure(counts, "value-counts", n_rows="count(*)")
+    running = with_running_totals(counts, ["feature"], "value", ["n"], measured["n_rows"])
+    ranked = running.selectExpr("feature", "value", "n", "n_before + (n + 1) / 2 AS rank")
+    sizes = {name: f"sum(IF(feature = {position}, {row_bytes(ranked)}, 0))" for position, name in enumerate(ranks)}
+    ranked, size_of = stage_and_measure(ranked, "ranks", **sizes)
     for position, (name, source) in enumerate(ranks.items()):
-        per_value = table.where(f"feature = {position}").selectExpr(f"value AS {source}", "n", f"rank AS {name}")
-        rows = join_back(rows, per_value, source, sizes.get(position, 0))
+        per_value = ranked.where(f"feature = {position}").selectExpr(f"value AS {source}", "n", f"rank AS {name}")
+        rows = join_back(rows, per_value, source, size_of[name] or 0)
     return rows
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Spark draws range bounds anew in every job, so the rows are stored together with the range they fell in."""
-    return stage(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+def _is_small(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= MAX_WINDOW_ROWS
+
+
+def _sums_before(weights: Sequence[str], keys: Sequence[str], order: str, suffix: str) -> list[str]:
+    return [f"sum({weight}) {over(keys, [order])} - {weight} AS {weight}_{suffix}" for weight in weights]
+
+
+def _totals(weights: Sequence[str], keys: Sequence[str]) -> list[str]:
+    return [f"sum({weight}) {over(keys)} AS {weight}_total" for weight in weights]

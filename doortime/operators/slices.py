@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions import metrics, numbers, text
 from doortime.functions.windows import over
-from doortime.operators.joins import join_back
+from doortime.operators.joins import join_back, stage_with_size
 from doortime.schema import TRAFFIC, TRAFFIC_LEVELS, UNKNOWN
 from doortime.sources.scratch import stage
 
@@ -41,6 +41,7 @@ SLICES = {
     "order_type": "type_of_order",
 }
 DEFAULT_SLICES = tuple(name for name in SLICES if name not in ("driver_city", "order_type"))
+MAIN_SLICES = ("traffic", "distance")
 ERROR_ANALYSIS_SLICES = tuple(name for name in DEFAULT_SLICES if name not in ("festival", "vehicle"))
 
 # Slices whose labels have an order of their own; the others are shown by size.
@@ -69,17 +70,17 @@ def slice_labels(features: DataFrame, slices: Sequence[str] = DEFAULT_SLICES, ke
     return features.selectExpr(*keep, *(f"coalesce({SLICES[name]}, '{UNKNOWN}') AS {name}" for name in slices))
 
 
-def measured(scored: DataFrame) -> DataFrame:
-    """Add the error sums that the tables of this module pool. For predictions that already carry their labels."""
-    return scored.selectExpr("*", *(f"{sql} AS {name}" for name, (_, sql) in _MEASURES.items()))
+def labelled_errors(scored: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The error sums that the tables of this module pool, beside the labels of the predicted orders.
 
-
-def labelled_errors(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Error sums per model and order, with the order's ``labels``; predictions of unknown orders are left out.
-
-    Pooling comes before the join, so an order that was predicted a great many times is one row per model in it.
+    Without ``labels`` the predictions carry their own. Otherwise they take those of the order ``train_row_no``,
+    and predictions of unknown orders are left out. Pooling comes before that join, so an order that was predicted
+    a great many times is one row per model in it.
     """
-    per_order = pooled(measured(scored), ["model_name", "train_row_no"])
+    errors = scored.selectExpr("*", *(f"{sql} AS {name}" for name, (_, sql) in _MEASURES.items()))
+    if labels is None:
+        return errors
+    per_order = pooled(errors, ["model_name", "train_row_no"])
     return per_order.join(labels.withColumnRenamed("row_no", "train_row_no"), "train_row_no")
 
 
@@ -141,6 +142,7 @@ def label_errors(errors: DataFrame, label: str) -> DataFrame:
     """The error table for a ``label`` with any number of values; no task sees all labels of a model."""
     sums = stage(pooled(errors, ["model_name", label]), "label-errors")
     totals = sums.groupBy("model_name").agg(F.expr("count(*) AS n"), F.expr("sum(n) AS n_model"))
-    return join_back(sums, totals, "model_name").selectExpr(
+    totals, size = stage_with_size(totals, "model-totals")
+    return join_back(sums, totals, "model_name", size).selectExpr(
         "model_name", label, "n", "n / n_model AS share", *metrics.from_sums(SLICE_METRICS)
     )

@@ -1,98 +1,142 @@
-"""Ways to divide labelled orders into rows that a model is fitted on and rows that it is scored on."""
+"""Ways to divide labelled orders into rows that a model is fitted on and rows that it is scored on.
 
-from collections.abc import Sequence
+Random divisions follow a seeded hash of a key. They do not depend on how the rows are stored, a repeated task
+divides them the same way, and no row is shuffled.
+"""
+
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions import text
-from doortime.operators.joins import join_back
-from doortime.operators.ranking import with_shuffled_place
-from doortime.sources.scratch import stage
 from doortime.sources.tables import collect_bounded
 
 # Every split costs one fitted model; data that asks for more than this is refused.
-MAX_SPLITS = 10_000
+MAX_SPLITS = 2_000
 
-# Of the shuffled rows, the first fifth (rounded up) is held out, and a tenth of the rest stops training early.
-_N_HOLDOUT = "((rows_total + 4) DIV 5)"
-_N_VALIDATION = f"IF(rows_total - {_N_HOLDOUT} < 10, 0, (rows_total - {_N_HOLDOUT} + 5) DIV 10)"
-_ROLE = (
-    f"CASE WHEN place <= {_N_HOLDOUT} THEN 'holdout' "
-    f"WHEN place <= {_N_HOLDOUT} + {_N_VALIDATION} THEN 'validation' ELSE 'fit' END"
-)
+# The courier as grouped folds see it: the raw id, merely trimmed. 'NaN' and '' are couriers like any other.
+COURIER = text.trimmed_or_empty("delivery_person_id")
 
+_BUCKET_BITS = 14
 
-@dataclass(frozen=True)
-class Split:
-    """Two SQL conditions on the rows: a model is fitted where ``train`` holds and predicts where ``test`` holds."""
+Splits = Sequence[Collection[int]]
 
-    train: str
-    test: str
 
+@dataclass(frozen=True)
+class Division:
+    """``rows`` with an integer ``fold``, and which folds fit which model.
 
-HOLDOUT = (Split("role <> 'holdout'", "role = 'holdout'"),)
+    The model that predicts fold ``k`` is fitted on the folds ``splits[k]``. Rows of a negative fold are only ever
+    fitted, rows of a null fold take no part. A division of too few rows has no splits.
+    """
 
+    rows: DataFrame
+    splits: Splits
 
-def with_folds_and_roles(rows: DataFrame, n_folds: int = 5, seed: int = 0, key: str = "row_no") -> DataFrame:
-    """Shuffle once and add two independent divisions of the rows.
+    @property
+    def predicted_rows(self) -> DataFrame:
+        return self.rows.where(f"fold >= 0 AND fold < {len(self.splits)}")
 
-    ``fold`` deals them out in turn, so fold sizes differ by at most one. ``role`` is 'holdout' for a fifth,
-    'validation' for a tenth of the others and 'fit' for the rest.
-    """
-    _check_folds(n_folds)
-    shuffled = with_shuffled_place(rows, key, seed)
-    divided = shuffled.selectExpr("*", f"CAST((place - 1) % {n_folds} AS INT) AS fold", f"{_ROLE} AS role")
-    return divided.drop("place", "rows_total")
 
+def shuffled_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0, key: str = "row_no") -> Division:
+    """Random folds whose sizes differ by at most one, each predicted from all the others."""
+    return _folds(rows, rows, key, n_folds, seed)
 
-def with_held_out_tenth(rows: DataFrame, seed: int = 0, key: str = "row_no") -> DataFrame:
-    """Add ``held_out``, true for a random tenth of the rows, rounded to the nearest whole number."""
-    shuffled = with_shuffled_place(rows, key, seed)
-    return shuffled.selectExpr("*", "place <= (rows_total + 5) DIV 10 AS held_out").drop("place", "rows_total")
 
+def grouped_folds(rows: DataFrame, group: str, n_folds: int = 5, seed: int = 0) -> Division:
+    """Random folds that keep each value of ``group`` together; their numbers of groups differ by at most one."""
+    return _folds(rows, rows.select(group).distinct(), group, n_folds, seed)
 
-def with_courier(orders: DataFrame) -> DataFrame:
-    """Add ``courier``, the trimmed raw courier id. Placeholders such as 'NaN' and '' are couriers like any other."""
-    return orders.selectExpr("*", f"{text.trimmed_or_empty('delivery_person_id')} AS courier")
 
+def holdout(rows: DataFrame, seed: int = 0, key: str = "row_no") -> Division:
+    """One split that predicts a random fifth, rounded up. A tenth of the other rows is ``held_out`` to stop early.
 
-def group_folds(rows: DataFrame, group: str, n_folds: int = 5, seed: int = 0) -> DataFrame:
-    """Deal the values of ``group`` out over the folds at random: ``(<group>, n, <group>_fold)``."""
-    _check_folds(n_folds)
-    shuffled = with_shuffled_place(rows.groupBy(group).agg(F.count("*").alias("n")), group, seed)
-    return stage(shuffled.selectExpr(group, "n", f"CAST((place - 1) % {n_folds} AS INT) AS {group}_fold"), "folds")
+    The column ``role`` names the three parts 'holdout', 'validation' and 'fit'.
+    """
 
+    def sizes(n: int) -> list[int]:
+        return [-(-n // 5), _tenth(n - -(-n // 5))]
 
-def with_courier_folds(orders: DataFrame, n_folds: int = 5, seed: int = 0) -> DataFrame:
-    """Add ``courier`` and ``courier_fold`` to raw orders, so that no courier has rows in two folds."""
-    orders = with_courier(orders)
-    return join_back(orders, group_folds(orders, "courier", n_folds, seed), "courier")
+    lot, n_rows = draw_lots(rows, f"xxhash64('holdout', {int(seed)}L, {key})", sizes)
+    divided = rows.selectExpr("*", f"array('holdout', 'validation', 'fit')[{lot}] AS role")
+    divided = divided.selectExpr("*", "IF(role = 'holdout', 0, -1) AS fold", "role = 'validation' AS held_out")
+    return Division(divided, [{-1}] if n_rows >= 5 else [])
 
 
-def fold_splits(n_folds: int, column: str = "fold") -> tuple[Split, ...]:
-    """Each fold is predicted from all the others."""
-    return tuple(Split(f"{column} <> {fold}", f"{column} = {fold}") for fold in range(n_folds))
+def undivided(rows: DataFrame, min_rows: int = 1) -> Division:
+    """One split that is fitted on all rows, if there are at least ``min_rows``, and predicts none of them."""
+    return Division(rows.withColumn("fold", F.lit(-1)), [{-1}] if len(rows.select().take(min_rows)) == min_rows else [])
 
 
-def leave_one_out_splits(column: str, groups: Sequence[str]) -> tuple[Split, ...]:
-    """Each group is predicted from all the others; a lone group has no others and gets no split."""
-    values = [text.literal(group) for group in groups] if len(groups) > 1 else []
-    return tuple(Split(f"{column} <> {value}", f"{column} = {value}") for value in values)
+def leave_one_group_out(rows: DataFrame, group: str) -> Division:
+    """Each value of ``group`` is predicted from all the others. Adds ``n_train``, the rows fitted for it."""
+    return _by_value(rows, group, lambda n_values: _all_others(n_values) if n_values > 1 else [])
 
 
-def forward_splits(column: str, dates: Sequence[str]) -> tuple[Split, ...]:
-    """Each period but the first is predicted from the earlier ones. ``dates`` name the periods in ascending order."""
-    return tuple(Split(f"{column} < DATE '{date}'", f"{column} = DATE '{date}'") for date in dates[1:])
+def forward_periods(rows: DataFrame, period: str) -> Division:
+    """Each ``period`` but the first is predicted from the earlier ones. Adds ``n_train``, the rows fitted for it."""
+    return _by_value(rows, period, lambda n_values: [range(-1, fold) for fold in range(n_values - 1)], first_fold=-1)
 
 
-def group_sizes(rows: DataFrame, column: str) -> dict[str, int]:
-    """The rows of each non-null value of ``column``, by its text in ascending order."""
-    sizes = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(f"CAST({column} AS STRING) AS name")).count()
-    return dict(sorted((row["name"], row["count"]) for row in collect_bounded(sizes, MAX_SPLITS, f"values of {column}")))
+def with_held_out_tenth(rows: DataFrame, seed: int = 0, key: str = "row_no") -> DataFrame:
+    """Add ``held_out``, true for a random tenth of the rows, or for none if there are fewer than ten."""
+    lot, _ = draw_lots(rows, f"xxhash64('tenth', {int(seed)}L, {key})", lambda n: [_tenth(n)])
+    return rows.selectExpr("*", f"{lot} = 0 AS held_out")
 
 
-def _check_folds(n_folds: int) -> None:
-    if n_folds < 2:
-        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
+def draw_lots(rows: DataFrame, draw: str, sizes: Callable[[int], Sequence[int]]) -> tuple[str, int]:
+    """Cut the rows, in the order of the 64-bit hash ``draw``, into lots of exact sizes.
+
+    ``sizes`` gives for a number of rows the size of every lot but the last. Returns the lot's number as SQL, and
+    the number of rows. Hashes are uniform, so counting them by their leading bits locates each cut in a small
+    bucket, and only those buckets are sorted to find the hash at the cut.
+    """
+    draws = rows.selectExpr(f"{draw} AS draw", f"shiftright({draw}, {64 - _BUCKET_BITS}) AS bucket")
+    buckets = draws.groupBy("bucket").count().toArrow().sort_by("bucket")
+    starts = np.cumsum([0, *buckets["count"].to_pylist()])
+    n_rows = int(starts[-1])
+    cuts = []
+    for position in (position for position in np.cumsum(sizes(n_rows)) if position < n_rows):
+        index = int(np.searchsorted(starts, position, side="right")) - 1
+        cuts.append((buckets["bucket"][index].as_py(), int(position - starts[index]) + 1))
+    if not cuts:
+        return "0", n_rows
+    ranked = draws.where(F.col("bucket").isin([bucket for bucket, _ in cuts])).selectExpr(
+        "*", "row_number() OVER (PARTITION BY bucket ORDER BY draw) AS rank"
+    )
+    found = ranked.where(f"(bucket, rank) IN ({', '.join(f'({bucket}L, {rank})' for bucket, rank in cuts)})")
+    draw_at = {(row.bucket, row.rank): row.draw for row in found.collect()}
+    return f"({' + '.join(f'CAST({draw} >= {draw_at[cut]}L AS INT)' for cut in cuts)})", n_rows
+
+
+def _folds(rows: DataFrame, units: DataFrame, key: str, n_folds: int, seed: int) -> Division:
+    if not 2 <= n_folds <= MAX_SPLITS:
+        raise ValueError(f"cross-validation needs 2 to {MAX_SPLITS:,} folds, not {n_folds}")
+
+    def sizes(n: int) -> list[int]:
+        return [n // n_folds + (fold < n % n_folds) for fold in range(n_folds - 1)]
+
+    lot, n_units = draw_lots(units, f"xxhash64('fold', {int(seed)}L, {key})", sizes)
+    return Division(rows.selectExpr("*", f"{lot} AS fold"), _all_others(n_folds) if n_units >= n_folds else [])
+
+
+def _by_value(rows: DataFrame, column: str, splits_of: Callable[[int], Splits], first_fold: int = 0) -> Division:
+    """Make one fold of each non-null value of ``column``, in ascending order."""
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    values = collect_bounded(counts, MAX_SPLITS, f"values of {column}").sort_by(column)
+    size_of = dict(enumerate(values["count"].to_pylist(), first_fold))
+    splits = splits_of(len(size_of))
+    fold = F.array_position(F.lit(values[column].to_pylist()), F.col(column)).cast("int") + (first_fold - 1)
+    n_train = F.lit([sum(size_of[other] for other in split) for split in splits]).cast("array<bigint>")
+    return Division(rows.withColumn("fold", fold).withColumn("n_train", F.get(n_train, "fold")), splits)
+
+
+def _all_others(n_folds: int) -> Splits:
+    return [set(range(n_folds)) - {fold} for fold in range(n_folds)]
+
+
+def _tenth(n: int) -> int:
+    return (n + 5) // 10 if n >= 10 else 0

@@ -1,4 +1,5 @@
 """Ready-made queries. Each takes a session and the folder of the order tables and returns a DataFrame.
 
-A module ``x_sql`` states the results of module ``x`` again in DuckDB's SQL, for the tests to compare with.
+Queries that write files also take an ``output_dir``; without one they use a new scratch folder. Queries that train
+use the experiment 'brief'. A module ``x_sql`` states results of module ``x`` again in DuckDB's SQL, for the tests.
 """

@@ -21,8 +21,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Cleaning 19 fields at once generates a method longer than the JVM is willing to compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every message number to recognise repeats, so their state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _equipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()

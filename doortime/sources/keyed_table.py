@@ -42,17 +42,21 @@ class KeyedTable:
         """The number of the last complete upsert, -1 if there is none."""
         return max(self._folders(), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge ``rows`` in. A stream passes its batch id as ``version``; one that is stored already is ignored."""
+    def upsert(self, rows: DataFrame, version: int | None = None, is_unique: bool = False) -> None:
+        """Merge ``rows`` in; say ``is_unique`` if they have one row per key, which saves a shuffle.
+
+        A stream passes its batch number as ``version``; one that is stored already is ignored.
+        """
         last = self.last_version()
         version = last + 1 if version is None else version
         if version <= last:
             return
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias("version"))
-        holds = "changes"
         if len(folders := self._live_folders()) >= self.compact_after:
-            rows, holds = rows.unionByName(self._scan(folders)), "everything"
-        writer = self._current(rows).drop("version").write.mode("overwrite")
+            rows, holds = self._current(rows.unionByName(self._scan(folders))), "everything"
+        else:
+            rows, holds = rows if is_unique else self._current(rows), "changes"
+        writer = rows.drop("version").write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/version={version}/holds={holds}")
 

@@ -8,9 +8,11 @@ import tempfile
 import threading
 import uuid
 import weakref
+from typing import Any
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from doortime.sources import filesystem
 
@@ -50,7 +52,6 @@ class StagedTable:
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
 
     def discard(self) -> None:
-        self.rows.unpersist()
         file_system, location = filesystem.resolve(self.rows.sparkSession, self._path)
         file_system.delete(location, True)
 
@@ -58,3 +59,10 @@ class StagedTable:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a DataFrame that reads the stored result."""
     return StagedTable(rows, label).rows
+
+
+def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``stage``, and evaluate the named ``aggregates`` over the rows while they are being written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), label)
+    return staged, observation.get

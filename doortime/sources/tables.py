@@ -1,6 +1,6 @@
 """The Parquet tables of a data folder, as batches or streams, and result tables in an output folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -36,8 +36,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Order text compresses very well and cleaning it is the costly step, so few bytes can hide much work.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, 8 * partitions), rows.columns[0]) if 0 < 2 * partitions <= cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
@@ -62,9 +62,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[dict[str, Any]]:
+def records_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """Like ``small_table`` for rows given by column name; entries that ``schema`` does not name are left out."""
+    struct = StructType.fromDDL(schema)
+    return small_table(spark, ([record[name] for name in struct.names] for record in records), struct)
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect a table that has to be small; more than ``limit`` rows raise an error rather than get cut off."""
     collected = rows.limit(limit + 1).toArrow()
     if collected.num_rows > limit:
         raise ValueError(f"more than {limit:,} {what}")
-    return collected.to_pylist()
+    return collected
