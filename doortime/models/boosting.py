@@ -29,6 +29,9 @@ MIN_IMPROVEMENT = 1e-7
 # Each pass applies the trees since the residuals were last stored. After this many they are stored again.
 REWRITE_AFTER = 24
 
+# Every task ships whole histograms, so a small table is not spread thinner than this many rows per task.
+MIN_TASK_ROWS = 40_000
+
 # A block is one Arrow batch of one split's rows: a byte per feature and a double for the residual.
 _BLOCKS = "split bigint, held_out boolean, bins binary, residuals binary"
 
@@ -74,6 +77,7 @@ class BoostedTrees:
         runs = [_Run(self, binner.widths, spread) for binner, spread in zip(binners, spreads)]
         ship_library(data.spark)
         rows = data.with_held_out().selectExpr("fold", "held_out", "y", *input_columns())
+        rows = rows.coalesce(max(2, sum(columns[0].n_rows for columns in profile.distributions) // MIN_TASK_ROWS))
         _boost(rows.mapInArrow(partial(_to_blocks, data.splits, binners, bases), _BLOCKS), runs)
         return BatchScored([Forest(*parts, run.finished, run.curve) for *parts, run in zip(binners, bases, runs)])
 

@@ -67,7 +67,7 @@ def _trees_against_network(name: str, trees: BoostedTrees, n_untuned_trees: int,
 THOROUGH = _trees_against_network("thorough", BoostedTrees(), 100, Network())
 BRIEF = _trees_against_network(
     "brief",
-    BoostedTrees(step=0.3, max_trees=20, max_bins=63),
+    BoostedTrees(step=0.35, max_trees=16, max_bins=63),
     30,
     Network(epochs=8, batch_size=128, rate=0.008, enough_rows=400_000),
 )

@@ -5,7 +5,7 @@ vector: 1, the ordered features with null as 0, their null flags, an indicator f
 Tasks sum the outer products of that vector per fold, and the normal equations of any split follow from the sums.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from doortime.models.encoders import DenseEncoder, Inputs, Level, in_slot_order,
 from doortime.models.fitting import TrainingSet
 from doortime.operators.reduction import number_matrix, sum_summaries
 from doortime.schema import NOMINAL_FEATURES, ORDERED_FEATURES
+from doortime.session import concurrently
 
 _N_ORDERED = len(ORDERED_FEATURES)
 _VALUES = np.arange(1, 1 + _N_ORDERED)
@@ -52,7 +53,7 @@ class Lines:
         for name, slope, filled in zip(ORDERED_FEATURES, slopes.T, if_null.T):
             terms.append(f"coalesce({inputs[name]} * {of_member(slope)}, {of_member(filled)})")
         weight_of = [dict(zip(line.encoder.elements, line.weights)) for line in lines]
-        for name, levels in zip(NOMINAL_FEATURES, _all_levels([line.encoder for line in lines])):
+        for name, levels in zip(NOMINAL_FEATURES, _all_levels(line.encoder.levels for line in lines)):
             # Each member has an effect for any unseen level, for each listed level and for null, in that order.
             listed = [level for level in levels if level is not None]
             effects = [[0.0, *(weights.get((name, level), 0.0) for level in (*listed, None))] for weights in weight_of]
@@ -73,11 +74,7 @@ class Ridge:
             raise ValueError(f"the penalty must be positive, not {self.penalty}")
 
     def fit(self, data: TrainingSet) -> Lines:
-        encoders = data.dense_encoders()
-        # Any origin gives the same models; one amid the values keeps their products from cancelling.
-        origin, levels = np.median([encoder.fill for encoder in encoders], axis=0), _all_levels(encoders)
-        rows = data.rows.selectExpr("fold", "y", *input_columns())
-        per_fold = sum_summaries(rows, partial(_outer_products, origin, levels))
+        encoders, (origin, levels, per_fold) = concurrently(data.spark, [data.dense_encoders, lambda: _sum_up(data)])
         lines = []
         for encoder, folds in zip(encoders, data.splits):
             to_own = _own_vector_map(encoder, origin, levels)
@@ -93,8 +90,16 @@ class Ridge:
         return Line(encoder, float(means[-1] - means[:-1] @ weights), weights)
 
 
-def _all_levels(encoders: Sequence[DenseEncoder]) -> list[list[Level]]:
-    return [in_slot_order(set().union(*known)) for known in zip(*(encoder.levels for encoder in encoders))]
+def _all_levels(per_split: Iterable[Sequence[Iterable[Level]]]) -> list[list[Level]]:
+    return [in_slot_order(set().union(*known)) for known in zip(*per_split)]
+
+
+def _sum_up(data: TrainingSet) -> tuple[np.ndarray, list[list[Level]], dict[int, np.ndarray]]:
+    """The origin and the levels of the common vector, and its summed outer products by fold."""
+    # Any origin gives the same models; one amid the values keeps their products from cancelling.
+    origin = np.array([column.middle_spans()[0].low if column.n else 0.0 for column in data.profile().distributions[-1]])
+    levels, rows = _all_levels(data.level_counts()), data.rows.selectExpr("fold", "y", *input_columns())
+    return origin, levels, sum_summaries(rows, partial(_outer_products, origin, levels))
 
 
 def _outer_products(

@@ -5,8 +5,9 @@ bin edges follow without another pass, however many splits share a fold.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,17 @@ MAX_CELLS = 5_000_000
 _SPANS = "split int, feature int, cell bigint, total bigint, before bigint, n bigint, low double, high double"
 
 
+class Span(NamedTuple):
+    """A grid cell with ``n`` of the ``total`` values, from ``low`` to ``high``; ``before`` values are smaller."""
+
+    cell: int
+    total: int
+    before: int
+    n: int
+    low: float
+    high: float
+
+
 @dataclass(frozen=True, eq=False)
 class Distribution:
     """One column in one split: its filled grid ``cells`` in order, with their counts and least and greatest values."""
@@ -72,12 +84,12 @@ class Distribution:
             last_cells = np.unique(np.minimum(reached, last_cells[-1]))
         return self.highs[last_cells] / 2 + self.lows[last_cells + 1] / 2
 
-    def middle_spans(self) -> list[tuple]:
-        """``(cell, total, before, n, low, high)`` of the one or two cells that hold the middle values."""
+    def middle_spans(self) -> list[Span]:
+        """The one or two cells that hold the middle values."""
         ends = self.counts.cumsum()
         middle = np.unique(np.searchsorted(ends, [(self.n - 1) // 2, self.n // 2], side="right")) if self.n else ()
         return [
-            (self.cells[i], self.n, ends[i] - self.counts[i], self.counts[i], self.lows[i], self.highs[i])
+            Span(self.cells[i], self.n, ends[i] - self.counts[i], self.counts[i], self.lows[i], self.highs[i])
             for i in middle
         ]
 
@@ -102,31 +114,33 @@ class Profile:
     def medians(self) -> list[list[float | None]]:
         """Exact medians by split and column. A second pass looks only at values in cells that leave one open."""
         medians: list[list[float | None]] = [[None] * len(self._columns) for _ in self._splits]
-        open_spans = []
+        unsettled = {}
         for split, columns in enumerate(self.distributions):
             for position, column in enumerate(columns):
                 spans = column.middle_spans()
-                if any(low < high for *_, low, high in spans):
-                    open_spans += [(split, position, *span) for span in spans]
+                if any(span.low < span.high for span in spans):
+                    unsettled[split, position] = spans
                 elif spans:
-                    medians[split][position] = float(spans[0][-1] / 2 + spans[-1][-1] / 2)
-        for row in self._resolved(open_spans).collect() if open_spans else ():
+                    medians[split][position] = float(spans[0].low / 2 + spans[-1].low / 2)
+        for row in self._resolved(unsettled).collect() if unsettled else ():
             medians[row.split][row.feature] = row.median
         return medians
 
-    def _resolved(self, spans: Sequence[tuple]) -> DataFrame:
+    def _resolved(self, unsettled: Mapping[tuple[int, int], Sequence[Span]]) -> DataFrame:
         spark = self._rows.sparkSession
+        listed = [(split, position, span) for (split, position), spans in unsettled.items() for span in spans]
         near_middle = []
-        for position in sorted({span[1] for span in spans}):
-            column, bounds = self._columns[position], [edge for s in spans if s[1] == position for edge in s[-2:]]
-            is_near = f"{column} BETWEEN {numbers.double(min(bounds))} AND {numbers.double(max(bounds))}"
-            near_middle.append(f"struct({position} AS feature, IF({is_near}, {column}, NULL) AS value)")
+        for position, column in enumerate(self._columns):
+            if spans := [span for _, of, span in listed if of == position]:
+                low, high = numbers.double(min(s.low for s in spans)), numbers.double(max(s.high for s in spans))
+                value = f"IF({column} BETWEEN {low} AND {high}, {column}, NULL)"
+                near_middle.append(f"struct({position} AS feature, {value} AS value)")
         values = self._rows.selectExpr("fold", f"inline(array({', '.join(near_middle)}))").where("value IS NOT NULL")
         uses = ((fold, split) for split, folds in enumerate(self._splits) for fold in folds)
         values = values.join(small_table(spark, uses, "fold int, split int"), "fold")
         values = values.selectExpr("split", "feature", "value", "1L AS weight", f"{grid_cell('value')} AS cell")
-        largest = max(n for *_, n, _, _ in spans)
-        return resolve_spans(values, small_table(spark, spans, _SPANS), largest, ["split", "feature"], MEDIAN)
+        table = small_table(spark, ((split, position, *span) for split, position, span in listed), _SPANS)
+        return resolve_spans(values, table, max(span.n for *_, span in listed), ["split", "feature"], MEDIAN)
 
 
 def _pooled(fold_cells: pd.DataFrame) -> Distribution:

@@ -1,8 +1,9 @@
 """Aggregates whose state is a set of arrays: histograms, Gram matrices, network weights."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -37,6 +38,7 @@ def sum_summaries(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]
     ship_library(rows.sparkSession)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_objects()
         summary = pickle.dumps(_narrowed(reduce(add, summarise(batches), {})))
         yield pa.record_batch({"task": [TaskContext.get().partitionId()], "summary": [summary]})
 
@@ -55,6 +57,12 @@ def number_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
 
 
+@cache
+def _freeze_loaded_objects() -> None:
+    """Spare a Python worker from searching its modules for garbage after each task, which takes longer than most."""
+    gc.freeze()
+
+
 def _narrowed(summary: Any) -> Any:
     """Give arrays of counts the smallest type that holds them, so that less is shipped."""
     if isinstance(summary, dict):

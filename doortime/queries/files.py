@@ -73,5 +73,5 @@ def _placed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(placed: DataFrame, data_dir: str) -> DataFrame:
-    template = read_table(placed.sparkSession, data_dir, "submission_template")
+    template = DataFolder(placed.sparkSession, data_dir).template()
     return submissions.check_against_template(placed, template, per=_BATCH)

@@ -10,10 +10,14 @@ from pyspark.sql.types import StructType
 
 from doortime.schema import ORDER_FIELDS, RAW_TARGET
 
-_ORDER_TEXT = ", ".join(f"{name} string" for name in (*ORDER_FIELDS, RAW_TARGET))
-
-STREAM_SCHEMAS = {
-    "order_feed": f"message_no bigint, sent_at timestamp_ntz, {_ORDER_TEXT}",
+_ORDER_TEXT = ", ".join(f"{name} string" for name in ORDER_FIELDS)
+
+SCHEMAS = {
+    "train_orders": f"row_no bigint, {_ORDER_TEXT}, {RAW_TARGET} string",
+    "test_orders": f"row_no bigint, {_ORDER_TEXT}",
+    "submitted_predictions": "batch_name string, row_no bigint, id string, prediction double",
+    "order_file_lines": "file_name string, line_no bigint, line_text string",
+    "order_feed": f"message_no bigint, sent_at timestamp_ntz, {_ORDER_TEXT}, {RAW_TARGET} string, courier_note string",
     "prediction_log": (
         "entry_no bigint, model_name string, train_row_no bigint, fold int, "
         "y_true double, y_pred double, logged_at timestamp_ntz"
@@ -21,9 +25,14 @@ STREAM_SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies, as one file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_orders(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,13 +53,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_ba
     """The files of a table as a stream. A backlog is worked off in batches of about ``max_bytes_per_batch``."""
     # A file stream wants a folder or a pattern; this pattern fits the table whether it is one file or a folder.
     pattern = f"{data_dir}/{name}[.]parquet"
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(pattern)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name`` of ``folder``, replacing an earlier one, and read it back."""
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
