@@ -1,6 +1,6 @@
 """What a model learns about the features before it is fitted: how to make vectors or bin numbers of them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doortime.operators.levels import TRAFFIC_CODE
 from doortime.operators.profile import Distribution
-from doortime.operators.reduction import number_matrix
+from doortime.operators.reduction import number_column, number_matrix
 from doortime.schema import FEATURES, NOMINAL_FEATURES, ORDERED_FEATURES, TRAFFIC
 
 # The SQL that gives a model each feature, by the feature's name. Models see traffic as its code.
@@ -25,8 +25,9 @@ UNKNOWN_TRAFFIC = -1.0
 
 
 def input_columns(inputs: Inputs = INPUTS) -> list[str]:
-    """The columns that the encoders expect in a batch: 20 doubles and 6 texts."""
-    return [f"CAST({inputs[n]} AS {'DOUBLE' if n in ORDERED_FEATURES else 'STRING'}) AS {n}" for n in FEATURES]
+    """The two columns that the encoders expect in a batch: the 20 ordered ``numbers`` and the 6 nominal ``levels``."""
+    levels = f"array({', '.join(inputs[name] for name in NOMINAL_FEATURES)}) AS levels"
+    return [number_column(inputs[name] for name in ORDERED_FEATURES), levels]
 
 
 def input_struct(inputs: Inputs = INPUTS) -> Column:
@@ -38,16 +39,17 @@ def in_slot_order(levels: Iterable[Level]) -> list[Level]:
     return sorted(levels, key=lambda level: (level is None, level))
 
 
-def level_positions(column: pa.Array, levels: Sequence[Level]) -> np.ndarray:
-    """The position of each value in ``levels``, or -1."""
-    return pc.index_in(column, value_set=pa.array(levels, column.type)).fill_null(-1).to_numpy()
+def level_positions(batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) -> Iterator[np.ndarray]:
+    """For each nominal feature, the position of each row's value among its ``levels``, or -1."""
+    for feature, known in enumerate(levels):
+        column = pc.list_element(batch["levels"], feature)
+        yield pc.index_in(column, value_set=pa.array(known, column.type)).fill_null(-1).to_numpy()
 
 
 def set_indicators(target: np.ndarray, batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) -> None:
     """Write a 1 into the ``[row, slot]`` matrix ``target`` for each nominal value that is among ``levels``."""
     first_slot = 0
-    for name, known in zip(NOMINAL_FEATURES, levels):
-        positions = level_positions(batch[name], known)
+    for positions, known in zip(level_positions(batch, levels), levels):
         rows = np.flatnonzero(positions >= 0)
         target[rows, first_slot + positions[rows]] = 1
         first_slot += len(known)
@@ -82,7 +84,7 @@ class DenseEncoder:
 
     def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
         """One vector per row of ``batch``."""
-        values = number_matrix(batch, ORDERED_FEATURES).T
+        values = number_matrix(batch, len(self.fill))
         vectors = np.zeros((batch.num_rows, len(self.elements)))
         vectors[:, : len(self.fill)] = (np.where(np.isnan(values), self.fill, values) - self.mean) / self.scale
         set_indicators(vectors[:, len(self.fill) :], batch, self.levels)
@@ -120,7 +122,7 @@ class Binner:
 
     def bins(self, batch: pa.RecordBatch) -> np.ndarray:
         """The ``[feature, row]`` matrix of bin numbers, one byte each."""
-        values = number_matrix(batch, ORDERED_FEATURES)
+        values = number_matrix(batch, len(self.edges)).T
         ordered = [np.where(np.isnan(v), 0, np.searchsorted(edges, v) + 1) for v, edges in zip(values, self.edges)]
-        nominal = [level_positions(batch[name], known) + 1 for name, known in zip(NOMINAL_FEATURES, self.levels)]
+        nominal = [positions + 1 for positions in level_positions(batch, self.levels)]
         return np.array(ordered + nominal, np.uint8)

@@ -60,7 +60,8 @@ class Lines:
             found = f"array_position(CAST(array({text.literals(listed)}) AS ARRAY<STRING>), {inputs[name]})"
             position = f"{member} * {len(listed) + 2} + coalesce(CAST({found} AS INT), {len(listed) + 1})"
             terms.append(f"get({numbers.doubles(np.ravel(effects))}, {position})")
-        return F.expr(" + ".join(terms))
+        # Written with '+', the sum would make the generated method of its stage too long for the JVM to compile.
+        return F.expr(f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)")
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def _outer_products(
     origin: np.ndarray, levels: Sequence[Sequence[Level]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     for batch in batches:
-        values = number_matrix(batch, ORDERED_FEATURES).T - origin
+        values = number_matrix(batch, _N_ORDERED) - origin
         common = np.zeros((batch.num_rows, _FIRST_INDICATOR + sum(map(len, levels)) + 1))
         common[:, 0], common[:, -1] = 1, batch["y"].to_numpy()
         common[:, 1:_FIRST_INDICATOR] = np.hstack([np.where(np.isnan(values), 0, values), np.isnan(values)])

@@ -25,6 +25,9 @@ TIME_FIELDS = ("time_orderd", "time_order_picked")
 DATE_FIELD = "order_date"
 WEATHER = "weatherconditions"
 
+_PARSED_FIELDS = (*NUMBER_FIELDS, *TIME_FIELDS, DATE_FIELD)
+_MISSING, _UNREADABLE, _OUT_OF_RANGE, _KEPT, _FLIPPED = (f"{outcome}L" for outcome in range(5))
+
 
 @dataclass(frozen=True)
 class CleaningLimits:
@@ -52,8 +55,7 @@ def with_target(orders: DataFrame) -> DataFrame:
 
 def labelled(orders: DataFrame) -> DataFrame:
     """The raw orders that have a usable target, with it as ``y``."""
-    # A filter would be pushed below the parsing and repeat it for every mention of y; exploding parses once.
-    return _with_minutes(orders).withColumn("y", F.expr(f"explode(IF({numbers.is_finite('y')}, array(y), NULL))"))
+    return _with_minutes(orders.where(f"{numbers.is_finite(_minutes(orders))} IS TRUE"))
 
 
 def unlabelled(orders: DataFrame) -> DataFrame:
@@ -64,29 +66,36 @@ def unlabelled(orders: DataFrame) -> DataFrame:
 def cleaning_losses(orders: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count per raw field the values that cleaning finds missing, cannot read, rules out, keeps and flips."""
     fields = [name for name in ORDER_FIELDS if name in orders.columns]
-    typed = _typed(orders.selectExpr(*fields, *(f"{text.is_missing(name)} AS {name}_missing" for name in fields)))
-    patterns = typed.selectExpr(*(f"{_outcome(name, limits)} AS {name}" for name in fields)).groupBy(fields).count()
+    parsed = [name for name in fields if name in _PARSED_FIELDS]
+    typed = _typed(orders.selectExpr(*fields, *(f"{text.is_missing(name)} AS {name}_missing" for name in parsed)))
+    # Few combinations of outcomes occur, so they are counted as one number, an octal digit per field.
+    combination = " | ".join(f"shiftleft({_outcome(name, limits)}, {3 * i})" for i, name in enumerate(fields))
     tallies = {
-        "n_missing": ["missing"],
-        "n_unreadable": ["unreadable"],
-        "n_out_of_range": ["out of range"],
-        "n_kept": ["kept", "flipped"],
-        "n_sign_flipped": ["flipped"],
+        "n_missing": f"= {_MISSING}",
+        "n_unreadable": f"= {_UNREADABLE}",
+        "n_out_of_range": f"= {_OUT_OF_RANGE}",
+        "n_kept": f"IN ({_KEPT}, {_FLIPPED})",
+        "n_sign_flipped": f"= {_FLIPPED}",
     }
     return (
-        patterns.unpivot("count", fields, "field", "outcome")
+        typed.groupBy(F.expr(f"{combination} AS outcomes"))
+        .count()
+        .selectExpr("*", f"posexplode(array({text.literals(fields)})) AS (position, field)")
+        .selectExpr("field", "count", "shiftright(outcomes, 3 * position) & 7 AS outcome")
         .groupBy("field")
-        .agg(*(F.expr(f"sum(IF(outcome IN ({text.literals(o)}), count, 0)) AS {name}") for name, o in tallies.items()))
+        .agg(*(F.expr(f"sum(IF(outcome {test}, count, 0)) AS {name}") for name, test in tallies.items()))
     )
 
 
 def _outcome(name: str, limits: CleaningLimits) -> str:
-    readable = numbers.finite_or_null(name) if name in NUMBER_FIELDS else name
-    flipped = f"{name} < 0" if name in COORDINATES else "false"
-    return (
-        f"CASE WHEN {name}_missing THEN 'missing' WHEN {readable} IS NULL THEN 'unreadable' "
-        f"WHEN {_repaired(name, limits)} IS NULL THEN 'out of range' WHEN {flipped} THEN 'flipped' ELSE 'kept' END"
-    )
+    if name not in _PARSED_FIELDS:
+        return f"IF({name} IS NULL, {_MISSING}, {_KEPT})"
+    is_unreadable = f"{numbers.is_finite(name)} IS NOT TRUE" if name in NUMBER_FIELDS else f"{name} IS NULL"
+    cases = {f"{name}_missing": _MISSING, is_unreadable: _UNREADABLE}
+    if name == RATING or name in COORDINATES:
+        cases[f"{_repaired(name, limits)} IS NULL"] = _OUT_OF_RANGE
+        cases[f"{name} < 0"] = _FLIPPED
+    return f"CASE {' '.join(f'WHEN {case} THEN {outcome}' for case, outcome in cases.items())} ELSE {_KEPT} END"
 
 
 def _minutes(orders: DataFrame) -> str:
@@ -104,7 +113,7 @@ def _typed(orders: DataFrame) -> DataFrame:
     first, second = {}, {}
     for name in set(ORDER_FIELDS).intersection(orders.columns):
         is_text = isinstance(orders.schema[name].dataType, StringType)
-        if name not in (*NUMBER_FIELDS, *TIME_FIELDS, DATE_FIELD):
+        if name not in _PARSED_FIELDS:
             first[name], second[name] = text.trimmed(f"CAST({name} AS STRING)"), text.null_if_missing(name)
         elif not is_text:
             first[name] = f"CAST({name} AS {'DATE' if name == DATE_FIELD else 'DOUBLE'})"

@@ -35,7 +35,7 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: str, size_bytes: int) ->
 
     ``per_key`` has one row per value, with the number of its rows in ``n``, and should be cheap to scan again.
     It is broadcast if its measured ``size_bytes`` allow. Otherwise the join is salted: the rows of a frequent
-    value are dealt out over as many tasks as their number calls for.
+    value are dealt out, by a hash of all their columns, over as many tasks as their number calls for.
     """
     if size_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(per_key.drop("n")), key, "left")

@@ -4,13 +4,14 @@ A window sorts each group in one task. Here a group is cut into ranges of its or
 the ranges, and a small table of range totals supplies what came before each range.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions.windows import over
 from doortime.operators.joins import join_back, join_null_safe, row_bytes
+from doortime.session import shuffle_partitions
 from doortime.sources.scratch import stage, stage_and_measure
 
 # A table that is known to have no more rows than this is left to a plain window.
@@ -54,24 +55,28 @@ def with_place_by_number(rows: DataFrame, number: str, per: str | None = None) -
     return located.select(*rows.columns, F.expr(f"{number} - _first + 1 AS place"))
 
 
-def with_running_totals(
-    counts: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], n_rows: int | None = None
+def running_totals(
+    counts: DataFrame, keys: Sequence[str], weights: Mapping[str, str], n_rows: int | None = None
 ) -> DataFrame:
-    """Add ``<weight>_before``, the sum over a group's rows with a smaller ``order``, and ``<weight>_total``.
+    """Per group and ``value``, each weight's sum there, over smaller values (``_before``) and over all (``_total``).
 
-    ``counts`` has one row per group and value of ``order``, so ties cannot unbalance the ranges.
+    ``counts`` is already aggregated to a few rows per value, so ties cannot unbalance the ranges.
     """
+    sums = [F.expr(f"sum({sql}) AS {name}") for name, sql in weights.items()]
     if _is_small(n_rows):
-        return counts.selectExpr("*", *_sums_before(weights, keys, order, "before"), *_totals(weights, keys))
+        per_value = counts.repartition(*keys).groupBy(*keys, "value").agg(*sums)
+        return per_value.selectExpr("*", *_sums_before(weights, keys, "value", "before"), *_totals(weights, keys))
     # Spark draws range bounds anew in every job, so the rows are stored together with the range they fell in.
-    ranged = stage(counts.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()), "ranges")
-    per_range = ranged.groupBy(*keys, "_range").agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
-    offsets = per_range.selectExpr(
-        *keys, "_range", *_sums_before(weights, keys, "_range", "offset"), *_totals(weights, keys)
-    )
-    within = ranged.selectExpr("*", *_sums_before(weights, [*keys, "_range"], order, "within"))
-    return join_null_safe(within, offsets, [*keys, "_range"]).selectExpr(
-        *counts.columns, *(f"{w}_offset + {w}_within AS {w}_before" for w in weights), *(f"{w}_total" for w in weights)
+    ranged = stage(counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()), "ranges")
+    ranges = [*keys, "_range"]
+    per_range = ranged.groupBy(*ranges).agg(*sums)
+    offsets = per_range.selectExpr(*ranges, *_sums_before(weights, keys, "_range", "offset"), *_totals(weights, keys))
+    per_value = ranged.repartitionById(shuffle_partitions(counts.sparkSession), "_range").groupBy(*ranges, "value")
+    within = per_value.agg(*sums).selectExpr("*", *_sums_before(weights, ranges, "value", "within"))
+    return join_null_safe(within, stage(offsets, "range-offsets"), ranges).selectExpr(
+        *(*keys, "value", *weights),
+        *(f"{name}_offset + {name}_within AS {name}_before" for name in weights),
+        *(f"{name}_total" for name in weights),
     )
 
 
@@ -83,7 +88,7 @@ def with_average_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     cells = rows.selectExpr(f"posexplode(array({', '.join(ranks.values())})) AS (feature, value)")
     counts = cells.where("value IS NOT NULL").groupBy("feature", "value").agg(F.count("*").alias("n"))
     counts, measured = stage_and_measure(counts, "value-counts", n_rows="count(*)")
-    running = with_running_totals(counts, ["feature"], "value", ["n"], measured["n_rows"])
+    running = running_totals(counts, ["feature"], {"n": "n"}, measured["n_rows"])
     ranked = running.selectExpr("feature", "value", "n", "n_before + (n + 1) / 2 AS rank")
     sizes = {name: f"sum(IF(feature = {position}, {row_bytes(ranked)}, 0))" for position, name in enumerate(ranks)}
     ranked, size_of = stage_and_measure(ranked, "ranks", **sizes)
@@ -97,9 +102,9 @@ def _is_small(n_rows: int | None) -> bool:
     return n_rows is not None and n_rows <= MAX_WINDOW_ROWS
 
 
-def _sums_before(weights: Sequence[str], keys: Sequence[str], order: str, suffix: str) -> list[str]:
+def _sums_before(weights: Iterable[str], keys: Sequence[str], order: str, suffix: str) -> list[str]:
     return [f"sum({weight}) {over(keys, [order])} - {weight} AS {weight}_{suffix}" for weight in weights]
 
 
-def _totals(weights: Sequence[str], keys: Sequence[str]) -> list[str]:
+def _totals(weights: Iterable[str], keys: Sequence[str]) -> list[str]:
     return [f"sum({weight}) {over(keys)} AS {weight}_total" for weight in weights]

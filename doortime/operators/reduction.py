@@ -2,7 +2,7 @@
 
 import gc
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, reduce
 from typing import Any
 
@@ -52,9 +52,14 @@ def sum_summaries(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]
     return _total(summaries.toArrow())
 
 
-def number_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The double ``columns`` of a batch as a ``[column, row]`` matrix, with NaN for null."""
-    return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
+def number_column(columns: Iterable[str]) -> str:
+    """The column ``numbers``: ``columns`` as one array, with NaN for null. It reaches Python faster than many."""
+    return f"""array({", ".join(f"coalesce({name}, double('NaN'))" for name in columns)}) AS numbers"""
+
+
+def number_matrix(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
+    """The ``number_column`` of a batch as a ``[row, column]`` matrix."""
+    return batch["numbers"].flatten().to_numpy().reshape(-1, n_columns)
 
 
 @cache

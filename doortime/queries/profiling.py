@@ -113,4 +113,4 @@ def _absence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(inputs.labelled_features(spark, data_dir).select(*NUMERIC_FEATURES, "y"), "numbers")
+    return stage(inputs.labelled_features(spark, data_dir).select("row_no", *NUMERIC_FEATURES, "y"), "numbers")

@@ -3,11 +3,12 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,11 +42,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts ``action(*arguments)`` in a thread. Leaving waits for all and raises any error."""
+    started: list[Future] = []
+
+    def start(action: Callable, *arguments: Any) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that the short stages of one overlap with the others."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in started]
+    with background(spark) as start:
+        started = [start(action) for action in actions]
+    return [future.result() for future in started]
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -40,13 +40,15 @@ def read_orders(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan by its first column if it would leave most cores idle; a large table is left alone.
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Repartition a scan that would leave most cores idle, by ``key`` or its first column; a large one stays.
 
     Order text compresses very well and cleaning it is the costly step, so few bytes can hide much work.
     """
     cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    return rows.repartition(min(cores, 8 * partitions), rows.columns[0]) if 0 < 2 * partitions <= cores else rows
+    if not 0 < 2 * partitions <= cores:
+        return rows
+    return rows.repartition(min(cores, 8 * partitions), key or rows.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**36) -> DataFrame:

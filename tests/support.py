@@ -58,7 +58,7 @@ PLAIN_ORDER = {
 }
 
 # Levels made up to break any quoting of text in SQL, CSV or JSON.
-AWKWARD_LEVELS = ["it's", 'a "b", c', "back\\slash", "${env:HOME}", "café", "café", "\U0001f6f5", "～"]
+AWKWARD_LEVELS = ["it's", 'a "b", c', "back\\slash", "${env:HOME}", "caf\u00e9", "cafe\u0301", "\U0001f6f5", "\uff5e"]
 
 
 def random_orders(n: int, seed: int = 0) -> list[dict[str, Any]]:
