@@ -15,9 +15,9 @@ from doortime.operators.slices import MAIN_SLICES, slice_labels
 from doortime.plans.analysis import PREANALYSIS_SECTIONS, write_preanalysis
 from doortime.plans.ingestion import ingest_files
 from doortime.plans.ladder import LADDER_FILE, run_ladder
-from doortime.plans.run_record import RunSettings
 from doortime.plans.run_report import DOCUMENT_FILE, markdown_table, write_run_report
 from doortime.plans.scoring import run_prediction
+from doortime.plans.settings import RunSettings
 from doortime.plans.training import Phases, RunInputs, run_training
 from doortime.session import build_session
 from doortime.sources.data_folder import DataFolder
@@ -81,7 +81,8 @@ def report(data: DataFolder, options: argparse.Namespace) -> None:
 
 def ingest(data: DataFolder, options: argparse.Namespace) -> None:
     """Turn a folder of order CSV files into a feature table, quarantining what cannot be read."""
-    ingest_files(read_lines(data.spark, data.path), options.output).orderBy("accepted", "file_name").show(truncate=False)
+    accounts = ingest_files(read_lines(data.spark, data.path), options.output)
+    accounts.orderBy("accepted", "file_name").show(truncate=False)
 
 
 def stream(data: DataFolder, options: argparse.Namespace) -> None:

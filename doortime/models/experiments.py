@@ -69,6 +69,6 @@ BRIEF = _trees_against_network(
     "brief",
     BoostedTrees(step=0.35, max_trees=16, max_bins=63),
     30,
-    Network(epochs=8, batch_size=128, rate=0.008, enough_rows=400_000),
+    Network(epochs=8, batch_size=128, rate=0.008, enough_rows=300_000),
 )
 EXPERIMENTS = {experiment.name: experiment for experiment in (THOROUGH, BRIEF)}

@@ -24,7 +24,7 @@ from doortime.sources.tables import collect_bounded
 T = TypeVar("T")
 
 # A model holds weights for every level, so there has to be a limit. Beyond it, fitting fails rather than guess.
-MAX_LEVELS = 4_000
+MAX_LEVELS = 2_000
 
 
 class Fitted(Protocol):
@@ -72,7 +72,8 @@ class TrainingSet:
     def __init__(self, division: Division, seed: int = 0):
         self.division, self.seed = division, seed
         self.splits: Splits = division.splits
-        self.rows = division.rows.where(F.col("fold").isin(sorted(set().union(*self.splits))))
+        self.folds = sorted(set().union(*self.splits))
+        self.rows = division.rows.where(F.col("fold").isin(self.folds))
         self.spark = self.rows.sparkSession
         self.fit_seconds: dict[Model, float] = {}
         self._known: dict[Hashable, Any] = {}
@@ -143,7 +144,7 @@ class TrainingSet:
                     self._known.pop(name).unpersist()
 
     def _count_levels(self) -> list[LevelCounts]:
-        limit = MAX_LEVELS * len(set().union(*self.splits))
+        limit = MAX_LEVELS * len(self.folds)
         counted = collect_bounded(value_counts(self.rows, NOMINAL_FEATURES, ["fold"]), limit, "levels in all folds")
         if len(counted.group_by(["feature", "value"]).aggregate([])) > MAX_LEVELS:
             raise ValueError(f"the nominal features have more than {MAX_LEVELS:,} levels")

@@ -15,6 +15,8 @@ LOSSES = {
     "squared": lambda error: (error**2, 2 * error),
 }
 
+_SUM_DECAY, _SQUARES_DECAY = 0.9, 0.999
+
 
 def initial_weights(widths: Sequence[int], random: np.random.Generator) -> np.ndarray:
     """Uniform weights and biases, the smaller the more inputs a layer has. ``widths`` run from input to output."""
@@ -66,15 +68,23 @@ class AdamW:
 
     def __init__(self, weights: np.ndarray, weight_decay: float):
         self.weights, self._weight_decay = weights.copy(), weight_decay
-        self._mean, self._square, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
+        self._sum, self._sum_of_squares, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Move against ``gradient``, which is used up as working space."""
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.001 * (gradient * gradient - self._square)
-        typical = np.sqrt(self._square / (1 - 0.999**self._steps)) + 1e-8
+        self._sum *= _SUM_DECAY
+        self._sum += gradient
+        self._sum_of_squares *= _SQUARES_DECAY
+        self._sum_of_squares += np.square(gradient, out=gradient)
+        # Dividing a decaying sum by the sum of its decay factors gives Adam's bias-corrected mean.
+        count, squares_count = ((1 - decay**self._steps) / (1 - decay) for decay in (_SUM_DECAY, _SQUARES_DECAY))
+        change = np.sqrt(self._sum_of_squares, out=gradient)
+        change += 1e-8 * squares_count**0.5
+        np.divide(self._sum, change, out=change)
+        change *= rate * squares_count**0.5 / count
         self.weights *= 1 - rate * self._weight_decay
-        self.weights -= rate / (1 - 0.9**self._steps) * self._mean / typical
+        self.weights -= change
 
 
 def _layers(weights: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:

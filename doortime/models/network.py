@@ -45,6 +45,11 @@ class Perceptron:
     curve: Sequence[tuple[float, float | None]] = ()
     best_epoch: int = 0
 
+    @property
+    def best_error(self) -> float | None:
+        """The validation error of the weights; ``None`` before training or if no row was held out."""
+        return self.curve[self.best_epoch - 1][1] if self.curve else None
+
     def inputs(self, batch: pa.RecordBatch) -> np.ndarray:
         return self.encoder.matrix(batch).clip(-_MAX_INPUT, _MAX_INPUT)
 
@@ -164,7 +169,7 @@ class _Trainer:
 def _after_epoch(kept: Perceptron, weights: np.ndarray, loss: float, error: float | None) -> Perceptron:
     """Extend the curve, and keep ``weights`` if they are the best so far or there is nothing to judge them by."""
     curve = [*kept.curve, (float(loss), error)]
-    if error is None or not kept.curve or error < kept.curve[kept.best_epoch - 1][1] - MIN_IMPROVEMENT:
+    if kept.best_error is None or error < kept.best_error - MIN_IMPROVEMENT:
         return replace(kept, curve=curve, weights=weights, best_epoch=len(curve))
     return replace(kept, curve=curve)
 

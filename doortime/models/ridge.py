@@ -98,9 +98,11 @@ def _all_levels(per_split: Iterable[Sequence[Iterable[Level]]]) -> list[list[Lev
 def _sum_up(data: TrainingSet) -> tuple[np.ndarray, list[list[Level]], dict[int, np.ndarray]]:
     """The origin and the levels of the common vector, and its summed outer products by fold."""
     # Any origin gives the same models; one amid the values keeps their products from cancelling.
-    origin = np.array([column.middle_spans()[0].low if column.n else 0.0 for column in data.profile().distributions[-1]])
+    columns = data.profile().distributions[-1]
+    origin = np.array([column.middle_spans()[0].low if column.n else 0.0 for column in columns])
     levels, rows = _all_levels(data.level_counts()), data.rows.selectExpr("fold", "y", *input_columns())
-    return origin, levels, sum_summaries(rows, partial(_outer_products, origin, levels))
+    size = 8 * len(data.folds) * (_FIRST_INDICATOR + sum(map(len, levels)) + 1) ** 2
+    return origin, levels, sum_summaries(rows, partial(_outer_products, origin, levels), size)
 
 
 def _outer_products(

@@ -4,6 +4,7 @@ Rows are given as a ``[feature, row]`` matrix of bin numbers, bin 0 meaning "mis
 numbers, so their sum over blocks, and with it the model, does not depend on the order in which tasks finish.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ MAX_BLOCK_ROWS = 2**18
 _MAX_GRADIENT = 2.0**14
 _ROW_WEIGHT = 2.0**34
 
+_MAX_GROUP_CELLS = 64
+
 # A nominal level's mean gradient is shrunk as if it had this many more rows, which calms rare levels.
 _LEVEL_SMOOTHING = 10
 
@@ -41,10 +44,12 @@ class Tree:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         n_rows = bins.shape[1]
-        leaf, row, cells = np.zeros(n_rows, np.intp), np.arange(n_rows), bins.ravel()
-        for features, moves in zip(self.features, self.moves):
-            row_bin = cells.take((features * n_rows).take(leaf) + row)
-            leaf = moves.astype(np.intp).take(leaf * moves.shape[1] + row_bin)
+        if not self.moves:
+            return np.zeros(n_rows, np.intp)
+        leaf, row = self.moves[0].astype(np.intp).take(bins[self.features[0][0]]), np.arange(n_rows)
+        for features, moves in zip(self.features[1:], self.moves[1:]):
+            row_bin = bins.take((features * n_rows).take(leaf, mode="clip") + row, mode="clip")
+            leaf = moves.astype(np.intp).take(leaf * moves.shape[1] + row_bin, mode="clip")
         return leaf
 
 
@@ -65,20 +70,42 @@ def gradient_histograms(
     trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray
 ) -> np.ndarray:
     """Row count and gradient sum for each leaf of each tree and each bin of each feature: ``[2, leaf, bin]``."""
-    starts = np.cumsum([0, *(tree.n_leaves for tree in trees)])
-    n_leaves = starts[-1]
-    leaf = np.stack([tree.leaves(bins) + start for tree, start in zip(trees, starts)])
-    weights = np.tile(gradient + _ROW_WEIGHT, len(trees))
-    cell = np.empty_like(leaf)
-    weighed = [
-        np.bincount(np.add(leaf, column.astype(np.intp) * n_leaves, out=cell).ravel(), weights, width * n_leaves)
+    cells, cell_in_leaf = _shared_cells(trees, bins)
+    n_cells = len(cell_in_leaf)
+    weights, slot = np.tile(gradient + _ROW_WEIGHT, len(cells)), np.empty_like(cells)
+    per_feature = [
+        np.bincount(np.add(cells, column * np.int32(n_cells), out=slot).ravel(), weights, width * n_cells)
         for column, width in zip(bins, widths)
     ]
-    weighed = np.concatenate(weighed).reshape(-1, n_leaves).T
+    weighed = cell_in_leaf.T @ np.concatenate(per_feature).reshape(-1, n_cells).T
     rows = np.rint(weighed / _ROW_WEIGHT)
     return np.stack([rows, weighed - rows * _ROW_WEIGHT]).astype(np.int64)
 
 
+def _shared_cells(trees: Sequence[Tree], bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group small trees, so that a row is counted once per group: in the cell for its combination of their leaves.
+
+    Returns the ``[group, row]`` matrix of cell numbers and the ``[cell, leaf]`` matrix of 1s for a cell's leaves.
+    """
+    groups: list[list[Tree]] = []
+    for tree in trees:
+        if not groups or math.prod(member.n_leaves for member in (*groups[-1], tree)) > _MAX_GROUP_CELLS:
+            groups.append([])
+        groups[-1].append(tree)
+    shapes = [[tree.n_leaves for tree in group] for group in groups]
+    cell_in_leaf = np.zeros((sum(map(math.prod, shapes)), sum(map(sum, shapes))))
+    cells, first_cell, first_leaf = [], 0, 0
+    for group, shape in zip(groups, shapes):
+        own_cells, combination = np.arange(math.prod(shape)), 0
+        for tree, leaf_of_cell in zip(group, np.unravel_index(own_cells, shape)):
+            combination = combination * tree.n_leaves + tree.leaves(bins)
+            cell_in_leaf[first_cell + own_cells, first_leaf + leaf_of_cell] = 1
+            first_leaf += tree.n_leaves
+        cells.append(first_cell + combination)
+        first_cell += len(own_cells)
+    return np.stack(cells), cell_in_leaf
+
+
 def deepen(
     tree: Tree, histogram: np.ndarray, widths: np.ndarray, n_ordered: int, max_leaves: int, min_rows: int
 ) -> Tree:

@@ -14,7 +14,8 @@ from doortime.schema import NOMINAL_FEATURES, TRAFFIC, TRAFFIC_LEVELS
 from doortime.sources.scratch import stage, stage_and_measure
 
 # 0 for the lightest traffic to 3 for the heaviest; null for any other text.
-TRAFFIC_CODE = f"CASE {TRAFFIC} {' '.join(f'WHEN {text.literal(t)} THEN {i}' for i, t in enumerate(TRAFFIC_LEVELS))} END"
+_TRAFFIC_CASES = " ".join(f"WHEN {text.literal(level)} THEN {code}" for code, level in enumerate(TRAFFIC_LEVELS))
+TRAFFIC_CODE = f"CASE {TRAFFIC} {_TRAFFIC_CASES} END"
 
 
 class Vocabulary:

@@ -1,6 +1,7 @@
 """Aggregates whose state is a set of arrays: histograms, Gram matrices, network weights."""
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, reduce
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from doortime.session import ship_library
 
-# No task, and not the calling process either, receives more summaries than this.
+# No task, and not the calling process either, receives more summaries than this, and fewer if they are large.
 FAN_IN = 32
+_MAX_RECEIVED_BYTES = 2**28
 
 _SCHEMA = "task bigint, summary binary"
 
@@ -29,11 +31,13 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
-def sum_summaries(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> dict:
+def sum_summaries(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], summary_bytes: int = 2**23
+) -> dict:
     """``add`` up all the dicts that ``summarise`` yields for the Arrow batches of each partition of ``rows``.
 
-    Each task ships one sum, and these are added in a tree of shuffles. The order of addition is fixed by the
-    partition numbers, so a floating-point result does not depend on which task finishes first.
+    Each task ships one sum of about ``summary_bytes``, and these are added in a tree of shuffles. The order of
+    addition is fixed by the partition numbers, so a floating-point result does not depend on which task ends first.
     """
     ship_library(rows.sparkSession)
 
@@ -46,9 +50,10 @@ def sum_summaries(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]
         return pa.table({"task": [key[0].as_py()], "summary": [pickle.dumps(_total(group))]})
 
     summaries, n_summaries = rows.mapInArrow(per_task, _SCHEMA), rows.rdd.getNumPartitions()
-    while n_summaries > FAN_IN:
-        summaries = summaries.groupBy(F.expr(f"task DIV {FAN_IN}")).applyInArrow(per_group, _SCHEMA)
-        n_summaries = -(-n_summaries // FAN_IN)
+    fan_in = max(2, min(FAN_IN, _MAX_RECEIVED_BYTES // summary_bytes))
+    while n_summaries > fan_in:
+        summaries = summaries.groupBy(F.expr(f"task DIV {fan_in}")).applyInArrow(per_group, _SCHEMA)
+        n_summaries = math.ceil(n_summaries / fan_in)
     return _total(summaries.toArrow())
 
 

@@ -24,7 +24,8 @@ HOUR_BANDS = {
 
 
 def _band(value: str, bands: Mapping[str, int]) -> str:
-    return "CASE " + " ".join(f"WHEN {value} >= {low} THEN '{label}'" for label, low in reversed(bands.items())) + " END"
+    cases = " ".join(f"WHEN {value} >= {low} THEN '{label}'" for label, low in reversed(bands.items()))
+    return f"CASE {cases} END"
 
 
 # Each slice's label as an expression over the features.
@@ -101,7 +102,9 @@ def slice_errors(errors: DataFrame, slices: Sequence[str] = DEFAULT_SLICES) -> D
 
     Ordered slices list their known labels, then 'unknown', then the others by first appearance.
     """
-    orders = " ".join(f"WHEN '{s}' THEN array({text.literals((*known, UNKNOWN))})" for s, known in NATURAL_ORDER.items())
+    orders = " ".join(
+        f"WHEN '{name}' THEN array({text.literals((*known, UNKNOWN))})" for name, known in NATURAL_ORDER.items()
+    )
     sums = slice_sums(errors, slices).selectExpr("*", f"array_position(CASE slice {orders} END, label) AS natural")
     table = ["model_name", "slice"]
     display = ["nullif(natural, 0) NULLS LAST", "IF(natural IS NULL, -n, first_row_no)", "label"]

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from doortime.functions import text
 from doortime.sources.tables import collect_bounded
@@ -58,7 +59,8 @@ def holdout(rows: DataFrame, seed: int = 0, key: str = "row_no") -> Division:
     """
 
     def sizes(n: int) -> list[int]:
-        return [-(-n // 5), _tenth(n - -(-n // 5))]
+        n_holdout = (n + 4) // 5
+        return [n_holdout, _tenth(n - n_holdout)]
 
     lot, n_rows = draw_lots(rows, f"xxhash64('holdout', {int(seed)}L, {key})", sizes)
     divided = rows.selectExpr("*", f"array('holdout', 'validation', 'fit')[{lot}] AS role")
@@ -125,11 +127,12 @@ def _folds(rows: DataFrame, units: DataFrame, key: str, n_folds: int, seed: int)
 
 def _by_value(rows: DataFrame, column: str, splits_of: Callable[[int], Splits], first_fold: int = 0) -> Division:
     """Make one fold of each non-null value of ``column``, in ascending order."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count().selectExpr("*", f"string({column}) AS text")
     values = collect_bounded(counts, MAX_SPLITS, f"values of {column}").sort_by(column)
     size_of = dict(enumerate(values["count"].to_pylist(), first_fold))
     splits = splits_of(len(size_of))
-    fold = F.array_position(F.lit(values[column].to_pylist()), F.col(column)).cast("int") + (first_fold - 1)
+    listed = F.expr(f"array({text.literals(values['text'].to_pylist())})").cast(ArrayType(rows.schema[column].dataType))
+    fold = F.array_position(listed, F.col(column)).cast("int") + (first_fold - 1)
     n_train = F.lit([sum(size_of[other] for other in split) for split in splits]).cast("array<bigint>")
     return Division(rows.withColumn("fold", fold).withColumn("n_train", F.get(n_train, "fold")), splits)
 

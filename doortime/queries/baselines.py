@@ -9,13 +9,14 @@ from doortime.models.median import Median
 from doortime.models.ridge import Ridge
 from doortime.models.validation import out_of_fold, stored_features
 from doortime.operators import slices
+from doortime.operators.cleaning import labelled
 from doortime.operators.evaluation import BOARD_METRICS, error_metrics
 from doortime.operators.features import ABLATIONS, featurize
 from doortime.operators.splits import forward_periods, leave_one_group_out, shuffled_folds
 from doortime.queries import inputs
 from doortime.schema import UNKNOWN
 from doortime.sources.scratch import stage
-from doortime.sources.tables import small_table
+from doortime.sources.tables import read_orders, small_table
 
 
 def median_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,9 @@ def ridge_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What distance and time are worth: ridge refitted without them and scored on the finished orders of the feed."""
     models = {"full": Ridge()} | {name: Without(Ridge(), features) for name, features in ABLATIONS.items()}
     fitted = TrainingSet.of_all(inputs.training_features(spark, data_dir)).fit_all(models)
-    finished = featurize(_finished_orders(spark, data_dir), keep=["y_true"])
-    predictions = with_predictions(finished, fitted).unpivot("y_true", list(models), "variant", "y_pred")
+    finished = featurize(_finished_orders(spark, data_dir), keep=["message_no", "y_true"])
+    per_message = with_predictions(finished, fitted).select("message_no", "y_true", *models).distinct()
+    predictions = per_message.unpivot("y_true", list(models), "variant", "y_pred")
     scores = error_metrics(predictions, ["variant"], BOARD_METRICS).drop("n_skipped")
     return scores.selectExpr("*", "mae - max(IF(variant = 'full', mae, NULL)) OVER () AS mae_change")
 
@@ -69,16 +71,18 @@ def leave_city_out_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     features = inputs.training_features(spark, data_dir).withColumn("town", F.coalesce("driver_city", F.lit(UNKNOWN)))
     predicted = out_of_fold(leave_one_group_out(features, "town"), {"y_pred": Ridge()}).withColumnRenamed("y", "y_true")
     names = ("mae", "rmse", "bias")
-    return error_metrics(predicted, ["town", "n_train"], names).selectExpr("town AS driver_city", "n", "n_train", *names)
+    per_town = error_metrics(predicted, ["town", "n_train"], names)
+    return per_town.selectExpr("town AS driver_city", "n", "n_train", *names)
 
 
 def slice_errors_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the fitted ridge baseline on the finished orders of the feed, by traffic and by distance."""
     predicted = inputs.ridge_model(spark, data_dir).predict(_finished_orders(spark, data_dir))
     identity = ["'ridge' AS model_name", "message_no AS train_row_no", "y_true", "prediction AS y_pred"]
-    errors = slices.labelled_errors(slices.slice_labels(predicted, slices.MAIN_SLICES, keep=identity))
+    errors = slices.labelled_errors(slices.slice_labels(predicted, slices.MAIN_SLICES, keep=identity).distinct())
     return slices.slice_errors(errors, slices.MAIN_SLICES).drop("model_name", "position")
 
 
 def _finished_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.distinct_messages(spark, data_dir).where("y IS NOT NULL").withColumnRenamed("y", "y_true")
+    """The messages that have a target. Repeats are cheaper to drop later, when only predictions are left of them."""
+    return labelled(read_orders(spark, data_dir, "order_feed")).withColumnRenamed("y", "y_true")

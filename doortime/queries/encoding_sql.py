@@ -27,7 +27,8 @@ fills AS (
     FROM numbers GROUP BY feature
 ),
 scales AS (
-    SELECT feature, n_filled, fill_value, avg(filled) AS mean, IF(min(filled) = max(filled), 1, stddev_pop(filled)) AS scale
+    SELECT feature, n_filled, fill_value, avg(filled) AS mean,
+        IF(min(filled) = max(filled), 1, stddev_pop(filled)) AS scale
     FROM (SELECT *, coalesce(v, fill_value) AS filled FROM numbers JOIN fills USING (feature))
     GROUP BY feature, n_filled, fill_value
 )"""

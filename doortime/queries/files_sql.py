@@ -90,7 +90,8 @@ FROM tested"""
 
 _VERDICTS = f"""
 WITH handed AS (
-    SELECT batch_name, row_number() OVER (PARTITION BY batch_name ORDER BY row_no) AS place, {as_id("id")} AS id, prediction
+    SELECT batch_name, row_number() OVER (PARTITION BY batch_name ORDER BY row_no) AS place,
+        {as_id("id")} AS id, prediction
     FROM submitted_predictions
 ),
 expected AS (

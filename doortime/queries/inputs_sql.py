@@ -127,7 +127,8 @@ labels AS (
             city, weatherconditions AS weather,
             CASE WHEN order_hour <= 5 THEN 'night (0-5)' WHEN order_hour <= 10 THEN 'morning (6-10)'
                 WHEN order_hour <= 14 THEN 'lunch (11-14)' WHEN order_hour <= 17 THEN 'afternoon (15-17)'
-                WHEN order_hour <= 21 THEN 'evening (18-21)' WHEN order_hour <= 23 THEN 'late (22-23)' END AS time_of_day,
+                WHEN order_hour <= 21 THEN 'evening (18-21)' WHEN order_hour <= 23 THEN 'late (22-23)'
+            END AS time_of_day,
             trunc(multiple_deliveries)::HUGEINT || ' extra' AS multiple_deliveries,
             festival, type_of_vehicle AS vehicle, driver_city, type_of_order AS order_type
         FROM features

@@ -24,7 +24,7 @@ pairs AS (
 ),
 spearman AS (
     SELECT feature_a, feature_b, i, j, count(a) AS n, {_CORRELATION} AS rho
-    FROM (SELECT * REPLACE ({_rank("a", "feature_a, feature_b")} AS a, {_rank("b", "feature_a, feature_b")} AS b) FROM pairs)
+    FROM (SELECT * REPLACE ({_rank("a", "i, j")} AS a, {_rank("b", "i, j")} AS b) FROM pairs)
     GROUP BY ALL
 )"""
 
@@ -102,7 +102,9 @@ FROM ({PEARSON_MATRIX}) WHERE feature_b = 'y' AND feature_a <> 'y'"""
 
 # On the full grid of feature values and targets, two running sums count the rows to the lower and upper left.
 KENDALL_WITH_TARGET = f"""{_PROFILE},
-points AS (SELECT feature, v, y, count(*) AS k FROM varying_numbers WHERE feature <> 'y' AND v IS NOT NULL GROUP BY ALL),
+points AS (
+    SELECT feature, v, y, count(*) AS k FROM varying_numbers WHERE feature <> 'y' AND v IS NOT NULL GROUP BY ALL
+),
 xs AS (SELECT feature, v, sum(k) AS size FROM points GROUP BY ALL),
 ys AS (SELECT feature, y, sum(k) AS size FROM points GROUP BY ALL),
 grid AS (

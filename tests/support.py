@@ -64,6 +64,7 @@ AWKWARD_LEVELS = ["it's", 'a "b", c', "back\\slash", "${env:HOME}", "caf\u00e9",
 def random_orders(n: int, seed: int = 0) -> list[dict[str, Any]]:
     """Raw orders with gaps and rare levels, whose minutes follow from distance, traffic and vehicle plus noise."""
     random = np.random.default_rng(seed)
+    gaps = ("delivery_person_age", "time_orderd", "road_traffic_density", "city", "restaurant_latitude", "order_date")
     orders = []
     for row_no in range(n):
         north, traffic, vehicle = random.uniform(0, 0.2), int(random.integers(4)), int(random.integers(3))
@@ -81,7 +82,6 @@ def random_orders(n: int, seed: int = 0) -> list[dict[str, Any]]:
             "type_of_order": str(random.choice(AWKWARD_LEVELS)) if random.random() < 0.03 else "Bowl ",
             RAW_TARGET: f"(min) {minutes:.1f}",
         }
-        gaps = ("delivery_person_age", "time_orderd", "road_traffic_density", "city", "restaurant_latitude", "order_date")
         orders.append(order | {name: "NaN " for name in gaps if random.random() < 0.03})
     return orders
 
@@ -113,7 +113,7 @@ def column(rows: DataFrame, name: str, order: str = "row_no") -> list[Any]:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for name in COLUMNS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(sql))
@@ -122,13 +122,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns and rows, in any order; doubles may differ by ``tolerance``."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert sorted(actual.column_names) == sorted(expected.column_names)
-    assert actual.num_rows == expected.num_rows
+    assert sorted(actual.column_names) == sorted(expected.column_names), actual.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
     order = [(field.name, "ascending") for field in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        differing = {name: (found[name], wanted[name]) for name in found if not _close(found[name], wanted[name], tolerance)}
-        assert not differing, f"{differing} in {found}"
+        differing = {name: wanted[name] for name in found if not _close(found[name], wanted[name], tolerance)}
+        assert not differing, f"expected {differing} in {found}"
 
 
 def _close(found: Any, wanted: Any, tolerance: float) -> bool:
