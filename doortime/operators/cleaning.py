@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from doortime.functions import numbers, text
 from doortime.schema import ORDER_FIELDS, RAW_TARGET
+from doortime.sources.tables import small_table
 
 RATING = "delivery_person_ratings"
 COORDINATES = (
@@ -77,9 +78,11 @@ def cleaning_losses(orders: DataFrame, limits: CleaningLimits = DEFAULT_LIMITS)
         "n_kept": f"IN ({_KEPT}, {_FLIPPED})",
         "n_sign_flipped": f"= {_FLIPPED}",
     }
+    # The combination without rows makes every field appear, also if there are no orders.
     return (
         typed.groupBy(F.expr(f"{combination} AS outcomes"))
         .count()
+        .unionByName(small_table(orders.sparkSession, [(0, 0)], "outcomes bigint, count bigint"))
         .selectExpr("*", f"posexplode(array({text.literals(fields)})) AS (position, field)")
         .selectExpr("field", "count", "shiftright(outcomes, 3 * position) & 7 AS outcome")
         .groupBy("field")

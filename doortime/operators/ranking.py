@@ -41,17 +41,19 @@ def with_place_by_number(rows: DataFrame, number: str, per: str | None = None) -
     """
     keys = [per] if per else []
     extents = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n"), F.expr(f"min({number}) AS _first"), F.expr(f"max({number}) AS _last")
+        F.expr("count(*) AS n"),
+        F.expr(f"min({number}) AS _first"),
+        F.expr(f"min({number}) + (count(*) - 1) < max({number}) AS _has_gaps"),
     )
-    extents, measured = stage_and_measure(
-        extents, "extents", has_gaps="max(_first + (n - 1) < _last)", size=f"coalesce(sum({row_bytes(extents)}), 0)"
-    )
-    if measured["has_gaps"]:
-        return with_place(rows, [number], keys)
     if per:
-        located = join_back(rows, extents, per, measured["size"])
+        size = f"coalesce(sum({row_bytes(extents)}), 0)"
+        extents, whole = stage_and_measure(extents, "extents", n="sum(n)", _has_gaps="max(_has_gaps)", size=size)
+        located = join_back(rows, extents, per, whole["size"])
     else:
-        located = rows.withColumn("_first", extents.select("_first").scalar())
+        whole = extents.first()
+        located = rows.withColumn("_first", F.lit(whole["_first"]))
+    if whole["_has_gaps"]:
+        return with_place(rows, [number], keys, whole["n"])
     return located.select(*rows.columns, F.expr(f"{number} - _first + 1 AS place"))
 
 

@@ -68,7 +68,7 @@ def spearman_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features ranked by the strength of their linear correlation with the target."""
-    return correlation.correlation_with(_stored_numbers(spark, data_dir), NUMERIC_FEATURES, "y", "pearson")
+    return correlation.correlation_with(inputs.labelled_features(spark, data_dir), NUMERIC_FEATURES, "y", "pearson")
 
 
 def kendall_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def redundant_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of every pair among the numeric features and the target."""
-    return correlation.correlation_matrix(_stored_numbers(spark, data_dir), NUMERIC_FEATURES, "pearson", target="y")
+    features = inputs.labelled_features(spark, data_dir)
+    return correlation.correlation_matrix(features, NUMERIC_FEATURES, "pearson", target="y")
 
 
 def average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

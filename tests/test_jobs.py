@@ -19,7 +19,7 @@ from doortime.plans import metrics_report
 from doortime.plans.analysis import write_postanalysis
 from doortime.plans.ladder import run_ladder
 from doortime.plans.run_report import write_run_report
-from doortime.plans.scoring import deliver
+from doortime.plans.scoring import deliver, run_prediction
 from doortime.plans.settings import RunSettings
 from doortime.plans.training import EVALUATE_ONLY, RunInputs, run_training
 from doortime.queries import files, inputs, jobs, scoring
@@ -129,17 +129,18 @@ def test_strict_checks_name_the_one_that_failed(spark, odd_dir):
         files.validate_run_inputs(spark, odd_dir, strict=True)
 
 
-def test_no_file_is_written_for_a_wrong_template_or_an_infinite_prediction(odd_inputs, tmp_path):
+def test_no_file_is_written_for_a_wrong_template_or_an_infinite_prediction(spark, odd_inputs, tmp_path):
     test, template, folder = odd_inputs.test, odd_inputs.template, str(tmp_path)
-    delivery = deliver(constant_model(25), test, template.where("row_no > 0"), folder)
+    constant_model(25).save(spark, folder)
+    delivery = run_prediction(test, template.where("row_no > 0"), folder)
     assert delivery.path is None and delivery.predictions.where("NOT template_ok").count() == test.count()
     with pytest.raises(CheckFailed, match="template_ids"):
-        deliver(constant_model(25), test, template.where("row_no > 0"), folder, strict=True)
-    with pytest.raises(CheckFailed, match="finite"):
-        deliver(constant_model(float("inf")), test, template, folder)
+        run_prediction(test, template.where("row_no > 0"), folder, strict=True)
     with pytest.raises(ValueError, match="columns"):
-        deliver(constant_model(25), test, template.drop(RAW_TARGET), folder)
-    assert not names_in(tmp_path)
+        run_prediction(test, template.drop(RAW_TARGET), folder)
+    with pytest.raises(CheckFailed, match="finite"):
+        deliver(constant_model(float("inf")), test, True, folder)
+    assert names_in(tmp_path) == {"model.json"}
 
 
 def test_trial_run_predicts_with_its_winner_only(spark, odd_dir, odd_inputs):
