@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from doortime.functions.hints import unfused
+
 # The characters with the Unicode property White_Space, and the same set in a regular expression.
 WHITE_SPACE = "".join(
     map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
@@ -94,9 +96,7 @@ def without_prefix(trimmed_text: str, word: str) -> str:
 
 
 def _fully_trimmed(text: str) -> str:
-    # Whole-stage code generation would put all fields of an order into one method, too long for the JVM to compile.
-    # A projection that holds a lambda gets one method per field instead, and runs about twice as fast.
-    return f"transform(array({text}), padded -> btrim(padded, {literal(WHITE_SPACE)}))[0]"
+    return unfused(f"btrim({text}, {literal(WHITE_SPACE)})")
 
 
 def _ends_between(text: str, low: str, high: str) -> str:

@@ -6,6 +6,7 @@ thus follow slightly older residuals, but its leaf values follow the current one
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -78,7 +79,8 @@ class BoostedTrees:
         ship_library(data.spark)
         rows = data.with_held_out().selectExpr("fold", "held_out", "y", *input_columns())
         rows = rows.coalesce(max(2, sum(columns[0].n_rows for columns in profile.distributions) // MIN_TASK_ROWS))
-        _boost(rows.mapInArrow(partial(_to_blocks, data.splits, binners, bases), _BLOCKS), runs)
+        blocks = partial(rows.mapInArrow, partial(_to_blocks, data.splits, binners, bases), _BLOCKS)
+        _boost(data.cached(f"blocks of {self.max_bins} bins for {self.loss} loss", blocks), runs)
         return BatchScored([Forest(*parts, run.finished, run.curve) for *parts, run in zip(binners, bases, runs)])
 
     def _bases(self, data: TrainingSet) -> list[float]:
@@ -160,30 +162,21 @@ class _Run:
         return tree.n_leaves >= self.settings.max_leaves or tree.depth >= self.settings.max_leaves.bit_length()
 
 
-def _boost(blocks: DataFrame, runs: Sequence[_Run]) -> None:
+def _boost(first_blocks: AbstractContextManager[DataFrame], runs: Sequence[_Run]) -> None:
     """Make passes until every run is over. Cached blocks can always be rebuilt from a table in the shared folder."""
-    stored: StagedTable | None = None
-    blocks.persist()
-    try:
+    with ExitStack() as in_use:
+        blocks = in_use.enter_context(first_blocks)
         while requests := {split: run.next_request() for split, run in enumerate(runs) if not run.is_over}:
-            tallies = sum_summaries(blocks, partial(_tally_blocks, requests))
+            tallies = sum_summaries(blocks, partial(_tally_blocks, requests), blocks.rdd.getNumPartitions())
             if any(len(request.unstored) >= REWRITE_AFTER for request in requests.values()):
-                updated = blocks.mapInArrow(partial(_update_blocks, requests), _BLOCKS)
-                earlier, stored = stored, StagedTable(updated, "residuals")
-                _release(blocks, earlier)
+                stored = StagedTable(blocks.mapInArrow(partial(_update_blocks, requests), _BLOCKS), "residuals")
+                in_use.close()
                 blocks = stored.rows.persist()
+                in_use.callback(stored.discard)
                 for run in runs:
                     run.n_stored = len(run.finished)
             for split, request in requests.items():
                 runs[split].advance(request, tallies.get(split, {}))
-    finally:
-        _release(blocks, stored)
-
-
-def _release(blocks: DataFrame, stored: StagedTable | None) -> None:
-    blocks.unpersist()
-    if stored:
-        stored.discard()
 
 
 def _to_blocks(

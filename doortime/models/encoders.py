@@ -6,13 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.levels import TRAFFIC_CODE
 from doortime.operators.profile import Distribution
 from doortime.operators.reduction import number_column, number_matrix
 from doortime.schema import FEATURES, NOMINAL_FEATURES, ORDERED_FEATURES, TRAFFIC
+from doortime.session import ship_library
 
 # The SQL that gives a model each feature, by the feature's name. Models see traffic as its code.
 Inputs = Mapping[str, str]
@@ -90,15 +91,16 @@ class DenseEncoder:
         set_indicators(vectors[:, len(self.fill) :], batch, self.levels)
         return vectors
 
-    def vector(self) -> Column:
-        """Each row's vector as an array of doubles."""
+    def with_vector(self, features: DataFrame) -> DataFrame:
+        """Add each row's ``vector`` as an array of doubles."""
 
         @F.arrow_udf("array<double>")
         def encode(orders: pa.Array) -> pa.Array:
             vectors = self.matrix(pa.RecordBatch.from_struct_array(orders))
             return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1]), vectors.ravel())
 
-        return encode(input_struct())
+        ship_library(features.sparkSession)
+        return features.withColumn("vector", encode(input_struct()))
 
 
 @dataclass(frozen=True, eq=False)

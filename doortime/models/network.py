@@ -92,7 +92,7 @@ class Network:
             targets = [distribution for (distribution,) in target.distributions]
             starts = [self._untrained(e, *t.mean_and_std(), data.seed) for e, t in zip(encoders, targets)]
             settings = replace(self, epochs=self._epochs_for(min(t.n for t in targets)))
-            return BatchScored(_Trainer(settings, data.splits, data.seed).run(shards, n_turns, starts))
+            return BatchScored(_Trainer(settings, data.splits, data.seed, n_shards).run(shards, n_turns, starts))
 
     def _epochs_for(self, n_rows: int) -> int:
         return min(self.epochs, math.ceil(self.enough_rows / n_rows)) if self.enough_rows and n_rows else self.epochs
@@ -108,6 +108,7 @@ class _Trainer:
     settings: Network
     splits: Splits
     seed: int
+    n_shards: int
 
     def run(self, shards: DataFrame, n_turns: int, starts: Sequence[Perceptron]) -> list[Perceptron]:
         turns = [shards.where(f"turn = {turn} AND NOT held_out") for turn in range(n_turns)]
@@ -115,7 +116,7 @@ class _Trainer:
         current, kept = dict(enumerate(starts)), list(starts)
         for epoch in range(1, self.settings.epochs + 1):
             current, losses = self._epoch(turns, epoch, current)
-            errors = sum_summaries(held_out, partial(self._absolute_errors, current))
+            errors = sum_summaries(held_out, partial(self._absolute_errors, current), self.n_shards)
             for split, network in current.items():
                 error = float(errors[split][0] / errors[split][1]) if split in errors else None
                 kept[split] = _after_epoch(kept[split], network.weights, losses[split], error)
@@ -131,7 +132,8 @@ class _Trainer:
         networks, loss, n_rows = dict(networks), np.zeros(len(self.splits)), np.zeros(len(self.splits))
         for turn, rows in enumerate(turns, (epoch - 1) * len(turns)):
             rate = self.settings.rate * (1 + math.cos(math.pi * turn / (self.settings.epochs * len(turns)))) / 2
-            for split, sums in sum_summaries(rows, partial(self._local_steps, networks, turn, rate)).items():
+            trained = sum_summaries(rows, partial(self._local_steps, networks, turn, rate), self.n_shards)
+            for split, sums in trained.items():
                 networks[split] = replace(networks[split], weights=sums["weights"] / sums["n"])
                 loss[split] += sums["loss"]
                 n_rows[split] += sums["n"]

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doortime.functions import numbers, text
+from doortime.functions.hints import unfused
 from doortime.models.encoders import DenseEncoder, Inputs, Level, in_slot_order, input_columns, set_indicators
 from doortime.models.fitting import TrainingSet
 from doortime.operators.reduction import number_matrix, sum_summaries
@@ -49,7 +50,8 @@ class Lines:
         lines = self.members
         slopes = np.array([line.weights[:_N_ORDERED] / line.encoder.scale for line in lines])
         if_null = slopes * [line.encoder.fill for line in lines]
-        terms = [of_member([line.intercept - slope @ line.encoder.mean for line, slope in zip(lines, slopes)])]
+        intercepts = [line.intercept - slope @ line.encoder.mean for line, slope in zip(lines, slopes)]
+        terms = [unfused(of_member(intercepts))]
         for name, slope, filled in zip(ORDERED_FEATURES, slopes.T, if_null.T):
             terms.append(f"coalesce({inputs[name]} * {of_member(slope)}, {of_member(filled)})")
         weight_of = [dict(zip(line.encoder.elements, line.weights)) for line in lines]
@@ -60,8 +62,7 @@ class Lines:
             found = f"array_position(CAST(array({text.literals(listed)}) AS ARRAY<STRING>), {inputs[name]})"
             position = f"{member} * {len(listed) + 2} + coalesce(CAST({found} AS INT), {len(listed) + 1})"
             terms.append(f"get({numbers.doubles(np.ravel(effects))}, {position})")
-        # Written with '+', the sum would make the generated method of its stage too long for the JVM to compile.
-        return F.expr(f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)")
+        return F.expr(" + ".join(terms))
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,8 @@ def _sum_up(data: TrainingSet) -> tuple[np.ndarray, list[list[Level]], dict[int,
     origin = np.array([column.middle_spans()[0].low if column.n else 0.0 for column in columns])
     levels, rows = _all_levels(data.level_counts()), data.rows.selectExpr("fold", "y", *input_columns())
     size = 8 * len(data.folds) * (_FIRST_INDICATOR + sum(map(len, levels)) + 1) ** 2
-    return origin, levels, sum_summaries(rows, partial(_outer_products, origin, levels), size)
+    per_fold = sum_summaries(rows, partial(_outer_products, origin, levels), summary_bytes=size)
+    return origin, levels, per_fold
 
 
 def _outer_products(

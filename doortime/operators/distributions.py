@@ -12,6 +12,8 @@ from doortime.operators.quantiles import QUARTILES, exact_quantiles, sketched_qu
 from doortime.sources.scratch import stage
 from doortime.sources.tables import small_table
 
+_CELL_SCHEMA = "position int, value double"
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(feature, value, <by>, n)``: how often each value, null included, occurs in columns of one type.
@@ -38,8 +40,10 @@ def feature_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sketched_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count and range and estimated quartiles of each column, in one pass that shuffles only sketches."""
     cells = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    # A null for each column makes it appear, also if there are no rows.
+    nulls = small_table(rows.sparkSession, ((position, None) for position in range(len(columns))), _CELL_SCHEMA)
     measures = ["count(value) AS n", "min(value) AS min", *sketched_quantiles("value", QUARTILES), "max(value) AS max"]
-    summary = cells.groupBy("position").agg(*map(F.expr, measures))
+    summary = cells.unionByName(nulls).groupBy("position").agg(*map(F.expr, measures))
     return summary.selectExpr(f"array({text.literals(columns)})[position] AS feature", "* EXCEPT (position)")
 
 
@@ -76,7 +80,7 @@ def histogram(rows: DataFrame, value: str, n_bins: int, per: str | None = None)
         bounded = join_back(values, ranges, per, size)
     else:
         bounded = values.withColumns({edge: ranges.select(edge).scalar() for edge in ("low", "high")})
-    position = f"least(CAST(floor(({n_bins} * (value - low)) / (high - low)) AS INT), {n_bins - 1})"
+    position = f"least(CAST(floor(try_divide({n_bins} * (value - low), high - low)) AS INT), {n_bins - 1})"
     filled = bounded.selectExpr(*keys, "low", "high", f"{position} AS bin", "1L AS n")
     empty = ranges.selectExpr(*keys, "low", "high", f"explode(sequence(0, {n_bins - 1})) AS bin", "0L AS n")
     counted = filled.unionByName(empty).groupBy(*keys, "low", "high", "bin").agg(F.expr("sum(n) AS n"))

@@ -31,7 +31,8 @@ def with_place_in_runs(rows: DataFrame, run: Sequence[str], keys: Sequence[str]
     serial = stage(rows.withColumn("_serial", F.monotonically_increasing_id()), "runs")
     runs = serial.groupBy(*keys, *run).agg(F.expr("count(*) AS size"), F.expr("max(_serial) AS last"))
     shifts = stage(runs.selectExpr(*keys, *run, f"sum(size) {over(keys, run)} - last AS _shift"), "run-offsets")
-    return join_null_safe(serial, shifts, [*keys, *run]).select(*rows.columns, F.expr("_serial + _shift AS place"))
+    shifted = join_null_safe(serial, shifts, [*keys, *run])
+    return shifted.selectExpr("* EXCEPT (_serial, _shift)", "_serial + _shift AS place")
 
 
 def with_place_by_number(rows: DataFrame, number: str, per: str | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortime.session import ship_library
+from doortime.session import ship_library, shuffle_partitions
 
-# No task, and not the calling process either, receives more summaries than this, and fewer if they are large.
+# A level of the tree adds up this many summaries at a time, and fewer if they are large.
 FAN_IN = 32
 _MAX_RECEIVED_BYTES = 2**28
 
@@ -32,12 +32,16 @@ def add(left: Any, right: Any) -> Any:
 
 
 def sum_summaries(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], summary_bytes: int = 2**23
+    rows: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    n_partitions: int | None = None,
+    summary_bytes: int = 2**23,
 ) -> dict:
     """``add`` up all the dicts that ``summarise`` yields for the Arrow batches of each partition of ``rows``.
 
-    Each task ships one sum of about ``summary_bytes``, and these are added in a tree of shuffles. The order of
-    addition is fixed by the partition numbers, so a floating-point result does not depend on which task ends first.
+    Each task ships one sum of about ``summary_bytes``, and these are added in a tree of shuffles, which is one level
+    shorter if ``n_partitions`` is known. The order of addition is fixed by the partition numbers, so a
+    floating-point result does not depend on which task ends first.
     """
     ship_library(rows.sparkSession)
 
@@ -49,11 +53,17 @@ def sum_summaries(
     def per_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         return pa.table({"task": [key[0].as_py()], "summary": [pickle.dumps(_total(group))]})
 
-    summaries, n_summaries = rows.mapInArrow(per_task, _SCHEMA), rows.rdd.getNumPartitions()
+    def merged_into(n_groups: int) -> DataFrame:
+        return summaries.groupBy(F.expr(f"task % {n_groups}")).applyInArrow(per_group, _SCHEMA)
+
+    summaries, n_summaries = rows.mapInArrow(per_task, _SCHEMA), n_partitions
+    if n_summaries is None:
+        n_summaries = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+        summaries = merged_into(n_summaries)
     fan_in = max(2, min(FAN_IN, _MAX_RECEIVED_BYTES // summary_bytes))
     while n_summaries > fan_in:
-        summaries = summaries.groupBy(F.expr(f"task DIV {fan_in}")).applyInArrow(per_group, _SCHEMA)
         n_summaries = math.ceil(n_summaries / fan_in)
+        summaries = merged_into(n_summaries)
     return _total(summaries.toArrow())
 
 

@@ -8,7 +8,6 @@ from doortime.operators import levels
 from doortime.operators.levels import Vocabulary
 from doortime.queries import inputs
 from doortime.schema import ORDERED_FEATURES
-from doortime.session import ship_library
 from doortime.sources.scratch import stage
 from doortime.sources.tables import small_table
 
@@ -50,9 +49,8 @@ def encode_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingSet.of_all(inputs.training_features(spark, data_dir))
     if not data.splits:
         return small_table(spark, [], "row_no bigint, vector array<double>")
-    ship_library(spark)
     (encoder,) = data.dense_encoders()
-    return inputs.features_of(spark, data_dir, "test_orders").select("row_no", encoder.vector().alias("vector"))
+    return encoder.with_vector(inputs.features_of(spark, data_dir, "test_orders")).select("row_no", "vector")
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job plans a few hundred small stages; by default Spark would forget their code and compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every message number to recognise repeats, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +53,7 @@ def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
         started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
         return started[-1]
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=16) as pool:
         yield start
     for future in started:
         future.result()

@@ -8,13 +8,14 @@ from doortime.operators.evaluation import BOARD_METRICS, error_sums, scored
 from doortime.sources.keyed_table import KeyedTable
 from doortime.sources.scratch import stage
 from doortime.sources.tables import small_table
+from doortime.streaming.repeats import once_each
 from doortime.streaming.sinks import Destination, StreamJob
 
 
 def track_daily_metrics(log: DataFrame, to: Destination) -> StreamJob:
     """Keep the errors of each model per day of logging; an entry that comes again counts once."""
     entries = scored(log).selectExpr("entry_no", "model_name", "to_date(logged_at) AS day", "y_true", "y_pred")
-    sums = error_sums(entries.dropDuplicates(["entry_no"]), ["model_name", "day"])
+    sums = error_sums(once_each(entries, "entry_no"), ["model_name", "day"])
     days = sums.selectExpr("model_name", "day", "n", *metrics.from_sums(BOARD_METRICS))
     table = KeyedTable(log.sparkSession, to.table, days.schema.toNullable().toDDL(), keys=("model_name", "day"))
     return to.upsert(days, table, lambda changed_days: changed_days)

@@ -1,8 +1,4 @@
-"""Jobs over the stream of order messages.
-
-A message may come late or twice, with no bound on how late. So there is no watermark: the jobs that count a
-message once remember every ``message_no``, and nothing else about it.
-"""
+"""Jobs over the stream of order messages. A message may come twice or however late, so there is no watermark."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +10,7 @@ from doortime.operators.joins import latest_per_key
 from doortime.operators.missingness import ABSENCE_PATTERN
 from doortime.schema import ORDER_FIELDS
 from doortime.sources.keyed_table import KeyedTable
+from doortime.streaming.repeats import once_each
 from doortime.streaming.sinks import Destination, StreamJob
 
 
@@ -24,7 +21,7 @@ def store_features(feed: DataFrame, to: Destination) -> StreamJob:
 
 def score_messages(feed: DataFrame, model: TrainedModel, to: Destination) -> StreamJob:
     """Append one prediction for each message."""
-    return to.append(model.predict(feed).select("message_no", "id", "prediction").dropDuplicates(["message_no"]))
+    return to.append(once_each(model.predict(feed).select("message_no", "id", "prediction"), "message_no"))
 
 
 def track_latest_predictions(feed: DataFrame, model: TrainedModel, to: Destination) -> StreamJob:
@@ -45,7 +42,7 @@ def track_missing_shares(feed: DataFrame, to: Destination) -> StreamJob:
     schema = "day date, field string, n_messages bigint, n_missing bigint, share double"
     messages = feed.selectExpr("message_no", "to_date(sent_at) AS day", f"{ABSENCE_PATTERN} AS pattern")
     counts = (F.expr(f"sum(getbit(pattern, {bit})) AS {field}") for bit, field in enumerate(ORDER_FIELDS))
-    days = messages.dropDuplicates(["message_no"]).groupBy("day").agg(F.expr("count(*) AS n_messages"), *counts)
+    days = once_each(messages, "message_no").groupBy("day").agg(F.expr("count(*) AS n_messages"), *counts)
 
     def per_field(changed_days: DataFrame) -> DataFrame:
         fields = changed_days.unpivot(["day", "n_messages"], list(ORDER_FIELDS), "field", "n_missing")

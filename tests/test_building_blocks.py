@@ -106,16 +106,17 @@ def test_queries_need_no_broadcast(spark, odd_dir, thresholds, query, sql):
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
 
 
-def test_summaries_are_added_in_a_tree_without_overflow(spark, monkeypatch):
+@pytest.mark.parametrize("n_partitions", [11, None])
+def test_summaries_are_added_in_a_tree_without_overflow(spark, monkeypatch, n_partitions):
     monkeypatch.setattr(reduction, "FAN_IN", 3)
 
     def summarise(batches):
         for batch in batches:
             yield {"digits": np.bincount(batch["id"].to_numpy() % 3), "first": {batch["id"][0].as_py(): 1}}
 
-    total = reduction.sum_summaries(spark.range(3300, numPartitions=11), summarise)
+    total = reduction.sum_summaries(spark.range(3300, numPartitions=11), summarise, n_partitions)
     assert total["digits"].tolist() == [1100] * 3
-    assert list(total["first"]) == list(range(0, 3300, 300))
+    assert [first // 300 for first in total["first"]] == [0, 4, 8, 2, 6, 10, 1, 5, 9, 3, 7]
 
 
 def test_metrics_by_hand_with_one_of_the_callers(spark):

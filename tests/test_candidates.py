@@ -16,6 +16,7 @@ from doortime.models.network import Network
 from doortime.models.ridge import Ridge
 from doortime.models.storage import TrainedModel
 from doortime.models.validation import out_of_fold
+from doortime.operators.reduction import sum_summaries
 from doortime.operators.splits import Division, shuffled_folds
 from doortime.sources.scratch import stage
 from doortime.sources.tables import read_table
@@ -70,6 +71,17 @@ def test_storing_the_residuals_midway_changes_nothing(features, monkeypatch):
     np.testing.assert_allclose(rewritten.curve, usual.curve, rtol=1e-12)
 
 
+@pytest.mark.parametrize(("module", "model"), [(boosting, TREES), (network, NETWORK)], ids=["trees", "network"])
+def test_losing_the_cached_rows_changes_nothing(spark, features, monkeypatch, module, model):
+    def forgetful(*arguments):
+        spark.catalog.clearCache()
+        return sum_summaries(*arguments)
+
+    (usual,) = TrainingSet.of_all(features).fit(model).members
+    monkeypatch.setattr(module, "sum_summaries", forgetful)
+    assert TrainingSet.of_all(features).fit(model).members[0].curve == usual.curve
+
+
 @pytest.mark.parametrize("loss", layers.LOSSES)
 def test_network_gradient_matches_finite_differences(loss):
     random, widths = np.random.default_rng(0), (4, 5, 3, 1)
