@@ -54,6 +54,7 @@ class Forest:
 class BoostedTrees:
     """Under absolute loss a leaf adds ``step`` times its median residual, under squared loss its mean residual.
 
+    The median is read from a fine grid; see ``trees.RESIDUAL_GRID``. Trees grow level by level up to ``max_leaves``.
     Boosting ends after ``patience`` trees in a row that do not lower the error on the held-out rows.
     """
 

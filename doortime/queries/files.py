@@ -55,7 +55,7 @@ def check_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every accepted batch as a prediction file, and return the lines as they are read back."""
-    placed, folder = _placed_batches(spark, data_dir), f"{inputs.output_folder(spark, output_dir)}/submissions"
+    placed, folder = _placed_batches(spark, data_dir), f"{inputs.output_folder(spark, output_dir)}/handed_in"
     verdicts = _verdicts(placed, data_dir).selectExpr(_BATCH, "n_rows AS n", "accepted")
     verdicts, size = stage_with_size(verdicts, "verdicts")
     write_prediction_files(join_back(placed, verdicts, _BATCH, size).where("accepted"), folder, per=_BATCH)

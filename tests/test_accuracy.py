@@ -101,9 +101,11 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("query", [getattr(m, name) for m, names in WITHOUT_SQL.items() for name in names.split()])
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("module", WITHOUT_SQL)
+def test_empty_tables_give_no_rows(spark, empty_dir, module):
+    names = WITHOUT_SQL[module].split()
+    results = concurrently(spark, (lambda n=name: getattr(module, n)(spark, empty_dir).collect() for name in names))
+    assert dict(zip(names, results)) == {name: [] for name in names}
 
 
 def test_quartiles_of_an_empty_table_are_null(spark, empty_dir):
