@@ -67,7 +67,7 @@ def test_a_long_prediction_file_goes_on_in_numbered_parts(spark, tmp_path, monke
     rows = small_table(spark, lines[::-1], "row_no bigint, id string, prediction double")
     prediction_files.write_prediction_files(in_file_order(rows), str(tmp_path))
     written = []
-    for path in sorted(tmp_path.glob("part=*/*.csv")):
+    for path in sorted(tmp_path.glob("predictions/part=*/*.csv")):
         header, *records = csv.reader(path.read_text(encoding="utf-8").splitlines(keepends=True))
         assert header == ["ID", "Time_taken (min)"] and len(records) <= 4
         written += [(order_id, float(minutes)) for order_id, minutes in records]
