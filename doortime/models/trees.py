@@ -23,6 +23,7 @@ MAX_BLOCK_ROWS = 2**18
 _MAX_GRADIENT = 2.0**14
 _ROW_WEIGHT = 2.0**34
 
+# Trees are counted together as long as their leaves have no more combinations than this.
 _MAX_GROUP_CELLS = 64
 
 # A nominal level's mean gradient is shrunk as if it had this many more rows, which calms rare levels.
@@ -124,6 +125,8 @@ def deepen(
     sums = histogram.astype(np.float64)
     sums[:, :, nominal] = np.take_along_axis(sums, line_up[None, :, nominal], axis=2)
     whole = sums[:, :, : widths[0]].sum(axis=2, keepdims=True)
+    # Every feature's bins add up to the whole leaf, so one running sum serves them all. Each cut is then tried a
+    # second time with its feature's first bin moved to the right.
     left = sums.cumsum(axis=2) - whole * feature_of
     left = np.concatenate([left, left - sums[:, :, starts[feature_of]]], axis=2)
     right = whole - left
@@ -132,6 +135,7 @@ def deepen(
     cuts = score.argmax(axis=1)
     gains = score.max(axis=1) - (whole[1] ** 2 / np.maximum(whole[0], 1)).ravel()
 
+    # Rows left of a cut stay in their leaf; those right of it move on to a new one.
     features = np.zeros(tree.n_leaves, np.intp)
     moves = np.repeat(np.arange(tree.n_leaves, dtype=np.uint8)[:, None], widths.max(), axis=1)
     winners = [leaf for leaf in np.argsort(-gains, kind="stable") if gains[leaf] > 1e-9][: max_leaves - tree.n_leaves]
