@@ -34,21 +34,28 @@ def join_back(rows: DataFrame, per_key: DataFrame, key: str, size_bytes: int) ->
     """Left-join facts about each value of ``key`` back onto the rows that they were aggregated from.
 
     ``per_key`` has one row per value, with the number of its rows in ``n``, and should be cheap to scan again.
-    It is broadcast if its measured ``size_bytes`` allow. Otherwise the join is salted: the rows of a frequent
-    value are dealt out, by a hash of all their columns, over as many tasks as their number calls for.
+    It is broadcast if its measured ``size_bytes`` allow. Otherwise the join is salted.
     """
     if size_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(per_key.drop("n")), key, "left")
+    return salted_join(rows, per_key, key, per_key.agg(F.sum("n")).first()[0])
 
+
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, n_rows: int | None, method: str = "merge") -> DataFrame:
+    """``join_back`` by a shuffle; ``n_rows`` is at least the sum of ``n``, and ``method`` names a join hint.
+
+    The rows of a frequent value are dealt out, by a hash of all their columns, over as many tasks as their number
+    calls for.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
-    fair_share = (per_key.agg(F.sum("n")).first()[0] or 1) / (4 * tasks)
+    fair_share = max((n_rows or 0) / (4 * tasks), 1)
     dealt = per_key.withColumn("_ways", F.ceil(F.col("n") / fair_share)).drop("n")
     # Fewer than 4 * tasks values can exceed the fair share, which bounds this broadcast.
     frequent = F.broadcast(dealt.where("_ways > 1").select(key, "_ways"))
     ways = F.expr(f"coalesce(_ways, IF({key} IS NULL, {4 * tasks}, 1))")
     salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
     copies = dealt.withColumn("_salt", F.expr("explode(sequence(0, greatest(_ways, 1) - 1))"))
-    return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted.drop("_ways").join(copies.drop("_ways").hint(method), [key, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

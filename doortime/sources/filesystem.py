@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``."""
     file_system, location = resolve(spark, pattern)
