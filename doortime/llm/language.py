@@ -134,7 +134,7 @@ def _count_by_host(scored: DataFrame, languages: str, n_languages: int) -> tuple
     hosts = hosts.selectExpr(
         "*",
         r"regexp_extract(host, r'\.([a-z][a-z0-9-]*)\z', 1) AS suffix",
-        r"substring_index(host, '.', IF(host RLIKE r'\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}\z', 3, 2)) AS domain",
+        r"substring_index(host, '.', IF(host RLIKE r'\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}\z', -3, -2)) AS domain",
     )
     hosts = stage(hosts, "hosts")
     reliability = "(coalesce(sum(n_borne_out), 0) + 8) / (coalesce(sum(n_declared), 0) + 10)"
