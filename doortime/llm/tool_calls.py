@@ -36,9 +36,9 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], turns
     (the earliest call owns an id), 'missing_result', 'duplicate_result' (the earliest is linked), 'orphan_result',
     'unknown_dependency' (neither in the same message nor an earlier one) and 'cyclic_dependency'.
 
-    A null ``conv_id`` is a conversation, a null turn comes last, a null role or text is written as null, and null
-    arguments are none. A hash of the content orders messages of one turn, and a repeated row counts once. Texts of any
-    length are kept whole. An empty table gives an empty result, and further columns are ignored.
+    A null ``conv_id`` is a conversation, null turns form its last part, a null role or text is written as null, and
+    null arguments are none. A hash of the content orders messages of one turn, and a repeated row counts once. Texts of
+    any length are kept whole. An empty table gives an empty result, and further columns are ignored.
     """
     content = "to_json(struct(role, text, tool_call_id, tool_calls))"
     rows = messages.selectExpr(
