@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from doortime.functions.text import identifier
 from doortime.session import shuffle_partitions
 from doortime.sources.scratch import stage_and_measure
 
@@ -14,16 +15,23 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def row_bytes(table: DataFrame) -> str:
-    """The size of a row in memory, for tables of numbers, text and arrays of numbers."""
+    """The size of a row in memory, for tables of numbers, text, and arrays and structs of numbers."""
     parts = [f"{8 + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             parts.append(f"coalesce(octet_length({field.name}) + 8, 0)")
         elif isinstance(field.dataType, ArrayType):
             parts.append(f"coalesce(8 * array_size({field.name}) + 16, 0)")
+        elif isinstance(field.dataType, StructType):
+            parts.append(str(8 + 8 * len(field.dataType)))
     return " + ".join(parts)
 
 
+def hashable_columns(table: DataFrame) -> list[str]:
+    """The quoted names of the columns that hold no map and no variant."""
+    return [identifier(name) for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def stage_with_size(table: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Store ``table`` and give its size in memory, as ``join_back`` needs it."""
     staged, measured = stage_and_measure(table, label, size=f"sum({row_bytes(table)})")
@@ -53,7 +61,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, n_rows: int | Non
     # Fewer than 4 * tasks values can exceed the fair share, which bounds this broadcast.
     frequent = F.broadcast(dealt.where("_ways > 1").select(key, "_ways"))
     ways = F.expr(f"coalesce(_ways, IF({key} IS NULL, {4 * tasks}, 1))")
-    salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
+    salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable_columns(rows)), ways))
     copies = dealt.withColumn("_salt", F.expr("explode(sequence(0, greatest(_ways, 1) - 1))"))
     return salted.drop("_ways").join(copies.drop("_ways").hint(method), [key, "_salt"], "left").drop("_salt")
 
