@@ -15,6 +15,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doortime.functions.lookup import last_not_above
 from doortime.functions.text import literals
 from doortime.llm.expressions import hex64
 from doortime.llm.rows import carry, release
@@ -89,7 +90,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, grou
         start.rows_below - starts[part - part % parts_per_shard].rows_below for part, start in enumerate(starts)
     ]
 
-    parts = keyed.withColumn("part", F.expr(_last_not_above([start.key for start in starts], "key")))
+    parts = keyed.withColumn("part", F.expr(last_not_above([start.key for start in starts], "key")))
     first_slot = f"array({', '.join(f'{slot}L' for slot in first_slots)})[part]"
     placed = parts.repartitionById(n_parts, "part").selectExpr(
         "*",
@@ -137,10 +138,3 @@ def _probe(sizes: DataFrame, open_starts: dict[str, _Splitter]) -> list[_Range]:
         ranges.append(_Range(start, end, commonprefix([first, last])))
         reached[probe[:depth]] = end
     return ranges
-
-
-def _last_not_above(bounds: Sequence[str], key: str) -> str:
-    """The index of the last of the ascending ``bounds`` that ``key`` has reached, by bisection."""
-    steps = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
-    further = f"get(array({literals(bounds)}), _index + _step) <= {key}"
-    return f"aggregate(array({steps}), 0, (_index, _step) -> IF({further}, _index + _step, _index))"
