@@ -1,27 +1,32 @@
 """Gradient-boosted regression trees, grown from histograms that Spark sums over the partitions.
 
-A tree needs one pass over the rows for each level and one for its leaf values. Successive trees overlap instead:
-a pass starts a new tree, deepens every unfinished one, and gives the oldest its leaf values. A tree's upper splits
-thus follow slightly older residuals, but its leaf values follow the current ones, and a tree costs one pass.
+A tree needs one pass over the rows for each level and one or two for its leaf values. Successive trees overlap
+instead: a pass starts a new tree, deepens every unfinished one, and gives the oldest its leaf values. A tree's upper
+cuts thus follow slightly older residuals, but its leaf values follow the current ones, and a tree costs one pass.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doortime.models import trees
 from doortime.models.encoders import Binner, input_columns
-from doortime.models.fitting import BatchScored, TrainingSet, training_rows
+from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_share, training_rows
+from doortime.models.leaf_medians import Brackets, coarse_counts
 from doortime.models.trees import Tree
 from doortime.operators.reduction import sum_summaries
-from doortime.operators.splits import Splits
+from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.schema import FEATURES, ORDERED_FEATURES
-from doortime.session import concurrently, ship_library
+from doortime.session import concurrently, ship_library, shuffle_partitions
 from doortime.sources.scratch import StagedTable
 
 LOSSES = ("absolute", "squared")
@@ -31,31 +36,41 @@ MIN_IMPROVEMENT = 1e-7
 REWRITE_AFTER = 24
 
 # Every task ships whole histograms, so a small table is not spread thinner than this many rows per task.
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 60_000
 
-# A block is one Arrow batch of one split's rows: a byte per feature and a double for the residual.
+# A block holds rows of one split: the bin of each feature, in as few bytes as the widest needs, and the residual.
 _BLOCKS = "split bigint, held_out boolean, bins binary, residuals binary"
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """``base`` plus the ``trees``. ``curve`` has the training and validation error before and after each tree."""
+    """``base`` plus the ``trees``. ``curve`` has the training and validation error before and after each tree.
+
+    ``best_round`` is the last round that lowered the validation error, or ``None`` if no row was held out.
+    """
 
     binner: Binner
     base: float
     trees: Sequence[Tree]
     curve: Sequence[tuple[float | None, float | None]]
+    best_round: int | None
+
+    @property
+    def rounds_run(self) -> int:
+        return len(self.trees)
 
     def predict(self, batch: pa.RecordBatch) -> np.ndarray:
-        return self.base + trees.total_effect(self.trees, self.binner.bins(batch))
+        bins, widths = self.binner.bins(batch), self.binner.widths
+        return self.base - trees.remaining(np.zeros(batch.num_rows), self.trees, bins, widths)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Under absolute loss a leaf adds ``step`` times its median residual, under squared loss its mean residual.
+    """Under absolute loss a leaf adds ``step`` times its exact median residual, under squared loss its mean residual.
 
-    The median is read from a fine grid; see ``trees.RESIDUAL_GRID``. Trees grow level by level up to ``max_leaves``.
-    Boosting ends after ``patience`` trees in a row that do not lower the error on the held-out rows.
+    Trees grow level by level up to ``max_leaves``. Boosting ends after ``patience`` trees in a row that do not lower
+    the error on the ``held_out_share`` of the rows; a share of 0 turns that off. ``max_bins`` applies to numbers,
+    while every level of a nominal feature has a bin of its own.
     """
 
     loss: str = "absolute"
@@ -65,95 +80,151 @@ class BoostedTrees:
     min_leaf_rows: int = 40
     max_bins: int = 255
     patience: int = 10
+    held_out_share: float = HELD_OUT_SHARE
 
     def __post_init__(self):
         if self.loss not in LOSSES:
             raise ValueError(f"no loss {self.loss!r}; there are {list(LOSSES)}")
-        if not (0 < self.step <= 1 and 2 <= self.max_leaves <= 256 and 2 <= self.max_bins <= 255):
-            raise ValueError("boosting needs a step in (0, 1], 2 to 256 leaves and 2 to 255 bins")
+        if not (0 < self.step <= 1 and min(self.max_leaves, self.max_bins) >= 2 and self.min_leaf_rows >= 1):
+            raise ValueError("boosting needs a step in (0, 1], two or more leaves and bins, and a row in each leaf")
+        check_held_out_share(self.held_out_share)
 
     def fit(self, data: TrainingSet) -> BatchScored:
+        share = self.held_out_share
         profile, levels, bases = concurrently(data.spark, [data.profile, data.level_counts, lambda: self._bases(data)])
         binners = [Binner.learn(*learned, self.max_bins) for learned in zip(profile.distributions, levels)]
-        spreads = [target.mean_and_std()[1] or 1.0 for (target,) in data.fitted_target().distributions]
-        runs = [_Run(self, binner.widths, spread) for binner, spread in zip(binners, spreads)]
-        ship_library(data.spark)
-        rows = data.with_held_out().selectExpr("fold", "held_out", "y", *input_columns())
-        rows = rows.coalesce(max(2, sum(columns[0].n_rows for columns in profile.distributions) // MIN_TASK_ROWS))
-        blocks = partial(rows.mapInArrow, partial(_to_blocks, data.splits, binners, bases), _BLOCKS)
-        _boost(data.cached(f"blocks of {self.max_bins} bins for {self.loss} loss", blocks), runs)
-        return BatchScored([Forest(*parts, run.finished, run.curve) for *parts, run in zip(binners, bases, runs)])
+        targets = [target for (target,) in data.fitted_target(share).distributions]
+        runs = [_Run(self, binner.widths, target.mean_and_std()[1]) for binner, target in zip(binners, targets)]
+        n_rows = max(target.n for target in targets)
+        blocks = partial(_blocks, data.with_held_out(share), data.splits, binners, bases, n_rows)
+        _boost(data.cached(f"blocks for {self.max_bins, self.loss, share}", blocks), runs)
+        return BatchScored([run.forest(binner, base) for run, binner, base in zip(runs, binners, bases)])
 
     def _bases(self, data: TrainingSet) -> list[float]:
+        targets = data.fitted_target(self.held_out_share)
         if self.loss == "absolute":
-            return [median or 0.0 for (median,) in data.fitted_target().medians()]
-        return [target.mean or 0.0 for (target,) in data.fitted_target().distributions]
+            return [median or 0.0 for (median,) in targets.medians()]
+        return [target.mean or 0.0 for (target,) in targets.distributions]
+
+
+class _Block(NamedTuple):
+    split: int
+    held_out: bool
+    bins: np.ndarray
+    residuals: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        content = [[self.split], [self.held_out], [self.bins.tobytes()], [self.residuals.tobytes()]]
+        return pa.record_batch(content, names=self._fields)
 
 
 @dataclass(frozen=True)
 class _Request:
-    """What one pass has to count for one split."""
+    """What one pass has to count for one split.
+
+    The ``ripe`` tree gets its leaf values, as medians if there are ``brackets`` to find them in. The medians of the
+    ``ripening`` tree are located roughly, within ``reach`` of zero. The ``growing`` trees get their histograms.
+    """
 
-    loss: str
+    settings: BoostedTrees
     widths: np.ndarray
-    spread: float
+    reach: float
     unstored: Sequence[Tree]
     ripe: Tree | None
+    brackets: Brackets | None
+    ripening: Tree | None
     growing: Sequence[Tree]
 
-    def tally(self, held_out: bool, bins: np.ndarray, stored_residuals: np.ndarray) -> dict:
-        residuals = stored_residuals - trees.total_effect(self.unstored, bins)
-        tally = {"validation" if held_out else "training": np.array([np.abs(residuals).sum(), len(residuals)])}
-        if self.ripe and not held_out:
-            count = trees.residual_counts if self.loss == "absolute" else trees.residual_sums
-            tally["leaves"] = count(self.ripe.leaves(bins), self.ripe.n_leaves, residuals)
-        if self.growing and not held_out:
-            gradient = np.sign(residuals) if self.loss == "absolute" else trees.whole_gradient(residuals / self.spread)
-            tally["histograms"] = trees.gradient_histograms(self.growing, bins, self.widths, gradient)
+    def residuals(self, block: _Block) -> np.ndarray:
+        return trees.remaining(block.residuals, self.unstored, block.bins, self.widths)
+
+    def tally(self, block: _Block) -> dict:
+        residuals = self.residuals(block)
+        errors = np.array([np.abs(residuals).sum(), len(residuals)])
+        if block.held_out:
+            return {"validation": errors}
+        tally: dict[str, Any] = {"training": errors}
+        if self.ripe:
+            leaf = self.ripe.leaves(block.bins, self.widths)
+            if self.brackets:
+                tally["cells"] = self.brackets.count(leaf, residuals)
+                # The younger trees are better served by what the ripe one is about to leave.
+                residuals = residuals - (self.settings.step * self.brackets.middle).take(leaf)
+            else:
+                tally["sums"] = np.stack([np.bincount(leaf, w, self.ripe.n_leaves) for w in (residuals, None)])
+        if self.ripening:
+            leaf = self.ripening.leaves(block.bins, self.widths)
+            tally["coarse"] = coarse_counts(leaf, self.ripening.n_leaves, residuals, self.reach)
+        if self.growing:
+            gradient = np.sign(residuals).astype(np.int8) if self.settings.loss == "absolute" else residuals
+            tally["histograms"] = trees.gradient_histograms(self.growing, block.bins, self.widths, gradient)
         return tally
 
 
 @dataclass
 class _Run:
-    """The state of boosting in one split. ``unfinished`` holds the trees without leaf values, the oldest first."""
+    """The state of boosting in one split. Trees move from ``growing`` over ``ripe`` to ``finished``, oldest first."""
 
     settings: BoostedTrees
     widths: np.ndarray
-    spread: float
+    typical_residual: float
     finished: list[Tree] = field(default_factory=list)
-    unfinished: list[Tree] = field(default_factory=list)
+    ripe: list[tuple[Tree, Brackets | None]] = field(default_factory=list)
+    growing: list[Tree] = field(default_factory=list)
     curve: list[tuple[float | None, float | None]] = field(default_factory=list)
     n_stored: int = 0
     best_round: int = 0
     is_over: bool = False
 
     def next_request(self) -> _Request:
-        if len(self.finished) + len(self.unfinished) < self.settings.max_trees:
-            self.unfinished.append(Tree())
-        growing = [tree for tree in self.unfinished if not self._is_full_grown(tree)]
-        ripe = next((tree for tree in self.unfinished[:1] if self._is_full_grown(tree)), None)
-        return _Request(self.settings.loss, self.widths, self.spread, self.finished[self.n_stored :], ripe, growing)
-
-    def advance(self, request: _Request, tally: Mapping[str, np.ndarray]) -> None:
+        ripe, brackets = self.ripe[0] if self.ripe else (None, None)
+        request = _Request(
+            *(self.settings, self.widths, 4 * (self.typical_residual or 1), self.finished[self.n_stored :]),
+            *(ripe, brackets, None, []),
+        )
+        # While a median takes a further pass, the younger trees wait.
+        if len(self.ripe) > 1:
+            return request
+        if len(self.finished) + len(self.ripe) + len(self.growing) < self.settings.max_trees:
+            self.growing.append(Tree())
+        ripening = next(filter(self._is_full_grown, self.growing[:1]), None)
+        return replace(request, ripening=ripening, growing=[t for t in self.growing if not self._is_full_grown(t)])
+
+    def advance(self, request: _Request, tally: Mapping[str, Any]) -> None:
         if len(self.curve) == len(self.finished):
             self._record_errors(tally)
         if self.is_over:
             return
-        limits = len(ORDERED_FEATURES), self.settings.max_leaves, self.settings.min_leaf_rows
-        start = 0
+        if request.ripe:
+            self._give_values(request, tally)
+        limits, start = (len(ORDERED_FEATURES), self.settings.max_leaves, self.settings.min_leaf_rows), 0
         for tree in request.growing:
             histogram = tally["histograms"][:, start : start + tree.n_leaves]
-            self.unfinished[self.unfinished.index(tree)] = trees.deepen(tree, histogram, self.widths, *limits)
+            self.growing[self.growing.index(tree)] = trees.deepen(tree, histogram, self.widths, *limits)
             start += tree.n_leaves
-        if request.ripe:
-            centre = trees.leaf_medians if self.settings.loss == "absolute" else trees.leaf_means
-            self.finished.append(replace(self.unfinished.pop(0), values=self.settings.step * centre(tally["leaves"])))
+        if request.ripening:
+            self.ripe.append((self.growing.pop(0), Brackets.from_coarse_counts(tally["coarse"], request.reach)))
+        elif self.settings.loss == "squared" and self.growing and self._is_full_grown(self.growing[0]):
+            self.ripe.append((self.growing.pop(0), None))
+
+    def forest(self, binner: Binner, base: float) -> Forest:
+        return Forest(binner, base, self.finished, self.curve, None if self.curve[0][1] is None else self.best_round)
+
+    def _give_values(self, request: _Request, tally: Mapping[str, Any]) -> None:
+        if not request.brackets:
+            centres = tally["sums"][0] / tally["sums"][1]
+        elif (brackets := request.brackets.narrowed(tally["cells"])).is_settled:
+            centres = brackets.low
+        else:
+            self.ripe[0] = request.ripe, brackets
+            return
+        self.finished.append(replace(self.ripe.pop(0)[0], values=self.settings.step * centres))
 
-    def _record_errors(self, tally: Mapping[str, np.ndarray]) -> None:
+    def _record_errors(self, tally: Mapping[str, Any]) -> None:
         sums = (tally.get("training"), tally.get("validation"))
         training, validation = (None if pair is None else float(pair[0] / pair[1]) for pair in sums)
         self.curve.append((training, validation))
-        n_trees = len(self.finished)
+        n_trees, self.typical_residual = len(self.finished), training
         if validation is None or validation < self.curve[self.best_round][1] - MIN_IMPROVEMENT:
             self.best_round = n_trees
         has_stalled = n_trees - self.best_round >= self.settings.patience
@@ -180,7 +251,22 @@ def _boost(first_blocks: AbstractContextManager[DataFrame], runs: Sequence[_Run]
                 runs[split].advance(request, tallies.get(split, {}))
 
 
-def _to_blocks(
+def _blocks(
+    rows: DataFrame, splits: Splits, binners: Sequence[Binner], bases: Sequence[float], n_rows: int
+) -> DataFrame:
+    """The binned rows of all splits, dealt so that a task counts, and ships, the histograms of one split only."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    n_shards = max(1, min(n_rows // MIN_TASK_ROWS, math.ceil(shuffle_partitions(spark) / len(splits))))
+    inputs = rows.selectExpr("fold", "held_out", "y", *input_columns())
+    binned = inputs.mapInArrow(partial(_bin_batches, splits, binners, bases), _BLOCKS)
+    numbered = binned.withColumn("serial", F.monotonically_increasing_id())
+    task = F.expr(f"CAST(split * {n_shards} + pmod(xxhash64(serial), {n_shards}) AS INT)")
+    dealt = numbered.repartitionById(len(splits) * n_shards, task).sortWithinPartitions("held_out", "serial")
+    return dealt.select(*_Block._fields).mapInArrow(_merge_blocks, _BLOCKS)
+
+
+def _bin_batches(
     splits: Splits, binners: Sequence[Binner], bases: Sequence[float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -191,26 +277,37 @@ def _to_blocks(
             for held_out in np.unique(is_held_out):
                 chosen = np.flatnonzero(is_held_out == held_out)
                 for part in np.array_split(chosen, len(chosen) // trees.MAX_BLOCK_ROWS + 1):
-                    yield _block(split, bool(held_out), bins.take(part, axis=1), residuals[part])
+                    yield _Block(split, bool(held_out), bins.take(part, axis=1), residuals[part]).packed()
 
 
-def _tally_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return ({split: requests[split].tally(*block)} for split, *block in _read_blocks(batches) if split in requests)
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(blocks: Sequence[_Block]) -> pa.RecordBatch:
+        bins, residuals = np.hstack([b.bins for b in blocks]), np.hstack([b.residuals for b in blocks])
+        return blocks[0]._replace(bins=bins, residuals=residuals).packed()
 
+    for _, alike in groupby(_read_blocks(batches), lambda block: (block.split, block.held_out)):
+        waiting: list[_Block] = []
+        for block in alike:
+            if sum(len(part.residuals) for part in (*waiting, block)) > trees.MAX_BLOCK_ROWS:
+                yield merged(waiting)
+                waiting = []
+            waiting.append(block)
+        yield merged(waiting)
 
-def _update_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split, held_out, bins, residuals in _read_blocks(batches):
-        if split in requests:
-            yield _block(split, held_out, bins, residuals - trees.total_effect(requests[split].unstored, bins))
 
+def _tally_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return ({b.split: requests[b.split].tally(b)} for b in _read_blocks(batches) if b.split in requests)
 
-def _block(split: int, held_out: bool, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    content = {"split": [split], "held_out": [held_out], "bins": [bins.tobytes()], "residuals": [residuals.tobytes()]}
-    return pa.record_batch(content)
+
+def _update_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _read_blocks(batches):
+        if block.split in requests:
+            yield block._replace(residuals=requests[block.split].residuals(block)).packed()
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
-        for split, held_out, bins, residuals in zip(*batch.columns):
-            bin_matrix = np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(FEATURES), -1)
-            yield split.as_py(), held_out.as_py(), bin_matrix, np.frombuffer(residuals.as_buffer())
+        for split, held_out, packed_bins, packed_residuals in zip(*batch.columns):
+            residuals, content = np.frombuffer(packed_residuals.as_buffer()), packed_bins.as_buffer()
+            bins = np.frombuffer(content, f"u{len(content) // (len(FEATURES) * len(residuals))}")
+            yield _Block(split.as_py(), held_out.as_py(), bins.reshape(len(FEATURES), -1), residuals)

@@ -1,7 +1,7 @@
 """Models made of other models: a transformed target, blanked features, a weighted blend."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doortime.models.encoders import Inputs
-from doortime.models.fitting import Fitted, Model, TrainingSet
+from doortime.models.fitting import ABOUT_FEATURES, ABOUT_TARGET, Fitted, Model, TrainingSet
 from doortime.operators.features import blank_features, checked_features
 from doortime.schema import NUMERIC_FEATURES, TRAFFIC, UNKNOWN
 from doortime.session import concurrently
@@ -30,7 +30,8 @@ class LogTarget:
     model: Model
 
     def fit(self, data: TrainingSet) -> FromLogScale:
-        logged = data.altered(lambda rows: rows.where("y > -1").withColumn("y", F.log1p("y")))
+        unchanged = ABOUT_FEATURES if data.rows.where("y <= -1").isEmpty() else ()
+        logged = data.altered(lambda rows: rows.where("y > -1").withColumn("y", F.log1p("y")), unchanged)
         return FromLogScale(logged.fit(self.model))
 
 
@@ -57,7 +58,8 @@ class Without:
         checked_features(self.features)
 
     def fit(self, data: TrainingSet) -> Blanked:
-        return Blanked(data.altered(lambda rows: blank_features(rows, self.features)).fit(self.model), self.features)
+        blanked = data.altered(lambda rows: blank_features(rows, self.features), ABOUT_TARGET)
+        return Blanked(blanked.fit(self.model), self.features)
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,3 +84,12 @@ class Blend:
 
     def fit(self, data: TrainingSet) -> WeightedSum:
         return WeightedSum(concurrently(data.spark, (lambda m=m: data.fit(m) for m in self.models)), self.weights)
+
+
+def with_held_out_share(model: Model, share: float) -> Model:
+    """``model`` with every part that stops early holding out ``share`` of its rows; 0 turns early stopping off."""
+    if isinstance(model, Blend):
+        return replace(model, models=tuple(with_held_out_share(part, share) for part in model.models))
+    if isinstance(model, LogTarget | Without):
+        return replace(model, model=with_held_out_share(model.model, share))
+    return replace(model, held_out_share=share) if hasattr(model, "held_out_share") else model

@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doortime.functions import numbers
+from doortime.functions.lookup import position_in
 from doortime.operators.levels import TRAFFIC_CODE
 from doortime.operators.profile import Distribution
 from doortime.operators.reduction import number_column, number_matrix
 from doortime.schema import FEATURES, NOMINAL_FEATURES, ORDERED_FEATURES, TRAFFIC
-from doortime.session import ship_library
 
 # The SQL that gives a model each feature, by the feature's name. Models see traffic as its code.
 Inputs = Mapping[str, str]
@@ -47,13 +48,10 @@ def level_positions(batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) ->
         yield pc.index_in(column, value_set=pa.array(known, column.type)).fill_null(-1).to_numpy()
 
 
-def set_indicators(target: np.ndarray, batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) -> None:
-    """Write a 1 into the ``[row, slot]`` matrix ``target`` for each nominal value that is among ``levels``."""
-    first_slot = 0
-    for positions, known in zip(level_positions(batch, levels), levels):
-        rows = np.flatnonzero(positions >= 0)
-        target[rows, first_slot + positions[rows]] = 1
-        first_slot += len(known)
+def indicator_slots(batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) -> np.ndarray:
+    """The ``[row, nominal feature]`` matrix of slots, which run through all ``levels`` in turn; -1 for another value."""
+    positions = np.column_stack(list(level_positions(batch, levels))).astype(np.int64)
+    return np.where(positions < 0, -1, positions + np.cumsum([0, *map(len, levels[:-1])]))
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,39 +81,47 @@ class DenseEncoder:
         indicators = [(name, level) for name, known in zip(NOMINAL_FEATURES, self.levels) for level in known]
         return [(name, None) for name in ORDERED_FEATURES] + indicators
 
-    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
-        """One vector per row of ``batch``."""
+    def standardised(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The first 20 elements of the vector of each row of ``batch``."""
         values = number_matrix(batch, len(self.fill))
-        vectors = np.zeros((batch.num_rows, len(self.elements)))
-        vectors[:, : len(self.fill)] = (np.where(np.isnan(values), self.fill, values) - self.mean) / self.scale
-        set_indicators(vectors[:, len(self.fill) :], batch, self.levels)
+        return (np.where(np.isnan(values), self.fill, values) - self.mean) / self.scale
+
+    def vectors(self, standardised: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Whole vectors from ``standardised`` numbers and ``indicator_slots``; meant for a few rows at a time."""
+        vectors = np.zeros((len(slots), len(self.fill) + sum(map(len, self.levels))), standardised.dtype)
+        # The slot -1 lands on the last of the numbers, which are written afterwards.
+        np.put_along_axis(vectors, len(self.fill) + slots, 1, axis=1)
+        vectors[:, : len(self.fill)] = standardised
         return vectors
 
     def with_vector(self, features: DataFrame) -> DataFrame:
         """Add each row's ``vector`` as an array of doubles."""
-
-        @F.arrow_udf("array<double>")
-        def encode(orders: pa.Array) -> pa.Array:
-            vectors = self.matrix(pa.RecordBatch.from_struct_array(orders))
-            return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1]), vectors.ravel())
-
-        ship_library(features.sparkSession)
-        return features.withColumn("vector", encode(input_struct()))
+        statistics = (map(numbers.double, column) for column in (self.fill, self.mean, self.scale))
+        scaled = (
+            f"(coalesce({INPUTS[name]}, {fill}) - {mean}) / {scale}"
+            for name, fill, mean, scale in zip(ORDERED_FEATURES, *statistics)
+        )
+        parts, positions = [f"array({', '.join(scaled)})"], {}
+        for name, known in zip(NOMINAL_FEATURES, self.levels):
+            listed, at = [level for level in known if level is not None], f"_{name}_position"
+            positions[at] = F.expr(f"coalesce({position_in(listed, name)}, {len(known) if None in known else 0})")
+            parts += [f"array_repeat(0D, {at} - 1)", f"array_repeat(1D, least({at}, 1))"]
+            parts.append(f"array_repeat(0D, {len(known)} - {at})")
+        located = features.withColumns(positions)
+        return located.withColumn("vector", F.expr(f"concat({', '.join(parts)})")).drop(*positions)
 
 
 @dataclass(frozen=True, eq=False)
 class Binner:
-    """Small whole numbers for trees. Bin 0 takes missing values and every level that is not listed."""
+    """Small whole numbers for trees. Every known level has a bin; bin 0 takes missing values and unseen levels."""
 
     edges: Sequence[np.ndarray]
     levels: Sequence[Sequence[str]]
 
     @classmethod
     def learn(cls, columns: Sequence[Distribution], level_counts: LevelCounts, max_bins: int) -> "Binner":
-        def most_frequent(counts: Mapping[Level, int]) -> list[str]:
-            return sorted(counts.keys() - {None}, key=lambda level: (-counts[level], level))[:255]
-
-        return cls([column.bin_edges(max_bins) for column in columns], list(map(most_frequent, level_counts)))
+        levels = [sorted(counts.keys() - {None}) for counts in level_counts]
+        return cls([column.bin_edges(max_bins) for column in columns], levels)
 
     @property
     def widths(self) -> np.ndarray:
@@ -123,8 +129,8 @@ class Binner:
         return np.array([len(edges) + 2 for edges in self.edges] + [len(levels) + 1 for levels in self.levels])
 
     def bins(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The ``[feature, row]`` matrix of bin numbers, one byte each."""
+        """The ``[feature, row]`` matrix of bin numbers, in the smallest type that holds them."""
         values = number_matrix(batch, len(self.edges)).T
         ordered = [np.where(np.isnan(v), 0, np.searchsorted(edges, v) + 1) for v, edges in zip(values, self.edges)]
         nominal = [positions + 1 for positions in level_positions(batch, self.levels)]
-        return np.array(ordered + nominal, np.uint8)
+        return np.array(ordered + nominal, np.min_scalar_type(self.widths.max() - 1))

@@ -1,12 +1,15 @@
 """Experiments: which models a run compares, with which settings.
 
-Two are built in. They have the same models and differ in effort: 'thorough' takes many small steps, 'brief' takes
-a few large ones and needs about a tenth of the passes over the data.
+Two are built in. They have the same models, and in both only their limits and patience end training, whatever the size
+of the table. 'thorough' takes many small steps; 'brief' takes larger ones and needs about a fifth of the passes.
 """
 
-from collections.abc import Iterable, Mapping
+import pkgutil
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 from doortime.models.boosting import BoostedTrees
 from doortime.models.composites import Blend, LogTarget, Without
 from doortime.models.fitting import Model
@@ -15,6 +18,7 @@ from doortime.models.network import Network
 from doortime.models.ridge import Ridge
 from doortime.operators.cleaning import DEFAULT_LIMITS, CleaningLimits
 from doortime.operators.features import ABLATIONS
+from doortime.operators.splits import Division
 
 # The shares of the boosted trees and of the network in their blend.
 BLEND_WEIGHTS = (0.7, 0.3)
@@ -22,13 +26,25 @@ BLEND_WEIGHTS = (0.7, 0.3)
 
 @dataclass(frozen=True)
 class Experiment:
-    """``baselines`` and ``candidates`` compete in a run, a tie going to the earlier. The ``ladder`` is its own job."""
+    """``baselines`` and ``candidates`` compete in a run, a tie going to the earlier. The ``ladder`` is its own job.
+
+    ``variants`` are reported but cannot win; by default they are the first candidate on a log target and in folds by
+    courier. ``divide`` splits the features in place of shuffled folds. ``metrics`` are further SQL aggregates of
+    ``y_true`` and ``y_pred``, reported overall, per fold and on the holdout.
+    """
 
     name: str
     baselines: Mapping[str, Model]
     candidates: Mapping[str, Model]
     ladder: Mapping[str, Model] = field(default_factory=dict)
     limits: CleaningLimits = DEFAULT_LIMITS
+    variants: Mapping[str, Model] | None = None
+    divide: Callable[[DataFrame], Division] | None = None
+    metrics: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if clashing := sorted(self.models.keys() & (self.variants or {})):
+            raise ValueError(f"variants must not be named like models: {clashing}")
 
     @property
     def models(self) -> dict[str, Model]:
@@ -46,8 +62,19 @@ class Experiment:
         )
 
 
-def _trees_against_network(name: str, trees: BoostedTrees, n_untuned_trees: int, network: Network) -> Experiment:
-    untuned = replace(trees, loss="squared", step=0.1, max_trees=n_untuned_trees, max_leaves=31, min_leaf_rows=20)
+def load_experiment(name: str) -> Experiment:
+    """A built-in experiment by its name, or anyone's as 'module:attribute'; raises ``ValueError`` if there is none."""
+    try:
+        found = pkgutil.resolve_name(name) if ":" in name else EXPERIMENTS.get(name)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(f"no experiment {name!r}: {error}") from error
+    if not isinstance(found, Experiment):
+        raise ValueError(f"no experiment {name!r}; give one of {list(EXPERIMENTS)} or 'module:attribute'")
+    return found
+
+
+def _trees_against_network(name: str, trees: BoostedTrees, network: Network) -> Experiment:
+    untuned = replace(trees, loss="squared", step=0.1, max_trees=100, max_leaves=31, min_leaf_rows=20)
     ladder = {
         "hgb_default": untuned,
         "hgb_l1": replace(untuned, loss="absolute"),
@@ -64,11 +91,6 @@ def _trees_against_network(name: str, trees: BoostedTrees, n_untuned_trees: int,
     return Experiment(name, {"median": Median(), "ridge": Ridge()}, {"hgb": trees, "mlp": network}, ladder)
 
 
-THOROUGH = _trees_against_network("thorough", BoostedTrees(), 100, Network())
-BRIEF = _trees_against_network(
-    "brief",
-    BoostedTrees(step=0.35, max_trees=16, max_bins=63),
-    30,
-    Network(epochs=8, batch_size=128, rate=0.008, enough_rows=300_000),
-)
+THOROUGH = _trees_against_network("thorough", BoostedTrees(), Network())
+BRIEF = _trees_against_network("brief", BoostedTrees(step=0.3), Network(epochs=12, batch_size=256, rate=0.008))
 EXPERIMENTS = {experiment.name: experiment for experiment in (THOROUGH, BRIEF)}

@@ -2,8 +2,9 @@
 
 import threading
 import time
+import weakref
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Protocol, TypeVar
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 from doortime.models.encoders import INPUTS, DenseEncoder, Inputs, LevelCounts, input_struct
 from doortime.operators.distributions import value_counts
 from doortime.operators.profile import Profile
-from doortime.operators.splits import Division, Splits, undivided, with_held_out_tenth
+from doortime.operators.splits import HELD_OUT_SHARE, Division, Splits, draw_held_out, undivided
 from doortime.schema import NOMINAL_FEATURES, ORDERED_FEATURES
 from doortime.session import concurrently, ship_library
-from doortime.sources.tables import collect_bounded
 
 T = TypeVar("T")
 
-# A model holds weights for every level, so there has to be a limit. Beyond it, fitting fails rather than guess.
-MAX_LEVELS = 2_000
+# What a training set learns from the features alone, and from the target alone.
+ABOUT_FEATURES = ("profile", "levels", "dense", "held out")
+ABOUT_TARGET = ("target", "held out")
 
 
 class Fitted(Protocol):
@@ -69,6 +70,8 @@ class TrainingSet:
     several threads ask for it at the same time.
     """
 
+    _in_use: "weakref.WeakValueDictionary[tuple[Division, int], TrainingSet]" = weakref.WeakValueDictionary()
+
     def __init__(self, division: Division, seed: int = 0):
         self.division, self.seed = division, seed
         self.splits: Splits = division.splits
@@ -79,15 +82,23 @@ class TrainingSet:
         self._known: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
         self._cache_users: Counter[str] = Counter()
+        self._shared_with: dict[str, TrainingSet] = {}
+
+    @classmethod
+    def shared(cls, division: Division, seed: int = 0) -> "TrainingSet":
+        """The training set that is in use for ``division`` at present, or else a new one."""
+        return cls._in_use.setdefault((division, seed), cls(division, seed))
 
     @classmethod
     def of_all(cls, features: DataFrame, seed: int = 0, min_rows: int = 1) -> "TrainingSet":
         """The training set of models that are fitted once, on all ``features``."""
         return cls(undivided(features, min_rows), seed)
 
-    def altered(self, change: Callable[[DataFrame], DataFrame]) -> "TrainingSet":
-        """The same splits over changed rows; nothing that was learned carries over."""
-        return TrainingSet(Division(change(self.division.rows), self.splits), self.seed)
+    def altered(self, change: Callable[[DataFrame], DataFrame], unchanged: Collection[str] = ()) -> "TrainingSet":
+        """The same splits over changed rows. The two sets share what they learn on the ``unchanged`` subjects."""
+        altered = TrainingSet(Division(change(self.division.rows), self.splits), self.seed)
+        altered._shared_with = {subject: self._shared_with.get(subject, self) for subject in unchanged}
+        return altered
 
     def fit(self, model: Model) -> Fitted:
         def timed() -> Fitted:
@@ -107,28 +118,33 @@ class TrainingSet:
 
     def profile(self) -> Profile:
         """The distributions of the 20 ordered features."""
-        return self._once("profile", lambda: Profile(self.rows, [INPUTS[f] for f in ORDERED_FEATURES], self.splits))
+        return self._learn("profile", lambda: Profile(self.rows, [INPUTS[f] for f in ORDERED_FEATURES], self.splits))
 
     def level_counts(self) -> list[LevelCounts]:
         """By split and nominal feature: the rows of each level, null included."""
-        return self._once("levels", self._count_levels)
+        return self._learn("levels", self._count_levels)
 
     def dense_encoders(self) -> list[DenseEncoder]:
         def learn() -> list[DenseEncoder]:
             medians, levels = concurrently(self.spark, [lambda: self.profile().medians(), self.level_counts])
             return list(map(DenseEncoder.learn, self.profile().distributions, medians, levels))
 
-        return self._once("dense", learn)
+        return self._learn("dense", learn)
+
+    def with_held_out(self, share: float = HELD_OUT_SHARE) -> DataFrame:
+        """The rows with ``held_out``, which marks the random ``share`` that only decides when to stop.
 
-    def with_held_out(self) -> DataFrame:
-        """The rows with ``held_out``, which marks those that only decide when to stop: by default a random tenth."""
-        if "held_out" in self.rows.columns:
+        If the rows bring such a column along, it stands for the usual share.
+        """
+        if "held_out" in self.rows.columns and share == HELD_OUT_SHARE:
             return self.rows
-        return self._once("held out", lambda: with_held_out_tenth(self.rows, self.seed))
+        drawn = self._learn("held out", lambda: draw_held_out(self.rows, share, self.seed), share) if share else "false"
+        return self.rows.withColumn("held_out", F.expr(drawn))
 
-    def fitted_target(self) -> Profile:
+    def fitted_target(self, share: float = HELD_OUT_SHARE) -> Profile:
         """The distribution of ``y`` in the rows that are not held out."""
-        return self._once("target", lambda: Profile(self.with_held_out().where("NOT held_out"), ["y"], self.splits))
+        fitted_rows = self.with_held_out(share).where("NOT held_out")
+        return self._learn("target", lambda: Profile(fitted_rows, ["y"], self.splits), share)
 
     @contextmanager
     def cached(self, name: str, build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
@@ -144,18 +160,17 @@ class TrainingSet:
                     self._known.pop(name).unpersist()
 
     def _count_levels(self) -> list[LevelCounts]:
-        limit = MAX_LEVELS * len(self.folds)
-        counted = collect_bounded(value_counts(self.rows, NOMINAL_FEATURES, ["fold"]), limit, "levels in all folds")
-        if len(counted.group_by(["feature", "value"]).aggregate([])) > MAX_LEVELS:
-            raise ValueError(f"the nominal features have more than {MAX_LEVELS:,} levels")
         per_fold = defaultdict(Counter)
-        for row in counted.to_pylist():
+        for row in value_counts(self.rows, NOMINAL_FEATURES, ["fold"]).toArrow().to_pylist():
             per_fold[row["feature"], row["fold"]][row["value"]] = row["n"]
         return [
             [sum((per_fold[name, fold] for fold in folds), Counter()) for name in NOMINAL_FEATURES]
             for folds in self.splits
         ]
 
+    def _learn(self, subject: str, work_out: Callable[[], T], *details: Hashable) -> T:
+        return self._shared_with.get(subject, self)._once((subject, *details), work_out)
+
     def _once(self, key: Hashable, work_out: Callable[[], T]) -> T:
         with self._lock(key):
             if key not in self._known:
@@ -166,6 +181,11 @@ class TrainingSet:
         return self._locks.setdefault(key, threading.Lock())
 
 
+def check_held_out_share(share: float) -> None:
+    if not 0 <= share < 1:
+        raise ValueError(f"the held-out share must be at least 0 and below 1, not {share}")
+
+
 def with_predictions(features: DataFrame, fitted: Mapping[str, Fitted | None], member: str = "0") -> DataFrame:
     """Add one column of predicted minutes per fitted model. If a model could not be fitted, no row is left."""
     if any(model is None for model in fitted.values()):

@@ -16,6 +16,7 @@ LOSSES = {
 }
 
 _SUM_DECAY, _SQUARES_DECAY = 0.9, 0.999
+_FAINTEST_GRADIENT = 1e-16
 
 
 def initial_weights(widths: Sequence[int], random: np.random.Generator) -> np.ndarray:
@@ -64,21 +65,26 @@ def loss_and_gradient(
 
 
 class AdamW:
-    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), working on its own copy of ``weights``."""
+    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), working on its own copy of a ``state``.
 
-    def __init__(self, weights: np.ndarray, weight_decay: float):
-        self.weights, self._weight_decay = weights.copy(), weight_decay
-        self._sum, self._sum_of_squares, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
+    The state has three rows: the weights, and the decaying sums of the gradients and their squares over ``steps``.
+    """
+
+    def __init__(self, state: np.ndarray, steps: float, weight_decay: float):
+        self.state, self.steps, self._weight_decay = state.copy(), steps, weight_decay
+        self.weights, self._sum, self._sum_of_squares = self.state
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Move against ``gradient``, which is used up as working space."""
-        self._steps += 1
+        self.steps += 1
+        # The sums of unused weights would otherwise fade into subnormal numbers, on which arithmetic is very slow.
+        gradient += _FAINTEST_GRADIENT
         self._sum *= _SUM_DECAY
         self._sum += gradient
         self._sum_of_squares *= _SQUARES_DECAY
         self._sum_of_squares += np.square(gradient, out=gradient)
         # Dividing a decaying sum by the sum of its decay factors gives Adam's bias-corrected mean.
-        count, squares_count = ((1 - decay**self._steps) / (1 - decay) for decay in (_SUM_DECAY, _SQUARES_DECAY))
+        count, squares_count = ((1 - decay**self.steps) / (1 - decay) for decay in (_SUM_DECAY, _SQUARES_DECAY))
         change = np.sqrt(self._sum_of_squares, out=gradient)
         change += 1e-8 * squares_count**0.5
         np.divide(self._sum, change, out=change)

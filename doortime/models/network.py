@@ -1,9 +1,9 @@
 """A feed-forward network on dense vectors, trained in parallel by local steps and averaging.
 
-The rows are shuffled once into shards. In each turn every task starts from the current weights and runs
-mini-batch AdamW over a stretch of its shard, and Spark averages the weights that the tasks end with. An epoch has
-as many turns as it takes to visit every row. The shards depend on the number of rows alone, so a rerun gives the
-same network on a cluster of any size.
+The rows are shuffled once into shards. In each turn every task starts from the current weights and moments and runs
+mini-batch AdamW over a stretch of its shard, and Spark averages what the tasks end with. An epoch has as many turns as
+it takes to visit every row; its first turn also judges the weights of the epoch before. The shards depend on the
+number of rows alone, so a rerun gives the same network on a cluster of any size.
 """
 
 import math
@@ -13,13 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from doortime.models import layers
-from doortime.models.encoders import DenseEncoder, input_columns
-from doortime.models.fitting import BatchScored, TrainingSet, training_rows
+from doortime.models.encoders import DenseEncoder, indicator_slots, input_columns
+from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_share, training_rows
 from doortime.operators.reduction import sum_summaries
-from doortime.operators.splits import Splits
+from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.session import concurrently
 
 MIN_IMPROVEMENT = 1e-6
@@ -31,6 +32,7 @@ _USUAL_SHARDS = 8
 
 # Standardised inputs are cut off here, so that no absurd value can overflow single precision.
 _MAX_INPUT = 1e6
+_PREDICTED_AT_ONCE = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,12 +52,26 @@ class Perceptron:
         """The validation error of the weights; ``None`` before training or if no row was held out."""
         return self.curve[self.best_epoch - 1][1] if self.curve else None
 
-    def inputs(self, batch: pa.RecordBatch) -> np.ndarray:
-        return self.encoder.matrix(batch).clip(-_MAX_INPUT, _MAX_INPUT)
+    @property
+    def rounds_run(self) -> int:
+        return len(self.curve)
+
+    @property
+    def best_round(self) -> int | None:
+        return None if self.best_error is None else self.best_epoch
+
+    def inputs(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and the slots of each row. Indicators are only spelled out for a few rows at a time."""
+        numbers = self.encoder.standardised(batch).clip(-_MAX_INPUT, _MAX_INPUT)
+        return numbers, indicator_slots(batch, self.encoder.levels)
 
     def predict(self, batch: pa.RecordBatch) -> np.ndarray:
         # Computed in double and rounded to single precision, a row's result does not depend on its neighbours.
-        standardised = layers.output(self.weights.astype(np.float64), self.widths, self.inputs(batch))
+        (numbers, slots), weights = self.inputs(batch), self.weights.astype(np.float64)
+        standardised = np.empty(len(slots))
+        for start in range(0, len(slots), _PREDICTED_AT_ONCE):
+            some = slice(start, start + _PREDICTED_AT_ONCE)
+            standardised[some] = layers.output(weights, self.widths, self.encoder.vectors(numbers[some], slots[some]))
         return (standardised * self.target_scale + self.target_mean).astype(np.float32)
 
 
@@ -63,8 +79,8 @@ class Perceptron:
 class Network:
     """ReLU layers with dropout, fitted to the standardised target at a ``rate`` that decays along a cosine.
 
-    Training ends ``patience`` epochs after the last one that lowered the error on the held-out rows. With
-    ``enough_rows``, a large table gets only as many epochs as it takes to visit that many rows.
+    Training ends after ``epochs``, or ``patience`` epochs after the last one that lowered the error on the
+    ``held_out_share`` of the rows. A share of 0 turns early stopping off.
     """
 
     hidden: tuple[int, ...] = (256, 128)
@@ -75,7 +91,7 @@ class Network:
     batch_size: int = 512
     rate: float = 0.002
     weight_decay: float = 0.0001
-    enough_rows: int | None = None
+    held_out_share: float = HELD_OUT_SHARE
 
     def __post_init__(self):
         if self.loss not in layers.LOSSES:
@@ -84,18 +100,16 @@ class Network:
             raise ValueError(f"a network needs at least one epoch, not {self.epochs}")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
+        check_held_out_share(self.held_out_share)
 
     def fit(self, data: TrainingSet) -> BatchScored:
-        n_shards, n_turns = _layout(data.rows.count())
-        with data.cached("shards", lambda: _sharded(data, n_shards, n_turns)) as shards:
-            encoders, target, _ = concurrently(data.spark, [data.dense_encoders, data.fitted_target, shards.count])
+        share, (n_shards, n_turns) = self.held_out_share, _layout(data.rows.count())
+        with data.cached(f"shards for {share}", lambda: _sharded(data, share, n_shards, n_turns)) as shards:
+            learning = [data.dense_encoders, lambda: data.fitted_target(share), shards.count]
+            encoders, target, _ = concurrently(data.spark, learning)
             targets = [distribution for (distribution,) in target.distributions]
             starts = [self._untrained(e, *t.mean_and_std(), data.seed) for e, t in zip(encoders, targets)]
-            settings = replace(self, epochs=self._epochs_for(min(t.n for t in targets)))
-            return BatchScored(_Trainer(settings, data.splits, data.seed, n_shards).run(shards, n_turns, starts))
-
-    def _epochs_for(self, n_rows: int) -> int:
-        return min(self.epochs, math.ceil(self.enough_rows / n_rows)) if self.enough_rows and n_rows else self.epochs
+            return BatchScored(_Trainer(self, data.splits, data.seed, n_shards, n_turns).run(shards, starts))
 
     def _untrained(self, encoder: DenseEncoder, target_mean: float, target_std: float, seed: int) -> Perceptron:
         widths = (len(encoder.elements), *self.hidden, 1)
@@ -103,69 +117,85 @@ class Network:
         return Perceptron(encoder, target_mean, target_std or 1.0, widths, weights)
 
 
+@dataclass(frozen=True)
+class _Learner:
+    """A ``network`` in training, with the ``moments`` and ``steps`` of its optimiser and the loss of this epoch."""
+
+    network: Perceptron
+    moments: np.ndarray
+    steps: float = 0.0
+    summed_loss: float = 0.0
+    n_rows: int = 0
+
+    def averaged(self, sums: Mapping) -> "_Learner":
+        """The state after a turn: that of the tasks, weighted by their rows."""
+        if "n" not in sums:
+            return self
+        state, steps = sums["state"] / sums["n"], sums["steps"] / sums["n"]
+        network = replace(self.network, weights=state[0])
+        return _Learner(network, state[1:], steps, self.summed_loss + sums["loss"], self.n_rows + sums["n"])
+
+
 @dataclass(frozen=True)
 class _Trainer:
     settings: Network
     splits: Splits
     seed: int
     n_shards: int
-
-    def run(self, shards: DataFrame, n_turns: int, starts: Sequence[Perceptron]) -> list[Perceptron]:
-        turns = [shards.where(f"turn = {turn} AND NOT held_out") for turn in range(n_turns)]
-        held_out = shards.where("held_out")
-        current, kept = dict(enumerate(starts)), list(starts)
-        for epoch in range(1, self.settings.epochs + 1):
-            current, losses = self._epoch(turns, epoch, current)
-            errors = sum_summaries(held_out, partial(self._absolute_errors, current), self.n_shards)
-            for split, network in current.items():
-                error = float(errors[split][0] / errors[split][1]) if split in errors else None
-                kept[split] = _after_epoch(kept[split], network.weights, losses[split], error)
-            current = {s: n for s, n in current.items() if epoch - kept[s].best_epoch < self.settings.patience}
-            if not current:
+    n_turns: int
+
+    def run(self, shards: DataFrame, starts: Sequence[Perceptron]) -> list[Perceptron]:
+        kept, last_turn = list(starts), self.settings.epochs * self.n_turns
+        learners = {s: _Learner(start, np.zeros((2, len(start.weights)), np.float32)) for s, start in enumerate(starts)}
+        for turn in range(last_turn + 1):
+            epochs_done, stretch = divmod(turn, self.n_turns)
+            is_judging = turn > 0 and stretch == 0
+            rows = shards.where(f"IF(held_out, {is_judging}, turn = {stretch} AND {turn < last_turn})")
+            sums = sum_summaries(rows, partial(self._take_turn, learners, turn), self.n_shards)
+            if is_judging:
+                for split, learner in learners.items():
+                    error, n_judged = sums.get(split, {}).get("errors", (0, 0))
+                    loss, error = learner.summed_loss / max(learner.n_rows, 1), error / n_judged if n_judged else None
+                    kept[split] = _after_epoch(kept[split], learner.network.weights, loss, error and float(error))
+                going = (s for s in learners if epochs_done - kept[s].best_epoch < self.settings.patience)
+                learners = {split: replace(learners[split], summed_loss=0.0, n_rows=0) for split in going}
+            if not (learners := {split: learner.averaged(sums.get(split, {})) for split, learner in learners.items()}):
                 break
         return kept
 
-    def _epoch(
-        self, turns: Sequence[DataFrame], epoch: int, networks: Mapping[int, Perceptron]
-    ) -> tuple[dict[int, Perceptron], np.ndarray]:
-        """The networks after one more visit to every row, and by split the mean loss on the way."""
-        networks, loss, n_rows = dict(networks), np.zeros(len(self.splits)), np.zeros(len(self.splits))
-        for turn, rows in enumerate(turns, (epoch - 1) * len(turns)):
-            rate = self.settings.rate * (1 + math.cos(math.pi * turn / (self.settings.epochs * len(turns)))) / 2
-            trained = sum_summaries(rows, partial(self._local_steps, networks, turn, rate), self.n_shards)
-            for split, sums in trained.items():
-                networks[split] = replace(networks[split], weights=sums["weights"] / sums["n"])
-                loss[split] += sums["loss"]
-                n_rows[split] += sums["n"]
-        return networks, loss / np.maximum(n_rows, 1)
-
-    def _local_steps(
-        self, networks: Mapping[int, Perceptron], turn: int, rate: float, batches: Iterator[pa.RecordBatch]
+    def _take_turn(
+        self, learners: Mapping[int, _Learner], turn: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[dict]:
-        """Train every split on one turn of one shard, which is about ``MAX_TURN_ROWS`` rows at most."""
-        settings, stretch = self.settings, list(batches)
-        for split, network in networks.items() if stretch else ():
-            rows = training_rows(pa.concat_batches(stretch), self.splits, split)
-            if not rows.num_rows:
-                continue
-            random = np.random.default_rng([self.seed % 2**64, turn, rows["shard"][0].as_py()])
-            inputs = network.inputs(rows).astype(np.float32)
-            target = ((rows["y"].to_numpy() - network.target_mean) / network.target_scale).astype(np.float32)
-            optimiser, summed_loss = layers.AdamW(network.weights, settings.weight_decay), 0.0
-            for chosen in np.array_split(random.permutation(len(target)), math.ceil(len(target) / settings.batch_size)):
-                mini_batch = inputs[chosen], target[chosen]
-                loss, gradient = layers.loss_and_gradient(
-                    optimiser.weights, network.widths, *mini_batch, settings.loss, settings.dropout, random
-                )
-                optimiser.step(gradient, rate)
-                summed_loss += loss
-            yield {split: {"n": len(target), "loss": summed_loss, "weights": optimiser.weights * len(target)}}
-
-    def _absolute_errors(self, networks: Mapping[int, Perceptron], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Judge every split on the held-out rows, and train it on the others, about ``MAX_TURN_ROWS`` at most."""
+        stretch = []
         for batch in batches:
-            for split, network in networks.items():
-                if (rows := training_rows(batch, self.splits, split)).num_rows:
-                    yield {split: np.array([np.abs(network.predict(rows) - rows["y"].to_numpy()).sum(), rows.num_rows])}
+            stretch.append(batch.filter(pc.invert(batch["held_out"])))
+            held_out = batch.filter(batch["held_out"])
+            for split, learner in learners.items():
+                if (rows := training_rows(held_out, self.splits, split)).num_rows:
+                    errors = np.abs(learner.network.predict(rows) - rows["y"].to_numpy())
+                    yield {split: {"errors": np.array([errors.sum(), len(errors)])}}
+        for split, learner in learners.items() if stretch else ():
+            if (rows := training_rows(pa.concat_batches(stretch), self.splits, split)).num_rows:
+                yield {split: self._local_steps(learner, turn, rows)}
+
+    def _local_steps(self, learner: _Learner, turn: int, rows: pa.RecordBatch) -> dict:
+        settings, network, n = self.settings, learner.network, rows.num_rows
+        rate = settings.rate * (1 + math.cos(math.pi * turn / (settings.epochs * self.n_turns))) / 2
+        random = np.random.default_rng([self.seed % 2**64, turn, rows["shard"][0].as_py()])
+        numbers, slots = network.inputs(rows)
+        numbers = numbers.astype(np.float32)
+        target = ((rows["y"].to_numpy() - network.target_mean) / network.target_scale).astype(np.float32)
+        optimiser = layers.AdamW(np.vstack([network.weights, learner.moments]), learner.steps, settings.weight_decay)
+        summed_loss = 0.0
+        for chosen in np.array_split(random.permutation(n), math.ceil(n / settings.batch_size)):
+            mini_batch = network.encoder.vectors(numbers[chosen], slots[chosen]), target[chosen]
+            loss, gradient = layers.loss_and_gradient(
+                optimiser.weights, network.widths, *mini_batch, settings.loss, settings.dropout, random
+            )
+            optimiser.step(gradient, rate)
+            summed_loss += loss
+        return {"n": n, "loss": summed_loss, "steps": optimiser.steps * n, "state": optimiser.state * n}
 
 
 def _after_epoch(kept: Perceptron, weights: np.ndarray, loss: float, error: float | None) -> Perceptron:
@@ -183,9 +213,9 @@ def _layout(n_rows: int) -> tuple[int, int]:
     return n_shards, max(1, math.ceil(n_rows / (n_shards * MAX_TURN_ROWS)))
 
 
-def _sharded(data: TrainingSet, n_shards: int, n_turns: int) -> DataFrame:
+def _sharded(data: TrainingSet, held_out_share: float, n_shards: int, n_turns: int) -> DataFrame:
     """One partition per shard, in an order that a repeated task reproduces."""
     draw = f"shiftrightunsigned(xxhash64('shard', {int(data.seed)}L, row_no), 1)"
     where = f"CAST({draw} % {n_shards} AS INT) AS shard", f"{draw} DIV {n_shards} % {n_turns} AS turn"
-    rows = data.with_held_out().selectExpr("row_no", "fold", "held_out", "y", *where, *input_columns())
+    rows = data.with_held_out(held_out_share).selectExpr("row_no", "fold", "held_out", "y", *where, *input_columns())
     return rows.repartitionById(n_shards, "shard").sortWithinPartitions("held_out", "turn", "row_no").drop("row_no")

@@ -1,31 +1,37 @@
 """Ridge regression on dense vectors, solved exactly for all splits from one pass over the rows.
 
 Splits differ in their fill values, scales and levels, but each split's vector is a linear function of one common
-vector: 1, the ordered features with null as 0, their null flags, an indicator for every level, and the target.
+vector: 1, the ordered features with null as 0, their null flags, the target, and an indicator for every level.
 Tasks sum the outer products of that vector per fold, and the normal equations of any split follow from the sums.
+Of the indicators, only the levels and pairs of levels that occur in a fold are kept.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doortime.functions import numbers, text
+from doortime.functions import numbers
 from doortime.functions.hints import unfused
-from doortime.models.encoders import DenseEncoder, Inputs, Level, in_slot_order, input_columns, set_indicators
+from doortime.functions.lookup import position_in
+from doortime.models.encoders import DenseEncoder, Inputs, Level, in_slot_order, indicator_slots, input_columns
 from doortime.models.fitting import TrainingSet
-from doortime.operators.reduction import number_matrix, sum_summaries
+from doortime.operators.reduction import SparseSums, add, number_matrix, sum_summaries
 from doortime.schema import NOMINAL_FEATURES, ORDERED_FEATURES
 from doortime.session import concurrently
 
+# The equations of the numbers and of the most frequent levels, this many in all, are solved directly.
+MAX_DIRECT_UNKNOWNS = 512
+
 _N_ORDERED = len(ORDERED_FEATURES)
 _VALUES = np.arange(1, 1 + _N_ORDERED)
 _NULL_FLAGS = _VALUES + _N_ORDERED
-_FIRST_INDICATOR = 1 + 2 * _N_ORDERED
+_N_NUMBERS = 2 + 2 * _N_ORDERED
+_FEATURE_PAIRS = np.triu_indices(len(NOMINAL_FEATURES), 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,8 +65,7 @@ class Lines:
             # Each member has an effect for any unseen level, for each listed level and for null, in that order.
             listed = [level for level in levels if level is not None]
             effects = [[0.0, *(weights.get((name, level), 0.0) for level in (*listed, None))] for weights in weight_of]
-            found = f"array_position(CAST(array({text.literals(listed)}) AS ARRAY<STRING>), {inputs[name]})"
-            position = f"{member} * {len(listed) + 2} + coalesce(CAST({found} AS INT), {len(listed) + 1})"
+            position = f"{member} * {len(listed) + 2} + coalesce({position_in(listed, inputs[name])}, {len(listed) + 1})"
             terms.append(f"get({numbers.doubles(np.ravel(effects))}, {position})")
         return F.expr(" + ".join(terms))
 
@@ -79,59 +84,120 @@ class Ridge:
         encoders, (origin, levels, per_fold) = concurrently(data.spark, [data.dense_encoders, lambda: _sum_up(data)])
         lines = []
         for encoder, folds in zip(encoders, data.splits):
-            to_own = _own_vector_map(encoder, origin, levels)
-            common = sum((per_fold.get(fold, 0) for fold in sorted(folds)), np.zeros((to_own.shape[1],) * 2))
-            lines.append(self._solve(encoder, to_own @ common @ to_own.T))
+            if sums := reduce(add, (per_fold.get(fold, {}) for fold in sorted(folds)), {}):
+                lines.append(self._solve(encoder, _own_number_map(encoder, origin), sums, sum(map(len, levels))))
+            else:
+                lines.append(Line(encoder, 0.0, np.zeros(_N_ORDERED)))
         return Lines(lines)
 
-    def _solve(self, encoder: DenseEncoder, products: np.ndarray) -> Line:
-        """``products`` are the summed outer products of ``(1, x, y)``."""
-        means = products[0, 1:] / max(products[0, 0], 1)
-        centred = products[1:, 1:] - np.outer(means, products[0, 1:])
-        weights = np.linalg.solve(centred[:-1, :-1] + self.penalty * np.eye(len(means) - 1), centred[:-1, -1])
-        return Line(encoder, float(means[-1] - means[:-1] @ weights), weights)
+    def _solve(self, encoder: DenseEncoder, to_own: np.ndarray, sums: dict, n_common_slots: int) -> Line:
+        """Solve the normal equations of the centred vectors. The levels in ``sums`` are those of ``encoder``."""
+        slots, pairs = sums["levels"].keys, sums["pairs"]
+        # The summed products of every element of (1, numbers, y, indicators) with (1, numbers, y).
+        products = np.vstack([to_own @ sums["numbers"], sums["levels"].values]) @ to_own.T
+        n_rows, mean_y = products[0, 0], products[0, -1] / products[0, 0]
+        of_elements = np.delete(products, [0, 1 + _N_ORDERED], axis=0)
+        totals, with_numbers, with_y = of_elements[:, 0], of_elements[:, 1:-1], of_elements[:, -1]
+
+        # The products of the elements with each other, as (row, column, value) on and below the diagonal.
+        row, column = np.tril_indices(len(totals), m=_N_ORDERED)
+        indicators = np.arange(_N_ORDERED, len(totals))
+        earlier, later = (_N_ORDERED + np.searchsorted(slots, slot) for slot in np.divmod(pairs.keys, n_common_slots))
+        entries = zip(
+            (row, column, with_numbers[row, column]),
+            (indicators, indicators, totals[indicators]),
+            (later, earlier, pairs.values),
+        )
+        weights = _solve_centred(*map(np.concatenate, entries), totals, n_rows, self.penalty, with_y - totals * mean_y)
+        return Line(encoder, float(mean_y - totals @ weights / n_rows), weights)
+
+
+def _solve_centred(
+    row: np.ndarray,
+    column: np.ndarray,
+    value: np.ndarray,
+    totals: np.ndarray,
+    n_rows: float,
+    penalty: float,
+    goal: np.ndarray,
+) -> np.ndarray:
+    """Solve ``(products - outer(totals, totals) / n_rows + penalty * I) @ weights = goal`` for sparse products."""
+    size, is_diagonal = len(totals), row == column
+    diagonal = np.bincount(row[is_diagonal], value[is_diagonal], size) - totals**2 / n_rows + penalty
+    head = np.sort(np.argsort(-diagonal, kind="stable")[:MAX_DIRECT_UNKNOWNS])
+    in_head = np.isin(row, head) & np.isin(column, head)
+    head_row, head_column = np.searchsorted(head, row[in_head]), np.searchsorted(head, column[in_head])
+    block = np.zeros((len(head),) * 2)
+    block[head_row, head_column] = block[head_column, head_row] = value[in_head]
+    block += penalty * np.eye(len(head)) - np.outer(totals[head], totals[head] / n_rows)
+    if len(head) == size:
+        return np.linalg.solve(block, goal)
+    inverse, mirrored = np.linalg.inv(block), value * ~is_diagonal
+
+    def times_matrix(vector: np.ndarray) -> np.ndarray:
+        product = np.bincount(row, value * vector[column], size) + np.bincount(column, mirrored * vector[row], size)
+        return product - totals * (totals @ vector / n_rows) + penalty * vector
+
+    def roughly_solved(vector: np.ndarray) -> np.ndarray:
+        solution = vector / diagonal
+        solution[head] = inverse @ vector[head]
+        return solution
+
+    return _conjugate_gradients(times_matrix, roughly_solved, goal)
+
+
+def _conjugate_gradients(times_matrix: Callable, roughly_solved: Callable, goal: np.ndarray) -> np.ndarray:
+    solution, rest, direction = np.zeros_like(goal), goal, roughly_solved(goal)
+    first_error = error = rest @ direction
+    while error > 1e-30 * first_error:
+        change = times_matrix(direction)
+        length = error / (direction @ change)
+        solution, rest = solution + length * direction, rest - length * change
+        eased, earlier_error = roughly_solved(rest), error
+        error = rest @ eased
+        direction = eased + error / earlier_error * direction
+    return solution
 
 
 def _all_levels(per_split: Iterable[Sequence[Iterable[Level]]]) -> list[list[Level]]:
     return [in_slot_order(set().union(*known)) for known in zip(*per_split)]
 
 
-def _sum_up(data: TrainingSet) -> tuple[np.ndarray, list[list[Level]], dict[int, np.ndarray]]:
+def _sum_up(data: TrainingSet) -> tuple[np.ndarray, list[list[Level]], dict[int, dict]]:
     """The origin and the levels of the common vector, and its summed outer products by fold."""
     # Any origin gives the same models; one amid the values keeps their products from cancelling.
     columns = data.profile().distributions[-1]
     origin = np.array([column.middle_spans()[0].low if column.n else 0.0 for column in columns])
     levels, rows = _all_levels(data.level_counts()), data.rows.selectExpr("fold", "y", *input_columns())
-    size = 8 * len(data.folds) * (_FIRST_INDICATOR + sum(map(len, levels)) + 1) ** 2
-    per_fold = sum_summaries(rows, partial(_outer_products, origin, levels), summary_bytes=size)
-    return origin, levels, per_fold
+    size = 16 * len(data.folds) * _N_NUMBERS * (_N_NUMBERS + sum(map(len, levels)))
+    return origin, levels, sum_summaries(rows, partial(_outer_products, origin, levels), summary_bytes=size)
 
 
 def _outer_products(
     origin: np.ndarray, levels: Sequence[Sequence[Level]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
+    n_slots = sum(map(len, levels))
     for batch in batches:
         values = number_matrix(batch, _N_ORDERED) - origin
-        common = np.zeros((batch.num_rows, _FIRST_INDICATOR + sum(map(len, levels)) + 1))
-        common[:, 0], common[:, -1] = 1, batch["y"].to_numpy()
-        common[:, 1:_FIRST_INDICATOR] = np.hstack([np.where(np.isnan(values), 0, values), np.isnan(values)])
-        set_indicators(common[:, _FIRST_INDICATOR:], batch, levels)
-        folds = batch["fold"].to_numpy()
+        is_null, folds, slots = np.isnan(values), batch["fold"].to_numpy(), indicator_slots(batch, levels)
+        common = np.column_stack([np.ones(len(folds)), np.where(is_null, 0, values), is_null, batch["y"].to_numpy()])
         for fold in np.unique(folds):
-            in_fold = common[folds == fold]
-            yield {int(fold): in_fold.T @ in_fold}
-
-
-def _own_vector_map(encoder: DenseEncoder, origin: np.ndarray, levels: Sequence[Sequence[Level]]) -> np.ndarray:
-    """The matrix that turns the common vector into ``(1, x, y)``, where ``x`` is the vector of ``encoder``."""
-    indicators = [(name, level) for name, known in zip(NOMINAL_FEATURES, levels) for level in known]
-    column_of = {element: column for column, element in enumerate(indicators, _FIRST_INDICATOR)}
-    mapping = np.zeros((len(encoder.elements) + 2, _FIRST_INDICATOR + len(indicators) + 1))
+            in_fold, on = common[folds == fold], slots[folds == fold]
+            pairs = on[:, _FEATURE_PAIRS[0]] * n_slots + on[:, _FEATURE_PAIRS[1]]
+            sums = {
+                "numbers": in_fold.T @ in_fold,
+                "levels": reduce(add, (SparseSums.of(slot, in_fold) for slot in on.T)),
+                "pairs": SparseSums(*np.unique(pairs, return_counts=True)),
+            }
+            yield {int(fold): sums}
+
+
+def _own_number_map(encoder: DenseEncoder, origin: np.ndarray) -> np.ndarray:
+    """The matrix that turns the numbers of the common vector into 1, the numbers of ``encoder``, and the target."""
+    mapping = np.zeros((_N_ORDERED + 2, _N_NUMBERS))
     mapping[0, 0] = mapping[-1, -1] = 1
     per_unit = (encoder.std > 0) / encoder.scale
     mapping[_VALUES, 0] = (origin - encoder.mean) * per_unit
     mapping[_VALUES, _VALUES] = per_unit
     mapping[_VALUES, _NULL_FLAGS] = (encoder.fill - origin) * per_unit
-    for row, element in enumerate(encoder.elements[_N_ORDERED:], 1 + _N_ORDERED):
-        mapping[row, column_of[element]] = 1
     return mapping

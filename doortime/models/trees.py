@@ -1,7 +1,7 @@
 """The array arithmetic of boosting: what a task counts on a block of rows, and what the summed counts decide.
 
-Rows are given as a ``[feature, row]`` matrix of bin numbers, bin 0 meaning "missing". All counts are whole
-numbers, so their sum over blocks, and with it the model, does not depend on the order in which tasks finish.
+Rows are given as a ``[feature, row]`` matrix of bin numbers, bin 0 meaning "missing"; ``widths`` are the numbers of
+bins of the features.
 """
 
 import math
@@ -10,21 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Residuals are counted by sign and magnitude, the magnitude cut to its six leading binary digits. Cutting
-# toward zero means that a leaf never overshoots its true median, so the absolute error cannot rise.
-_DROPPED_BITS = 18
-_FIRST_CODE, _LAST_CODE = np.float32([2.0**-10, 2.0**14]).view(np.int32) >> _DROPPED_BITS
-_MAGNITUDES = (np.arange(_FIRST_CODE, _LAST_CODE + 1, dtype=np.int32) << _DROPPED_BITS).view(np.float32)
-RESIDUAL_GRID = np.concatenate([-_MAGNITUDES[::-1], [0.0], _MAGNITUDES])
-
-# A row weighs _ROW_WEIGHT plus its gradient, so one weighted count yields both the rows and the gradient sum.
-# That is exact for up to MAX_BLOCK_ROWS rows with whole-number gradients of at most _MAX_GRADIENT.
-MAX_BLOCK_ROWS = 2**18
-_MAX_GRADIENT = 2.0**14
-_ROW_WEIGHT = 2.0**34
+# A row weighs _ROW_WEIGHT plus the sign of its residual, so one weighted count yields both the rows and their signs.
+# That is exact for up to MAX_BLOCK_ROWS rows.
+MAX_BLOCK_ROWS = 2**16
+_ROW_WEIGHT = 4 * MAX_BLOCK_ROWS
 
 # Trees are counted together as long as their leaves have no more combinations than this.
 _MAX_GROUP_CELLS = 64
+# Features are counted together as long as their bins have no more combinations than this.
+_MAX_JOINT_BINS = 128
 
 # A nominal level's mean gradient is shrunk as if it had this many more rows, which calms rare levels.
 _LEVEL_SMOOTHING = 10
@@ -32,85 +26,115 @@ _LEVEL_SMOOTHING = 10
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """A tree as one lookup per depth: a row in leaf ``i`` moves on to ``moves[i, its bin of features[i]]``."""
+    """A tree as the list of its cuts. Cut ``i`` moves some rows of the leaf ``parents[i]`` to the new leaf ``i + 1``.
+
+    ``moving`` has a bit for each bin of each cut's feature, which says whether rows in that bin move.
+    """
 
-    features: tuple[np.ndarray, ...] = ()
-    moves: tuple[np.ndarray, ...] = ()
-    n_leaves: int = 1
+    parents: tuple[int, ...] = ()
+    features: tuple[int, ...] = ()
+    moving: np.ndarray | None = None
+    depth: int = 0
     values: np.ndarray | None = None
 
     @property
-    def depth(self) -> int:
-        return len(self.moves)
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        n_rows = bins.shape[1]
-        if not self.moves:
-            return np.zeros(n_rows, np.intp)
-        leaf, row = self.moves[0].astype(np.intp).take(bins[self.features[0][0]]), np.arange(n_rows)
-        for features, moves in zip(self.features[1:], self.moves[1:]):
-            row_bin = bins.take((features * n_rows).take(leaf, mode="clip") + row, mode="clip")
-            leaf = moves.astype(np.intp).take(leaf * moves.shape[1] + row_bin, mode="clip")
-        return leaf
+    def n_leaves(self) -> int:
+        return len(self.parents) + 1
 
+    def moving_bins(self, widths: np.ndarray) -> np.ndarray:
+        n_bits = widths.take(self.features).sum() if self.parents else 0
+        return np.unpackbits(self.moving, count=n_bits).view(bool) if n_bits else np.zeros(0, bool)
 
-def total_effect(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    """What ``trees`` together add to each row's prediction."""
-    effect = np.zeros(bins.shape[1])
+    def leaves(self, bins: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The leaf of each row. All rows step through one table of nodes, first the leaves and then the cuts."""
+        n_rows, n_leaves = bins.shape[1], self.n_leaves
+        if n_leaves == 1:
+            return np.zeros(n_rows, np.intp)
+        next_of = list(range(n_leaves))
+        stay, move = next_of + [0] * (n_leaves - 1), next_of + [0] * (n_leaves - 1)
+        for cut, parent in reversed(list(enumerate(self.parents))):
+            stay[n_leaves + cut], move[n_leaves + cut], next_of[parent] = next_of[parent], next_of[cut + 1], n_leaves + cut
+        features = np.array([widths.argmin()] * n_leaves + list(self.features))
+        sizes = widths[features]
+        moves = np.concatenate([np.zeros(n_leaves * widths.min(), bool), self.moving_bins(widths)])
+        table, starts = np.where(moves, np.repeat(move, sizes), np.repeat(stay, sizes)), sizes.cumsum() - sizes
+
+        node, row, columns = table[starts[n_leaves] :].take(bins[self.features[0]]), np.arange(n_rows), features * n_rows
+        for _ in range(self.depth - 1):
+            row_bin = bins.take(columns.take(node, mode="clip") + row, mode="clip")
+            node = table.take(starts.take(node, mode="clip") + row_bin, mode="clip")
+        return node
+
+
+def remaining(residuals: np.ndarray, trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """What ``trees``, one after the other, leave of ``residuals``."""
     for tree in trees:
-        effect += tree.values.take(tree.leaves(bins))
-    return effect
+        residuals = residuals - tree.values.take(tree.leaves(bins, widths))
+    return residuals
+
 
+def gradient_histograms(trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Row count and gradient sum for each leaf of each tree and each bin of each feature: ``[2, leaf, bin]``.
 
-def whole_gradient(standardised_residual: np.ndarray) -> np.ndarray:
-    """The gradient of the squared loss in thousandths of the target's spread."""
-    return np.clip(np.rint(1000 * standardised_residual), -_MAX_GRADIENT, _MAX_GRADIENT)
+    A ``gradient`` of whole numbers must be signs, and gives whole numbers, whose sum does not depend on its order.
+    """
+    groups = _grouped([tree.n_leaves for tree in trees], _MAX_GROUP_CELLS)
+    shapes = [[trees[member].n_leaves for member in group] for group in groups]
+    cells = [_combination([trees[m].leaves(bins, widths) for m in group], shape) for group, shape in zip(groups, shapes)]
+    if gradient.dtype.kind == "f":
+        return np.stack([_weighed(cells, shapes, bins, widths, weights) for weights in (None, gradient)])
+    weighed = _weighed(cells, shapes, bins, widths, gradient + float(_ROW_WEIGHT))
+    rows = np.rint(weighed / _ROW_WEIGHT)
+    return np.stack([rows, weighed - rows * _ROW_WEIGHT], dtype=np.int32, casting="unsafe")
 
 
-def gradient_histograms(
-    trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray
+def _weighed(
+    cells: Sequence[np.ndarray],
+    shapes: Sequence[Sequence[int]],
+    bins: np.ndarray,
+    widths: np.ndarray,
+    weights: np.ndarray | None,
 ) -> np.ndarray:
-    """Row count and gradient sum for each leaf of each tree and each bin of each feature: ``[2, leaf, bin]``."""
-    cells, cell_in_leaf = _shared_cells(trees, bins)
-    n_cells = len(cell_in_leaf)
-    weights, slot = np.tile(gradient + _ROW_WEIGHT, len(cells)), np.empty_like(cells)
-    per_feature = [
-        np.bincount(np.add(cells, column * np.int32(n_cells), out=slot).ravel(), weights, width * n_cells)
-        for column, width in zip(bins, widths)
-    ]
-    weighed = cell_in_leaf.T @ np.concatenate(per_feature).reshape(-1, n_cells).T
-    rows = np.rint(weighed / _ROW_WEIGHT)
-    return np.stack([rows, weighed - rows * _ROW_WEIGHT]).astype(np.int64)
+    """The ``[leaf, bin]`` sums of ``weights``. Small trees and narrow features are counted jointly, then told apart."""
+    per_feature, narrow_first = {}, np.argsort(widths, kind="stable")
+    for group in _grouped(widths[narrow_first].tolist(), _MAX_JOINT_BINS):
+        features = narrow_first[group]
+        joint, n_joint = _combination(bins[features], widths[features].tolist()).astype(np.intp), widths[features].prod()
+        per_leaf = []
+        for cell, shape in zip(cells, shapes):
+            counted = np.bincount(cell * n_joint + joint, weights, math.prod(shape) * n_joint)
+            per_leaf += _margins(counted.reshape(*shape, n_joint))
+        per_feature.update(zip(features, _margins(np.concatenate(per_leaf).T.reshape(*widths[features], -1))))
+    return np.concatenate([per_feature[feature].T for feature in range(len(widths))], axis=1)
+
+
+def _grouped(sizes: Sequence[int], limit: int) -> list[list[int]]:
+    """Runs of positions whose ``sizes`` multiply to ``limit`` at most; a larger one stays alone."""
+    groups: list[list[int]] = []
+    for position, size in enumerate(sizes):
+        if not groups or math.prod(sizes[member] for member in groups[-1]) * size > limit:
+            groups.append([])
+        groups[-1].append(position)
+    return groups
 
 
-def _shared_cells(trees: Sequence[Tree], bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Group small trees, so that a row is counted once per group: in the cell for its combination of their leaves.
+def _combination(digits: Sequence[np.ndarray], sizes: Sequence[int]) -> np.ndarray:
+    number = digits[0]
+    for digit, size in zip(digits[1:], sizes[1:]):
+        number = number * size + digit
+    return number
 
-    Returns the ``[group, row]`` matrix of cell numbers and the ``[cell, leaf]`` matrix of 1s for a cell's leaves.
-    """
-    groups: list[list[Tree]] = []
-    for tree in trees:
-        if not groups or math.prod(member.n_leaves for member in (*groups[-1], tree)) > _MAX_GROUP_CELLS:
-            groups.append([])
-        groups[-1].append(tree)
-    shapes = [[tree.n_leaves for tree in group] for group in groups]
-    cell_in_leaf = np.zeros((sum(map(math.prod, shapes)), sum(map(sum, shapes))))
-    cells, first_cell, first_leaf = [], 0, 0
-    for group, shape in zip(groups, shapes):
-        own_cells, combination = np.arange(math.prod(shape)), 0
-        for tree, leaf_of_cell in zip(group, np.unravel_index(own_cells, shape)):
-            combination = combination * tree.n_leaves + tree.leaves(bins)
-            cell_in_leaf[first_cell + own_cells, first_leaf + leaf_of_cell] = 1
-            first_leaf += tree.n_leaves
-        cells.append(first_cell + combination)
-        first_cell += len(own_cells)
-    return np.stack(cells), cell_in_leaf
+
+def _margins(joint: np.ndarray) -> list[np.ndarray]:
+    """For each axis but the last, the sums over all the others."""
+    axes = range(joint.ndim - 1)
+    return [np.einsum(joint, [*axes, len(axes)], [axis, len(axes)]) for axis in axes]
 
 
 def deepen(
     tree: Tree, histogram: np.ndarray, widths: np.ndarray, n_ordered: int, max_leaves: int, min_rows: int
 ) -> Tree:
-    """Split the leaves of ``tree`` once more, best gain first, as far as ``max_leaves`` allows.
+    """Cut the leaves of ``tree`` once more, best gain first, as far as ``max_leaves`` allows.
 
     The first ``n_ordered`` features are cut between neighbouring bins, with missing values on the better side.
     The bins of the others have no order and are lined up by their mean gradient before cutting.
@@ -118,58 +142,38 @@ def deepen(
     starts = np.cumsum(widths) - widths
     feature_of = np.repeat(np.arange(len(widths)), widths)
     nominal = slice(widths[:n_ordered].sum(), None)
-    line_up = np.tile(np.arange(len(feature_of)), (tree.n_leaves, 1))
-    mean = histogram[1, :, nominal] / (histogram[0, :, nominal] + _LEVEL_SMOOTHING)
-    line_up[:, nominal] = nominal.start + np.lexsort((mean, np.broadcast_to(feature_of[nominal], mean.shape)))
-
     sums = histogram.astype(np.float64)
-    sums[:, :, nominal] = np.take_along_axis(sums, line_up[None, :, nominal], axis=2)
-    whole = sums[:, :, : widths[0]].sum(axis=2, keepdims=True)
+    mean = sums[1, :, nominal] / (sums[0, :, nominal] + _LEVEL_SMOOTHING)
+    line_up = nominal.start + np.lexsort((mean, np.broadcast_to(feature_of[nominal], mean.shape)))
+    sums[:, :, nominal] = np.take_along_axis(sums, line_up[None], axis=2)
+
     # Every feature's bins add up to the whole leaf, so one running sum serves them all. Each cut is then tried a
     # second time with its feature's first bin moved to the right.
-    left = sums.cumsum(axis=2) - whole * feature_of
-    left = np.concatenate([left, left - sums[:, :, starts[feature_of]]], axis=2)
-    right = whole - left
-    score = left[1] ** 2 / np.maximum(left[0], 1) + right[1] ** 2 / np.maximum(right[0], 1)
-    score[np.minimum(left[0], right[0]) < min_rows] = -np.inf
-    cuts = score.argmax(axis=1)
-    gains = score.max(axis=1) - (whole[1] ** 2 / np.maximum(whole[0], 1)).ravel()
-
-    # Rows left of a cut stay in their leaf; those right of it move on to a new one.
-    features = np.zeros(tree.n_leaves, np.intp)
-    moves = np.repeat(np.arange(tree.n_leaves, dtype=np.uint8)[:, None], widths.max(), axis=1)
-    winners = [leaf for leaf in np.argsort(-gains, kind="stable") if gains[leaf] > 1e-9][: max_leaves - tree.n_leaves]
-    for new_leaf, leaf in enumerate(winners, tree.n_leaves):
-        first_goes_right, cut = divmod(cuts[leaf], len(feature_of))
-        feature = features[leaf] = feature_of[cut]
-        start = starts[feature]
-        moves[leaf, line_up[leaf, cut + 1 : start + widths[feature]] - start] = new_leaf
-        if first_goes_right:
-            moves[leaf, line_up[leaf, start] - start] = new_leaf
-    return Tree((*tree.features, features), (*tree.moves, moves), tree.n_leaves + len(winners))
-
-
-def residual_counts(leaf: np.ndarray, n_leaves: int, residual: np.ndarray) -> np.ndarray:
-    """How many rows of each leaf have their residual at each point of ``RESIDUAL_GRID``."""
-    code = np.abs(residual).astype(np.float32).view(np.int32) >> _DROPPED_BITS
-    distance = np.clip(code - (_FIRST_CODE - 1), 0, len(_MAGNITUDES))
-    point = len(_MAGNITUDES) + np.where(residual < 0, -distance, distance)
-    return np.bincount(leaf * len(RESIDUAL_GRID) + point, minlength=n_leaves * len(RESIDUAL_GRID)).reshape(n_leaves, -1)
-
-
-def leaf_medians(counts: np.ndarray) -> np.ndarray:
-    """The median residual of each leaf, given its ``residual_counts``; 0 for an empty leaf."""
-    running = counts.cumsum(axis=1)
-    n_rows = running[:, -1:]
-    lower, upper = ((running > position).argmax(axis=1) for position in ((n_rows - 1) // 2, n_rows // 2))
-    return np.where(n_rows.ravel() > 0, (RESIDUAL_GRID[lower] + RESIDUAL_GRID[upper]) / 2, 0.0)
-
-
-def residual_sums(leaf: np.ndarray, n_leaves: int, residual: np.ndarray) -> np.ndarray:
-    """The rows and the summed residual of each leaf."""
-    return np.stack([np.bincount(leaf, minlength=n_leaves), np.bincount(leaf, residual, n_leaves)])
-
-
-def leaf_means(sums: np.ndarray) -> np.ndarray:
-    """The mean residual of each leaf, given its ``residual_sums``; 0 for an empty leaf."""
-    return sums[1] / np.maximum(sums[0], 1)
+    whole, firsts = sums[:, :, : widths[0]].sum(axis=2, keepdims=True), sums[:, :, starts]
+    sums[:, :, starts[1:]] -= whole
+    left = sums.cumsum(axis=2, out=sums)
+    scores = [_gains(side, whole, min_rows) for side in (left, left - firsts.repeat(widths, axis=2))]
+    cuts = np.array([score.argmax(axis=1) for score in scores])
+    best = np.array([score[np.arange(tree.n_leaves), cut] for score, cut in zip(scores, cuts)])
+    gains, first_moves = best.max(axis=0), best.argmax(axis=0)
+
+    winners = [leaf for leaf in np.argsort(-gains, kind="stable").tolist() if gains[leaf] > 1e-9]
+    winners, features, moving = winners[: max_leaves - tree.n_leaves], [], [tree.moving_bins(widths)]
+    for leaf in winners:
+        cut = cuts[first_moves[leaf], leaf]
+        feature = int(feature_of[cut])
+        lined_up = np.arange(starts[feature], starts[feature] + widths[feature])
+        moves = lined_up > cut
+        moves[0] = first_moves[leaf]
+        features.append(feature)
+        moving.append(moves if feature < n_ordered else moves[line_up[leaf, lined_up - nominal.start].argsort()])
+    packed = np.packbits(np.concatenate(moving))
+    return Tree((*tree.parents, *winners), (*tree.features, *features), packed, tree.depth + 1)
+
+
+def _gains(left: np.ndarray, whole: np.ndarray, min_rows: int) -> np.ndarray:
+    """By how much each cut lowers the squared deviations of the gradient; 0 if a side would be too small."""
+    n_pairs = left[0] * (whole[0] - left[0])
+    surplus = left[1] - left[0] * (whole[1] / whole[0])
+    surplus *= (left[0] >= min_rows) & (left[0] <= whole[0] - min_rows)
+    return surplus * surplus * whole[0] / np.maximum(n_pairs, 1, out=n_pairs)

@@ -1,9 +1,11 @@
 """Cross-validation: every row is predicted by models that never saw it."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doortime.functions import text
 from doortime.models.fitting import Fitted, Model, TrainingSet, with_predictions
@@ -14,6 +16,9 @@ from doortime.operators.slices import slice_labels
 from doortime.operators.splits import Division
 from doortime.sources.scratch import stage
 
+# More splits than this are fitted in groups, which bounds the statistics and weights that are held at a time.
+SPLITS_AT_ONCE = 64
+
 
 def stored_features(
     labelled_orders: DataFrame, keep: Sequence[str] = (), limits: CleaningLimits = DEFAULT_LIMITS
@@ -24,14 +29,15 @@ def stored_features(
 
 def out_of_fold(division: Division, models: Mapping[str, Model], seed: int = 0) -> DataFrame:
     """The rows that ``division`` predicts, with a column of predicted minutes for each of the named ``models``."""
-    return with_predictions(division.predicted_rows, TrainingSet(division, seed).fit_all(models), "fold")
+    return _fit_and_predict(division, models, seed)[0]
 
 
 @dataclass(frozen=True)
 class Validation:
     """``predictions`` has ``model_name``, ``train_row_no``, ``fold``, ``y_true``, ``y_pred`` and the slice labels.
 
-    Models are fitted at the same time, so their ``fit_seconds``, each for all splits, overlap.
+    Models are fitted at the same time, so their ``fit_seconds``, each for all splits, overlap. ``fitted`` has their
+    members for the first ``SPLITS_AT_ONCE`` splits.
     """
 
     predictions: DataFrame
@@ -43,15 +49,14 @@ def cross_validate(
     division: Division, models: Mapping[str, Model], seed: int = 0, slices: Sequence[str] = ()
 ) -> Validation:
     """Fit ``models`` on the splits of any ``division`` and store their predictions for ``operators.evaluation``."""
-    data = TrainingSet(division, seed)
-    fitted = data.fit_all(models)
-    columns = {f"prediction_{position}": model for position, model in enumerate(fitted.values())}
-    predicted = with_predictions(division.predicted_rows, columns, "fold")
+    columns = {f"prediction_{position}": model for position, model in enumerate(models.values())}
+    predicted, fitted, seconds = _fit_and_predict(division, columns, seed)
     identity = ["row_no AS train_row_no", "fold", "y AS y_true"]
     stored = stage(slice_labels(predicted, slices, [*identity, *columns]), "predictions")
     per_model = (f"struct({text.literal(name)} AS model_name, {c} AS y_pred)" for name, c in zip(models, columns))
     predictions = stored.selectExpr(f"inline(array({', '.join(per_model)}))", "*").drop(*columns)
-    return Validation(predictions, fitted, {name: data.fit_seconds.get(model, 0.0) for name, model in models.items()})
+    fit_seconds = {name: seconds.get(model, 0.0) for name, model in models.items()}
+    return Validation(predictions, dict(zip(models, fitted.values())), fit_seconds)
 
 
 def combined(validations: Sequence[Validation]) -> Validation:
@@ -61,3 +66,18 @@ def combined(validations: Sequence[Validation]) -> Validation:
         {name: model for validation in validations for name, model in validation.fitted.items()},
         {name: seconds for validation in validations for name, seconds in validation.fit_seconds.items()},
     )
+
+
+def _fit_and_predict(
+    division: Division, models: Mapping[str, Model], seed: int
+) -> tuple[DataFrame, Mapping[str, Fitted | None], Mapping[Model, float]]:
+    if len(division.splits) <= SPLITS_AT_ONCE:
+        data = TrainingSet.shared(division, seed)
+        fitted = data.fit_all(models)
+        return with_predictions(division.predicted_rows, fitted, "fold"), fitted, data.fit_seconds
+    parts, seconds = [], Counter()
+    for first in reversed(range(0, len(division.splits), SPLITS_AT_ONCE)):
+        predicted, fitted, spent = _fit_and_predict(division.part(first, SPLITS_AT_ONCE), models, seed)
+        parts.append(stage(predicted.withColumn("fold", F.col("fold") + first), "predictions"))
+        seconds.update(spent)
+    return union_all(parts), fitted, seconds

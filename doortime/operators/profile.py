@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from doortime.functions import numbers
 from doortime.operators.quantiles import MEDIAN, grid_cell, resolve_spans
 from doortime.operators.splits import Splits
-from doortime.sources.tables import collect_bounded, small_table
-
-# A column fills 128 cells per doubling of its values, whatever the number of rows.
-MAX_CELLS = 5_000_000
+from doortime.sources.tables import small_table
 
 _SPANS = "split int, feature int, cell bigint, total bigint, before bigint, n bigint, low double, high double"
 
@@ -107,7 +104,8 @@ class Profile:
             F.expr("avg(value) AS centre"),
             F.expr("var_pop(value) AS variance"),
         )
-        cells = collect_bounded(counted, MAX_CELLS, "grid cells").to_pandas().sort_values(["cell", "fold"])
+        # A column fills 128 cells per doubling of its values, whatever the number of rows.
+        cells = counted.toArrow().to_pandas().sort_values(["cell", "fold"])
         per_column = [cells[cells.feature == position] for position in range(len(columns))]
         self.distributions = [[_pooled(part[part.fold.isin(folds)]) for part in per_column] for folds in splits]
 

@@ -4,6 +4,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache, reduce
 from typing import Any
 
@@ -22,6 +23,24 @@ _MAX_RECEIVED_BYTES = 2**28
 _SCHEMA = "task bigint, summary binary"
 
 
+@dataclass(frozen=True, eq=False)
+class SparseSums:
+    """A number or a row of ``values`` for each of the ascending whole ``keys`` that occur."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "SparseSums":
+        """Add up the ``values`` that have the same key."""
+        order = np.argsort(keys, kind="stable")
+        distinct, firsts = np.unique(keys[order], return_index=True)
+        return cls(distinct, np.add.reduceat(values[order], firsts))
+
+    def __add__(self, other: "SparseSums") -> "SparseSums":
+        return SparseSums.of(np.concatenate([self.keys, other.keys]), np.concatenate([self.values, other.values]))
+
+
 def add(left: Any, right: Any) -> Any:
     """Add numbers, arrays or dicts of them; an entry that only one dict has is kept. Whole numbers widen to 64 bits."""
     if isinstance(left, dict):

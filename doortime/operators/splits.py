@@ -4,7 +4,8 @@ Random divisions follow a seeded hash of a key. They do not depend on how the ro
 divides them the same way, and no row is shuffled.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from doortime.functions import text
-from doortime.sources.tables import collect_bounded
 
-# Every split costs one fitted model; data that asks for more than this is refused.
-MAX_SPLITS = 2_000
+# The share of a model's rows that by default only decides when its training stops.
+HELD_OUT_SHARE = 0.1
 
 # The courier as grouped folds see it: the raw id, merely trimmed. 'NaN' and '' are couriers like any other.
 COURIER = text.trimmed_or_empty("delivery_person_id")
@@ -26,7 +26,7 @@ _BUCKET_BITS = 14
 Splits = Sequence[Collection[int]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Division:
     """``rows`` with an integer ``fold``, and which folds fit which model.
 
@@ -41,6 +41,38 @@ class Division:
     def predicted_rows(self) -> DataFrame:
         return self.rows.where(f"fold >= 0 AND fold < {len(self.splits)}")
 
+    def part(self, first: int, n_splits: int) -> "Division":
+        """The ``n_splits`` splits from ``first`` on as a division of their own, with folds that count from 0 again.
+
+        All other folds that these splits treat alike become one, so a part has few folds however many the whole has.
+        """
+        splits = self.splits[first : first + n_splits]
+        merged: dict[tuple[bool, ...], int] = {}
+        renumbered = {fold: fold - first for fold in range(first, first + len(splits))}
+        for fold in sorted(set().union(*splits) - renumbered.keys()):
+            renumbered[fold] = merged.setdefault(tuple(fold in split for split in splits), -1 - len(merged))
+        lowest = min(renumbered)
+        table = ", ".join(str(renumbered.get(fold, "NULL")) for fold in range(lowest, max(renumbered) + 1))
+        rows = self.rows.withColumn("fold", F.expr(f"get(array({table}), fold - ({lowest}))"))
+        return Division(rows, [{renumbered[fold] for fold in split} for split in splits])
+
+
+@dataclass(frozen=True)
+class _AllBut(Collection[int]):
+    """The folds from 0 up to ``n_folds`` without the one ``left_out``."""
+
+    n_folds: int
+    left_out: int
+
+    def __contains__(self, fold: object) -> bool:
+        return fold != self.left_out and fold in range(self.n_folds)
+
+    def __iter__(self) -> Iterator[int]:
+        return (fold for fold in range(self.n_folds) if fold != self.left_out)
+
+    def __len__(self) -> int:
+        return self.n_folds - 1
+
 
 def shuffled_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0, key: str = "row_no") -> Division:
     """Random folds whose sizes differ by at most one, each predicted from all the others."""
@@ -52,6 +84,13 @@ def grouped_folds(rows: DataFrame, group: str, n_folds: int = 5, seed: int = 0)
     return _folds(rows, rows.select(group).distinct(), group, n_folds, seed)
 
 
+def given_folds(rows: DataFrame, fold: str, n_folds: int) -> Division:
+    """The folds that the SQL ``fold`` numbers from 0, each predicted from all the others; none if one is empty."""
+    numbered = rows.selectExpr("*", f"CAST({fold} AS INT) AS fold")
+    n_filled = numbered.where(f"fold >= 0 AND fold < {n_folds}").select("fold").distinct().count()
+    return Division(numbered, _all_others(n_folds) if n_filled == n_folds else [])
+
+
 def holdout(rows: DataFrame, seed: int = 0, key: str = "row_no") -> Division:
     """One split that predicts a random fifth, rounded up. A tenth of the other rows is ``held_out`` to stop early.
 
@@ -60,7 +99,7 @@ def holdout(rows: DataFrame, seed: int = 0, key: str = "row_no") -> Division:
 
     def sizes(n: int) -> list[int]:
         n_holdout = (n + 4) // 5
-        return [n_holdout, _tenth(n - n_holdout)]
+        return [n_holdout, _held_out(n - n_holdout, HELD_OUT_SHARE)]
 
     lot, n_rows = draw_lots(rows, f"xxhash64('holdout', {int(seed)}L, {key})", sizes)
     divided = rows.selectExpr("*", f"array('holdout', 'validation', 'fit')[{lot}] AS role")
@@ -83,10 +122,10 @@ def forward_periods(rows: DataFrame, period: str) -> Division:
     return _by_value(rows, period, lambda n_values: [range(-1, fold) for fold in range(n_values - 1)], first_fold=-1)
 
 
-def with_held_out_tenth(rows: DataFrame, seed: int = 0, key: str = "row_no") -> DataFrame:
-    """Add ``held_out``, true for a random tenth of the rows, or for none if there are fewer than ten."""
-    lot, _ = draw_lots(rows, f"xxhash64('tenth', {int(seed)}L, {key})", lambda n: [_tenth(n)])
-    return rows.selectExpr("*", f"{lot} = 0 AS held_out")
+def draw_held_out(rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = 0, key: str = "row_no") -> str:
+    """A condition that holds for a random ``share`` of the rows, or for none if that is less than one row."""
+    lot, _ = draw_lots(rows, f"xxhash64('tenth', {int(seed)}L, {key})", lambda n: [_held_out(n, share)])
+    return f"{lot} = 0"
 
 
 def draw_lots(rows: DataFrame, draw: str, sizes: Callable[[int], Sequence[int]]) -> tuple[str, int]:
@@ -115,8 +154,8 @@ def draw_lots(rows: DataFrame, draw: str, sizes: Callable[[int], Sequence[int]])
 
 
 def _folds(rows: DataFrame, units: DataFrame, key: str, n_folds: int, seed: int) -> Division:
-    if not 2 <= n_folds <= MAX_SPLITS:
-        raise ValueError(f"cross-validation needs 2 to {MAX_SPLITS:,} folds, not {n_folds}")
+    if n_folds < 2:
+        raise ValueError(f"cross-validation needs two or more folds, not {n_folds}")
 
     def sizes(n: int) -> list[int]:
         return [n // n_folds + (fold < n % n_folds) for fold in range(n_folds - 1)]
@@ -128,7 +167,7 @@ def _folds(rows: DataFrame, units: DataFrame, key: str, n_folds: int, seed: int)
 def _by_value(rows: DataFrame, column: str, splits_of: Callable[[int], Splits], first_fold: int = 0) -> Division:
     """Make one fold of each non-null value of ``column``, in ascending order."""
     counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count().selectExpr("*", f"string({column}) AS text")
-    values = collect_bounded(counts, MAX_SPLITS, f"values of {column}").sort_by(column)
+    values = counts.toArrow().sort_by(column)
     size_of = dict(enumerate(values["count"].to_pylist(), first_fold))
     splits = splits_of(len(size_of))
     listed = F.expr(f"array({text.literals(values['text'].to_pylist())})").cast(ArrayType(rows.schema[column].dataType))
@@ -138,8 +177,9 @@ def _by_value(rows: DataFrame, column: str, splits_of: Callable[[int], Splits],
 
 
 def _all_others(n_folds: int) -> Splits:
-    return [set(range(n_folds)) - {fold} for fold in range(n_folds)]
+    return [_AllBut(n_folds, fold) for fold in range(n_folds)]
 
 
-def _tenth(n: int) -> int:
-    return (n + 5) // 10 if n >= 10 else 0
+def _held_out(n: int, share: float) -> int:
+    exact = round(n * share, 6)
+    return min(math.floor(exact + 0.5), n - 1) if exact >= 1 else 0

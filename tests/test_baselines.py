@@ -4,15 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doortime.models import fitting
+from doortime.models import ridge, validation
 from doortime.models.median import Median
-from doortime.models.ridge import Ridge
 from doortime.models.validation import out_of_fold
 from doortime.operators.features import ABLATIONS
 from doortime.operators.splits import Division
 from doortime.queries import baselines, jobs
 from tests import plain_ridge
-from tests.support import column, random_orders, write_folder
+from tests.support import assert_same_rows, column, random_orders, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +110,14 @@ def test_one_labelled_order_is_enough_for_a_fit_but_not_for_folds(spark, tmp_pat
         assert query(spark, data_dir).isEmpty()
 
 
-def test_too_many_levels_are_refused(features, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="levels"):
-        fitting.TrainingSet.of_all(features).fit(Ridge())
+def test_solving_by_iteration_gives_the_same_weights(spark, odd_dir, tables, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_DIRECT_UNKNOWNS", 5)
+    found = column(baselines.ridge_coefficients(spark, odd_dir), "weight", "position")
+    assert_close(found, plain_ridge.coefficients(tables[0]))
+
+
+@pytest.mark.parametrize("query", [baselines.leave_city_out_ridge, baselines.forward_week_evaluation])
+def test_fitting_the_splits_in_groups_changes_nothing(spark, odd_dir, monkeypatch, query):
+    at_once = query(spark, odd_dir)
+    monkeypatch.setattr(validation, "SPLITS_AT_ONCE", 3)
+    assert_same_rows(query(spark, odd_dir), at_once)

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doortime.models import boosting, layers, network
+from doortime.models import boosting, layers, leaf_medians, network
 from doortime.models.boosting import BoostedTrees
-from doortime.models.composites import Blend, LogTarget, Without
+from doortime.models.composites import Blend, LogTarget, Without, with_held_out_share
 from doortime.models.encoders import input_columns
-from doortime.models.fitting import TrainingSet
+from doortime.models.experiments import BRIEF, EXPERIMENTS
+from doortime.models.fitting import TrainingSet, with_predictions
 from doortime.models.median import Median
 from doortime.models.network import Network
 from doortime.models.ridge import Ridge
@@ -41,21 +42,57 @@ def test_a_fold_is_predicted_well_and_without_its_own_targets_whatever_the_stora
     assert column(again, "p") == list(honest.p[honest.fold == 0])
 
 
-@pytest.mark.parametrize(("loss", "centre", "tolerance"), [("absolute", np.median, 1 / 32), ("squared", np.mean, 1e-9)])
-def test_each_leaf_adds_a_step_towards_the_centre_of_its_residuals(features, loss, centre, tolerance):
+@pytest.mark.parametrize(
+    ("loss", "centre", "fine_cells"), [("absolute", np.median, 4096), ("absolute", np.median, 3), ("squared", np.mean, 3)]
+)
+def test_each_leaf_adds_a_step_towards_the_centre_of_its_residuals(features, monkeypatch, loss, centre, fine_cells):
+    monkeypatch.setattr(leaf_medians, "FINE_CELLS", fine_cells)
     data = TrainingSet.of_all(features)
     (forest,), (batch,) = data.fit(replace(TREES, loss=loss)).members, fitted_rows(data).to_batches()
     bins, residuals = forest.binner.bins(batch), batch["y"].to_numpy() - forest.base
     assert len(forest.trees) == TREES.max_trees and centre(residuals) == pytest.approx(0, abs=1e-9)
     for tree, (training_error, _) in zip(forest.trees, forest.curve[1:], strict=True):
-        leaf = tree.leaves(bins)
+        leaf = tree.leaves(bins, forest.binner.widths)
         assert 2 <= tree.n_leaves <= TREES.max_leaves and np.bincount(leaf).min() >= TREES.min_leaf_rows
         exact = [TREES.step * centre(residuals[leaf == number]) for number in range(tree.n_leaves)]
-        np.testing.assert_allclose(tree.values, exact, rtol=tolerance, atol=tolerance / 16)
+        np.testing.assert_allclose(tree.values, exact, rtol=1e-9, atol=1e-12)
         residuals = residuals - tree.values[leaf]
         assert training_error == pytest.approx(np.abs(residuals).mean())
 
 
+def test_leaf_medians_are_found_from_any_bracket():
+    random = np.random.default_rng(0)
+    groups = [[5.0], [1.0, 9.0], [2.0] * 50, random.normal(size=9001), 1e9 + random.random(4000) ** 9, [-1e300, 0, 1e-300, 7]]
+    leaf, residual = np.repeat(range(len(groups)), list(map(len, groups))), np.concatenate(groups)
+    brackets = leaf_medians.Brackets(np.full(len(groups), 3.0), np.full(len(groups), 4.0), n_cells=16)
+    while not brackets.is_settled:
+        halves = brackets.count(leaf[::2], residual[::2]), brackets.count(leaf[1::2], residual[1::2])
+        brackets = brackets.narrowed(halves[0] + halves[1])
+    assert list(brackets.low) == list(map(np.median, groups))
+
+
+@pytest.mark.parametrize("model", [replace(TREES, max_trees=3), replace(NETWORK, epochs=3)], ids=["trees", "network"])
+def test_the_held_out_share_is_a_setting_and_zero_turns_early_stopping_off(features, model):
+    data = TrainingSet.of_all(features)
+    assert [data.with_held_out(share).where("held_out").count() for share in (0, 0.1, 0.25)] == [0, 200, 500]
+    unstopped = with_held_out_share(LogTarget(replace(model, patience=1)), 0)
+    (member,) = data.fit(unstopped).inner.members
+    assert (member.rounds_run, member.best_round) == (3, None)
+
+
+def test_a_large_table_gets_all_its_epochs(features):
+    assert all(e.candidates["mlp"].epochs > e.candidates["mlp"].patience for e in EXPERIMENTS.values())
+    copies = features.selectExpr("*", "explode(sequence(0, 169)) AS copy")
+    data = TrainingSet.of_all(copies.withColumn("row_no", F.expr("row_no * 170 + copy")))
+    (trained,) = data.fit(replace(BRIEF.candidates["mlp"], hidden=(4,), epochs=4)).members
+    assert data.fitted_target().distributions[0][0].n > 300_000 and trained.rounds_run == 4
+
+
+def test_an_absurd_feature_gives_a_finite_prediction(features):
+    fitted = TrainingSet.of_all(features).fit_all({"p": replace(NETWORK, epochs=1)})
+    assert np.isfinite(column(with_predictions(features.withColumn("distance_km", F.lit(1e300)), fitted), "p")).all()
+
+
 def test_boosting_stops_when_the_held_out_error_stalls(features):
     noise = features.withColumn("y", F.expr("CAST(xxhash64(row_no) % 50 AS DOUBLE)"))
     (forest,) = TrainingSet.of_all(noise).fit(replace(TREES, step=1.0, max_trees=200, patience=2)).members
@@ -124,6 +161,7 @@ def test_every_kind_of_model_survives_saving_and_odd_orders(spark, features, odd
         lambda: Network(epochs=0),
         lambda: BoostedTrees(loss="huber"),
         lambda: BoostedTrees(step=2),
+        lambda: BoostedTrees(held_out_share=1),
         lambda: Ridge(penalty=0),
         lambda: Without(Median(), ("id",)),
         lambda: Blend((Median(),), (0.5, 0.5)),
