@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doortime.operators.stitching import ENTRY_SCHEMA, latest_predictions, usable_entries
-from doortime.sources.keyed_table import KeyedTable
+from doortime.sources.keyed_table import KeyedTable, number_range
 
 _KEY = ("model_name", "row_no")
 _SCHEMA = "model_name string, row_no bigint, entry_no bigint, fold int, y double, y_pred double, n_entries bigint"
 
 
 class PredictionStore:
-    """Beside the predictions it keeps the entries seen so far, so that none is counted twice."""
+    """Beside the predictions it keeps the entries seen so far, so that none is counted twice.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._entries = KeyedTable(spark, f"{folder}/entries", ENTRY_SCHEMA, ("entry_no",))
-        self._predictions = KeyedTable(spark, f"{folder}/predictions", _SCHEMA, _KEY)
+    Both are stored by ranges of ``range_width`` orders, and a merge opens only the ranges that its entries name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, range_width: int = 2**20):
+        orders = number_range("row_no", range_width)
+        self._entries = KeyedTable(spark, f"{folder}/entries", ENTRY_SCHEMA, ("entry_no",), key_range=orders)
+        self._predictions = KeyedTable(spark, f"{folder}/predictions", _SCHEMA, _KEY, key_range=orders)
 
     def merge(self, log: DataFrame, targets: DataFrame) -> None:
         """Merge in any part of a prediction log. Merging it again, as after a stop midway, changes nothing."""
         entries, is_first = usable_entries(log), self._entries.last_version() < 0
-        self._entries.upsert(entries)
-        known = self._entries.read()
-        affected = known if is_first else known.join(entries.select(*_KEY).distinct(), list(_KEY), "left_semi")
-        self._predictions.upsert(latest_predictions(affected, targets), is_unique=True)
+        known = self._entries.read(ranges=self._entries.upsert(entries))
+        if not is_first:
+            first, last = entries.selectExpr("min(row_no)", "max(row_no)").first()
+            targets = targets.where(targets["row_no"].between(first, last))
+            known = known.join(entries.select(*_KEY).distinct(), list(_KEY), "left_semi")
+        self._predictions.upsert(latest_predictions(known, targets), is_unique=True)
 
     def read(self) -> DataFrame:
         return self._predictions.read()

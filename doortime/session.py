@@ -1,6 +1,7 @@
 """The Spark session of the command line, and what the library needs from any other session."""
 
 import io
+import os
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +25,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job plans a few hundred small stages; by default Spark would forget their code and compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every message number to recognise repeats, so their state belongs on disk, not on the heap.
+}
+
+# Over TCP every Python task waits about 40 ms for an acknowledgement, which is much for a loop of short passes.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
+# Streams remember every message number to recognise repeats, so their state belongs on disk, not on the heap.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,7 +43,8 @@ _equipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("doortime").config(map=SETTINGS | (settings or {}))
+    own = SETTINGS | (_LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("doortime").config(map=own | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,6 +52,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream that is started inside keeps its state in RocksDB, unless the session has chosen otherwise."""
+    with scratch.LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts ``action(*arguments)`` in a thread. Leaving waits for all and raises any error."""

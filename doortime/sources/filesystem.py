@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -26,29 +28,57 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob ``pattern``."""
-    file_system, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The paths in ``folder`` whose names begin with ``prefix``, in order."""
+    file_system, location = resolve(spark, folder)
+    paths = (status.getPath().toString() for status in file_system.listStatus(location))
+    return sorted(path for path in paths if path.rpartition("/")[2].startswith(prefix))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file, creating its folder and replacing an earlier file of that name."""
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
+def replace_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like ``write_bytes``, but no reader ever finds half of the new content."""
+    write_bytes(spark, f"{path}.new", content)
+    _move_over(spark, f"{path}.new", path)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     file_system, location = resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+
+
+def concatenate(spark: SparkSession, own_files: Sequence[str], path: str) -> None:
+    """Join files that this run wrote into the one file ``path``; they are used up.
+
+    HDFS only relinks their blocks. On other file systems the bytes are streamed through a small buffer.
+    """
+    file_system, first = resolve(spark, own_files[0])
+    others, joined = [resolve(spark, file)[1] for file in own_files[1:]], first
+    if others and first.toUri().getScheme() == "hdfs":
+        neighbours = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
+        for number, other in enumerate(others):
+            neighbours[number] = first.suffix(f".{number}")
+            file_system.rename(other, neighbours[number])
+        file_system.concat(first, neighbours)
+    elif others:
+        with closing(file_system.create(joined := first.suffix(".joined"))) as stream:
+            for file in (first, *others):
+                with closing(file_system.open(file)) as part:
+                    part.transferTo(stream)
+    _move_over(spark, joined.toString(), path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made itself."""
+    file_system, location = resolve(spark, folder)
+    file_system.delete(location, True)
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
@@ -60,6 +90,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
+def _move_over(spark: SparkSession, own_file: str, path: str) -> None:
+    hadoop, (_, source), (_, target) = spark._jvm.org.apache.hadoop.fs, resolve(spark, own_file), resolve(spark, path)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)
+
+
 def _spelled_out(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _spelled_out(item) for key, item in value.items()}

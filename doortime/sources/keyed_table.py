@@ -1,6 +1,7 @@
 """A Parquet folder that holds one current row per key, for jobs that upsert batch after batch."""
 
-import re
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,22 @@ from doortime.operators.joins import latest_per_key
 from doortime.sources import filesystem
 from doortime.sources.tables import small_table
 
-_FINISHED = re.compile(r"(.*/version=(\d+)/holds=(changes|everything))/_SUCCESS")
+INDEX_FILE = "_index.json"
+
+
+def number_range(column: str, width: int = 2**20) -> str:
+    """Key ranges of ``width`` consecutive whole numbers. They wrap around, so a table never has more than 4,096."""
+    return f"pmod({column} DIV {width}, 4096)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each upsert writes a numbered subfolder with only its own rows, so it costs as much as the batch.
+    """Each upsert writes only its own rows, into a subfolder for each value of the SQL ``key_range`` among them.
 
-    A subfolder counts once Spark has marked it complete, so a crash leaves the table as it was. Of the rows of one
-    key, the greatest in ``newest_by`` wins, then the latest upsert. After ``compact_after`` subfolders an upsert
-    writes the whole table; earlier subfolders are not read again and are left to the owner's retention rules.
+    An index names the subfolders that count and is replaced last, so a crash leaves the table as it was. Of the rows
+    of one key, the greatest in ``newest_by`` wins, then the latest upsert. Once a range has ``merge_after`` subfolders
+    that each stand for equally many upserts, just these are merged, so a row is rewritten only a few times however long
+    the table lives. Merged subfolders are not read again and are left to the owner's retention rules.
     """
 
     spark: SparkSession
@@ -28,51 +35,65 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
-    compact_after: int = 32
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._live_folders()
-        if not folders:
+    key_range: str = "0"
+    merge_after: int = 8
+
+    def read(self, ranges: Iterable[str] | None = None) -> DataFrame:
+        """The current row of every key, or of every key in the ``ranges``; no other file is opened."""
+        live = self._index()["ranges"]
+        pieces = [live[name] for name in (live if ranges is None else ranges) if name in live]
+        if not pieces:
             return small_table(self.spark, [], self.schema)
-        stored = self._scan(folders)
-        return (stored if len(folders) == 1 else self._current(stored)).drop("version")
+        stored = self._scan(folder for of_range in pieces for folder, _ in of_range)
+        return (stored if max(map(len, pieces)) == 1 else self._current(stored)).drop("version")
+
+    def ranges_of(self, rows: DataFrame) -> list[str]:
+        """The key ranges that ``rows`` touch."""
+        return [name for (name,) in rows.selectExpr(f"string({self.key_range})").distinct().collect()]
 
     def last_version(self) -> int:
         """The number of the last complete upsert, -1 if there is none."""
-        return max(self._folders(), default=-1)
+        return self._index()["version"]
 
-    def upsert(self, rows: DataFrame, version: int | None = None, is_unique: bool = False) -> None:
-        """Merge ``rows`` in; say ``is_unique`` if they have one row per key, which saves a shuffle.
+    def upsert(self, rows: DataFrame, version: int | None = None, is_unique: bool = False) -> list[str]:
+        """Merge ``rows`` in and return their key ranges; ``is_unique`` says that they have one row per key.
 
         A stream passes its batch number as ``version``; one that is stored already is ignored.
         """
-        last = self.last_version()
-        version = last + 1 if version is None else version
-        if version <= last:
-            return
+        index = self._index()
+        version, live = index["version"] + 1 if version is None else version, index["ranges"]
+        if version <= index["version"]:
+            return []
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias("version"))
-        if len(folders := self._live_folders()) >= self.compact_after:
-            rows, holds = self._current(rows.unionByName(self._scan(folders))), "everything"
-        else:
-            rows, holds = rows if is_unique else self._current(rows), "changes"
-        writer = rows.drop("version").write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/version={version}/holds={holds}")
+        tier = 0
+        touched = full = self._write(rows if is_unique else self._current(rows), version, tier, live)
+        while full := [name for name in full if sum(own == tier for _, own in live[name]) >= self.merge_after]:
+            merged = self._scan([live[name].pop()[0] for name in full for _ in range(self.merge_after)])
+            tier += 1
+            self._write(self._current(merged), version, tier, live)
+        content = json.dumps({"version": version, "ranges": live}).encode()
+        filesystem.replace_bytes(self.spark, f"{self.path}/{INDEX_FILE}", content)
+        return touched
+
+    def _write(self, rows: DataFrame, version: int, tier: int, live: dict[str, list]) -> list[str]:
+        """Write ``rows`` by range, over whatever a crashed attempt left, and enter the subfolders in ``live``."""
+        folder = f"version={version}/tier={tier}"
+        ranged = rows.withColumn("key_range", F.expr(self.key_range))
+        writer = ranged.hint("rebalance", "key_range").write.partitionBy("key_range")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{folder}")
+        written = filesystem.children(self.spark, f"{self.path}/{folder}", "key_range=")
+        names = [path.rpartition("=")[2] for path in written]
+        for name in names:
+            live.setdefault(name, []).append([f"{folder}/key_range={name}", tier])
+        return names
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, (*self.newest_by, "version"))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version bigint, holds string").option("basePath", self.path)
-        return reader.parquet(*folders).drop("holds")
-
-    def _folders(self) -> dict[int, str]:
-        markers = map(_FINISHED.fullmatch, filesystem.matching(self.spark, f"{self.path}/version=*/holds=*/_SUCCESS"))
-        return {int(marker[2]): marker[1] for marker in markers if marker}
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(f"{self.schema}, version bigint").parquet(*paths)
 
-    def _live_folders(self) -> list[str]:
-        live: list[str] = []
-        for _, folder in sorted(self._folders().items()):
-            live = [folder] if folder.endswith("everything") else [*live, folder]
-        return live
+    def _index(self) -> dict:
+        path = f"{self.path}/{INDEX_FILE}"
+        return filesystem.read_json(self.spark, path) if filesystem.exists(self.spark, path) else {"version": -1, "ranges": {}}

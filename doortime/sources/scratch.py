@@ -53,8 +53,7 @@ class StagedTable:
 
     def discard(self) -> None:
         self.rows.unpersist()
-        file_system, location = filesystem.resolve(self.rows.sparkSession, self._path)
-        file_system.delete(location, True)
+        filesystem.remove_own(self.rows.sparkSession, self._path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from doortime.functions import metrics
 from doortime.operators import slices
 from doortime.operators.evaluation import BOARD_METRICS, error_sums, scored
-from doortime.sources.keyed_table import KeyedTable
-from doortime.sources.scratch import stage
+from doortime.sources.keyed_table import KeyedTable, number_range
+from doortime.sources.scratch import new_path
 from doortime.sources.tables import small_table
 from doortime.streaming.repeats import once_each
 from doortime.streaming.sinks import Destination, StreamJob
@@ -24,13 +24,18 @@ def track_daily_metrics(log: DataFrame, to: Destination) -> StreamJob:
 def track_slice_errors(log: DataFrame, labels: DataFrame, to: Destination) -> StreamJob:
     """Keep the errors of each model per label, for the slices that ``labels`` has beside ``row_no``.
 
-    The table holds the error sums beside the metrics, and each batch adds its own sums to them.
+    The table holds the error sums beside the metrics, and each batch adds its own sums to them. The labels are
+    stored by ranges of orders, of which a batch opens only those that it predicts.
     """
     spark, keys = log.sparkSession, ("model_name", "slice", "label")
-    labels = stage(labels, "slice-labels")
+    stored_labels = KeyedTable(
+        spark, new_path(spark, "labels"), labels.schema.toNullable().toDDL(), ("row_no",), key_range=number_range("row_no")
+    )
+    stored_labels.upsert(labels, is_unique=True)
 
     def sums_of(batch: DataFrame) -> DataFrame:
-        return slices.slice_sums(slices.labelled_errors(scored(batch), labels), labels.drop("row_no").columns)
+        nearby = stored_labels.read(stored_labels.ranges_of(batch.selectExpr("train_row_no AS row_no")))
+        return slices.slice_sums(slices.labelled_errors(scored(batch), nearby), labels.drop("row_no").columns)
 
     def with_metrics(sums: DataFrame) -> DataFrame:
         return sums.selectExpr("*", *metrics.from_sums(slices.SLICE_METRICS))

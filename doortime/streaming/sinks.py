@@ -6,9 +6,11 @@ A job works off what has arrived and ends, unless it is given an ``interval`` su
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doortime.session import state_on_disk
+from doortime.sources import filesystem
 from doortime.sources.keyed_table import KeyedTable
 
 
@@ -36,7 +38,7 @@ class Destination:
 
     def append(self, rows: DataFrame) -> StreamJob:
         """Append ``rows`` to a Parquet table. Spark logs which files count, so a replayed batch adds nothing."""
-        query = self._start(rows.writeStream.format("parquet").option("path", self.table))
+        query = self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table))
         return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(self.table))
 
     def upsert(self, rows: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
@@ -49,8 +51,22 @@ class Destination:
                 # The rows are stored already, but the stream's own state only advances if they are computed.
                 batch.write.format("noop").mode("overwrite").save()
 
-        return StreamJob(self._start(rows.writeStream.outputMode("update").foreachBatch(write)), table.read)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
+        return StreamJob(self._start(rows.sparkSession, writer), table.read)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query, unless the table was written from another checkpoint, whose batch numbers mean other rows."""
+        checkpoint, owner_file = f"{self.folder}/checkpoint", f"{self.table}/_stream.json"
+        owner = _query_id(spark, owner_file)
+        if owner and owner != _query_id(spark, f"{checkpoint}/metadata"):
+            raise ValueError(f"{self.table} was written from another checkpoint; restore that one or use a new folder")
         timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with state_on_disk(spark):
+            query = timed.option("checkpointLocation", checkpoint).start()
+        if not owner:
+            filesystem.write_json(spark, owner_file, {"id": str(query.id)})
+        return query
+
+
+def _query_id(spark: SparkSession, path: str) -> str | None:
+    return filesystem.read_json(spark, path)["id"] if filesystem.exists(spark, path) else None

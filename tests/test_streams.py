@@ -37,6 +37,15 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, q
     assert_same_rows(resumed, query(spark, odd_dir))
 
 
+@pytest.mark.parametrize("query", [streams.stream_order_features, streams.stream_daily_metrics])
+def test_a_table_refuses_a_checkpoint_that_is_not_its_own(spark, odd_dir, tmp_path, query):
+    query(spark, odd_dir, str(tmp_path / "first"))
+    assert "RocksDB" in (tmp_path / "first/checkpoint/offsets/0").read_text()
+    shutil.copytree(tmp_path / "first/table", tmp_path / "second/table")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        query(spark, odd_dir, str(tmp_path / "second"))
+
+
 def test_streamed_predictions_equal_a_plain_fit(spark, odd_dir):
     train, _, messages = plain_ridge.read_features(odd_dir)
     messages["prediction"] = plain_ridge.predict(train, messages)
