@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 
-def over(keys: Sequence[str], order: Sequence[str] = ()) -> str:
-    """``OVER (...)`` for a whole group or, given an ``order``, for its rows up to and including the current one."""
+def over(keys: Sequence[str], order: Sequence[str] = (), until: str = "CURRENT ROW") -> str:
+    """``OVER (...)`` for a whole group or, given an ``order``, for its rows from the first one ``until`` another."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    running = f" ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING" if order else ""
+    running = f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}" if order else ""
     return f"OVER ({partition}{running})"

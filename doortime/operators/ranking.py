@@ -106,7 +106,8 @@ def _is_small(n_rows: int | None) -> bool:
 
 
 def _sums_before(weights: Iterable[str], keys: Sequence[str], order: str, suffix: str) -> list[str]:
-    return [f"sum({weight}) {over(keys, [order])} - {weight} AS {weight}_{suffix}" for weight in weights]
+    earlier = over(keys, [order], until="1 PRECEDING")
+    return [f"coalesce(sum({weight}) {earlier}, 0) AS {weight}_{suffix}" for weight in weights]
 
 
 def _totals(weights: Iterable[str], keys: Sequence[str]) -> list[str]:

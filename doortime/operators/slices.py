@@ -56,12 +56,7 @@ NATURAL_ORDER = {
 SLICE_METRICS = ("mae", "rmse", "bias", "within_5min", "mean_true")
 
 # Per prediction: the error summands and what else the slice tables need, each with the function that pools it.
-_MEASURES = {name: ("sum", sql) for name, sql in metrics.SUMMANDS.items()} | {
-    "sum_true_squared": ("sum", "y_true * y_true"),
-    "min_true": ("min", "y_true"),
-    "max_true": ("max", "y_true"),
-    "first_row_no": ("min", "train_row_no"),
-}
+_MEASURES = {name: ("sum", sql) for name, sql in metrics.SUMMANDS.items()} | {"first_row_no": ("min", "train_row_no")}
 
 
 def slice_labels(features: DataFrame, slices: Sequence[str] = DEFAULT_SLICES, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,14 +75,15 @@ def labelled_errors(scored: DataFrame, labels: DataFrame | None = None) -> DataF
     """
     errors = scored.selectExpr("*", *(f"{sql} AS {name}" for name, (_, sql) in _MEASURES.items()))
     if labels is None:
-        return errors
-    per_order = pooled(errors, ["model_name", "train_row_no"])
+        return errors.selectExpr("*", "y_true AS centre", "0D AS variance")
+    per_order = pooled(errors, ["model_name", "train_row_no"], "avg(y_true) AS centre", "var_pop(y_true) AS variance")
     return per_order.join(labels.withColumnRenamed("row_no", "train_row_no"), "train_row_no")
 
 
-def pooled(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up error sums per ``keys``."""
-    return errors.groupBy(*keys).agg(*(F.expr(f"{pool}({name}) AS {name}") for name, (pool, _) in _MEASURES.items()))
+def pooled(errors: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
+    """Add up error sums per ``keys``, beside any ``further`` aggregates."""
+    sums = (f"{pool}({name}) AS {name}" for name, (pool, _) in _MEASURES.items())
+    return errors.groupBy(*keys).agg(*map(F.expr, (*sums, *further)))
 
 
 def slice_sums(errors: DataFrame, slices: Sequence[str]) -> DataFrame:
@@ -130,13 +126,19 @@ def worst_slices(errors: DataFrame, slices: Sequence[str] = ERROR_ANALYSIS_SLICE
 
 def cell_errors(errors: DataFrame, slices: Sequence[str]) -> DataFrame:
     """Model error beside the spread of the true minutes in every combination of labels that occurs."""
-    squares = "IF(min_true = max_true, 0, greatest(sum_true_squared - sum_true * sum_true / n, 0))"
-    return pooled(errors, ["model_name", *slices]).selectExpr(
+    cell = ["model_name", *slices]
+    # Orders with equally many predictions weigh alike, so Spark's own variance pools them. The few such groups of a
+    # cell are then pooled by their deviations from its mean; sums of squares would cancel for close values.
+    spreads = "avg(centre) AS centre", "avg(variance) + var_pop(centre) AS variance"
+    alike = pooled(errors.withColumn("n_each", F.col("n")), [*cell, "n_each"], *spreads)
+    deviation = f"centre - sum(n * centre) {over(cell)} / sum(n) {over(cell)}"
+    deviating = alike.withColumn("squares", F.expr(f"n * (variance + pow({deviation}, 2))"))
+    return pooled(deviating, cell, "sum(squares) AS squares").selectExpr(
         "model_name",
         *slices,
         "n",
         *metrics.from_sums(["mean_true"]),
-        f"IF(n < 2, NULL, sqrt({squares} / (n - 1))) AS std_true",
+        "sqrt(try_divide(squares, n - 1)) AS std_true",
         *metrics.from_sums(["mae", "bias"]),
     )
 

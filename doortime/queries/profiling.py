@@ -77,6 +77,12 @@ def kendall_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return taus.selectExpr("feature", "n", "r AS tau")
 
 
+def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b of every pair of numeric features, exact over all pairs of the orders that have both."""
+    taus = correlation.correlation_matrix(_stored_numbers(spark, data_dir), NUMERIC_FEATURES, "kendall")
+    return taus.withColumnRenamed("r", "tau")
+
+
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every pair of numeric features."""
     return as_rho(correlation.correlation_matrix(_stored_numbers(spark, data_dir), NUMERIC_FEATURES))

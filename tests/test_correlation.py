@@ -6,7 +6,9 @@ import pytest
 
 from doortime.operators import correlation, joins, ranking, spearman
 from doortime.queries import profiling, profiling_sql
+from doortime.schema import NUMERIC_FEATURES
 from doortime.sources.scratch import stage
+from tests import plain_ridge
 from tests.support import run_sql
 
 
@@ -54,6 +56,19 @@ def test_rank_correlations_when_nothing_fits_in_one_task(spark, monkeypatch, met
     assert [row.r for row in found] == pytest.approx([expected[row.feature] for row in found], abs=1e-12)
 
 
+def test_rank_correlations_of_more_columns_than_one_mask_has_bits(spark):
+    random = np.random.default_rng(0)
+    table = pd.DataFrame(random.integers(9, size=(50, 70)) * 1.0).add_prefix("c").mask(random.random((50, 70)) < 0.1)
+    found = as_matrix(correlation.correlation_matrix(as_rows(spark, table), list(table)))
+    np.testing.assert_allclose(found, table[sorted(table)].corr("spearman"), atol=1e-12)
+
+
+def test_kendall_matrix_of_odd_orders_equals_counting_all_pairs(spark, odd_dir):
+    found = as_matrix(profiling.kendall_matrix(spark, odd_dir).withColumnRenamed("tau", "r"))
+    features = plain_ridge.read_features(odd_dir)[0][sorted(NUMERIC_FEATURES)]
+    np.testing.assert_allclose(found, features.loc[:, features.nunique() > 1].corr(tau_b), atol=1e-9)
+
+
 def test_approximate_ranks_keep_their_bound(spark):
     table = awkward_columns(30_000)
     found = as_matrix(correlation.approximate_spearman_matrix(as_rows(spark, table), list(table), max_error=0.01))
