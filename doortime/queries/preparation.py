@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from doortime.operators import cleaning
 from doortime.operators.cleaning import CleaningLimits, clean, labelled, with_target
 from doortime.operators.features import ABLATIONS, featurize, with_ablations
+from doortime.operators.history import HISTORY_FIELDS, history_features
+from doortime.operators.joins import union_all
 from doortime.operators.sampling import sample_exactly
 from doortime.operators.slices import SLICES
 from doortime.queries import inputs
@@ -41,6 +43,16 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurize(read_orders(spark, data_dir, "train_orders"), keep=["row_no", "id", "delivery_person_id"])
 
 
+def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every training and test order, what the labelled orders before it say about its courier and restaurant."""
+    train, test = (read_orders(spark, data_dir, f"{source}_orders") for source in ("train", "test"))
+    both = [
+        with_target(train).selectExpr("'train' AS source", "row_no", *HISTORY_FIELDS, "y"),
+        test.selectExpr("'test' AS source", "row_no", *HISTORY_FIELDS),
+    ]
+    return history_features(clean(union_all(both)), key=["source", "row_no"])
+
+
 def ablate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every training order once without the distance and once without the times."""
     return with_ablations(inputs.features_of(spark, data_dir, "train_orders"), ABLATIONS)

@@ -40,3 +40,25 @@ SELECT 'no_time', * REPLACE (
 ) FROM chosen"""
 
 ORDER_SLICE_LABELS = f"{VIEWS} SELECT * FROM labels"
+
+_SAME_RESTAURANT = "o.restaurant_latitude = p.restaurant_latitude AND o.restaurant_longitude = p.restaurant_longitude"
+
+ORDER_HISTORY_FEATURES = f"""{VIEWS},
+placed AS (
+    SELECT *, (order_date - DATE '1970-01-01') * 1440 + time_orderd AS start
+    FROM (SELECT 'train' AS source, * FROM features UNION ALL BY NAME SELECT 'test' AS source, * FROM test_features)
+),
+couriers AS (
+    SELECT o.source, o.row_no, count(p.y) AS courier_n, avg(p.y) AS courier_mean_y
+    FROM placed o LEFT JOIN placed p
+        ON o.delivery_person_id = p.delivery_person_id AND p.start < o.start AND p.y <= o.start - p.start
+    WHERE o.start IS NOT NULL AND o.delivery_person_id IS NOT NULL GROUP BY ALL
+),
+restaurants AS (
+    SELECT o.source, o.row_no, count(*) FILTER (p.y <= o.start - p.start) AS restaurant_n,
+        avg(p.y) FILTER (p.y <= o.start - p.start) AS restaurant_mean_y,
+        count(*) FILTER (p.y > o.start - p.start) AS queue_length
+    FROM placed o LEFT JOIN placed p ON {_SAME_RESTAURANT} AND p.start < o.start
+    WHERE o.start + o.restaurant_latitude + o.restaurant_longitude IS NOT NULL GROUP BY ALL
+)
+FROM (SELECT source, row_no FROM placed) NATURAL LEFT JOIN couriers NATURAL LEFT JOIN restaurants"""
