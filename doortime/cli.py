@@ -4,19 +4,21 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from doortime.models.experiments import EXPERIMENTS, THOROUGH
+from doortime.models.experiments import EXPERIMENTS, THOROUGH, load_experiment
 from doortime.models.storage import TrainedModel
 from doortime.operators.cleaning import labelled
+from doortime.operators.correlation import METHODS
 from doortime.operators.features import featurize
 from doortime.operators.slices import MAIN_SLICES, slice_labels
-from doortime.plans.analysis import PREANALYSIS_SECTIONS, write_preanalysis
+from doortime.plans.analysis import PREANALYSIS_SECTIONS, ReportOptions, write_preanalysis
 from doortime.plans.ingestion import ingest_files
-from doortime.plans.ladder import LADDER_FILE, run_ladder
+from doortime.plans.ladder import LADDER_FILE, run_ladder, stored_ranking
 from doortime.plans.run_report import DOCUMENT_FILE, markdown_table, write_run_report
-from doortime.plans.scoring import run_prediction
+from doortime.plans.scoring import quarantine_lines, run_prediction
 from doortime.plans.settings import RunSettings
 from doortime.plans.training import Phases, RunInputs, run_training
 from doortime.session import build_session
@@ -47,8 +49,8 @@ def train(data: DataFolder, options: argparse.Namespace) -> None:
     refit = not options.evaluate_only
     switches = ("diagnostics", "variants", "preanalysis", "postanalysis", "strict")
     phases = Phases(refit, refit and options.predict, **{name: getattr(options, name) for name in switches})
-    inputs = RunInputs(data.train(), data.test(), data.template()) if phases.predict else RunInputs(data.train())
-    result = run_training(inputs, options.output, _settings(options), phases)
+    inputs = RunInputs.of(data, phases.predict)
+    result = run_training(inputs, options.output, _settings(options), phases, options.prediction_file)
     print(markdown_table(result.report["leaderboard"]))
     for model in (model for model in result.report["models"] if model["model_name"] == result.best):
         for name in MAIN_SLICES:
@@ -58,7 +60,9 @@ def train(data: DataFolder, options: argparse.Namespace) -> None:
 
 def predict(data: DataFolder, options: argparse.Namespace) -> None:
     """Predict the test orders with the model that is saved in the output folder."""
-    print(run_prediction(data.test(), data.template(), options.output, strict=True).path)
+    test, template = data.test(), data.template()
+    quarantine_lines(data.flawed_lines(), options.output)
+    print(run_prediction(test, template, options.output, strict=True, prediction_path=options.prediction_file).path)
 
 
 def ladder(data: DataFolder, options: argparse.Namespace) -> None:
@@ -69,13 +73,15 @@ def ladder(data: DataFolder, options: argparse.Namespace) -> None:
 
 def profile(data: DataFolder, options: argparse.Namespace) -> None:
     """Write the tables on missing values, target, features, correlations and levels."""
-    for table in write_preanalysis(labelled(spread(data.train())), options.output, options.sections):
+    labelled_orders = labelled(spread(data.train()))
+    for table in write_preanalysis(labelled_orders, options.output, options.sections, options=_report(options)):
         print(f"{table.name}: {table.n_rows:,} rows")
 
 
 def report(data: DataFolder, options: argparse.Namespace) -> None:
     """Train with every analysis and write it all up as one document."""
-    write_run_report(RunInputs(data.train(), data.test(), data.template()), options.output, _settings(options))
+    ranking = stored_ranking(data, options.output, options.ladder_file)
+    write_run_report(RunInputs.of(data), options.output, _settings(options), ranking)
     print(f"{options.output}/{DOCUMENT_FILE}")
 
 
@@ -107,10 +113,16 @@ def stream(data: DataFolder, options: argparse.Namespace) -> None:
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:
-    experiment = EXPERIMENTS[options.experiment]
+    experiment = load_experiment(options.experiment)
     if getattr(options, "models", None) is not None:
         experiment = experiment.only(options.models)
-    return RunSettings(experiment, options.folds, options.seed, options.rows)
+    refit_share = getattr(options, "refit_held_out", None)
+    return RunSettings(experiment, options.folds, options.seed, options.rows, refit_share, _report(options))
+
+
+def _report(options: argparse.Namespace) -> ReportOptions:
+    given = {option.name: getattr(options, option.name, None) for option in fields(ReportOptions)}
+    return ReportOptions(**{name: value for name, value in given.items() if value is not None})
 
 
 def _names(listed: str) -> list[str]:
@@ -127,12 +139,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder to write into")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     for job in (train, ladder, report):
-        jobs[job].add_argument("--experiment", choices=EXPERIMENTS, default=THOROUGH.name)
+        jobs[job].add_argument("--experiment", default=THOROUGH.name, help=f"{', '.join(EXPERIMENTS)} or module:name")
         jobs[job].add_argument("--folds", type=int, default=5)
         jobs[job].add_argument("--seed", type=int, default=0)
         jobs[job].add_argument("--rows", type=int, help="make a trial run on a sample of this many orders")
     for job in (train, report):
         jobs[job].add_argument("--models", type=_names, help="compare only these, such as median,ridge")
+        jobs[job].add_argument("--error-slices", type=_names, help="break the winner's errors down by these")
+    for job in (train, predict):
+        jobs[job].add_argument("--prediction-file", help="where to write it, if not into the output folder")
+    for job in (train, profile, report):
+        jobs[job].add_argument("--correlation-method", choices=METHODS)
+        jobs[job].add_argument("--redundant-from", type=float, help="the correlation from which a pair is redundant")
+        jobs[job].add_argument("--min-missing-share", type=float, help="list only fields that lack more than this")
+        jobs[job].add_argument("--max-levels", type=int, help="list this many levels of each feature")
+    jobs[report].add_argument("--ladder-file", help="the stored ladder results to quote")
+    jobs[train].add_argument("--refit-held-out", type=float, help="share that stops the refit early; 0 for none")
     jobs[train].add_argument("--evaluate-only", action="store_true", help="neither refit nor predict")
     for switch, purpose in {
         "predict": "write the prediction file",

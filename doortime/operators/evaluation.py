@@ -25,7 +25,7 @@ def error_metrics(
     predictions: DataFrame,
     keys: Sequence[str] = ("model_name",),
     names: Sequence[str] = METRIC_NAMES,
-    extra: Mapping[str, Column] | None = None,
+    extra: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
     """Per group: ``n`` scored rows, ``n_skipped`` others, the named metrics and the caller's ``extra`` aggregates.
 
@@ -39,7 +39,7 @@ def error_metrics(
         F.expr("count(y_true) AS n"),
         F.expr("count_if(y_true IS NULL) AS n_skipped"),
         *(F.expr(f"{metrics.AGGREGATES[name]} AS {name}") for name in names if name != "medae"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
+        *((F.expr(own) if isinstance(own, str) else own).cast("double").alias(name) for name, own in extra.items()),
     )
     if "medae" in names:
         errors = scored(predictions).selectExpr(*keys, f"abs{RESIDUAL} AS value")
@@ -47,10 +47,12 @@ def error_metrics(
     return table.select(*keys, "n", "n_skipped", *names, *extra)
 
 
-def fold_scores(predictions: DataFrame, names: Sequence[str] = FOLD_METRICS) -> DataFrame:
+def fold_scores(
+    predictions: DataFrame, names: Sequence[str] = FOLD_METRICS, extra: Mapping[str, Column | str] | None = None
+) -> DataFrame:
     """The metrics of every model in every fold; rows without a fold are left out."""
     in_folds = scored(predictions).where("fold IS NOT NULL")
-    return error_metrics(in_folds, ["model_name", "fold"], names).drop("n_skipped")
+    return error_metrics(in_folds, ["model_name", "fold"], names, extra).drop("n_skipped")
 
 
 def sketched_fold_errors(predictions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The report tables: on the orders before any model is fitted, and on the predictions afterwards."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,25 @@ TARGET_BINS = 45
 Tables = Mapping[str, Callable[[], DataFrame]]
 
 
+@dataclass(frozen=True)
+class ReportOptions:
+    """What the report tables show.
+
+    The correlation tables use, and are named after, ``correlation_method``, and pairs count as redundant from
+    ``redundant_from`` on. Fields are listed if more than ``min_missing_share`` is missing, features with their
+    ``max_levels`` slowest levels, and the winner's errors by ``error_slices``.
+    """
+
+    correlation_method: str = "spearman"
+    redundant_from: float = 0.9
+    min_missing_share: float = 0.0
+    max_levels: int = 12
+    error_slices: Sequence[str] = slices.ERROR_ANALYSIS_SLICES
+
+
+USUAL_REPORT = ReportOptions()
+
+
 @dataclass(frozen=True)
 class WrittenTable:
     """A report table as it was read back."""
@@ -39,6 +58,7 @@ def write_preanalysis(
     folder: str,
     sections: Collection[str] = PREANALYSIS_SECTIONS,
     features: DataFrame | None = None,
+    options: ReportOptions = USUAL_REPORT,
 ) -> list[WrittenTable]:
     """Profile raw orders that have a ``y``. Pass their stored ``features`` if they are at hand."""
     spark = labelled_orders.sparkSession
@@ -49,7 +69,7 @@ def write_preanalysis(
     def missing() -> Tables:
         patterns = stage(missingness.absence_patterns(labelled_orders), "absence-patterns")
         return {
-            "missing_share": lambda: missingness.missing_share(patterns),
+            "missing_share": lambda: missingness.missing_share(patterns, options.min_missing_share),
             "missing_rows": lambda: missingness.missing_rows(patterns),
             "co_missing": lambda: missingness.co_missing(patterns),
         }
@@ -67,15 +87,17 @@ def write_preanalysis(
         return {"feature_summary": lambda: distributions.feature_summary(features, NUMERIC_FEATURES)}
 
     def correlations() -> Tables:
-        matrix = correlation.correlation_matrix(features, NUMERIC_FEATURES, "spearman", target="y")
-        return {
-            "spearman_with_target": lambda: as_rho(correlation.against(matrix, "y")),
-            "spearman_matrix": lambda: as_rho(correlation.among(matrix, NUMERIC_FEATURES)),
-            "redundant_pairs": lambda: as_rho(correlation.strong_pairs(matrix, NUMERIC_FEATURES)),
+        method = options.correlation_method
+        matrix = correlation.correlation_matrix(features, NUMERIC_FEATURES, method, target="y")
+        tables = {
+            f"{method}_with_target": correlation.against(matrix, "y"),
+            f"{method}_matrix": correlation.among(matrix, NUMERIC_FEATURES),
+            "redundant_pairs": correlation.strong_pairs(matrix, NUMERIC_FEATURES, options.redundant_from),
         }
+        return {name: partial(table.withColumnRenamed, "r", correlation.METHODS[method]) for name, table in tables.items()}
 
     def levels() -> Tables:
-        return {"level_effects": lambda: target_effects.level_effects(features)}
+        return {"level_effects": lambda: target_effects.level_effects(features, top=options.max_levels)}
 
     contents = dict(zip(PREANALYSIS_SECTIONS, (missing, target, summary, correlations, levels)))
     return _write_sections(spark, {name: contents[name] for name in contents if name in sections}, folder)
@@ -89,6 +111,7 @@ def write_postanalysis(
     batches: DataFrame | None = None,
     targets: DataFrame | None = None,
     sections: Collection[str] = POSTANALYSIS_SECTIONS,
+    options: ReportOptions = USUAL_REPORT,
 ) -> list[WrittenTable]:
     """Report on stored ``predictions`` and the errors of their ``winner``; for ``labels`` see ``labelled_errors``.
 
@@ -106,7 +129,7 @@ def write_postanalysis(
     def errors() -> Tables:
         labelled_errors = slices.labelled_errors(evaluation.scored(winning), labels)
         return {
-            "winner_error_analysis": lambda: slices.worst_slices(labelled_errors),
+            "winner_error_analysis": lambda: slices.worst_slices(labelled_errors, options.error_slices),
             "residual_histogram": lambda: evaluation.residual_histogram(winning),
             "residual_sample": lambda: evaluation.residual_sample(winning),
         }

@@ -6,46 +6,47 @@ from pyspark.sql import functions as F
 from doortime.operators.cleaning import with_target
 from doortime.operators.features import featurize
 from doortime.operators.joins import union_all
-from doortime.session import concurrently
 from doortime.sources.order_files import OrderFiles
 from doortime.sources.tables import write_table
 
-FEATURE_TABLE = "features"
-QUARANTINE_TABLE = "quarantined_lines"
+# One table holds every line: with its features under 'outcome=stored', with its text under 'outcome=quarantined'.
+LINE_TABLE = "order_lines"
 
 
 def ingest_files(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write both tables and account for each file from what was written.
+    """Parse every line once, write it by its outcome, and account for each file from what was written.
 
-    Files with the agreed columns are accepted, but for their flawed lines. The tables are replaced as a whole, so
+    Files with the agreed columns are accepted, but for their flawed lines. The table is replaced as a whole, so
     running again, also after a stop midway, neither loses nor doubles a row.
     """
     files = OrderFiles(lines)
-    judged = files.data_lines().withColumn("reason", F.expr("IF(same_columns, flaw, 'unexpected columns')"))
-    features = featurize(with_target(judged.where("reason IS NULL")), keep=["file_name", "line_no", "id", "y"])
-    refused = judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-    stored, quarantined = concurrently(
-        lines.sparkSession,
-        [
-            lambda: write_table(features, output_dir, FEATURE_TABLE),
-            lambda: write_table(refused, output_dir, QUARANTINE_TABLE),
-        ],
-    )
+    table = write_table(judged_lines(files), output_dir, LINE_TABLE, partition_by=["outcome"])
     written = [
         files.header_checks().select("file_name", "same_columns"),
-        stored.select("file_name", "line_no", "y", "distance_km"),
-        quarantined.select("file_name", "reason"),
+        table.selectExpr("file_name", "outcome = 'stored' AS is_stored", "y", "distance_km"),
     ]
     return (
         union_all(written)
         .groupBy("file_name")
         .agg(
             F.expr("max(same_columns) AS accepted"),
-            F.expr("count(line_no) AS n_stored"),
-            F.expr("count(reason) AS n_quarantined"),
+            F.expr("count_if(is_stored) AS n_stored"),
+            F.expr("count_if(NOT is_stored) AS n_quarantined"),
             F.expr("count(y) AS n_labelled"),
-            F.expr("count(line_no) - count(distance_km) AS n_coords_missing"),
+            F.expr("count_if(is_stored) - count(distance_km) AS n_coords_missing"),
             F.expr("avg(distance_km) AS mean_distance_km"),
             F.expr("avg(y) AS mean_y"),
         )
     )
+
+
+def judged_lines(files: OrderFiles) -> DataFrame:
+    """Every data line with its ``outcome``. A quarantined one has a ``reason`` and its text, and no field is read."""
+    judged = files.data_lines(only_agreed_files=True).selectExpr("*", "IF(same_columns, flaw, 'unexpected columns') AS reason")
+    described = featurize(with_target(judged), keep=["file_name", "line_no", "reason", "line_text", "id", "y"])
+    return described.withColumns(
+        {
+            "line_text": F.expr("IF(reason IS NULL, NULL, line_text)"),
+            "outcome": F.expr("IF(reason IS NULL, 'stored', 'quarantined')"),
+        }
+    )

@@ -18,6 +18,10 @@ SCHEMAS = {
     "submitted_predictions": "batch_name string, row_no bigint, id string, prediction double",
     "order_file_lines": "file_name string, line_no bigint, line_text string",
     "order_feed": f"message_no bigint, sent_at timestamp_ntz, {_ORDER_TEXT}, {RAW_TARGET} string, courier_note string",
+    "ladder_results": (
+        "result_no bigint, run_no bigint, n_folds int, seed int, n_rows bigint, variant string, mae double, "
+        "rmse double, within_5min double, bias double, mae_fold_std double, fit_time_s double"
+    ),
     "prediction_log": (
         "entry_no bigint, model_name string, train_row_no bigint, fold int, "
         "y_true double, y_pred double, logged_at timestamp_ntz"
@@ -59,10 +63,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_ba
     return reader.parquet(pattern)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the table ``name`` of ``folder``, replacing an earlier one, and read it back."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,9 +4,23 @@ Errors are given as shares of the error of always predicting the median.
 """
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from doortime.queries import baselines, candidates, inputs, jobs, preparation, profiling, scoring, splitting, streams
+from doortime.models.experiments import BRIEF
+from doortime.models.storage import TrainedModel
+from doortime.queries import (
+    baselines,
+    candidates,
+    inputs,
+    jobs,
+    own_experiment,
+    preparation,
+    profiling,
+    scoring,
+    splitting,
+    streams,
+)
 from doortime.session import concurrently
 from tests.support import column, random_orders, write_folder
 
@@ -36,6 +50,34 @@ def test_ladder_shows_what_distance_is_worth(spark, data_dir, floor):
     mae = jobs.experiment_ladder(spark, data_dir).toPandas().set_index("variant").mae
     assert mae.nunique() == 12 and mae.max() < 0.8 * floor
     assert mae.hgb_no_dist > 1.1 * mae.hgb_tuned
+    assert np.allclose([mae.hgb_default, mae.hgb_l1], mae.hgb_tuned, rtol=0.05)
+
+
+def test_the_training_job_picks_a_good_winner_and_writes_its_predictions(spark, data_dir, targets, floor, tmp_path):
+    rows = jobs.train_select_predict(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_no")
+    assert set(rows.model_name) <= {"hgb", "mlp"} and rows.cv_mae.max() <= 0.55 * floor
+    assert rows.prediction.mean() == pytest.approx(targets.mean(), abs=1.5) and rows.template_ok.all()
+    written = pd.read_csv(tmp_path / "predictions.csv", dtype=str, keep_default_na=False)
+    assert list(zip(written.ID, map(float, written["Time_taken (min)"]))) == list(zip(rows.id, rows.prediction))
+
+
+def test_the_full_report_quotes_the_latest_ladder_and_prints_whole_tables(spark, data_dir):
+    tables = jobs.full_run_report(spark, data_dir, experiment=BRIEF.only(BRIEF.baselines)).toPandas()
+    ladder = pd.read_parquet(f"{data_dir}/ladder_results.parquet")
+    assert tables.set_index("table_name").n_rows.stored_ladder == (ladder.run_no == ladder.run_no.max()).sum()
+    filled = tables[tables.n_rows > 0]
+    assert list(filled.markdown.str.count("\n")) == list(filled.n_rows + 1) and filled.n_rows.max() > 100
+
+
+def test_both_candidates_train_at_their_full_settings(spark, data_dir, targets, floor, tmp_path):
+    fits = sorted(candidates.train_at_full_settings(spark, data_dir, str(tmp_path)).collect())
+    for (unstopped, stopped), limit, bound in zip((fits[:2], fits[2:]), (600, 80), (0.52, 0.65)):
+        assert (unstopped.n_fitted, unstopped.rounds_run, unstopped.best_round) == (len(targets), limit, None)
+        assert stopped.n_fitted == pytest.approx(0.9 * len(targets), abs=1)
+        assert stopped.rounds_run == min(stopped.best_round + 10, limit)
+        assert 0.35 * floor < min(stopped.mae, unstopped.mae) <= max(stopped.mae, unstopped.mae) < bound * floor
+    assert fits[1].rounds_run > 50
+    assert TrainedModel.load(spark, f"{tmp_path}/hgb_all_rounds").fitted.members[0].rounds_run == 600
 
 
 def test_variants_stay_near_the_plain_trees(spark, data_dir, targets, floor):
@@ -92,10 +134,11 @@ WITHOUT_SQL = {
     baselines: "median_out_of_fold ridge_coefficients ridge_out_of_fold ridge_log_target ridge_feature_ablation "
     "forward_week_evaluation leave_city_out_ridge slice_errors_from_model",
     candidates: "hgb_out_of_fold mlp_out_of_fold hgb_training_curve mlp_training_curve blend_hgb_mlp "
-    "holdout_diagnostics winner_variants hgb_settings_search",
+    "holdout_diagnostics winner_variants hgb_settings_search train_at_full_settings",
     jobs: "train_select_predict evaluate_candidates quick_trial_run predict_from_saved_model experiment_ladder",
+    own_experiment: "run_own_experiment",
     preparation: "subsample_orders",
-    profiling: "approx_spearman_matrix",
+    profiling: "approx_spearman_matrix kendall_matrix",
     scoring: "approx_median_error residual_sample",
     splitting: "assign_folds assign_courier_folds holdout_split",
     streams: "stream_score_orders stream_latest_predictions",

@@ -1,8 +1,9 @@
 """CSV files in, prediction files out, and the keyed table."""
 
 import csv
+import io
 import random
-from pathlib import Path
+import re
 
 import pytest
 
@@ -10,8 +11,8 @@ from doortime.functions.csv import fields
 from doortime.operators.submissions import in_file_order
 from doortime.plans.prediction_store import PredictionStore
 from doortime.queries import files, files_sql, inputs, scoring_sql
-from doortime.sources import prediction_files
-from doortime.sources.keyed_table import KeyedTable
+from doortime.sources import filesystem, prediction_files
+from doortime.sources.keyed_table import INDEX_FILE, KeyedTable
 from doortime.sources.order_files import read_csv_table, read_lines
 from doortime.sources.tables import small_table
 from tests.support import AWKWARD_LEVELS, assert_same_rows, column, run_sql
@@ -45,7 +46,7 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
 
 def test_csv_table_keeps_text_and_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeff City ,Promo.code,ID\nNaN ,"2,for,1",007\n\nTown\n', encoding="utf-8")
-    table = read_csv_table(spark, str(tmp_path))
+    table = read_csv_table(spark, str(tmp_path)).rows
     assert table.columns == ["row_no", "city", "unknown Promo.code", "id"]
     assert sorted(table.collect()) == [(2, "NaN ", "2,for,1", "007"), (4, "Town", None, None)]
     (tmp_path / "b.csv").write_text("ID,City\n")
@@ -57,22 +58,26 @@ def test_ingesting_again_doubles_nothing_and_gives_reasons(spark, odd_dir, tmp_p
     for _ in range(2):
         accounts = files.files_to_feature_table(spark, odd_dir, str(tmp_path))
     assert_same_rows(accounts, run_sql(odd_dir, files_sql.FILES_TO_FEATURE_TABLE))
-    reasons = column(spark.read.parquet(f"{tmp_path}/quarantined_lines.parquet"), "reason", "line_no")
+    reasons = column(spark.read.parquet(f"{tmp_path}/order_lines.parquet/outcome=quarantined"), "reason", "line_no")
     assert set(reasons) == {"unclosed quote", "surplus fields", "unexpected columns"}
 
 
-def test_a_long_prediction_file_goes_on_in_numbered_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(prediction_files, "ROWS_PER_FILE", 4)
-    lines = [(place, order_id, place / 7) for place, order_id in enumerate([*AWKWARD_LEVELS, "", "a\nb"], 1)]
-    rows = small_table(spark, lines[::-1], "row_no bigint, id string, prediction double")
-    prediction_files.write_prediction_files(in_file_order(rows), str(tmp_path))
-    written = []
-    for path in sorted(tmp_path.glob("predictions/part=*/*.csv")):
-        header, *records = csv.reader(path.read_text(encoding="utf-8").splitlines(keepends=True))
-        assert header == ["ID", "Time_taken (min)"] and len(records) <= 4
-        written += [(order_id, float(minutes)) for order_id, minutes in records]
-    assert written == [line[1:] for line in lines]
-    assert sorted(prediction_files.read_prediction_files(spark, str(tmp_path)).collect()) == lines
+@pytest.mark.parametrize("last_id", ["plain", "a\nb"])
+def test_a_prediction_file_of_many_parts_is_one_ordered_csv(spark, tmp_path, monkeypatch, last_id):
+    monkeypatch.setattr(prediction_files, "ROWS_PER_PART", 4)
+    lines = [(place, order_id, place / 7) for place, order_id in enumerate([*AWKWARD_LEVELS * 6, "", "ID", last_id], 1)]
+    rows, path = small_table(spark, lines[::-1], "row_no bigint, id string, prediction double"), tmp_path / "new/a[1].csv"
+    for written in (rows.limit(0), rows.limit(2), rows):
+        prediction_files.write_prediction_file(in_file_order(written), str(path))
+    expected = io.StringIO()
+    csv.writer(expected, lineterminator="\n").writerows([("ID", "Time_taken (min)"), *(line[1:] for line in lines)])
+    assert path.read_bytes() == expected.getvalue().encode()
+    assert list(path.parent.glob("[!.]*")) == [path]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        assert sorted(prediction_files.read_prediction_files(spark, str(path)).collect()) == lines
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_a_rerun_leaves_no_file_of_a_batch_that_is_gone(spark, odd_dir, empty_dir, tmp_path):
@@ -83,12 +88,14 @@ def test_a_rerun_leaves_no_file_of_a_batch_that_is_gone(spark, odd_dir, empty_di
 
 
 def test_keyed_table_keeps_the_newest_row_through_replays_crashes_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, age int", ("key",), newest_by=("age",), compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, age int", ("key",), newest_by=("age",), merge_after=3)
     assert table.read().isEmpty()
     for version, rows in [(0, [("a", 1), ("a", 2), (None, 1)]), (1, [("a", 0), ("b", 1)]), (1, [("b", 9)])]:
         table.upsert(small_table(spark, rows, table.schema), version)
+    # With the earlier index back in place, the table looks as if the upsert had died just before its last step.
+    index = (tmp_path / INDEX_FILE).read_bytes()
     table.upsert(small_table(spark, [("lost", 1)], table.schema))
-    next(Path(tmp_path).glob("version=2/*/_SUCCESS")).unlink()
+    filesystem.write_bytes(spark, f"{tmp_path}/{INDEX_FILE}", index)
     assert set(table.read().collect()) == {("a", 2), ("b", 1), (None, 1)}
     table.upsert(small_table(spark, [(None, 5)], table.schema))
     assert set(table.read().collect()) == {("a", 2), ("b", 1), (None, 5)}
@@ -96,7 +103,25 @@ def test_keyed_table_keeps_the_newest_row_through_replays_crashes_and_compaction
 
 
 def test_merging_a_log_in_overlapping_pieces_equals_merging_it_once(spark, odd_dir, tmp_path):
-    log, store = inputs.prediction_log(spark, odd_dir), PredictionStore(spark, str(tmp_path))
+    log, store = inputs.prediction_log(spark, odd_dir), PredictionStore(spark, str(tmp_path), range_width=200)
     for piece in ("entry_no % 2 = 1", "entry_no % 2 = 0 OR entry_no < 50", "entry_no % 2 = 1"):
         store.merge(log.where(piece), inputs.targets(spark, odd_dir))
     assert_same_rows(store.read(), run_sql(odd_dir, scoring_sql.STITCH_PREDICTIONS))
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_key_range(spark, odd_dir, tmp_path, monkeypatch):
+    log, targets = inputs.prediction_log(spark, odd_dir), inputs.targets(spark, odd_dir)
+    store, opened, scan = PredictionStore(spark, str(tmp_path), range_width=20), [], KeyedTable._scan
+    store.merge(log, targets)
+    before = set(tmp_path.rglob("*.parquet"))
+
+    def recording(table: KeyedTable, folders):
+        opened.extend((rows := scan(table, folders)).inputFiles())
+        return rows
+
+    def ranges(paths) -> set[str]:
+        return {re.search(r"key_range=(\d+)", str(path))[1] for path in paths}
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording)
+    store.merge(log.where("train_row_no BETWEEN 20 AND 39"), targets)
+    assert len(ranges(before)) > 2 and ranges(opened) == ranges(set(tmp_path.rglob("*.parquet")) - before) == {"1"}

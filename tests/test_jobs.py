@@ -16,17 +16,17 @@ from doortime.models.storage import TrainedModel
 from doortime.operators.cleaning import DEFAULT_LIMITS
 from doortime.operators.gates import CheckFailed
 from doortime.plans import metrics_report
-from doortime.plans.analysis import write_postanalysis
-from doortime.plans.ladder import run_ladder
+from doortime.plans.analysis import ReportOptions, write_postanalysis
+from doortime.plans.ladder import run_ladder, stored_ranking
 from doortime.plans.run_report import write_run_report
 from doortime.plans.scoring import deliver, run_prediction
 from doortime.plans.settings import RunSettings
-from doortime.plans.training import EVALUATE_ONLY, RunInputs, run_training
-from doortime.queries import files, inputs, jobs, scoring
+from doortime.plans.training import EVALUATE_ONLY, Phases, RunInputs, run_training
+from doortime.queries import files, inputs, jobs, own_experiment, scoring
 from doortime.schema import ORDER_FIELDS, RAW_TARGET, SOURCE_NAMES
 from doortime.sources.data_folder import DataFolder
 from tests.odd_rows import HEADER, csv_line
-from tests.support import assert_same_rows, random_orders
+from tests.support import assert_same_rows, column, random_orders
 
 MEDIAN_ONLY = RunSettings(BRIEF.only(["median"]), n_folds=2)
 
@@ -63,8 +63,7 @@ def names_in(folder: Path) -> set[str]:
 
 
 def prediction_lines(folder: Path) -> list[list[str]]:
-    (path,) = folder.glob("predictions/part=0/*.csv")
-    return list(csv.reader(path.read_text().splitlines()))
+    return list(csv.reader((folder / "predictions.csv").read_text().splitlines()))
 
 
 def test_training_on_csv_files_and_predicting_again_without_them(spark, csv_dir, capsys):
@@ -92,6 +91,9 @@ def test_training_on_csv_files_and_predicting_again_without_them(spark, csv_dir,
         (["predict"], "no saved model"),
         (["train", "--models", "forest"], "forest"),
         (["train", "--models", ""], "one or more"),
+        (["train", "--experiment", "unheard_of"], "no experiment"),
+        (["train", "--experiment", "json:loads"], "no experiment"),
+        (["train", "--experiment", "no_such_module:EXPERIMENT"], "no experiment"),
         (["ladder", "--only", "forest"], "no variant"),
         (["profile", "--sections", "colours"], "colours"),
         (["train", "--strict"], "target_complete"),
@@ -139,10 +141,85 @@ def test_no_file_is_written_for_a_wrong_template_or_an_infinite_prediction(spark
     with pytest.raises(ValueError, match="columns"):
         run_prediction(test, template.drop(RAW_TARGET), folder)
     with pytest.raises(CheckFailed, match="finite"):
-        deliver(constant_model(float("inf")), test, True, folder)
+        deliver(constant_model(float("inf")), test, True, f"{folder}/predictions.csv")
     assert names_in(tmp_path) == {"model.json"}
 
 
+def test_a_refused_rerun_leaves_no_usable_file_but_spares_any_other(spark, odd_inputs, tmp_path):
+    test, template, folder = odd_inputs.test, odd_inputs.template, str(tmp_path)
+    constant_model(25).save(spark, folder)
+    run_prediction(test, template, folder)
+    assert len(prediction_lines(tmp_path)) == 1 + test.count()
+    with pytest.raises(CheckFailed):
+        run_prediction(test, template.where("row_no > 0"), folder, strict=True)
+    ((notice,),) = prediction_lines(tmp_path)
+    assert notice.startswith("withdrawn")
+    (tmp_path / "notes.txt").write_text("mine")
+    run_prediction(test, template.where("row_no > 0"), folder, prediction_path=f"{folder}/notes.txt")
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_an_experiment_from_the_users_module_with_a_malformed_line(spark, csv_dir, monkeypatch):
+    (csv_dir / "users_module.py").write_text(
+        "from doortime.models.experiments import Experiment\n"
+        "from doortime.models.ridge import Ridge\n"
+        "worst = {'worst': 'max(abs(y_pred - y_true))'}\n"
+        "MINE = Experiment('mine', {}, {'stiff': Ridge(1e6)}, variants={'loose': Ridge()}, metrics=worst)\n"
+    )
+    # This line is broken on purpose.
+    with (csv_dir / "train.csv").open("a") as train:
+        train.write('\n0x99,"never closed')
+    monkeypatch.syspath_prepend(csv_dir)
+    output, elsewhere = csv_dir / "output", csv_dir / "elsewhere"
+    options = ["--experiment", "users_module:MINE", "--prediction-file", f"{elsewhere}/predictions.csv"]
+    assert main(["train", "--data", str(csv_dir), "--output", str(output), *options]) == 0
+
+    report = read_json(output, "metrics.json")
+    assert (report["experiment"], report["best"], report["leaderboard"][0]["model_name"]) == ("mine", "stiff", "loose")
+    assert all(model["metrics"]["worst"] == max(f["worst"] for f in model["folds"]) for model in report["models"])
+    assert read_json(output, "diagnostics.json")[0]["worst"] > 0
+    assert len(prediction_lines(elsewhere)) == 13 and "predictions.csv" not in names_in(output)
+    quarantined = spark.read.parquet(f"{output}/quarantined_lines.parquet").drop("file_name")
+    assert quarantined.collect() == [(202, "unclosed quote", '0x99,"never closed')]
+
+
+def test_the_example_experiment_uses_its_own_split_limits_and_metric(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    rows = own_experiment.run_own_experiment(spark, data_dir, str(tmp_path)).toPandas().set_index("model_name")
+    assert rows.role.to_dict() == {"hgb_own": "variant", "ridge_own": "candidate", "median": "candidate"}
+    assert list(rows.index[rows.is_winner]) == list(rows.n_written.dropna().index) == ["ridge_own"]
+    assert rows.n_written.ridge_own == len(prediction_lines(tmp_path)) - 1 and rows.mae.idxmin() == "hgb_own"
+    targets = inputs.targets(spark, data_dir).toPandas()
+    fold = targets.row_no % 3
+    errors = (targets.y - fold.map({k: targets.y[fold != k].median() for k in range(3)})).abs()
+    assert list(rows.loc["median", ["mae", "within_10min"]]) == pytest.approx([errors.mean(), (errors <= 10).mean()])
+    assert read_json(tmp_path, "model.json")["limits"]["max_rating"] == 6
+    assert read_json(tmp_path, "run_record.json")["n_folds"] == 3
+
+
+def test_the_refit_can_do_without_early_stopping(odd_inputs, tmp_path):
+    experiment = Experiment("tiny", {}, {"mlp": Network(hidden=(2,), epochs=1)})
+    settings, phases = RunSettings(experiment, 2, refit_held_out_share=0), Phases(True, False, False, False)
+    model = run_training(odd_inputs, str(tmp_path), settings, phases).model
+    assert model.settings.held_out_share == 0 and model.fitted.members[0].best_round is None
+
+
+def test_each_report_option_changes_its_table(spark, odd_dir, tmp_path):
+    options = "--correlation-method pearson --redundant-from 0.2 --min-missing-share 0.02 --max-levels 2".split()
+    folders = ["--data", odd_dir, "--output", str(tmp_path)]
+    assert main(["profile", *folders, "--sections", "missing,correlations,levels", *options]) == 0
+    tables = {path.stem: spark.read.parquet(str(path)).toPandas() for path in tmp_path.glob("*.parquet")}
+    assert {"pearson_matrix", "pearson_with_target"} < set(tables) and tables["level_effects"].place.max() == 2
+    assert 0.2 <= tables["redundant_pairs"].r.abs().min() < 0.9
+    assert tables["missing_share"].share.min() > 0.02
+    assert len(tables["missing_share"]) < tables["co_missing"].given_field.nunique()
+
+    log, labels = inputs.prediction_log(spark, odd_dir), inputs.order_labels(spark, odd_dir)
+    by_festival = ReportOptions(error_slices=["festival"])
+    errors = write_postanalysis(log, "net_v1", str(tmp_path), labels, sections=["errors"], options=by_festival)[0]
+    assert set(column(errors.rows, "slice", "label")) == {"festival"}
+
+
 def test_trial_run_predicts_with_its_winner_only(spark, odd_dir, odd_inputs):
     board = jobs.quick_trial_run(spark, odd_dir).orderBy("place").collect()
     assert [row.n_predicted for row in board] == [odd_inputs.test.count(), 0]
@@ -153,7 +230,8 @@ def test_the_report_covers_a_whole_run_and_the_stored_ladder(odd_inputs, tmp_pat
     ladder = {"flat": Median(), "skipped": Network()}
     settings = RunSettings(Experiment("tiny", {"median": Median()}, candidates, ladder), n_folds=2)
     run_ladder(odd_inputs.train, f"{tmp_path}/ladder.json", settings, only=["fl"])
-    sizes = {exhibit.table_name: exhibit.n_rows for exhibit in write_run_report(odd_inputs, str(tmp_path), settings)}
+    ranking = stored_ranking(DataFolder(odd_inputs.train.sparkSession, str(tmp_path)), str(tmp_path))
+    sizes = {table.table_name: table.n_rows for table in write_run_report(odd_inputs, str(tmp_path), settings, ranking)}
     assert [sizes[name] for name in ("stored_ladder", "network_epochs", "model_leaderboard")] == [1, 2, 3]
     assert (tmp_path / "report.md").read_text(encoding="utf-8").count("\n## ") == 10
     assert read_json(tmp_path, "metrics.json")["best"] in settings.experiment.models

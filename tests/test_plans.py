@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from doortime.queries import baselines, preparation, profiling, scoring, splitting
+from doortime.plans.ingestion import judged_lines
+from doortime.queries import baselines, encoding, preparation, profiling, scoring, splitting
+from doortime.sources.order_files import OrderFiles
+from doortime.sources.tables import read_table
 
 
 @pytest.fixture
@@ -40,3 +43,12 @@ def test_variants_pairs_and_slices_share_one_scan_of_the_orders(plan_of, query):
     plan = plan_of(query)
     assert sum("road_traffic_density" in columns for columns in columns_read(plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
+
+
+def test_dense_vectors_need_no_python(plan_of):
+    assert not re.search("Python|Arrow", plan_of(encoding.encode_dense))
+
+
+def test_stored_and_quarantined_lines_come_from_one_parse(plan_of):
+    plan = plan_of(lambda spark, data_dir: judged_lines(OrderFiles(read_table(spark, data_dir, "order_file_lines"))))
+    assert sum("line_text" in columns for columns in columns_read(plan)) == 1 == plan.count(" AS fields#")
