@@ -22,10 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; ``None`` for a folder."""
     file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
 
 
 def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:

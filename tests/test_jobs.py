@@ -107,7 +107,7 @@ def test_the_command_line_says_why_it_stops(spark, odd_dir, tmp_path, capsys, ar
 
 def test_ingest_profile_and_stream_commands(spark, odd_dir, csv_dir):
     assert main(["ingest", "--data", f"{csv_dir}/*.csv", "--output", f"{csv_dir}/ingested"]) == 0
-    assert spark.read.parquet(f"{csv_dir}/ingested/features.parquet").count() == 212
+    assert spark.read.parquet(f"{csv_dir}/ingested/order_lines.parquet/outcome=stored").count() == 212
     assert main(["profile", "--data", odd_dir, "--output", f"{csv_dir}/profile", "--sections", "levels"]) == 0
     assert names_in(csv_dir / "profile") == {"level_effects.parquet"}
     assert main(["stream", "slice-errors", "--data", odd_dir, "--output", f"{csv_dir}/stream"]) == 0
