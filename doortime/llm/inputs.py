@@ -24,7 +24,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``. A table of one small file is spread over the cores."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if len(rows.inputFiles()) != 1 or (n_bytes := filesystem.size(spark, path)) > _ONE_ROW_GROUP_BYTES:
+    if (n_bytes := filesystem.file_size(spark, path)) is None or n_bytes > _ONE_ROW_GROUP_BYTES:
         return rows
     tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows

@@ -12,6 +12,7 @@ from doortime.llm.quality import judge_quality
 from doortime.llm.sharding import assign_shards
 from doortime.llm.simhash import near_duplicates
 from doortime.llm.token_counts import with_token_counts
+from doortime.operators.joins import union_all
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -68,11 +69,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, with a text model learned from the labelled documents."""
-    model = train_language_model(read_corpus(spark, data_dir, "documents"))
-    evidence = page_evidence(read_corpus(spark, data_dir, "pages"), keep=["page_id"])
-    return identify_languages(evidence, model, keep=["page_id", "host", "declared"])
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and every web page (``page_id``), by a model of the labelled documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus(spark, data_dir, "pages"), keep=["page_id"])
+    evidence = union_all([docs.selectExpr("doc_id", "text", "lang AS declared", "source AS host"), pages])
+    return identify_languages(evidence, train_language_model(docs), keep=["doc_id", "page_id", "host", "declared"])
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:

@@ -29,7 +29,7 @@ def test_held_out_documents_are_identified_by_their_text_alone(spark, data_root)
 
 def test_the_given_pages_are_in_the_language_of_their_path(spark, data_root):
     pages = read_corpus(spark, f"{data_root}/sf0.001", "pages").selectExpr("page_id", "split_part(url, '/', 4) AS code")
-    found = queries.page_languages(spark, f"{data_root}/sf0.001").join(pages, "page_id", "right")
+    found = queries.languages(spark, f"{data_root}/sf0.001").join(pages, "page_id", "right")
     assert found.selectExpr("avg(int(language <=> code))").first()[0] > 0.95
 
 
