@@ -49,7 +49,7 @@ def level_positions(batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) ->
 
 
 def indicator_slots(batch: pa.RecordBatch, levels: Sequence[Sequence[Level]]) -> np.ndarray:
-    """The ``[row, nominal feature]`` matrix of slots, which run through all ``levels`` in turn; -1 for another value."""
+    """The ``[row, nominal feature]`` matrix of slots, which run through all ``levels`` in turn; -1 if unseen."""
     positions = np.column_stack(list(level_positions(batch, levels))).astype(np.int64)
     return np.where(positions < 0, -1, positions + np.cumsum([0, *map(len, levels[:-1])]))
 

@@ -65,7 +65,8 @@ class Lines:
             # Each member has an effect for any unseen level, for each listed level and for null, in that order.
             listed = [level for level in levels if level is not None]
             effects = [[0.0, *(weights.get((name, level), 0.0) for level in (*listed, None))] for weights in weight_of]
-            position = f"{member} * {len(listed) + 2} + coalesce({position_in(listed, inputs[name])}, {len(listed) + 1})"
+            found = position_in(listed, inputs[name])
+            position = f"{member} * {len(listed) + 2} + coalesce({found}, {len(listed) + 1})"
             terms.append(f"get({numbers.doubles(np.ravel(effects))}, {position})")
         return F.expr(" + ".join(terms))
 

@@ -46,25 +46,35 @@ class Tree:
         return np.unpackbits(self.moving, count=n_bits).view(bool) if n_bits else np.zeros(0, bool)
 
     def leaves(self, bins: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        """The leaf of each row. All rows step through one table of nodes, first the leaves and then the cuts."""
-        n_rows, n_leaves = bins.shape[1], self.n_leaves
-        if n_leaves == 1:
+        """The leaf of each row. All rows step from node to node together."""
+        n_rows = bins.shape[1]
+        if not self.parents:
             return np.zeros(n_rows, np.intp)
-        next_of = list(range(n_leaves))
-        stay, move = next_of + [0] * (n_leaves - 1), next_of + [0] * (n_leaves - 1)
-        for cut, parent in reversed(list(enumerate(self.parents))):
-            stay[n_leaves + cut], move[n_leaves + cut], next_of[parent] = next_of[parent], next_of[cut + 1], n_leaves + cut
-        features = np.array([widths.argmin()] * n_leaves + list(self.features))
-        sizes = widths[features]
-        moves = np.concatenate([np.zeros(n_leaves * widths.min(), bool), self.moving_bins(widths)])
-        table, starts = np.where(moves, np.repeat(move, sizes), np.repeat(stay, sizes)), sizes.cumsum() - sizes
-
-        node, row, columns = table[starts[n_leaves] :].take(bins[self.features[0]]), np.arange(n_rows), features * n_rows
+        features, starts, table = self._steps(widths)
+        node = table[starts[self.n_leaves] :].take(bins[self.features[0]])
+        row, columns = np.arange(n_rows), features * n_rows
         for _ in range(self.depth - 1):
             row_bin = bins.take(columns.take(node, mode="clip") + row, mode="clip")
             node = table.take(starts.take(node, mode="clip") + row_bin, mode="clip")
         return node
 
+    def _steps(self, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row at node ``i`` goes on to ``table[starts[i] + its bin of features[i]]``.
+
+        The first nodes are the leaves, which lead to themselves, and then come the cuts.
+        """
+        leaves = list(range(self.n_leaves))
+        first_node, staying, moved = leaves.copy(), [], []
+        for cut, parent in reversed(list(enumerate(self.parents))):
+            staying.append(first_node[parent])
+            moved.append(first_node[cut + 1])
+            first_node[parent] = len(leaves) + cut
+        features = np.array([widths.argmin()] * len(leaves) + list(self.features))
+        sizes = widths[features]
+        moves = np.concatenate([np.zeros(len(leaves) * widths.min(), bool), self.moving_bins(widths)])
+        table = np.where(moves, np.repeat(leaves + moved[::-1], sizes), np.repeat(leaves + staying[::-1], sizes))
+        return features, sizes.cumsum() - sizes, table
+
 
 def remaining(residuals: np.ndarray, trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """What ``trees``, one after the other, leave of ``residuals``."""
@@ -73,14 +83,17 @@ def remaining(residuals: np.ndarray, trees: Sequence[Tree], bins: np.ndarray, wi
     return residuals
 
 
-def gradient_histograms(trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+def gradient_histograms(
+    trees: Sequence[Tree], bins: np.ndarray, widths: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
     """Row count and gradient sum for each leaf of each tree and each bin of each feature: ``[2, leaf, bin]``.
 
     A ``gradient`` of whole numbers must be signs, and gives whole numbers, whose sum does not depend on its order.
     """
     groups = _grouped([tree.n_leaves for tree in trees], _MAX_GROUP_CELLS)
     shapes = [[trees[member].n_leaves for member in group] for group in groups]
-    cells = [_combination([trees[m].leaves(bins, widths) for m in group], shape) for group, shape in zip(groups, shapes)]
+    leaves = [tree.leaves(bins, widths) for tree in trees]
+    cells = [_combination([leaves[member] for member in group], shape) for group, shape in zip(groups, shapes)]
     if gradient.dtype.kind == "f":
         return np.stack([_weighed(cells, shapes, bins, widths, weights) for weights in (None, gradient)])
     weighed = _weighed(cells, shapes, bins, widths, gradient + float(_ROW_WEIGHT))
@@ -99,8 +112,8 @@ def _weighed(
     per_feature, narrow_first = {}, np.argsort(widths, kind="stable")
     for group in _grouped(widths[narrow_first].tolist(), _MAX_JOINT_BINS):
         features = narrow_first[group]
-        joint, n_joint = _combination(bins[features], widths[features].tolist()).astype(np.intp), widths[features].prod()
-        per_leaf = []
+        joint = _combination(bins[features], widths[features].tolist()).astype(np.intp)
+        n_joint, per_leaf = widths[features].prod(), []
         for cell, shape in zip(cells, shapes):
             counted = np.bincount(cell * n_joint + joint, weights, math.prod(shape) * n_joint)
             per_leaf += _margins(counted.reshape(*shape, n_joint))

@@ -21,7 +21,7 @@ _START = "unix_date(order_date) * 1440D + time_orderd"
 
 
 def history_features(orders: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each of the cleaned ``orders``: the finished orders of its courier and restaurant, and the restaurant's queue.
+    """For each of the cleaned ``orders``: the finished orders of its courier and restaurant, and the queue there.
 
     The history consists of the orders with a ``y``. One counts from the minute after its start, as open until ``y``
     minutes have passed and as finished from then on, so no order sees itself or the future. Features are null where the
@@ -37,7 +37,8 @@ def history_features(orders: DataFrame, key: Sequence[str]) -> DataFrame:
     probe = "struct(struct(start AS minute, 0 AS phase, own) AS value, 0L AS opened, 0L AS closed, 0D AS minutes)"
     begun = "struct(struct(start AS minute, 1 AS phase, own) AS value, 1L AS opened, 0L AS closed, 0D AS minutes)"
     ended = f"struct(struct({end} AS minute, 1 AS phase, own) AS value, 0L AS opened, 1L AS closed, y AS minutes)"
-    events = lines.selectExpr("kind", "owner", f"inline(IF(y IS NULL, array({probe}), array({probe}, {begun}, {ended})))")
+    own_events = f"IF(y IS NULL, array({probe}), array({probe}, {begun}, {ended}))"
+    events = lines.selectExpr("kind", "owner", f"inline({own_events})")
     weights = {name: name for name in ("opened", "closed", "minutes")}
     known = running_totals(events, ["kind", "owner"], weights, 6 * measured["n_rows"]).where("value.phase = 0")
 

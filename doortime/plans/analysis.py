@@ -94,7 +94,8 @@ def write_preanalysis(
             f"{method}_matrix": correlation.among(matrix, NUMERIC_FEATURES),
             "redundant_pairs": correlation.strong_pairs(matrix, NUMERIC_FEATURES, options.redundant_from),
         }
-        return {name: partial(table.withColumnRenamed, "r", correlation.METHODS[method]) for name, table in tables.items()}
+        coefficient = correlation.METHODS[method]
+        return {name: partial(table.withColumnRenamed, "r", coefficient) for name, table in tables.items()}
 
     def levels() -> Tables:
         return {"level_effects": lambda: target_effects.level_effects(features, top=options.max_levels)}

@@ -42,7 +42,8 @@ def ingest_files(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def judged_lines(files: OrderFiles) -> DataFrame:
     """Every data line with its ``outcome``. A quarantined one has a ``reason`` and its text, and no field is read."""
-    judged = files.data_lines(only_agreed_files=True).selectExpr("*", "IF(same_columns, flaw, 'unexpected columns') AS reason")
+    lines = files.data_lines(only_agreed_files=True)
+    judged = lines.selectExpr("*", "IF(same_columns, flaw, 'unexpected columns') AS reason")
     described = featurize(with_target(judged), keep=["file_name", "line_no", "reason", "line_text", "id", "y"])
     return described.withColumns(
         {

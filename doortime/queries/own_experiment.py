@@ -38,18 +38,20 @@ def run_own_experiment(
     prediction_path: str | None = None,
     experiment: str = f"{__name__}:EXPERIMENT",
 ) -> DataFrame:
-    """The scores of the experiment's models and variants, with the winner's predictions as read back from their file."""
+    """The scores of the experiment's models and variants, and the winner's predictions as they were written."""
     settings, folder = RunSettings(load_experiment(experiment)), inputs.output_folder(spark, output_dir)
     result = run_training(RunInputs.of(DataFolder(spark, data_dir)), folder, settings, prediction_path=prediction_path)
     unwritten = written = {"n_written": None, "mean_written": None}
     if path := result.paths.get("predictions"):
-        summary = read_prediction_files(spark, path).selectExpr("count(*) AS n_written", "avg(prediction) AS mean_written")
-        written = summary.first().asDict()
+        read_back = read_prediction_files(spark, path)
+        written = read_back.selectExpr("count(*) AS n_written", "avg(prediction) AS mean_written").first().asDict()
     lines = []
     for line, model in zip(result.report["leaderboard"], result.report["models"], strict=True):
         name = line["model_name"]
-        standing = {"role": "candidate" if name in settings.experiment.models else "variant", "is_winner": name == result.best}
+        role = "candidate" if name in settings.experiment.models else "variant"
+        standing = {"role": role, "is_winner": name == result.best}
         lines.append(model["metrics"] | line | standing | (written if standing["is_winner"] else unwritten))
     measures = ", ".join(f"{name} double" for name in ("mae", "mae_fold_std", *settings.experiment.metrics))
-    schema = f"model_name string, role string, n bigint, {measures}, is_winner boolean, n_written bigint, mean_written double"
+    outcome = "is_winner boolean, n_written bigint, mean_written double"
+    schema = f"model_name string, role string, n bigint, {measures}, {outcome}"
     return records_table(spark, lines, schema)

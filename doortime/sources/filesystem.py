@@ -95,7 +95,8 @@ def _move_over(spark: SparkSession, own_file: str, path: str) -> None:
     hadoop, (_, source), (_, target) = spark._jvm.org.apache.hadoop.fs, resolve(spark, own_file), resolve(spark, path)
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, overwrite)
 
 
 def _spelled_out(value: Any) -> Any:

@@ -96,4 +96,6 @@ class KeyedTable:
 
     def _index(self) -> dict:
         path = f"{self.path}/{INDEX_FILE}"
-        return filesystem.read_json(self.spark, path) if filesystem.exists(self.spark, path) else {"version": -1, "ranges": {}}
+        if filesystem.exists(self.spark, path):
+            return filesystem.read_json(self.spark, path)
+        return {"version": -1, "ranges": {}}

@@ -28,9 +28,8 @@ def track_slice_errors(log: DataFrame, labels: DataFrame, to: Destination) -> St
     stored by ranges of orders, of which a batch opens only those that it predicts.
     """
     spark, keys = log.sparkSession, ("model_name", "slice", "label")
-    stored_labels = KeyedTable(
-        spark, new_path(spark, "labels"), labels.schema.toNullable().toDDL(), ("row_no",), key_range=number_range("row_no")
-    )
+    folder, columns = new_path(spark, "labels"), labels.schema.toNullable().toDDL()
+    stored_labels = KeyedTable(spark, folder, columns, ("row_no",), key_range=number_range("row_no"))
     stored_labels.upsert(labels, is_unique=True)
 
     def sums_of(batch: DataFrame) -> DataFrame:

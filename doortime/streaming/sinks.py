@@ -55,7 +55,7 @@ class Destination:
         return StreamJob(self._start(rows.sparkSession, writer), table.read)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query, unless the table was written from another checkpoint, whose batch numbers mean other rows."""
+        """Start the query, unless the table comes from another checkpoint, whose batch numbers mean other rows."""
         checkpoint, owner_file = f"{self.folder}/checkpoint", f"{self.table}/_stream.json"
         owner = _query_id(spark, owner_file)
         if owner and owner != _query_id(spark, f"{checkpoint}/metadata"):

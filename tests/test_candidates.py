@@ -43,7 +43,8 @@ def test_a_fold_is_predicted_well_and_without_its_own_targets_whatever_the_stora
 
 
 @pytest.mark.parametrize(
-    ("loss", "centre", "fine_cells"), [("absolute", np.median, 4096), ("absolute", np.median, 3), ("squared", np.mean, 3)]
+    ("loss", "centre", "fine_cells"),
+    [("absolute", np.median, 4096), ("absolute", np.median, 3), ("squared", np.mean, 3)],
 )
 def test_each_leaf_adds_a_step_towards_the_centre_of_its_residuals(features, monkeypatch, loss, centre, fine_cells):
     monkeypatch.setattr(leaf_medians, "FINE_CELLS", fine_cells)
@@ -62,7 +63,8 @@ def test_each_leaf_adds_a_step_towards_the_centre_of_its_residuals(features, mon
 
 def test_leaf_medians_are_found_from_any_bracket():
     random = np.random.default_rng(0)
-    groups = [[5.0], [1.0, 9.0], [2.0] * 50, random.normal(size=9001), 1e9 + random.random(4000) ** 9, [-1e300, 0, 1e-300, 7]]
+    crowded = 1e9 + random.random(4000) ** 9
+    groups = [[5.0], [1.0, 9.0], [2.0] * 50, random.normal(size=9001), crowded, [-1e300, 0, 1e-300, 7]]
     leaf, residual = np.repeat(range(len(groups)), list(map(len, groups))), np.concatenate(groups)
     brackets = leaf_medians.Brackets(np.full(len(groups), 3.0), np.full(len(groups), 4.0), n_cells=16)
     while not brackets.is_settled:

@@ -66,7 +66,8 @@ def test_ingesting_again_doubles_nothing_and_gives_reasons(spark, odd_dir, tmp_p
 def test_a_prediction_file_of_many_parts_is_one_ordered_csv(spark, tmp_path, monkeypatch, last_id):
     monkeypatch.setattr(prediction_files, "ROWS_PER_PART", 4)
     lines = [(place, order_id, place / 7) for place, order_id in enumerate([*AWKWARD_LEVELS * 6, "", "ID", last_id], 1)]
-    rows, path = small_table(spark, lines[::-1], "row_no bigint, id string, prediction double"), tmp_path / "new/a[1].csv"
+    rows = small_table(spark, lines[::-1], "row_no bigint, id string, prediction double")
+    path = tmp_path / "new/a[1].csv"
     for written in (rows.limit(0), rows.limit(2), rows):
         prediction_files.write_prediction_file(in_file_order(written), str(path))
     expected = io.StringIO()

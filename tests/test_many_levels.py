@@ -18,7 +18,9 @@ SLOW_LEVEL = "level 299"
 @pytest.fixture(scope="module")
 def data(features) -> TrainingSet:
     """8,000 orders with 3,000 kinds: 299 of 17 orders, one of 16 that takes 100 minutes longer, and rare ones."""
-    copies = features.selectExpr("*", "explode(sequence(0, 3)) AS copy").withColumn("row_no", F.expr("row_no DIV 3 * 4 + copy"))
+    copies = features.selectExpr(
+        "* EXCEPT (row_no)", "explode(sequence(row_no DIV 3 * 4, row_no DIV 3 * 4 + 3)) AS row_no"
+    )
     level = F.expr("'level ' || IF(row_no < 5099, row_no DIV 17, 300 + row_no % 2700)")
     slowed = F.expr(f"y + IF(type_of_order = '{SLOW_LEVEL}', 100, 0)")
     return TrainingSet.of_all(stage(copies.withColumn("type_of_order", level).withColumn("y", slowed), "features"))

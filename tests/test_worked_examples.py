@@ -55,7 +55,9 @@ TABLES = {
         (7, "net_v1", 99, None, 10, 40, LATE),
     ),
     "order_feed": records(
-        "message_no sent_at city", (1, LATE, "NaN "), (2, LATE, "nan"), (3, MIDNIGHT, None), (1, LATE, "NaN "), base=PLAIN_ORDER
+        "message_no sent_at city",
+        *[(1, LATE, "NaN "), (2, LATE, "nan"), (3, MIDNIGHT, None), (1, LATE, "NaN ")],
+        base=PLAIN_ORDER,
     ),
     "order_file_lines": records(
         "file_name line_no line_text",
@@ -157,7 +159,11 @@ EXPECTED = {
         "other_field, n_given, n_both, probability",
         [("city", 2, 1, 0.5), (AGE, 2, 2, 1), (COURIER, 2, 0, 0), (TRAFFIC, 2, 0, 0)],
     ),
-    profiling.target_stats: ("true", "*", [(4, 30, sqrt(2200 / 3), 10, 17.5, 20, 32.5, 70, 13500 / 550**1.5 * sqrt(3))]),
+    profiling.target_stats: (
+        "true",
+        "*",
+        [(4, 30, sqrt(2200 / 3), 10, 17.5, 20, 32.5, 70, 13500 / 550**1.5 * sqrt(3))],
+    ),
     profiling.target_histogram: ("n > 0", "bin, bin_high, n", [(0, 10 + 4 / 3, 1), (7, 10 + 32 / 3, 2), (44, 70, 1)]),
     profiling.target_box_by_traffic: (
         "true",
@@ -196,7 +202,8 @@ def test_the_result_worked_out_by_hand(spark, data_dir, query):
 
 
 @pytest.mark.parametrize(
-    ("minutes", "spread"), [([30, 30.000001, 30.000002], 1e-6), ([1e8 + 0.1, 1e8 + 0.2, 1e8 + 0.3], 0.1), ([0.1] * 3, 0)]
+    ("minutes", "spread"),
+    [([30, 30.000001, 30.000002], 1e-6), ([1e8 + 0.1, 1e8 + 0.2, 1e8 + 0.3], 0.1), ([0.1] * 3, 0)],
 )
 def test_the_spread_of_close_values_does_not_cancel(spark, minutes, spread):
     schema = "model_name string, train_row_no bigint, y_true double, y_pred double"
