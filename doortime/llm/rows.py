@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions.text import identifier
+from doortime.operators.joins import hashable_columns
 
 
 def carry(rows: DataFrame, keep: Sequence[str] | None, **inputs: str) -> DataFrame:
@@ -26,9 +27,9 @@ def release(rows: DataFrame, *outputs: str) -> DataFrame:
 
 def row_key(docs: DataFrame) -> str:
     """A key that tells rows apart even if their ``doc_id`` is null or used twice; only repeated rows share it."""
-    hashable = [identifier(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     # The hash skips nulls, so it is also told where they are.
-    return f"struct(doc_id, xxhash64({', '.join(f'{name}, {name} IS NULL' for name in hashable)}) AS digest)"
+    content = ", ".join(f"{name}, {name} IS NULL" for name in hashable_columns(docs))
+    return f"struct(doc_id, xxhash64({content}) AS digest)"
 
 
 def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
@@ -37,4 +38,7 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     Decisions are made on narrow tables, and this is the only step that moves the texts. Repeated rows are thinned
     before the shuffle.
     """
-    return carry(docs, None, row_key=row_key(docs)).dropDuplicates(["row_key"]).join(picks, "row_key")
+    # Plain keys let the join reuse the shuffle of the thinning; a struct would be cast, and shuffled again.
+    keys = {"_id": F.expr("coalesce(row_key.doc_id, 0)"), "_digest": F.col("row_key.digest")}
+    once = carry(docs, None, row_key=row_key(docs)).withColumns(keys).drop("row_key").dropDuplicates(list(keys))
+    return once.join(picks.withColumns(keys), list(keys)).drop(*keys)
