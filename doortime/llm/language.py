@@ -75,7 +75,9 @@ def identify_languages(
     """
     languages = f"array({literals([UNDETERMINED, *model.languages])})"
     rows = carry(evidence, keep, text="text", declared=_language_code("declared"), host="lower(coalesce(host, ''))")
-    scored = stage(model.with_scores(rows).drop("text"), "language-scores").selectExpr(
+    scored = model.with_scores(rows).drop("text")
+    # Scores are needed twice. Beside a few chosen columns they are stored; whole rows are cheaper to score again.
+    scored = (scored if keep is None else stage(scored, "language-scores")).selectExpr(
         "*",
         f"coalesce({_normalised_exp('scores')}, transform({languages}, _code -> 0D)) AS by_text",
         f"IF(array_contains({languages}, declared) OR declared IS NULL, declared, '{UNDETERMINED}') AS claimed",
@@ -110,7 +112,7 @@ def keep_identified(docs: DataFrame, model: TrigramModel, wanted: Sequence[str]
     columns stay as they are.
     """
     evidence = carry(docs, None, text="text", declared="lang", host="source")
-    accepted = identify_languages(evidence, model, keep=["carried"]).where("accepted")
+    accepted = identify_languages(evidence, model).where("accepted")
     if wanted is not None:
         accepted = accepted.where(F.col("language").isin(list(wanted)))
     return release(accepted.withColumn("carried", F.col("carried").withField("lang", F.col("language"))))
