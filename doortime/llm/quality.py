@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from doortime.functions.text import literals
 from doortime.llm.expressions import indices, let, shingle_hashes, total, words
-from doortime.llm.rows import carry, release
+from doortime.llm.rows import carry, release, row_key
+from doortime.operators.joins import join_back, stage_with_size
 from doortime.sources.scratch import stage
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -134,9 +135,12 @@ def judge_quality(
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns unchanged."""
-    judged = judge_quality(carry(docs, None, text="text"), rules, min_probability, keep=["carried"])
-    return release(judged.where("kept"))
+    """The rows that ``judge_quality`` keeps, with their columns unchanged. Only keys and counts are stored on the way."""
+    keyed = carry(docs, None, text="text", row_key=row_key(docs))
+    judged = judge_quality(keyed, rules, min_probability, keep=["row_key"])
+    rejected = judged.where("NOT kept").groupBy("row_key", "kept").agg(F.count("*").alias("n"))
+    rejected, size_bytes = stage_with_size(rejected, "rejected")
+    return release(join_back(keyed.drop("text"), rejected, "row_key", size_bytes).where("kept IS NULL"))
 
 
 def text_measures(text: str = "text") -> str:
