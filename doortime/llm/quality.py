@@ -6,8 +6,10 @@ kept by its posterior probability of being good, so one unreliable objection doe
 """
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -149,31 +151,44 @@ def text_measures(text: str = "text") -> str:
     Lines are those that hold a word. A plain word has only letters, no capital but the first, and at most the
     punctuation of prose around it.
     """
-    plain_word = r"^[\p{Ps}\p{Pi}\x22¿¡]?+\p{L}[\p{Ll}\p{Lo}\p{M}\x27’-]*+[\p{Pe}\p{Pf}\x22]?+[.,;:?!]?+\z"
+    plain_word = r"[\p{Ps}\p{Pi}\x22¿¡]?+\p{L}[\p{Ll}\p{Lo}\p{M}\x27’-]*+[\p{Pe}\p{Pf}\x22]?+[.,;:?!]?+"
     sentence_end = r"^.*[.?!。][\p{Pe}\p{Pf}\x22]?+\s*+\z"
     measures = {
         "n_words": "size(_words)",
-        "word_chars": "length(concat_ws('', _words))",
-        "n_symbols": f"regexp_count({text}, r'[#*$%&|<>]')",
+        "word_chars": f"length({text}) - {_occurrences(text, string.whitespace)}",
+        "n_symbols": _occurrences(text, "#*$%&|<>"),
         "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
         "n_repeat_words": _repeated_words("_words"),
         "n_lines": "size(_lines)",
         "n_ended_lines": f"size(filter(_lines, _line -> _line RLIKE r'{sentence_end}'))",
-        "n_plain_words": f"size(filter(_words, _word -> _word RLIKE r'{plain_word}'))",
+        "n_plain_words": rf"size(_words) - regexp_count(concat(' ', {text}, ' '), r'\s(?!{plain_word}\s)\S')",
         "n_stop_words": f"size(filter(_words, _word -> _word IN ({literals(STOP_WORDS)})))",
-        "n_exclamations": f"octet_length({text}) - octet_length(replace({text}, '!'))",
+        "n_exclamations": _occurrences(text, "!"),
     }
     fields = ", ".join(f"CAST({sql} AS BIGINT) AS {name}" for name, sql in measures.items())
     lines = rf"filter(split({text}, '\n'), _line -> _line RLIKE r'\S')"
     return let("_words", words(text), let("_lines", lines, f"struct({fields})"))
 
 
+def _occurrences(text: str, ascii_characters: str) -> str:
+    without = reduce(lambda rest, character: f"replace({rest}, chr({ord(character)}))", ascii_characters, text)
+    return f"(octet_length({text}) - octet_length({without}))"
+
+
 def _repeated_words(word_array: str) -> str:
-    """How many words lie in a window that occurs more than once. Sorting puts equal windows side by side."""
-    by_hash = f"sort_array(arrays_zip(_hashes, {indices('size(_hashes)')}))"
-    windows = f"CAST({by_hash} AS ARRAY<STRUCT<hash: BIGINT, start: INT>>)"
-    has_twin = "_window.hash = get(_windows, _i - 1).hash OR _window.hash = get(_windows, _i + 1).hash"
-    starts = f"sort_array(filter(_windows, (_window, _i) -> {has_twin}).start)"
+    """How many words lie in a window that occurs more than once.
+
+    Sorting puts equal windows side by side. Plain numbers sort much faster than structs, so all windows are first
+    sorted as half their hash and their start in one number, and only those that tie are compared by the whole hash.
+    """
+
+    def twins(array: str, are_equal: str) -> str:
+        beside = (are_equal.format(a="_item", b=f"get(_sorted, _i {step})") for step in ("- 1", "+ 1"))
+        return let("_sorted", f"sort_array({array})", f"filter(_sorted, (_item, _i) -> {' OR '.join(beside)})")
+
+    suspects = twins("transform(_hashes, (_hash, _i) -> shiftleft(_hash, 32) | _i)", "shiftright({a} ^ {b}, 32) = 0")
+    start = f"int(_packed & {2**32 - 1})"
+    windows = f"transform({suspects}, _packed -> struct(_hashes[{start}] AS hash, {start} AS start))"
+    starts = f"sort_array({twins(windows, '{a}.hash = {b}.hash')}.start)"
     covered = total(f"transform(_starts, (_first, _i) -> least({REPEAT_WINDOW}, _first - get(_starts, _i - 1)))")
-    hashes = shingle_hashes(word_array, REPEAT_WINDOW)
-    return let("_hashes", hashes, let("_windows", windows, let("_starts", starts, covered)))
+    return let("_hashes", shingle_hashes(word_array, REPEAT_WINDOW), let("_starts", starts, covered))
