@@ -33,7 +33,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, max_leaves: int = 20
     if not 0 <= max_distance < max_leaves.bit_length():
         raise ValueError("max_distance must not be negative, and max_leaves must be at least 2 ** max_distance")
     ship_library(fingerprints.sparkSession)
-    crowded = fingerprints.selectExpr("fingerprint", f"{_longer_masks('0L', max_distance)} AS masks")
+    # Spark does not fold lambdas into constants, so it would work out the masks of the root again for every row.
+    (first_masks,) = fingerprints.sparkSession.sql(f"SELECT {_longer_masks('0L', max_distance)}").first()
+    crowded = fingerprints.selectExpr("fingerprint", f"array({', '.join(f'{m}L' for m in first_masks)}) AS masks")
     subtrees = []
     while True:
         masked = crowded.selectExpr("fingerprint", "explode(masks) AS mask")
