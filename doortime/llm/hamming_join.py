@@ -97,7 +97,7 @@ class _Tries:
         return cls(bits, undecided, children, n)
 
     def close_leaves(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of leaves of one trie within ``max_distance``. Each pair lies below exactly one pair of siblings."""
+        """All pairs of leaves of one trie within ``max_distance``. Each lies below exactly one pair of siblings."""
         pending = [tuple(self.children[:, self.n_leaves :])]
         while pending:
             a, b = pending.pop()

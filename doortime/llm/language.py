@@ -42,7 +42,7 @@ def train_language_model(docs: DataFrame) -> TrigramModel:
 
 
 def page_evidence(pages: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """The visible ``text``, ``declared`` language and ``host`` of pages with ``html`` and ``url``; null where absent."""
+    """The visible ``text``, ``declared`` language and ``host`` of pages with ``html`` and ``url``; null if absent."""
     hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
     declaration = r"(?i)<html\b[^<>]*?[\s:]lang\s*=\s*[\x22\x27]?([\w-]+)"
     evidence = carry(
@@ -69,9 +69,9 @@ def identify_languages(
     reached ``min_confidence``. Each level of the prior weighs its parent like ``smoothing`` texts of its own. How often
     declarations are right is measured on these rows.
 
-    A text that is null or has no letters is 'und' with confidence 0. A null declaration is no evidence, and rows without
-    a host share one. Texts of any length count whole. Ties go to 'und', then to the first code. Repeated rows each count.
-    An empty table gives an empty result. Columns named like a result are replaced.
+    A text that is null or has no letters is 'und' with confidence 0. A null declaration is no evidence, and rows
+    without a host share one. Texts of any length count whole. Ties go to 'und', then to the first code. Repeated rows
+    each count. An empty table gives an empty result. Columns named like a result are replaced.
     """
     languages = f"array({literals([UNDETERMINED, *model.languages])})"
     rows = carry(evidence, keep, text="text", declared=_language_code("declared"), host="lower(coalesce(host, ''))")

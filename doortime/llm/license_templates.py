@@ -18,7 +18,8 @@ def _templates(license_id: str, category: str, names: list[str], *sentences: str
 
 def _gnu(license_id: str, kind: str, version: str) -> list[Template]:
     name = f"the GNU {kind} Public License"
-    header = f"the terms of {name} as published by the Free Software Foundation, either version {version} of the License"
+    published = f"as published by the Free Software Foundation, either version {version} of the License"
+    header = f"the terms of {name} {published}"
     return _templates(license_id, "copyleft", [f"{name}, version {version}", header])
 
 

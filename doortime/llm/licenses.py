@@ -67,8 +67,8 @@ def scan_licenses(
 
     starts = f"filter({indices('size(_shingles)')}, _i -> _shingles[_i] IN ({', '.join(f'{s}L' for s in known)}))"
     cut = f"transform({starts}, _i -> struct(_i AS position, slice(_shingles, _i + 1, {max(WINDOW_SIZES)}) AS ahead))"
-    scanned = carry(docs, keep, windows=let("_shingles", _shingles("text"), cut), serial="monotonically_increasing_id()")
-    scanned = stage(scanned, "windows")
+    found_windows = let("_shingles", _shingles("text"), cut)
+    scanned = stage(carry(docs, keep, windows=found_windows, serial="monotonically_increasing_id()"), "windows")
     windows = scanned.selectExpr("serial", "inline(windows)")
 
     sized = windows.withColumn("window_size", F.explode(F.lit(sorted({row.window_size for row in described}))))
@@ -78,10 +78,12 @@ def scan_licenses(
     present = windows.selectExpr("serial", "position", "ahead[0] AS shingle").join(lookup(members), "shingle")
     facts = catalogue.selectExpr("template", "license", "category", "size(array_distinct(shingles)) AS n_shingles")
     verified = _best_places(candidates, present).join(lookup(facts), "template")
-    verified = verified.withColumn("containment", F.expr("n_found / n_shingles")).where(f"containment >= {min_containment}D")
+    verified = verified.selectExpr("*", "n_found / n_shingles AS containment")
+    verified = verified.where(F.col("containment") >= min_containment)
     match = F.struct("first_word", "last_word", "license", "category", "containment")
     found = verified.groupBy("serial").agg(F.sort_array(F.collect_list(match)).alias("found"))
-    return release(_summarised(scanned.drop("windows").join(found, "serial", "left")), "licenses", "category", "matches")
+    every_row = scanned.drop("windows").join(found, "serial", "left")
+    return release(_summarised(every_row), "licenses", "category", "matches")
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:

@@ -157,7 +157,8 @@ def _schedule(sources: DataFrame, n_slots: int, n_ranges: int) -> DataFrame:
         "first_block + n_blocks AS end_block",
         f"explode(sequence(first_block DIV {arc}, (first_block + n_blocks - 1) DIV {arc})) AS arc",
     )
-    owned = slots.join(arcs.hint("merge"), F.expr(f"point DIV {arc} = arc AND point >= first_block AND point < end_block"))
+    owns = F.expr(f"point DIV {arc} = arc AND point >= first_block AND point < end_block")
+    owned = slots.join(arcs.hint("merge"), owns)
     stretch = f"slot DIV {n_slots // n_ranges + 1}"
     ranked = _with_sum_before(owned.select("slot", "first_block"), "1", ["first_block"], stretch, ["slot"])
     return ranked.selectExpr("slot", "first_block + before AS block")
@@ -189,4 +190,5 @@ def _with_sum_before(rows: DataFrame, weight: str, keys: Sequence[str], part: st
     totals = parted.groupBy(*keys, "_part").agg(F.expr(f"sum({weight}) AS _total"))
     offsets = totals.selectExpr(*keys, "_part", f"sum(_total) {over(keys, ['_part'])} - _total AS _offset")
     within = f"sum({weight}) {over([*keys, '_part'], order)} - {weight}"
-    return parted.join(offsets.hint("merge"), [*keys, "_part"]).selectExpr(*rows.columns, f"_offset + {within} AS before")
+    joined = parted.join(offsets.hint("merge"), [*keys, "_part"])
+    return joined.selectExpr(*rows.columns, f"_offset + {within} AS before")

@@ -81,7 +81,9 @@ class OneBitIndex:
         rows, measured = stage_and_measure(encoded, "codes", n_rows="count(*)")
         return cls(rows, measured["n_rows"], quantiser)
 
-    def search(self, queries: DataFrame, k: int = 10, confidence: float = 3, block_rows: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, confidence: float = 3, block_rows: int | None = None
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact distance ``score`` of the ``k`` nearest found for each query.
 
         ``queries`` are read like the indexed vectors, and none finds its own id. Ties go to the smaller id, and with

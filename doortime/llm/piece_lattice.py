@@ -93,7 +93,7 @@ class Vocabulary:
 class _Lattice:
     """The lattices of many stretches. Nodes are numbered by their distance from the start of their stretch.
 
-    The edges into a node lie together from ``first_edge`` on. A draw takes the first one whose ``threshold`` is greater.
+    The edges into a node lie together from ``first_edge`` on. A draw takes the first whose ``threshold`` is greater.
     """
 
     last_nodes: np.ndarray

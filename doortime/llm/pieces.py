@@ -43,7 +43,7 @@ def with_sampled_pieces(
 def with_decoded_text(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``: the text that ``piece_ids`` spell.
 
-    Null gives null and no ids give ''. Null ids and control ids spell nothing; an id outside the vocabulary is an error.
+    Null gives null and no ids give ''. Null and control ids spell nothing; an id outside the vocabulary is an error.
     Rows are decoded one by one. Other columns are kept; one named ``decoded`` is replaced.
     """
     model = _shared_model(encoded.sparkSession, model_file)

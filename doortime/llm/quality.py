@@ -137,7 +137,7 @@ def judge_quality(
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns unchanged. Only keys and counts are stored on the way."""
+    """The rows that ``judge_quality`` keeps, with their columns unchanged. Only keys and counts are stored."""
     keyed = carry(docs, None, text="text", row_key=row_key(docs))
     judged = judge_quality(keyed, rules, min_probability, keep=["row_key"])
     rejected = judged.where("NOT kept").groupBy("row_key", "kept").agg(F.count("*").alias("n"))

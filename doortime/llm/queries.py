@@ -70,7 +70,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document (``doc_id``) and every web page (``page_id``), by a model of the labelled documents."""
+    """The language of every document (``doc_id``) and web page (``page_id``), by a model of the documents."""
     docs = read_corpus(spark, data_dir, "documents")
     pages = page_evidence(read_corpus(spark, data_dir, "pages"), keep=["page_id"])
     evidence = union_all([docs.selectExpr("doc_id", "text", "lang AS declared", "source AS host"), pages])

@@ -50,7 +50,7 @@ class _Range:
 
 @dataclass(frozen=True)
 class _Goal:
-    """The bytes wanted below a splitter, and by how many it may miss them: usually, and to keep equal texts together."""
+    """The bytes wanted below a splitter, and by how many it may miss: usually, and to keep equal texts together."""
 
     bytes_below: float
     tolerance: float
@@ -101,7 +101,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, grou
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
-    """Write ``assign_shards`` into the new folder ``path``. The files of ``shard=N``, by name, hold its slots in order."""
+    """Write ``assign_shards`` into the new folder ``path``. A shard's files, by name, hold its slots in order."""
     assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

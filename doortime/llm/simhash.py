@@ -41,7 +41,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, with its columns unchanged.
 
-    That is the row with the smallest id. Null ids come last, a hash of the row breaks ties, and a repeated row stays once.
+    That is the row with the smallest id. Null ids come last, a hash breaks ties, and a repeated row stays once.
     """
     _, groups, _ = _group(docs, shingle_words, max_distance)
     return release(fetch(docs, groups.groupBy("root").agg(F.min("first")["row_key"].alias("row_key"))))

@@ -25,7 +25,7 @@ _NO_TURN = f"{2**63 - 1}L"
 
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1024) -> DataFrame:
-    """``conv_id``, ``first_turn``, ``section``, ``n_events``, ``n_calls``, ``faults`` and ``json`` of each conversation.
+    """Per conversation ``conv_id``, ``first_turn``, ``section``, ``n_events``, ``n_calls``, ``faults`` and ``json``.
 
     ``messages`` follow ``MESSAGE_SCHEMA``; a result has the role 'tool' or a ``tool_call_id``. ``tools`` maps names to
     the JSON Schemas of their arguments. ``json`` is an array of messages, calls and results, with sorted keys and no
@@ -48,7 +48,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], turns
         f"xxhash64({content}) AS tie",
     ).withColumn("place", F.expr("struct(turn, tie, 0 AS step)"))
     spoken = rows.where("NOT is_result").selectExpr(
-        "conv_id", "place", "false AS is_call", f"{NO_FAULTS} AS faults", f"{_object(content='text', role='role')} AS json"
+        *("conv_id", "place", "false AS is_call", f"{NO_FAULTS} AS faults"),
+        f"{_object(content='text', role='role')} AS json",
     )
     results = rows.where("is_result").select("conv_id", "place", "id", "text")
     events = spoken.unionByName(_linked_events(_ordered_calls(rows, tools), results))
@@ -70,7 +71,7 @@ def _ordered_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 
 def _topological(calls: str) -> str:
-    """Kahn's order: again and again, the calls that wait for no waiting call. Those left wait for a cycle and come last."""
+    """Kahn's order: again and again, the calls that wait for no waiting call. Those stuck on a cycle come last."""
     is_blocked = "arrays_overlap(_c.depends_on, array_compact(_state.waiting.id))"
     advanced = (
         f"struct(concat(_state.done, filter(_state.waiting, _c -> NOT {is_blocked})) AS done, "
@@ -102,7 +103,9 @@ def _linked_events(calls: DataFrame, results: DataFrame) -> DataFrame:
     after_call = "struct(first_call.place.turn, first_call.place.tie, first_call.place.step + 1 AS step)"
     arguments = "coalesce(try_parse_json(arguments), CAST(arguments AS VARIANT))"
     depends_on = "sort_array(array_distinct(depends_on))"
-    call = _object(role="'tool_call'", id="id", name="name", arguments=arguments, depends_on=depends_on, faults="faults")
+    call = _object(
+        role="'tool_call'", id="id", name="name", arguments=arguments, depends_on=depends_on, faults="faults"
+    )
     result = _object(role="'tool'", id="id", name="first_call.name", content="text", faults="faults")
     return joined.withColumn("faults", F.expr(faults)).selectExpr(
         "conv_id",

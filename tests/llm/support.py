@@ -60,6 +60,6 @@ def documents(spark: SparkSession, rows: Iterable[Sequence[Any]]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    """``rows`` with a column 'mine' under each of ``CLASHING_NAMES``, and a map, which can be neither hashed nor sorted."""
+    """``rows`` with 'mine' under each of ``CLASHING_NAMES``, and a map, which can be neither hashed nor sorted."""
     extras = [F.lit("mine").alias(name) for name in CLASHING_NAMES if name not in rows.columns]
     return rows.select("*", *extras, F.expr("map('k', 1) AS tags"))

@@ -16,7 +16,8 @@ SHARED_WORD = "xyxy"
 
 @pytest.fixture(scope="module")
 def model(spark) -> TrigramModel:
-    rows = [(0, f"{prose(0, 4000, code)[:20_000]} {f'{SHARED_WORD} ' * 100}", f"{code.upper()}-XX") for code in LANGUAGES]
+    shared = f" {SHARED_WORD}" * 100
+    rows = [(0, prose(0, 4000, code)[:20_000] + shared, f"{code.upper()}-XX") for code in LANGUAGES]
     return train_language_model(documents(spark, [*rows, (1, None, "it"), (2, "abc", None), (3, "abc", "not a tag")]))
 
 
@@ -60,7 +61,8 @@ def test_declarations_count_for_nothing_where_they_are_mostly_wrong(spark, model
 
 def test_odd_documents_are_dropped_or_relabelled_and_keep_their_columns(spark, model):
     rejected = [None, "", "12345 !!! 67", "日本語の文章です" * 5, "qkj zxq jjq kkz " * 9]
-    kept = [(None, prose(1, 60_000)), (1, prose(2, 60, "de"), "en"), (1, prose(2, 60, "de"), "en"), (2, prose(3, 60, "fr").upper())]
+    mislabelled = (1, prose(2, 60, "de"), "en")
+    kept = [(None, prose(1, 60_000)), mislabelled, mislabelled, (2, prose(3, 60, "fr").upper())]
     docs = with_clashes(documents(spark, [*kept, *((9, text, "en", "x") for text in rejected)]))
     found = keep_identified(docs, model)
     assert model.languages == ("de", "en", "fr") and found.columns == docs.columns
@@ -72,7 +74,7 @@ def test_odd_documents_are_dropped_or_relabelled_and_keep_their_columns(spark, m
 def test_evidence_is_read_from_odd_pages(spark):
     # The pages and their addresses are made up for the test.
     pages = [
-        (0, "https://u:p@Www.Made-Up.test:80/a?b", "<HTML xml:lang='de-AT'><script>a<b</script><p>x&amp;y<!-- z --></p>"),
+        (0, "https://u:p@Www.Made-Up.test:80/a?b", "<HTML xml:lang='de-AT'><script>a<b</script><p>x&amp;y<!-- z -->"),
         (1, "not an address", "<html><nav>menu</nav><p lang=fr>1 < 2<style>never closed"),
         (2, None, None),
     ]

@@ -26,10 +26,12 @@ def best_containment(text: str, template: str) -> float:
 
 
 def test_every_template_is_found_as_itself_whatever_its_case_and_line_breaks(spark, native_only):
-    texts = [f"{prose(i, i)} {template.text.upper().replace(' ', '\n * ')} {prose(i)}" for i, template in enumerate(TEMPLATES)]
+    notices = (template.text.upper().replace(" ", "\n * ") for template in TEMPLATES)
+    texts = [f"{prose(i, i)} {notice} {prose(i)}" for i, notice in enumerate(notices)]
     rows = stage(scan_licenses(documents(spark, enumerate(texts))), "notices").orderBy("doc_id").collect()
     assert [(row.licenses, row.category) for row in rows] == [([t.license], t.category) for t in TEMPLATES]
-    assert [(row.matches[0].first_word, row.matches[0].containment) for row in rows] == [(i, 1) for i in range(len(rows))]
+    assert [row.matches[0].first_word for row in rows] == list(range(len(rows)))
+    assert {row.matches[0].containment for row in rows} == {1}
 
 
 def test_changed_notices_match_exactly_when_a_full_search_says_so(spark):
@@ -49,7 +51,7 @@ def test_changed_notices_match_exactly_when_a_full_search_says_so(spark):
 
 
 def test_odd_scattered_repeated_and_several_notices(spark):
-    scattered = f" {prose(0, 30)} ".join(" ".join(shingle) for shingle in shingles("under the Apache License, Version 2.0"))
+    scattered = f" {prose(0, 30)} ".join(map(" ".join, shingles("under the Apache License, Version 2.0")))
     several = f"{prose(1, 50_000)} Released under the MIT License. {'All rights reserved. ' * 300}"
     rows = [*enumerate([*ODD_TEXTS, scattered, "all rights are reserved"]), (None, several), (None, several)]
     found = scan_licenses(with_clashes(documents(spark, rows)), keep=None).collect()

@@ -17,7 +17,8 @@ def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
     full: dict = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        left = budget - sum(full.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
         if not (over := {source: 2 * sizes[source] for source, share in shares.items() if share > 2 * sizes[source]}):
             return full | shares
         full |= over
@@ -26,7 +27,8 @@ def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     texts = [*ODD_TEXTS, prose(0, 5000), *(prose(seed, 10 + 7 * (seed % 30)) for seed in range(300))]
-    return [(i, text, None, "a" if i % 3 == 0 else SOURCES[i % 8]) for i, text in enumerate(texts)] + [(-1, None, None, "z")]
+    wordless = (-1, None, None, "z")
+    return [wordless, *((i, text, None, "a" if i % 3 == 0 else SOURCES[i % 8]) for i, text in enumerate(texts))]
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +78,7 @@ def test_a_rerun_agrees_on_any_partitioning(spark, mix, rows, native_only):
 
 
 def test_named_weights_with_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c d", None, "x"), (1, "e f g"), (5, "h", None, "unnamed")]
+    rows = [*[(1, "a b", None, "x")] * 2, (None, "c d", None, "x"), (1, "e f g"), (5, "h", None, "unnamed")]
     docs = with_clashes(documents(spark, rows))
     mixed = mix_sources(docs, {"x": 4, None: 1}, volume=1.5).documents()
     assert mixed.columns == docs.columns
@@ -85,7 +87,8 @@ def test_named_weights_with_repeated_rows_null_ids_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ", None, "x")]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
-    assert [(row.target, row.taken) for row in standard_mix(documents(spark, rows)).usage().collect()] == [(0, 0)] * len(rows)
+    usage = standard_mix(documents(spark, rows)).usage()
+    assert usage.select("target", "taken").collect() == [(0, 0)] * len(rows)
 
 
 def test_bad_weights_are_refused(spark):

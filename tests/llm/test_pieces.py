@@ -54,7 +54,8 @@ def test_draws_follow_the_exact_distribution_over_all_segmentations(vocabulary,
 
 
 def test_a_great_alpha_gives_the_likeliest_segmentation(vocabulary, library):
-    best = max(segmentations(library, f"{SPACE_MARK}thatndou"), key=lambda path: vocabulary.log_probabilities[list(path)].sum())
+    paths = segmentations(library, f"{SPACE_MARK}thatndou")
+    best = max(paths, key=lambda path: vocabulary.log_probabilities[list(path)].sum())
     assert vocabulary.sample(pa.array(["thatndou"] * 20), np.arange(20), 500.0).to_pylist() == [list(best)] * 20
 
 

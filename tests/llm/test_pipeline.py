@@ -14,7 +14,7 @@ from tests.llm.support import LANGUAGES, documents, prose, with_clashes
 CLEAN = [(i, prose(i, 100, code), code, "ab"[i % 2]) for i, code in enumerate([*LANGUAGES] * 10)]
 ODD_BUT_CLEAN = [(None, prose(40, 100), None, None), (41, prose(41, 3000), "en", None)]
 WITHOUT_LANGUAGE = [(50, None, "en", "a"), (51, "", None, None), (52, "0123 " * 80, "en", "a")]
-JUNK = [(60, prose(60, 20), "en", "a"), (61, prose(61).replace(" ", " | "), "en", "a"), (62, "The thing. " * 60, "en", "b")]
+JUNK = [(60, prose(60, 20), "en"), (61, prose(61).replace(" ", " | "), "en"), (62, "The thing. " * 60, "en")]
 COPIES = [CLEAN[0], (70, CLEAN[0][1].lower(), "en", "b"), (71, ODD_BUT_CLEAN[1][1].replace(".", "!", 1), "en", "a")]
 
 

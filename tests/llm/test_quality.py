@@ -38,9 +38,11 @@ def test_counts_worked_by_hand(spark):
 
 def test_the_base_test_is_exact_at_its_limits(spark):
     def half_repeated(n_fresh: int) -> str:
-        return " ".join([*(f"r{i}" for i in range(15)), *(f"f{i}" for i in range(n_fresh)), *(f"r{i}" for i in range(15))])
+        repeated = [f"r{i}" for i in range(15)]
+        return " ".join([*repeated, *(f"f{i}" for i in range(n_fresh)), *repeated])
 
-    judged = judge_quality(documents(spark, enumerate([prose(1, 49), prose(1, 50), half_repeated(29), half_repeated(30)])))
+    texts = [prose(1, 49), prose(1, 50), half_repeated(29), half_repeated(30)]
+    judged = judge_quality(documents(spark, enumerate(texts)))
     assert column(judged, "base_failed", "doc_id") == [True, False, True, False]
     assert judged.where("base_failed AND kept").isEmpty()
 

@@ -63,7 +63,8 @@ def test_a_dense_group_yields_a_forest_and_not_its_pairs(spark):
 
 def test_components_of_a_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300)), (51, 52), (52, 50), (50, 51), (50, 51)]
+    cycle = [(51, 52), (52, 50), (50, 51), (50, 51)]
+    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300)), *cycle]
     found = connected_components(small_table(spark, [*links, (70, 70)], "a bigint, b bigint"))
     assert dict(found.collect()) == plain_roots({node for link in links for node in link}, links)
 

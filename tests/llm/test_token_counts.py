@@ -50,7 +50,8 @@ def test_the_given_documents(spark, data_root):
 
 def test_nulls_repeats_clashes_and_no_rows(spark):
     path = tokenizer_path(queries.WORD_TOKENIZER)
-    counted = with_token_counts(with_clashes(documents(spark, [(1, "two words"), (1, "two words"), (None, None)])), path)
+    docs = documents(spark, [(1, "two words"), (1, "two words"), (None, None)])
+    counted = with_token_counts(with_clashes(docs), path)
     assert sorted(counted.select("n_tokens", "carried").collect()) == [(0, "mine"), (2, "mine"), (2, "mine")]
     assert with_token_counts(documents(spark, []), path).collect() == []
 

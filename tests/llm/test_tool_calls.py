@@ -92,7 +92,8 @@ def test_faults_are_marked_and_nothing_is_dropped(formatted):
 
 
 def test_nulls_ties_and_odd_texts(parts, formatted):
-    assert json.loads(formatted[None].json) == [{"content": text, "role": None} for text in [*ODD_TEXTS, prose(0, 50_000)]]
+    texts = [*ODD_TEXTS, prose(0, 50_000)]
+    assert json.loads(formatted[None].json) == [{"content": text, "role": None} for text in texts]
     first, *ties = (event["content"] for event in json.loads(formatted[5].json))
     assert (first, sorted(ties), len(parts)) == ("first", ["other tie", "tie"], 6)
     assert [part.json for part in parts if part.first_turn is None] == ['[{"content":"last","role":"user"}]']
@@ -139,6 +140,7 @@ def test_each_keyword_of_a_schema(spark):
         '{"n": 9, "list": [{"k": 1}, {"k": "true"}, {}]}': ["$.list: maxItems", "$.list[].*: type"],
     }
     rows = small_table(spark, enumerate(cases), "row_no int, json string")
-    assert column(rows.selectExpr("row_no", f"{violations('parse_json(json)', schema)} AS found"), "found") == list(cases.values())
+    checked = rows.selectExpr("row_no", f"{violations('parse_json(json)', schema)} AS found")
+    assert column(checked, "found") == list(cases.values())
     with pytest.raises(ValueError, match="oneOf"):
         violations("value", {"oneOf": []})
