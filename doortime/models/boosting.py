@@ -193,6 +193,9 @@ class _Run:
     def advance(self, request: _Request, tally: Mapping[str, Any]) -> None:
         if len(self.curve) == len(self.finished):
             self._record_errors(tally)
+        while not self.is_over and self._is_at_rest():
+            self.finished.append(Tree(values=np.zeros(1)))
+            self._record_errors(tally)
         if self.is_over:
             return
         if request.ripe:
@@ -230,6 +233,12 @@ class _Run:
         has_stalled = n_trees - self.best_round >= self.settings.patience
         self.is_over = training is None or has_stalled or n_trees >= self.settings.max_trees
 
+    def _is_at_rest(self) -> bool:
+        """Whether no residual has moved while the latest tree grew. Later rounds would only repeat it."""
+        n_overlapping = self.settings.max_leaves.bit_length() + 2
+        changes = (np.abs(tree.values).max() for tree in self.finished[-n_overlapping:])
+        return sum(change <= 1e-14 * self.typical_residual for change in changes) == n_overlapping
+
     def _is_full_grown(self, tree: Tree) -> bool:
         return tree.n_leaves >= self.settings.max_leaves or tree.depth >= self.settings.max_leaves.bit_length()
 

@@ -103,6 +103,13 @@ def test_boosting_stops_when_the_held_out_error_stalls(features):
     assert len(forest.trees) == len(validation) - 1 == validation.argmin() + 2
 
 
+def test_rounds_that_cannot_change_anything_cost_no_pass(features, monkeypatch):
+    passes = []
+    monkeypatch.setattr(boosting, "sum_summaries", lambda *given: passes.append(1) or sum_summaries(*given))
+    (forest,) = TrainingSet.of_all(features.where("row_no < 60")).fit(BoostedTrees(held_out_share=0)).members
+    assert forest.rounds_run == 600 and len(passes) < 20 and forest.curve[-1] == pytest.approx(forest.curve[0])
+
+
 def test_storing_the_residuals_midway_changes_nothing(features, monkeypatch):
     (usual,) = TrainingSet.of_all(features).fit(TREES).members
     monkeypatch.setattr(boosting, "REWRITE_AFTER", 3)
