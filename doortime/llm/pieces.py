@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from doortime.llm import ragged
 from doortime.llm.inputs import read_tokenizer
 from doortime.llm.piece_lattice import Vocabulary
-from doortime.session import ship_library
 
-_BYTES_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**19
 
 
 def with_sampled_pieces(
@@ -57,7 +56,7 @@ def with_decoded_text(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def _shared_model(spark: SparkSession, model_file: str) -> Broadcast:
-    ship_library(spark)
+    ragged.prepare_workers(spark)
     return spark.sparkContext.broadcast(read_tokenizer(spark, model_file))
 
 

@@ -5,6 +5,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from doortime.session import ship_library
+
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts reach Python in small batches unless the session has chosen their size.
+
+    Every batch and its result lie outside the heap, in the executor and again in the worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from doortime.llm import ragged
 from doortime.llm.components import connected_components
 from doortime.llm.expressions import hex64
 from doortime.llm.hamming_join import close_links
 from doortime.llm.rows import fetch, release, row_key
 from doortime.operators.joins import salted_join
-from doortime.session import ship_library
 from doortime.sources.scratch import stage, stage_and_measure
 
 HASH_SEED = 42
@@ -67,7 +67,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     """Each row's fingerprint; each fingerprint's rows ``n``, ``first`` row and ``root``; and the number of rows."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_library(docs.sparkSession)
+    ragged.prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,6 @@ from tokenizers import Tokenizer
 
 from doortime.llm import ragged
 from doortime.llm.inputs import read_tokenizer
-from doortime.session import ship_library
 
 _BYTES_AT_ONCE = 2**22
 _REMEMBERED_WORDS = 500_000
@@ -40,7 +39,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     spark = docs.sparkSession
     content = read_tokenizer(spark, tokenizer_file)
     _check_supported(json.loads(content))
-    ship_library(spark)
+    ragged.prepare_workers(spark)
     shared = spark.sparkContext.broadcast(content)
 
     @F.arrow_udf("bigint")

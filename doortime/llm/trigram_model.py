@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.llm import ragged
-from doortime.session import ship_library
 
 UNDETERMINED = "und"
 
@@ -35,7 +34,7 @@ class TrigramModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "TrigramModel":
         """Count all trigrams of every ``text`` that has a ``language``. The model takes 256 KiB per language."""
-        ship_library(labelled.sparkSession)
+        ragged.prepare_workers(labelled.sparkSession)
         known = labelled.where(f"language != '{UNDETERMINED}'").select("language", "text")
         per_task = known.mapInArrow(_count_trigrams, "language string, bucket bigint, n bigint")
         table = per_task.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -49,7 +48,7 @@ class TrigramModel:
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``: log-likelihoods of ``text`` as random text and in each language; null if it has no letter."""
-        ship_library(rows.sparkSession)
+        ragged.prepare_workers(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self.log_ratios)
 
         @F.arrow_udf("array<double>")
