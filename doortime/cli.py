@@ -12,6 +12,7 @@ from doortime.models.experiments import EXPERIMENTS, THOROUGH, load_experiment
 from doortime.models.storage import TrainedModel
 from doortime.operators.cleaning import labelled
 from doortime.operators.correlation import METHODS
+from doortime.operators.evaluation import of_model
 from doortime.operators.features import featurize
 from doortime.operators.slices import MAIN_SLICES, slice_labels
 from doortime.plans.analysis import PREANALYSIS_SECTIONS, ReportOptions, write_preanalysis
@@ -52,9 +53,10 @@ def train(data: DataFolder, options: argparse.Namespace) -> None:
     inputs = RunInputs.of(data, phases.predict)
     result = run_training(inputs, options.output, _settings(options), phases, options.prediction_file)
     print(markdown_table(result.report["leaderboard"]))
-    for model in (model for model in result.report["models"] if model["model_name"] == result.best):
-        for name in MAIN_SLICES:
-            print(f"\nThe winner, {result.best}, by {name}:\n\n{markdown_table(model['slices'][name])}")
+    for name in MAIN_SLICES if result.best else ():
+        labels = of_model(result.slices, result.best).where(f"slice = '{name}'").drop("model_name", "slice")
+        print(f"\nThe winner, {result.best}, by {name}:\n")
+        labels.orderBy("position").show(truncate=False)
     print("", *(f"{name}: {path}" for name, path in sorted(result.paths.items())), sep="\n")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from doortime.functions import metrics, numbers, text
 from doortime.functions.windows import over
 from doortime.operators.joins import join_back, stage_with_size
+from doortime.operators.ranking import running_totals, with_place
 from doortime.schema import TRAFFIC, TRAFFIC_LEVELS, UNKNOWN
-from doortime.sources.scratch import stage
+from doortime.sources.scratch import stage, stage_and_measure
 
 # Bands of trip distance in km and of the hour of ordering: each label with its lower bound.
 DISTANCE_BANDS = {"0-2 km": 0, "2-5 km": 2, "5-10 km": 5, "10-15 km": 10, "15+ km": 15}
@@ -96,31 +97,36 @@ def slice_sums(errors: DataFrame, slices: Sequence[str]) -> DataFrame:
 def slice_errors(errors: DataFrame, slices: Sequence[str] = DEFAULT_SLICES) -> DataFrame:
     """The error table of every model and slice, with ``overall_mae`` and each label's display ``position``.
 
-    Ordered slices list their known labels, then 'unknown', then the others by first appearance.
+    Ordered slices list their known labels, then 'unknown', then the others by first appearance. A slice may have
+    any number of labels.
     """
     orders = " ".join(
         f"WHEN '{name}' THEN array({text.literals((*known, UNKNOWN))})" for name, known in NATURAL_ORDER.items()
     )
     sums = slice_sums(errors, slices).selectExpr("*", f"array_position(CASE slice {orders} END, label) AS natural")
-    table = ["model_name", "slice"]
-    display = ["nullif(natural, 0) NULLS LAST", "IF(natural IS NULL, -n, first_row_no)", "label"]
-    return sums.selectExpr(
-        *table,
-        "label",
-        "n",
-        f"n / sum(n) {over(table)} AS share",
+    display = {"known_at": f"coalesce(nullif(natural, 0), {2**31})", "tie": "IF(natural IS NULL, -n, first_row_no)"}
+    sums = sums.selectExpr("*", *(f"{sql} AS {name}" for name, sql in display.items()))
+    sums, measured = stage_and_measure(sums, "slice-sums", n_labels="count(*)")
+    totals = sums.groupBy("model_name").agg(
+        F.expr(f"sum(n) DIV {len(slices)} AS n_model"), F.expr("sum(sum_absolute) / sum(n) AS overall_mae")
+    )
+    placed = with_place(sums, [*display, "label"], ["model_name", "slice"], measured["n_labels"])
+    return placed.join(totals, "model_name").selectExpr(
+        *("model_name", "slice", "label", "n", "n / n_model AS share"),
         *metrics.from_sums(SLICE_METRICS),
-        f"row_number() {over(table, display)} AS position",
-        f"sum(sum_absolute) {over(['model_name'])} / sum(n) {over(['model_name'])} AS overall_mae",
+        *("CAST(place AS INT) AS position", "overall_mae"),
     )
 
 
 def worst_slices(errors: DataFrame, slices: Sequence[str] = ERROR_ANALYSIS_SLICES) -> DataFrame:
     """Each label's error against the model's overall error, ranked worst first across all ``slices``."""
-    return slice_errors(errors, slices).selectExpr(
+    table = slice_errors(errors, slices).selectExpr("*", "-round(mae, 6) AS value")
+    table, measured = stage_and_measure(table, "slice-errors", n_labels="count(*)")
+    worse = running_totals(table, ["model_name"], {"labels": "1"}, measured["n_labels"])
+    return table.join(worse, ["model_name", "value"]).selectExpr(
         *("slice", "label", "model_name", "n", "mae", "bias", "within_5min", "overall_mae"),
         "mae - overall_mae AS mae_gap",
-        "rank() OVER (PARTITION BY model_name ORDER BY round(mae, 6) DESC) AS worst_rank",
+        "CAST(labels_before + 1 AS INT) AS worst_rank",
     )
 
 

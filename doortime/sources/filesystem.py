@@ -2,8 +2,9 @@
 
 import json
 import math
-from collections.abc import Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -30,10 +31,10 @@ def file_size(spark: SparkSession, path: str) -> int | None:
 
 
 def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The paths in ``folder`` whose names begin with ``prefix``, in order."""
+    """The paths in ``folder`` whose names begin with ``prefix``; of numbered ones, in the order of the numbers."""
     file_system, location = resolve(spark, folder)
     paths = (status.getPath().toString() for status in file_system.listStatus(location))
-    return sorted(path for path in paths if path.rpartition("/")[2].startswith(prefix))
+    return sorted((p for p in paths if p.rpartition("/")[2].startswith(prefix)), key=lambda path: (len(path), path))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -76,15 +77,29 @@ def concatenate(spark: SparkSession, own_files: Sequence[str], path: str) -> Non
     _move_over(spark, joined.toString(), path)
 
 
+@contextmanager
+def parts_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused folder beside ``path`` for the parts of that file; it is removed on leaving."""
+    folder = f"{path}.parts-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this run made itself."""
     file_system, location = resolve(spark, folder)
     file_system.delete(location, True)
 
 
+def json_text(document: Any, indent: int | None = 2) -> str:
+    """Strictly valid JSON. NaN and the infinities become the strings that Spark reads back as doubles."""
+    return json.dumps(_spelled_out(document), indent=indent, allow_nan=False)
+
+
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
-    """Write strictly valid JSON. NaN and the infinities become the strings that Spark reads back as doubles."""
-    write_bytes(spark, path, json.dumps(_spelled_out(document), indent=indent, allow_nan=False).encode())
+    write_bytes(spark, path, json_text(document, indent).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -81,11 +81,3 @@ def records_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], sch
     """Like ``small_table`` for rows given by column name; entries that ``schema`` does not name are left out."""
     struct = StructType.fromDDL(schema)
     return small_table(spark, ([record[name] for name in struct.names] for record in records), struct)
-
-
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    """Collect a table that has to be small; more than ``limit`` rows raise an error rather than get cut off."""
-    collected = rows.limit(limit + 1).toArrow()
-    if collected.num_rows > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return collected

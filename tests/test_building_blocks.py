@@ -9,9 +9,9 @@ from doortime.operators import joins, quantiles, ranking, reduction
 from doortime.operators.distributions import sketched_summary
 from doortime.operators.evaluation import error_metrics, sketched_fold_errors
 from doortime.operators.profile import Profile
-from doortime.queries import encoding, encoding_sql, files, files_sql
+from doortime.queries import encoding, encoding_sql, files, files_sql, profiling, profiling_sql, scoring, scoring_sql
 from doortime.session import concurrently
-from doortime.sources.tables import collect_bounded, small_table
+from doortime.sources.tables import small_table
 from tests.support import assert_same_rows, column, run_sql
 
 
@@ -99,10 +99,16 @@ def test_salted_join_spreads_a_hot_key(spark):
 @pytest.mark.parametrize("thresholds", ["large"], indirect=True)
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(encoding.encode_one_hot, encoding_sql.ENCODE_ONE_HOT), (files.read_order_files, files_sql.READ_ORDER_FILES)],
-    ids=["levels", "files"],
+    [
+        (encoding.encode_one_hot, encoding_sql.ENCODE_ONE_HOT),
+        (files.read_order_files, files_sql.READ_ORDER_FILES),
+        (scoring.slice_errors, scoring_sql.SLICE_ERRORS),
+        (scoring.winner_error_analysis, scoring_sql.WINNER_ERROR_ANALYSIS),
+        (profiling.target_box_by_traffic, profiling_sql.TARGET_BOX_BY_TRAFFIC),
+    ],
+    ids=["levels", "files", "slices", "worst slices", "boxes"],
 )
-def test_queries_need_no_broadcast(spark, odd_dir, thresholds, query, sql):
+def test_queries_need_no_broadcast_and_no_whole_window(spark, odd_dir, thresholds, query, sql):
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
 
 
@@ -128,12 +134,6 @@ def test_metrics_by_hand_with_one_of_the_callers(spark):
         error_metrics(rows, names=["msle"])
 
 
-def test_a_table_that_should_be_small_is_never_cut_off(spark):
-    assert collect_bounded(spark.range(5), 5, "rows").num_rows == 5
-    with pytest.raises(ValueError, match="more than 4 rows"):
-        collect_bounded(spark.range(5), 4, "rows")
-
-
 def test_an_error_in_a_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])

@@ -7,12 +7,20 @@ import pytest
 from doortime.plans.ingestion import judged_lines
 from doortime.queries import baselines, encoding, preparation, profiling, scoring, splitting
 from doortime.sources.order_files import OrderFiles
+from doortime.sources.scratch import StagedTable
 from doortime.sources.tables import read_table
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
-    def explained(query) -> str:
+def plan_of(spark, odd_dir, capsys, monkeypatch):
+    store = StagedTable.__init__
+
+    def explained_and_stored(table: StagedTable, rows, label: str) -> None:
+        rows.explain("formatted")
+        store(table, rows, label)
+
+    def explained(query, with_stored_steps: bool = False) -> str:
+        monkeypatch.setattr(StagedTable, "__init__", explained_and_stored if with_stored_steps else store)
         query(spark, odd_dir).explain("formatted")
         return capsys.readouterr().out
 
@@ -30,7 +38,7 @@ def test_a_scan_reads_only_the_fields_that_are_needed(plan_of):
 
 
 def test_the_choice_of_the_winner_reaches_the_scan(plan_of):
-    assert "EqualTo(model_name,tree_v1)" in plan_of(scoring.winner_error_analysis)
+    assert "EqualTo(model_name,tree_v1)" in plan_of(scoring.winner_error_analysis, with_stored_steps=True)
 
 
 @pytest.mark.parametrize("query", [splitting.assign_folds, splitting.assign_courier_folds, baselines.ridge_out_of_fold])
@@ -40,7 +48,7 @@ def test_folds_and_linear_predictions_need_neither_a_shuffle_nor_python(plan_of,
 
 @pytest.mark.parametrize("query", [preparation.ablate_features, profiling.co_missing, scoring.slice_errors])
 def test_variants_pairs_and_slices_share_one_scan_of_the_orders(plan_of, query):
-    plan = plan_of(query)
+    plan = plan_of(query, with_stored_steps=True)
     assert sum("road_traffic_density" in columns for columns in columns_read(plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 

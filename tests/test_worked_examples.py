@@ -5,7 +5,7 @@ from math import inf, nan, sqrt
 
 import pytest
 
-from doortime.operators import slices
+from doortime.operators import ranking, slices
 from doortime.queries import encoding, files, preparation, profiling, scoring, streams
 from doortime.schema import RAW_TARGET, SOURCE_NAMES, TRAFFIC
 from doortime.sources.tables import small_table
@@ -201,6 +201,15 @@ def test_the_result_worked_out_by_hand(spark, data_dir, query):
     assert list(map(tuple, found.collect())) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
+def test_history_features_when_the_time_lines_are_cut_into_ranges(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_the_result_worked_out_by_hand(spark, data_dir, preparation.order_history_features)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize(
     ("minutes", "spread"),
     [([30, 30.000001, 30.000002], 1e-6), ([1e8 + 0.1, 1e8 + 0.2, 1e8 + 0.3], 0.1), ([0.1] * 3, 0)],
