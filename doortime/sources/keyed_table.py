@@ -13,6 +13,7 @@ from doortime.sources import filesystem
 from doortime.sources.tables import small_table
 
 INDEX_FILE = "_index.json"
+ONE_RANGE = "0"
 
 
 def number_range(column: str, width: int = 2**20) -> str:
@@ -35,7 +36,7 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
-    key_range: str = "0"
+    key_range: str = ONE_RANGE
     merge_after: int = 8
 
     def read(self, ranges: Iterable[str] | None = None) -> DataFrame:
@@ -79,7 +80,8 @@ class KeyedTable:
         """Write ``rows`` by range, over whatever a crashed attempt left, and enter the subfolders in ``live``."""
         folder = f"version={version}/tier={tier}"
         ranged = rows.withColumn("key_range", F.expr(self.key_range))
-        writer = ranged.hint("rebalance", "key_range").write.partitionBy("key_range")
+        gathered = ranged if self.key_range == ONE_RANGE else ranged.hint("rebalance", "key_range")
+        writer = gathered.write.partitionBy("key_range")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{folder}")
         written = filesystem.children(self.spark, f"{self.path}/{folder}", "key_range=")
         names = [path.rpartition("=")[2] for path in written]
