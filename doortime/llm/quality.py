@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions.text import literals
-from doortime.llm.expressions import indices, let, shingle_hashes, total, words
+from doortime.llm.expressions import let, shingle_hashes, total, words
 from doortime.llm.rows import carry, release, row_key
 from doortime.operators.joins import join_back, stage_with_size
 from doortime.sources.scratch import stage
