@@ -18,9 +18,10 @@ from doortime.llm import ragged
 from doortime.session import ship_library
 from doortime.sources.scratch import stage_and_measure
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_BLOCK_BYTES = 2**24
-_CELLS_AT_ONCE = 2**20
+# Each side of a tile is sent once for every block of the other, so blocks are as large as a task can well hold.
+_BLOCK_BYTES = 2**26
+_CODES_AT_ONCE = 2**12
+_CELLS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,21 @@ class OneBitIndex:
 
         ``queries`` are read like the indexed vectors, and none finds its own id. Ties go to the smaller id, and with
         fewer than ``k`` candidates all are returned. The error bound is ``confidence`` standard deviations wide.
-        Every block of queries meets every block of the index; a task holds about ``block_rows`` of each.
+        Every block of queries meets every block of the index; a task holds up to ``block_rows`` of each.
         """
         quantiser, n_dimensions = self.quantiser, len(self.quantiser.centre)
         asked, measured = stage_and_measure(_one_per_id(_usable(queries), n_dimensions), "queries", n="count(*)")
-        block_rows = block_rows or _BLOCK_BYTES // (4 * quantiser.rotation.shape[1])
+        block_rows = block_rows or _BLOCK_BYTES // (4 * n_dimensions + 64)
         n_blocks, n_query_blocks = (max(1, math.ceil(n / block_rows)) for n in (self.n_rows, measured["n"]))
+        cores = asked.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(n_blocks, min(cores // n_query_blocks, self.n_rows // _CODES_AT_ONCE))
 
         def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
             dealt = rows.withColumn(own, F.expr(f"CAST(pmod(xxhash64(vec_id), {n_own}) AS INT)"))
             return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
         def nearest_in_tile(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_nearest(quantiser, some_queries, block, k, confidence), _FOUND)
+            return _nearest(quantiser, some_queries, block, k, confidence)
 
         # Tiles are small for the work that they hold, so Spark must not merge them into fewer tasks.
         tile, n_tiles = ("block", "query_block"), min(n_blocks * n_query_blocks, 2**20)
@@ -127,38 +130,48 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
-def _nearest(
-    quantiser: Quantiser, queries: pa.Table, block: pa.Table, k: int, confidence: float
-) -> Iterator[pa.RecordBatch]:
-    """The ``k`` nearest of one block for each query."""
-    if not queries.num_rows or not block.num_rows:
-        return
-    ids, radii, alignments = (block[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
-    vectors, n_bits = _matrix(block["embedding"].combine_chunks()), quantiser.rotation.shape[1]
-    bits = np.unpackbits(ragged.flat_bytes(block["code"].combine_chunks())[0]).reshape(-1, n_bits)
-    signs = np.where(bits, np.float32(1), np.float32(-1))
-    cosine_error = confidence * np.sqrt(np.maximum(1 / alignments**2 - 1, 0) / (n_bits - 1))
-
-    for some in queries.combine_chunks().to_batches(max(1, _CELLS_AT_ONCE // len(ids))):
-        query_ids, points = some["vec_id"].to_numpy(), _matrix(some["embedding"])
-        directions, query_radii = quantiser.directions(points)
-        cosines = directions @ signs.T / (math.sqrt(n_bits) * alignments)
-        products = 2 * np.outer(query_radii, radii)
-        estimates = query_radii[:, None] ** 2 + radii**2 - products * cosines
-        is_other = query_ids[:, None] != ids
-
-        # The exact distances of the best estimates show how far the k-th nearest can be at most.
-        reach = np.full(len(some), np.inf)
-        if len(ids) > 2 * k:
-            best = np.argpartition(np.where(is_other, estimates, np.inf), 2 * k, axis=1)[:, : 2 * k]
-            measured = _distances(points, vectors, np.repeat(np.arange(len(some)), 2 * k), best.ravel())
-            reach = np.sort(measured.reshape(best.shape), axis=1)[:, k - 1]
-            np.put_along_axis(estimates, best, -np.inf, axis=1)
-        query, row = np.nonzero(is_other & (estimates - products * cosine_error <= reach[:, None] ** 2))
-        scores = _distances(points, vectors, query, row)
-        order = np.lexsort((ids[row], scores, query))
-        top = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        yield pa.record_batch([query_ids[query[top]], ids[row[top]], scores[top]], _FOUND)
+class _Codes:
+    """Some rows of the index, unpacked for estimating."""
+
+    def __init__(self, rows: pa.RecordBatch, quantiser: Quantiser, confidence: float):
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        self._quantiser, self._radii, alignments = quantiser, rows["radius"].to_numpy(), rows["alignment"].to_numpy()
+        bits = np.unpackbits(ragged.flat_bytes(rows["code"])[0]).reshape(len(rows), -1)
+        per_bit = (1 / (math.sqrt(bits.shape[1]) * alignments)).astype(np.float32)[:, None]
+        self._scaled_signs = np.where(bits, per_bit, -per_bit)
+        self._cosine_error = confidence * np.sqrt(np.maximum(1 / alignments**2 - 1, 0) / (bits.shape[1] - 1))
+
+    def least_squared_distances(self, points: np.ndarray) -> np.ndarray:
+        """For each point and row, the estimate less its error bound."""
+        directions, radii = self._quantiser.directions(points)
+        greatest_cosines = directions @ self._scaled_signs.T + self._cosine_error
+        return radii[:, None] * (radii[:, None] - 2 * self._radii * greatest_cosines) + self._radii**2
+
+
+def _nearest(quantiser: Quantiser, queries: pa.Table, block: pa.Table, k: int, confidence: float) -> pa.Table:
+    """The ``k`` nearest of one block for each query. A row is measured if it may be nearer than the k-th so far."""
+    query_ids, embeddings = queries["vec_id"].to_numpy(), queries["embedding"].combine_chunks()
+    best_scores, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+    step = _CELLS_AT_ONCE // _CODES_AT_ONCE
+    for rows in filter(len, block.to_batches(_CODES_AT_ONCE)):
+        codes = _Codes(rows, quantiser, confidence)
+        for some in (slice(start, start + step) for start in range(0, len(queries), step)):
+            points, is_other = _matrix(embeddings[some]), query_ids[some, None] != codes.ids
+            least, reach = codes.least_squared_distances(points), best_scores[some, -1]
+            if len(rows) > 3 * k and np.isinf(reach).any():
+                # At first, a few promising rows show how far the k-th nearest can be at most.
+                promising = np.argpartition(np.where(is_other, least, np.inf), 3 * k, axis=1)[:, : 3 * k]
+                measured = _distances(points, codes.vectors, np.arange(len(points)).repeat(3 * k), promising.ravel())
+                reach = np.sort(measured.reshape(promising.shape))[:, k - 1]
+                np.put_along_axis(least, promising, 0, axis=1)
+            query, row = np.nonzero(is_other & (least <= reach[:, None] ** 2))
+            scores = np.append(best_scores[some], _distances(points, codes.vectors, query, row))
+            query, ids = np.append(np.arange(len(points)).repeat(k), query), np.append(best_ids[some], codes.ids[row])
+            order = np.lexsort((ids, scores, query))
+            top = order[np.searchsorted(query[order], np.arange(len(points)))[:, None] + np.arange(k)]
+            best_scores[some], best_ids[some] = scores[top], ids[top]
+    found = np.nonzero(np.isfinite(best_scores))
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": best_ids[found], "score": best_scores[found]})
 
 
 def _distances(points: np.ndarray, vectors: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:

@@ -40,8 +40,9 @@ def test_the_bounds_spare_most_exact_distances_and_blocks_change_nothing(spark,
 
     measured, distances = [], neighbours._distances
     monkeypatch.setattr(neighbours, "_distances", lambda *given: measured.append(len(given[-1])) or distances(*given))
-    batches = list(neighbours._nearest(index.quantiser, asked.toArrow(), index.rows.toArrow(), 5, confidence=3))
-    found = [(row["query_id"], 0, row["vec_id"]) for batch in batches for row in batch.to_pylist()]
+    monkeypatch.setattr(neighbours, "_CODES_AT_ONCE", 999)
+    nearest = neighbours._nearest(index.quantiser, asked.toArrow(), index.rows.toArrow(), 5, confidence=3)
+    found = [(row["query_id"], 0, row["vec_id"]) for row in nearest.to_pylist()]
     assert recall(found, expected) >= 0.99 and sum(measured) < 0.05 * 700 * 4000
 
 
