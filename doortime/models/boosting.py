@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -23,7 +23,7 @@ from doortime.models.encoders import Binner, input_columns
 from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_share, training_rows
 from doortime.models.leaf_medians import Brackets, coarse_counts
 from doortime.models.trees import Tree
-from doortime.operators.reduction import sum_summaries
+from doortime.operators.reduction import add, sum_summaries
 from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.schema import FEATURES, ORDERED_FEATURES
 from doortime.session import concurrently, ship_library, shuffle_partitions
@@ -94,7 +94,7 @@ class BoostedTrees:
         profile, levels, bases = concurrently(data.spark, [data.profile, data.level_counts, lambda: self._bases(data)])
         binners = [Binner.learn(*learned, self.max_bins) for learned in zip(profile.distributions, levels)]
         targets = [target for (target,) in data.fitted_target(share).distributions]
-        runs = [_Run(self, binner.widths, target.mean_and_std()[1]) for binner, target in zip(binners, targets)]
+        runs = [_Run(self, binner.widths, y.n, y.mean_and_std()[1]) for binner, y in zip(binners, targets)]
         n_rows = max(target.n for target in targets)
         blocks = partial(_blocks, data.with_held_out(share), data.splits, binners, bases, n_rows)
         _boost(data.cached(f"blocks for {self.max_bins, self.loss, share}", blocks), runs)
@@ -128,6 +128,7 @@ class _Request:
 
     settings: BoostedTrees
     widths: np.ndarray
+    n_fitted: int
     reach: float
     unstored: Sequence[Tree]
     ripe: Tree | None
@@ -160,6 +161,12 @@ class _Request:
             tally["histograms"] = trees.gradient_histograms(self.growing, block.bins, self.widths, gradient)
         return tally
 
+    def deepened(self, histograms: np.ndarray) -> list[Tree]:
+        """The ``growing`` trees with one more level, given the ``histograms`` of all fitted rows."""
+        limits = len(ORDERED_FEATURES), self.settings.max_leaves, self.settings.min_leaf_rows
+        per_tree = np.split(histograms, np.cumsum([tree.n_leaves for tree in self.growing]), axis=1)
+        return [trees.deepen(tree, own, self.widths, *limits) for tree, own in zip(self.growing, per_tree)]
+
 
 @dataclass
 class _Run:
@@ -167,6 +174,7 @@ class _Run:
 
     settings: BoostedTrees
     widths: np.ndarray
+    n_fitted: int
     typical_residual: float
     finished: list[Tree] = field(default_factory=list)
     ripe: list[tuple[Tree, Brackets | None]] = field(default_factory=list)
@@ -178,10 +186,8 @@ class _Run:
 
     def next_request(self) -> _Request:
         ripe, brackets = self.ripe[0] if self.ripe else (None, None)
-        request = _Request(
-            *(self.settings, self.widths, 4 * (self.typical_residual or 1), self.finished[self.n_stored :]),
-            *(ripe, brackets, None, []),
-        )
+        reach, unstored = 4 * (self.typical_residual or 1), self.finished[self.n_stored :]
+        request = _Request(self.settings, self.widths, self.n_fitted, reach, unstored, ripe, brackets, None, [])
         # While a median takes a further pass, the younger trees wait.
         if len(self.ripe) > 1:
             return request
@@ -200,11 +206,9 @@ class _Run:
             return
         if request.ripe:
             self._give_values(request, tally)
-        limits, start = (len(ORDERED_FEATURES), self.settings.max_leaves, self.settings.min_leaf_rows), 0
-        for tree in request.growing:
-            histogram = tally["histograms"][:, start : start + tree.n_leaves]
-            self.growing[self.growing.index(tree)] = trees.deepen(tree, histogram, self.widths, *limits)
-            start += tree.n_leaves
+        if request.growing:
+            deeper = dict(zip(request.growing, tally.get("deepened") or request.deepened(tally["histograms"])))
+            self.growing = [deeper.get(tree, tree) for tree in self.growing]
         if request.ripening:
             self.ripe.append((self.growing.pop(0), Brackets.from_coarse_counts(tally["coarse"], request.reach)))
         elif self.settings.loss == "squared" and self.growing and self._is_full_grown(self.growing[0]):
@@ -305,7 +309,13 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _tally_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return ({b.split: requests[b.split].tally(b)} for b in _read_blocks(batches) if b.split in requests)
+    """A task whose histograms are already complete picks the cuts itself, and ships only those."""
+    blocks = (block for block in _read_blocks(batches) if block.split in requests)
+    for split, of_split in groupby(blocks, lambda block: block.split):
+        tally = reduce(add, map(requests[split].tally, of_split))
+        if "histograms" in tally and tally["training"][1] == requests[split].n_fitted:
+            tally["deepened"] = requests[split].deepened(tally.pop("histograms"))
+        yield {split: tally}
 
 
 def _update_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,7 @@ def sum_summaries(
     ship_library(rows.sparkSession)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_loaded_objects()
+        _settle_worker()
         summary = pickle.dumps(_narrowed(reduce(add, summarise(batches), {})))
         yield pa.record_batch({"task": [TaskContext.get().partitionId()], "summary": [summary]})
 
@@ -97,9 +97,14 @@ def number_matrix(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
 
 
 @cache
-def _freeze_loaded_objects() -> None:
-    """Spare a Python worker from searching its modules for garbage after each task, which takes longer than most."""
+def _settle_worker() -> None:
+    """Spare a Python worker two costs that outweigh a short task.
+
+    It need not search its modules for garbage after each task. And once it has freed one large array, the C library
+    keeps the memory of smaller ones for reuse, rather than fetch fresh pages for every intermediate result.
+    """
     gc.freeze()
+    np.empty(2**24, np.uint8)
 
 
 def _narrowed(summary: Any) -> Any:
