@@ -20,7 +20,7 @@ from doortime.functions.text import literals
 from doortime.llm.expressions import hex64
 from doortime.llm.rows import carry, release
 from doortime.session import shuffle_partitions
-from doortime.sources.scratch import stage_and_measure
+from doortime.sources.scratch import stage, stage_and_measure
 
 _TEXT_DIGITS = 16
 _KEY = f"concat({hex64('xxhash64(text)')}, {hex64('xxhash64(doc_id)')})"
@@ -47,6 +47,14 @@ class _Range:
     end: _Splitter
     prefix: str
 
+    @property
+    def has_one_key(self) -> bool:
+        return self.prefix == self.start.key
+
+    @property
+    def n_rows(self) -> int:
+        return self.end.rows_below - self.start.rows_below
+
 
 @dataclass(frozen=True)
 class _Goal:
@@ -56,10 +64,12 @@ class _Goal:
     tolerance: float
     group_tolerance: float
 
-    def splitter_in(self, keys: _Range) -> _Splitter | None:
-        nearer = min(keys.start, keys.end, key=lambda splitter: abs(splitter.bytes_below - self.bytes_below))
-        allowed = (self.tolerance, self.group_tolerance, math.inf)[len(keys.prefix) // _TEXT_DIGITS]
-        return nearer if abs(nearer.bytes_below - self.bytes_below) <= allowed else None
+    def nearer_end(self, keys: _Range) -> _Splitter:
+        return min(keys.start, keys.end, key=lambda splitter: abs(splitter.bytes_below - self.bytes_below))
+
+    def is_met_beside(self, keys: _Range) -> bool:
+        allowed = self.tolerance if len(keys.prefix) < _TEXT_DIGITS else self.group_tolerance
+        return abs(self.nearer_end(keys).bytes_below - self.bytes_below) <= allowed
 
 
 def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, group_tolerance: float = 0.02) -> DataFrame:
@@ -69,8 +79,9 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, grou
     it. Equal texts share a shard unless that would miss by more than both ``group_tolerance`` and the largest row.
 
     A null text has size 1, like an empty one, and a long one is never cut. Null ids are ordered like any other. Rows
-    equal in id and text share a shard and take adjacent slots. With few rows some shards stay empty, and an empty
-    table gives an empty result. Other columns are kept; those named like a result are replaced.
+    equal in id and text follow one another, and a flood of them is split like any other group, at a place that may
+    depend on how they are stored. With few rows some shards stay empty, and an empty table gives an empty result.
+    Other columns are kept; those named like a result are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -85,7 +96,11 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, grou
         _Goal(part * part_bytes, *(within_shard if part % parts_per_shard else between_shards))
         for part in range(1, n_parts if shard_bytes else 1)
     ]
-    starts = [_Splitter(0, 0, ""), *_find_splitters(sizes, goals)]
+    splitters, floods = _find_splitters(sizes, goals)
+    if floods:
+        keyed, sizes = _tell_copies_apart(keyed, sizes, floods)
+        splitters, _ = _find_splitters(sizes, goals)
+    starts = [_Splitter(0, 0, ""), *splitters]
     first_slots = [
         start.rows_below - starts[part - part % parts_per_shard].rows_below for part, start in enumerate(starts)
     ]
@@ -105,21 +120,37 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_splitters(sizes: DataFrame, goals: Sequence[_Goal]) -> list[_Splitter]:
-    found, open_starts = [], {"": _Splitter(0, 0, "")}
+def _find_splitters(sizes: DataFrame, goals: Sequence[_Goal]) -> tuple[list[_Splitter], list[str]]:
+    """A splitter for each goal, and the keys that so many rows share that a goal among them could not be met."""
+    found, floods, open_starts = [], set(), {"": _Splitter(0, 0, "")}
     while goals:
         ranges = _probe(sizes, open_starts)
         lower_ends = [keys.start.bytes_below for keys in ranges]
         unmet = {}
         for goal in goals:
             keys = ranges[bisect_right(lower_ends, goal.bytes_below) - 1]
-            if splitter := goal.splitter_in(keys):
-                found.append(splitter)
+            if goal.is_met_beside(keys) or keys.n_rows == 1:
+                found.append(goal.nearer_end(keys))
+            elif keys.has_one_key:
+                found.append(goal.nearer_end(keys))
+                floods.add(keys.prefix)
             else:
                 unmet[goal] = keys
         depth = min((len(keys.prefix) for keys in unmet.values()), default=0)
         goals, open_starts = list(unmet), {keys.prefix[:depth]: keys.start for keys in unmet.values()}
-    return sorted(found)
+    return sorted(found), sorted(floods)
+
+
+def _tell_copies_apart(keyed: DataFrame, sizes: DataFrame, floods: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a longer key, its own, for each row that has one of the keys ``floods``.
+
+    Only its place in the input tells such a row from its copies. The rows are therefore stored with their new keys,
+    so that the counts and the exchange agree whichever tasks are run again.
+    """
+    is_copy = F.col("key").isin(floods)
+    longer = F.expr(f"concat(key, {hex64('xxhash64(monotonically_increasing_id())')})")
+    copies = stage(keyed.where(is_copy).withColumn("key", longer), "copies")
+    return keyed.where(~is_copy).unionByName(copies), sizes.where(~is_copy).unionByName(copies.drop("carried"))
 
 
 def _probe(sizes: DataFrame, open_starts: dict[str, _Splitter]) -> list[_Range]:

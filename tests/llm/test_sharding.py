@@ -34,6 +34,19 @@ def test_a_text_that_fills_a_third_of_the_rows_is_split(spark):
     assert_gapless(rows)
 
 
+@pytest.mark.parametrize(("doc_id", "every"), [("7", 3), ("NULL", 3), ("7", 1)])
+def test_a_flood_of_one_repeated_row_is_split(spark, doc_id, every):
+    is_copy = f"id % {every} = 0"
+    docs = spark.range(9000).selectExpr(
+        f"IF({is_copy}, {doc_id}, id) AS doc_id", f"IF({is_copy}, 'same', lpad(id, 4, '0')) AS text", "id"
+    )
+    rows = assign_shards(docs, 8).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(rows.id) == list(range(9000))
+    assert list(rows.shard.value_counts()) == pytest.approx([1125] * 8, rel=0.04)
+    assert rows.task.value_counts().max() < 1200
+    assert_gapless(rows)
+
+
 def test_odd_rows_arrive_unchanged_wherever_they_were_stored(spark):
     given = [*enumerate(ODD_TEXTS), (20, prose(0, 30_000)), (3, "one"), (3, "one"), (None, "one"), (None, None)]
     docs = with_clashes(documents(spark, given))
