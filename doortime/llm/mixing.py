@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doortime.functions.text import literal
 from doortime.functions.windows import over
 from doortime.llm.expressions import hash_range, indices, let, words
-from doortime.llm.rows import fetch, release, row_key
+from doortime.llm.rows import fetch, fetch_salted, release, row_key
 from doortime.operators.joins import join_back, stage_with_size
 from doortime.operators.ranking import with_place
 from doortime.session import shuffle_partitions
@@ -35,12 +35,14 @@ class Mix:
 
     ``rows`` has one row per document with its ``size``, and the ``source_size`` and ``target`` of its source. ``spans``
     says that the block in ``slot`` holds, from word ``position`` on, ``n_words`` of a document from its ``first_word``.
+    ``has_copies`` says whether any rows are equal in id, source and text.
     """
 
     docs: DataFrame
     rows: DataFrame
     spans: DataFrame
     n_slots: int
+    has_copies: bool
 
     def usage(self) -> DataFrame:
         """Each document with ``taken``: how many of its words the blocks hold, repeats counted."""
@@ -52,20 +54,23 @@ class Mix:
     def documents(self) -> DataFrame:
         """Whole rows of ``docs`` in the order of the mix, once for each epoch in which a block begins them."""
         tasks = shuffle_partitions(self.docs.sparkSession)
-        picked = fetch(self.docs, self.spans.where("first_word = 0").select("row_key", "slot", "position"))
+        picked = self._fetch(self.spans.where("first_word = 0").select("row_key", "slot", "position"))
         stretch = F.expr(f"CAST(slot * {tasks} DIV {max(self.n_slots, 1)} AS INT)")
         return release(picked.repartitionById(tasks, stretch).sortWithinPartitions("slot", "position"))
 
     def blocks(self) -> DataFrame:
         """``slot``, ``source``, ``n_words`` and ``text`` of each block: a line per document, a space between words."""
         span = F.struct("slot", "position", "first_word", "n_words")
-        per_document = fetch(self.docs, self.spans.groupBy("row_key").agg(F.collect_list(span).alias("spans")))
+        per_document = self._fetch(self.spans.groupBy("row_key", "serial").agg(F.collect_list(span).alias("spans")))
         line = "concat_ws(' ', slice(_words, CAST(_span.first_word + 1 AS INT), CAST(_span.n_words AS INT))) AS line"
         cut = f"transform(spans, _span -> struct(_span.slot, _span.position, _span.n_words, {line}))"
         lines = per_document.selectExpr("carried.source", f"inline({let('_words', words('carried.text'), cut)})")
         text = r"concat_ws('\n', sort_array(collect_list(struct(position, line))).line) AS text"
         return lines.groupBy("slot", "source").agg(F.sum("n_words").alias("n_words"), F.expr(text))
 
+    def _fetch(self, picks: DataFrame) -> DataFrame:
+        return fetch_salted(self.docs, picks) if self.has_copies else fetch(self.docs, picks)
+
 
 def mix_sources(
     docs: DataFrame, weights: Weights, volume: float = 1, max_epochs: float = 2, block_words: int = 2048, seed: int = 0
@@ -77,8 +82,9 @@ def mix_sources(
     among the others by weight. Each source gives its target to the nearest word; only its last block may be short.
 
     A null source is a source, the last in order. A null or empty text has no words and is never taken; a long one
-    runs over several blocks. Repeated rows and rows with a null or shared id each count as a document. An empty
-    table gives an empty mix. Further columns, of any name, only pass through ``Mix.documents``.
+    runs over several blocks. Repeated rows and rows with a null or shared id each count as a document and are
+    shuffled apart; rows equal in id, source and text may stand in for one another. An empty table gives an empty mix.
+    Further columns, of any name, only pass through ``Mix.documents``.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, volume, max_epochs) < 0 or block_words < 1:
@@ -88,10 +94,13 @@ def mix_sources(
         "source",
         f"{_SOURCE_KEY} AS source_key",
         f"CAST(size({words('text')}) AS BIGINT) AS size",
+        f"xxhash64(doc_id, {_SOURCE_KEY}, text) AS content",
         "monotonically_increasing_id() AS serial",
     )
     sized = stage(sized, "sizes")
     n_ranges = 4 * shuffle_partitions(docs.sparkSession)
+    has_copies = not sized.groupBy("content").count().where("count > 1").isEmpty()
+    sized = _number_copies(sized, n_ranges) if has_copies else sized.selectExpr("*", "0L AS copy")
 
     sources = _with_targets(_weighted_sources(sized, weights), volume, max_epochs).selectExpr(
         "source_key", "n", "source_size", "target", "CAST(round(target) AS BIGINT) AS quota"
@@ -103,7 +112,13 @@ def mix_sources(
 
     rows = join_back(sized, sources, "source_key", size_bytes)
     spans = _cut_into_blocks(rows, block_words, seed, n_ranges).join(_schedule(sources, n_slots, n_ranges), "block")
-    return Mix(docs, rows, spans.drop("block"), n_slots)
+    return Mix(docs, rows, spans.drop("block"), n_slots, has_copies)
+
+
+def _number_copies(sized: DataFrame, n_ranges: int) -> DataFrame:
+    """Add ``copy``, which counts the rows of each ``content`` from 0, so that every row can draw a lot of its own."""
+    numbered = _with_sum_before(sized, "1", ["content"], hash_range("xxhash64(serial)", n_ranges), ["serial"])
+    return stage(numbered.withColumnRenamed("before", "copy"), "numbered-copies")
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
@@ -132,8 +147,8 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
 def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, n_ranges: int) -> DataFrame:
     """The spans of the documents in the blocks of their source, each epoch shuffled anew."""
     epochs = rows.where("size > 0").withColumn("epoch", F.expr(f"explode({indices('ceil(quota / source_size)')})"))
-    shuffled = epochs.withColumn("lot", F.expr(f"xxhash64({seed}, epoch, coalesce(row_key.doc_id, row_key.digest))"))
-    order = ["lot", "row_key", "serial"]
+    shuffled = epochs.withColumn("lot", F.expr(f"xxhash64({seed}, epoch, content, copy)"))
+    order = ["lot", "content", "copy"]
     laid_out = _with_sum_before(shuffled, "size", ["first_block", "epoch"], hash_range("lot", n_ranges), order)
     taken = laid_out.withColumn("start", F.expr("epoch * source_size + before")).where("start < quota")
     taken = taken.withColumn("stop", F.expr("least(start + size, quota)"))

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions.text import identifier
-from doortime.operators.joins import hashable_columns
+from doortime.operators.joins import hashable_columns, salted_join
+from doortime.session import shuffle_partitions
+from doortime.sources.scratch import stage, stage_and_measure
+
+# One task copes with this many picks of a row, whatever their share of all picks.
+_FEW_PICKS = 256
 
 
 def carry(rows: DataFrame, keep: Sequence[str] | None, **inputs: str) -> DataFrame:
@@ -42,3 +47,18 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     keys = {"_id": F.expr("coalesce(row_key.doc_id, 0)"), "_digest": F.col("row_key.digest")}
     once = carry(docs, None, row_key=row_key(docs)).withColumns(keys).drop("row_key").dropDuplicates(list(keys))
     return once.join(picks.withColumns(keys), list(keys)).drop(*keys)
+
+
+def fetch_salted(docs: DataFrame, picks: DataFrame) -> DataFrame:
+    """``fetch`` where a large share of the ``picks`` may name one row. Such a row is dealt out to many tasks."""
+    picks, measured = stage_and_measure(picks, "picks", n="count(*)")
+    fair_share = max(measured["n"] // (4 * shuffle_partitions(docs.sparkSession)), _FEW_PICKS)
+    frequent = stage(picks.groupBy("row_key").agg(F.count("*").alias("n")).where(f"n > {fair_share}"), "frequent-picks")
+    # Fewer than four rows per task can exceed the fair share.
+    digests = [digest for (digest,) in frequent.select("row_key.digest").collect()]
+    if not digests:
+        return fetch(docs, picks)
+    is_frequent = F.col("row_key.digest").isin(digests)
+    stored = stage(fetch(docs.where(F.expr(row_key(docs))["digest"].isin(digests)), frequent), "frequent-rows")
+    dealt = salted_join(picks.where(is_frequent), stored, "row_key", measured["n"])
+    return fetch(docs, picks.where(~is_frequent)).unionByName(dealt)

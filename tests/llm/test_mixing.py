@@ -1,12 +1,14 @@
 """Mixing: the targets, what is taken, and how evenly the schedule spreads the sources."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from doortime.llm.mixing import Mix, mix_sources
 from doortime.llm.queries import standard_mix
+from doortime.llm.rows import fetch_salted, row_key
 from doortime.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -34,7 +36,7 @@ def rows() -> list[tuple]:
 @pytest.fixture(scope="module")
 def mix(spark, rows) -> Mix:
     planned = mix_sources(documents(spark, rows), (5, 2, 1), volume=1.5, block_words=32)
-    return Mix(planned.docs, planned.rows, stage(planned.spans, "spans"), planned.n_slots)
+    return replace(planned, spans=stage(planned.spans, "spans"))
 
 
 def test_each_source_gives_its_capped_target_to_the_word(mix, rows):
@@ -85,6 +87,32 @@ def test_named_weights_with_repeated_rows_null_ids_and_clashing_columns(spark):
     assert Counter(row.text for row in mixed.collect()) == {"a b": 4, "c d": 2, "e f g": 1}
 
 
+def flooded(spark, partitions: int = 3):
+    """3,000 one-word documents, every third of them the same row."""
+    return spark.range(3000, numPartitions=partitions).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "IF(id % 3 = 0, 'same', string(id)) AS text", "'x' AS source"
+    )
+
+
+def test_a_flood_of_one_row_is_shuffled_apart_alike_on_any_partitioning(spark, native_only):
+    mixes = [mix_sources(flooded(spark, partitions), [1], volume=0.5, block_words=100) for partitions in (3, 5)]
+    texts = [row.text for row in mixes[0].documents().collect()]
+    assert len(texts) == 1500 and all(70 < texts[start : start + 300].count("same") < 130 for start in (0, 600, 1200))
+    assert texts == [word for row in mixes[1].blocks().orderBy("slot").collect() for word in row.text.split()]
+
+
+def test_the_picks_of_a_flooded_row_are_joined_in_several_tasks(spark):
+    docs = flooded(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        picks = docs.selectExpr(f"{row_key(docs)} AS row_key", "monotonically_increasing_id() AS pick")
+        rows = fetch_salted(docs, picks).selectExpr("carried.text", "pick", "spark_partition_id() AS task").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == rows.pick.nunique() == 3000 and rows.text.nunique() == 2001
+    assert rows[rows.text == "same"].task.value_counts().max() < 700
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ", None, "x")]])
 def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
     usage = standard_mix(documents(spark, rows)).usage()
