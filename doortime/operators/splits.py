@@ -132,25 +132,33 @@ def draw_lots(rows: DataFrame, draw: str, sizes: Callable[[int], Sequence[int]])
     """Cut the rows, in the order of the 64-bit hash ``draw``, into lots of exact sizes.
 
     ``sizes`` gives for a number of rows the size of every lot but the last. Returns the lot's number as SQL, and
-    the number of rows. Hashes are uniform, so counting them by their leading bits locates each cut in a small
-    bucket, and only those buckets are sorted to find the hash at the cut.
+    the number of rows. Counting the hashes by their leading bits locates each cut in a bucket. Those buckets are
+    counted again by more bits until the hash at the cut is known, so nothing is sorted: five folds take two passes
+    up to 60 million rows, and four for a trillion.
     """
-    draws = rows.selectExpr(f"{draw} AS draw", f"shiftright({draw}, {64 - _BUCKET_BITS}) AS bucket")
-    buckets = draws.groupBy("bucket").count().toArrow().sort_by("bucket")
-    starts = np.cumsum([0, *buckets["count"].to_pylist()])
-    n_rows = int(starts[-1])
-    cuts = []
-    for position in (position for position in np.cumsum(sizes(n_rows)) if position < n_rows):
-        index = int(np.searchsorted(starts, position, side="right")) - 1
-        cuts.append((buckets["bucket"][index].as_py(), int(position - starts[index]) + 1))
-    if not cuts:
+    draws, shift = rows.selectExpr(f"{draw} AS draw"), 64 - _BUCKET_BITS
+    buckets, counts = _count_buckets(draws, shift)
+    n_rows = int(counts.sum())
+    cuts = np.array([position for position in np.cumsum(sizes(n_rows)) if position < n_rows], np.int64)
+    if not len(cuts):
         return "0", n_rows
-    ranked = draws.where(F.col("bucket").isin([bucket for bucket, _ in cuts])).selectExpr(
-        "*", "row_number() OVER (PARTITION BY bucket ORDER BY draw) AS rank"
-    )
-    found = ranked.where(f"(bucket, rank) IN ({', '.join(f'({bucket}L, {rank})' for bucket, rank in cuts)})")
-    draw_at = {(row.bucket, row.rank): row.draw for row in found.collect()}
-    return f"({' + '.join(f'CAST({draw} >= {draw_at[cut]}L AS INT)' for cut in cuts)})", n_rows
+    while True:
+        ends = np.cumsum(counts)
+        holding = np.searchsorted(ends, cuts, side="right")
+        if shift == 0:
+            return f"({' + '.join(f'CAST({draw} >= {first}L AS INT)' for first in buckets[holding])})", n_rows
+        kept, among_kept = np.unique(holding, return_inverse=True)
+        draws = draws.where(F.shiftright("draw", shift).isin(buckets[kept].tolist()))
+        cuts += np.cumsum(counts[kept])[among_kept] - ends[holding]
+        more_bits = shift if counts[kept].sum() <= 2**_BUCKET_BITS else max(_BUCKET_BITS - len(kept).bit_length(), 1)
+        shift = max(shift - more_bits, 0)
+        buckets, counts = _count_buckets(draws, shift)
+
+
+def _count_buckets(draws: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that the draws have without their last ``shift`` bits, in ascending order, and how often."""
+    counted = draws.groupBy(F.shiftright("draw", shift).alias("bucket")).count().toArrow().sort_by("bucket")
+    return counted["bucket"].to_numpy(), counted["count"].to_numpy()
 
 
 def _folds(rows: DataFrame, units: DataFrame, key: str, n_folds: int, seed: int) -> Division:

@@ -23,6 +23,14 @@ def test_fold_sizes_differ_by_at_most_one_larger_first(spark, n):
     assert len(division.splits) == (5 if n >= 5 else 0)
 
 
+def test_narrowing_over_many_passes_finds_the_cuts_of_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(splits, "_BUCKET_BITS", 5)
+    rows, sizes = numbered(spark, 5000), [0, 1, 1700, 0, 3]
+    lot, n_rows = splits.draw_lots(rows, "xxhash64(row_no)", lambda n: sizes)
+    lots = column(rows.selectExpr("xxhash64(row_no) AS draw", f"{lot} AS lot"), "lot", "draw")
+    assert n_rows == 5000 and lots == list(np.repeat(range(6), [*sizes, 5000 - sum(sizes)]))
+
+
 def test_folds_follow_the_seed_and_not_the_storage(spark):
     folds = np.array(column(splits.shuffled_folds(numbered(spark, 3000)).rows, "fold"))
     assert 0.16 < np.mean(folds[1:] == folds[:-1]) < 0.24
