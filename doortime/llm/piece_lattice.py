@@ -3,10 +3,13 @@
 Forward filtering sums the weight of all paths to each byte position; backward sampling then walks from the end and
 picks each piece with the share of that weight which runs through it (Kudo, 2018). A text falls into independent
 stretches wherever no piece can span two bytes, so the forward pass runs once per distinct stretch of a batch, while
-every occurrence draws its own path.
+every occurrence draws its own path. A very long stretch gains nothing from arrays, and is walked without storing edges.
 """
 
+import math
+from array import array
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ SPACE_MARK = "▁"
 _GAMMA, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 # Probabilities are drawn against whole numbers of this many bits, whose sums do not depend on the batch.
 _DRAW_BITS = 32
+_LATTICE_BYTES = 2**20
+_LONG_STRETCH = 2**13
 
 
 class Vocabulary:
@@ -48,6 +53,8 @@ class Vocabulary:
         self.log_probabilities = np.full(len(ids), scores.min())
         self.log_probabilities[ordinary] = scores
 
+        self._ids = {spelling: piece for piece, spelling in pieces.items()}
+        self._longest_piece = max(map(len, self._ids))
         # State 0 of the trie is dead and state 1 is its root.
         prefixes = sorted({piece[:length] for piece in pieces.values() for length in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes, 1)}
@@ -70,13 +77,21 @@ class Vocabulary:
         is_cut[1:-1] = ~self.spans_pair.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = ragged.binary_array(data, cuts).dictionary_encode()
-        lattice = _Lattice.filtered(self, stretches.dictionary, alpha)
+        stretches, stops = ragged.binary_array(data, cuts), cuts[1:]
 
         # A draw depends only on the row's seed and on the position in the row's own text.
         row_streams = seeds.view(np.uint64) - offsets[:-1].view(np.uint64) * _GAMMA
-        streams = np.repeat(row_streams, np.diff(np.searchsorted(cuts, offsets)))
-        ending_at = lattice.walk_back(lattice.last_nodes[stretches.indices.to_numpy()], cuts[1:], streams, len(data))
+        counters = np.repeat(row_streams, np.diff(np.searchsorted(cuts, offsets))) + stops.view(np.uint64) * _GAMMA
+        ending_at = np.full(len(data) + 1, -1, np.int32)
+        if (is_long := np.diff(cuts) > _LONG_STRETCH).any():
+            for index in np.flatnonzero(is_long):
+                backwards = self._sample_backwards(stretches[index].as_py(), counters[index], alpha)
+                ending_at[stops[index] : stops[index] - len(backwards) : -1] = backwards
+            stretches, stops, counters = stretches.filter(~is_long), stops[~is_long], counters[~is_long]
+        for some in ragged.portions(stretches, _LATTICE_BYTES):
+            distinct = stretches[some].dictionary_encode()
+            lattice = _Lattice.filtered(self, distinct.dictionary, alpha)
+            lattice.walk_back(lattice.last_nodes[distinct.indices.to_numpy()], stops[some], counters[some], ending_at)
         ends = np.flatnonzero(ending_at >= 0)
         row_ends = np.searchsorted(ends, offsets, "right").astype(np.int32)
         return pa.ListArray.from_arrays(row_ends, ending_at[ends], mask=texts.is_null())
@@ -88,6 +103,33 @@ class Vocabulary:
         texts = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
         return pc.if_else(piece_ids.is_valid(), texts.cast(pa.binary()), None)
 
+    def _sample_backwards(self, stretch: bytes, counter: np.uint64, alpha: float) -> array:
+        """The pieces that a ``_Lattice`` would draw for one stretch, last first. Only the forward sums are stored."""
+
+        @lru_cache(maxsize=2**12)
+        def edges_into(tail: bytes) -> list[tuple[int, int, float]]:
+            found = [(n, self._ids[tail[-n:]]) for n in range(len(tail), 0, -1) if tail[-n:] in self._ids]
+            edges = found or [(1, self.byte_ids[tail[-1]])]
+            return [(length, piece, alpha * float(self.log_probabilities[piece])) for length, piece in edges]
+
+        forward, reach = array("d", [0]), self._longest_piece
+        for end in range(1, len(stretch) + 1):
+            paths = [forward[end - n] + weight for n, _, weight in edges_into(stretch[max(end - reach, 0) : end])]
+            top = max(paths)
+            forward.append(top + math.log(sum([math.exp(path - top) for path in paths])))
+
+        pieces, end = array("i"), len(stretch)
+        draws = _draw(counter - np.arange(len(stretch), dtype=np.uint64) * _GAMMA)
+        while end:
+            left = int(draws[len(pieces)])
+            for length, piece, weight in edges_into(stretch[max(end - reach, 0) : end]):
+                left -= int(math.exp(forward[end - length] + weight - forward[end]) * 2**_DRAW_BITS)
+                if left < 0:
+                    break
+            pieces.append(piece)
+            end -= length
+        return pieces
+
 
 @dataclass(frozen=True)
 class _Lattice:
@@ -136,10 +178,8 @@ class _Lattice:
         threshold[first_edge[2:] - 1] = 2**_DRAW_BITS
         return cls(node_after[offsets[1:] - 1], first_edge, source, piece, threshold)
 
-    def walk_back(self, nodes: np.ndarray, positions: np.ndarray, streams: np.ndarray, n_bytes: int) -> np.ndarray:
-        """Walk from ``nodes``, which lie at ``positions``, to the start. Gives the piece that ends at each position."""
-        ending_at = np.full(n_bytes + 1, -1, np.int32)
-        counters = streams + positions.view(np.uint64) * _GAMMA
+    def walk_back(self, nodes: np.ndarray, positions: np.ndarray, counters: np.ndarray, ending_at: np.ndarray) -> None:
+        """Walk from ``nodes``, which lie at ``positions``, to the start, and enter the pieces in ``ending_at``."""
         while len(nodes):
             draws, edges = _draw(counters), self.first_edge[nodes]
             passed = np.flatnonzero(draws >= self.threshold[edges])
@@ -150,7 +190,6 @@ class _Lattice:
             ending_at[positions], nodes = self.piece[edges], self.source[edges]
             going = np.flatnonzero(nodes > 0)
             nodes, positions, counters = nodes[going], positions[going] - 1, counters[going] - _GAMMA
-        return ending_at
 
 
 def _matches(vocabulary: Vocabulary, data: np.ndarray, bytes_left: np.ndarray) -> list[tuple[np.ndarray, ...]]:

@@ -1,5 +1,6 @@
 """Sampled segmentations: their distribution, their repeatability and the round trip."""
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from doortime.llm import queries
+from doortime.llm import piece_lattice, queries
 from doortime.llm.inputs import tokenizer_path
 from doortime.llm.piece_lattice import SPACE_MARK, Vocabulary
 from doortime.llm.pieces import with_decoded_text, with_sampled_pieces
@@ -59,6 +60,29 @@ def test_a_great_alpha_gives_the_likeliest_segmentation(vocabulary, library):
     assert vocabulary.sample(pa.array(["thatndou"] * 20), np.arange(20), 500.0).to_pylist() == [list(best)] * 20
 
 
+def test_a_unigram_model_is_sampled_by_its_own_scores():
+    def entry(spelling: str, score: float, kind: int) -> bytes:
+        fields = bytes([10, len(spelling.encode())]) + spelling.encode() + struct.pack("<BfBB", 21, score, 24, kind)
+        return bytes([10, len(fields)]) + fields
+
+    # A model file made up for the test: unknown, byte and ordinary pieces, then the settings unigram and byte fallback.
+    scores = {SPACE_MARK: -1.5, "a": -1.25, "b": -0.75, "ab": -2.5}
+    entries = [entry("<unk>", 0, 2), *(entry(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    entries += [entry(spelling, score, 1) for spelling, score in scores.items()]
+    unigram = Vocabulary(b"".join(entries) + bytes([18, 5, 24, 1, 152, 2, 1]))
+    seeds = np.random.default_rng(0).integers(-(2**63), 2**63, 40_000)
+    drawn = Counter(map(len, unigram.sample(pa.array(["ab"] * len(seeds)), seeds, 1.0).to_pylist()))
+    assert set(drawn) == {2, 3} and drawn[2] / drawn[3] == pytest.approx(np.exp(-2.5 + 1.25 + 0.75), rel=0.04)
+
+
+@pytest.mark.parametrize(("setting", "value"), [("_LONG_STRETCH", 0), ("_LONG_STRETCH", 6), ("_LATTICE_BYTES", 50)])
+def test_the_draw_is_the_same_however_the_stretches_are_walked(vocabulary, monkeypatch, setting, value):
+    texts = pa.array([" " * 500, *ODD_TEXTS, prose(0, 300, "fr")])
+    expected = vocabulary.sample(texts, np.arange(len(texts)), 0.2)
+    monkeypatch.setattr(piece_lattice, setting, value)
+    assert vocabulary.sample(texts, np.arange(len(texts)), 0.2) == expected
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text() | st.text(f" ae\n{SPACE_MARK}é"), min_size=1, max_size=4))
 def test_any_text_comes_back_and_does_not_depend_on_its_batch(vocabulary, texts):
