@@ -24,6 +24,11 @@ from doortime.llm.inputs import read_tokenizer
 _BYTES_AT_ONCE = 2**22
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 40
+# A pre-token of more symbols would need thousands of rounds if it merged only one rank in each.
+_LONG_PRE_TOKEN = 512
+# The pre-tokeniser needs hundreds of bytes per pre-token, so it gets a blob in parts that end where a pre-token does.
+_PART_LENGTH = 2**16
+_PARTS = re.compile(rf"(?s).{{{_PART_LENGTH},}}?[0-9](?=[A-Za-z])|.+")
 # Settings of a tokenizer file under which counts would not follow from the merges alone.
 _UNSUPPORTED_OF_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_OF_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
@@ -62,6 +67,11 @@ class MergeTable:
         self._ranks = np.argsort(keys, kind="stable")
         self._keys = keys[self._ranks]
 
+        self._longest_token = max(map(len, ids))
+        made_at = np.full(self._n_ids, -1)
+        np.maximum.at(made_at, self._merged, np.arange(len(merges)))
+        self._ranks_only_rise = bool((made_at[np.stack(divmod(keys[:-1], self._n_ids))] < np.arange(len(merges))).all())
+
         alphabet, word_end = [token for token in ids if len(token) == 1], model.get("end_of_word_suffix") or ""
         self._inner, self._final = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
         for letter in alphabet:
@@ -83,7 +93,10 @@ class MergeTable:
             lowest = np.minimum.reduceat(ranks, starts)
             goes_on = lowest < self._no_merge
             stays = np.repeat(goes_on, sizes)
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, sizes))))
+            is_due = stays & (ranks == np.repeat(lowest, sizes))
+            if self._ranks_only_rise and sizes.max() > _LONG_PRE_TOKEN:
+                is_due |= self._is_lowest_nearby(ranks)
+            merging = _without_overlaps(np.flatnonzero(is_due))
             symbols[merging], is_last[merging] = self._merged[ranks[merging]], is_last[merging + 1]
             stays[merging + 1] = False
             is_new = np.zeros(len(symbols), bool)
@@ -97,6 +110,16 @@ class MergeTable:
             ranks[changed] = self._pair_ranks(symbols, is_last, changed)
         return counts
 
+    def _is_lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """Pairs that come before all others within a token's length of them.
+
+        No earlier merge can reach such a pair. If no merge makes a pair of a lower rank, it need not wait its turn.
+        """
+        lowest = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._longest_token))
+        beside = np.pad(lowest, 1, constant_values=self._no_merge)
+        leads = (lowest < beside[:-2]) & (lowest <= beside[2:])
+        return ranks == np.repeat(np.where(leads, lowest, -1), self._longest_token)[: len(ranks)]
+
     def _pair_ranks(self, symbols: np.ndarray, is_last: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the merge of the symbol at each of ``places`` with the next of its pre-token."""
         keys = symbols[places] * self._n_ids + symbols.take(places + 1, mode="clip")
@@ -116,6 +139,8 @@ class TokenCounter:
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         drops_space = self._pre_tokens(" a\tb\n\v\f\rc ") == ["a", "b", "c"]
         self._by_words = drops_space and all(token.split() == [token] for token in special)
+        ends_at_digits = self._pre_tokens("a7b7C") in (list("a7b7C"), list("a7b7c"))
+        self._by_parts = ends_at_digits and not re.search("[0-9][A-Za-z]", " ".join(special))
         self._known: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -140,12 +165,16 @@ class TokenCounter:
 
     def _count_each(self, texts: Sequence[str]) -> np.ndarray:
         pre_tokens: list[str] = []
-        n_special, ends = np.zeros((2, len(texts)), np.int64)
+        counted, ends = np.zeros((2, len(texts)), np.int64)
         for row, text in enumerate(texts):
-            stretches = self._special.split(text)
-            pre_tokens += chain.from_iterable(map(self._pre_tokens, stretches))
-            n_special[row], ends[row] = len(stretches) - 1, len(pre_tokens)
-        return n_special + ragged.sums(self._merges.surviving_symbols(pre_tokens), np.diff(ends, prepend=0))
+            if self._by_parts and len(text) > _PART_LENGTH and len(parts := _PARTS.findall(text)) > 1:
+                counted[row] = sum(self._count_each([part])[0] for part in parts)
+            else:
+                between_specials = self._special.split(text)
+                pre_tokens += chain.from_iterable(map(self._pre_tokens, between_specials))
+                counted[row] = len(between_specials) - 1
+            ends[row] = len(pre_tokens)
+        return counted + ragged.sums(self._merges.surviving_symbols(pre_tokens), np.diff(ends, prepend=0))
 
     def _pre_tokens(self, text: str) -> list[str]:
         return [pre_token for pre_token, _ in self._pre_tokenise(self._normalise(text))]

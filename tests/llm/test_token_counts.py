@@ -1,6 +1,9 @@
 """Token counts against the tokenizers library."""
 
+import base64
 import json
+import random
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 
 from doortime.llm import queries, token_counts
 from doortime.llm.inputs import tokenizer_path
-from doortime.llm.token_counts import TokenCounter, with_token_counts
+from doortime.llm.token_counts import MergeTable, TokenCounter, with_token_counts
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
 FRAGMENTS = ["a", "aa", "ab", "The", "'s", "'LL", " ", "\n", " ", "́", "̸", "7", "!", "<|endoftext|>", "<|"]
@@ -35,6 +38,21 @@ def test_odd_and_long_texts_in_small_portions(counters, monkeypatch):
     assert counters[0].count(pa.array(texts)).tolist() == library_counts(counters[1], texts)
 
 
+def test_very_long_words_and_blobs(counters):
+    # Noise made up for the test: words of many letters, of few and of runs, and base64 around a special token.
+    chance = random.Random(0)
+    runs = [letter * length for letter in "aeho" for length in (1, 2, 3, 7, 40, 131)]
+    texts = ["".join(chance.choices(parts, k=3000)) for parts in (string.ascii_letters, "acgt", "=-*_.!", runs)]
+    texts.append("<|endoftext|>".join(base64.b64encode(chance.randbytes(60_000)).decode() for _ in range(2)))
+    assert counters[0].count(pa.array(texts)).tolist() == library_counts(counters[1], texts)
+
+
+def test_merges_that_make_pairs_of_lower_rank_wait_their_turn():
+    vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "ab", "abc"])}
+    assert MergeTable({"vocab": vocabulary, "merges": ["a b", "ab c"]})._ranks_only_rise
+    assert not MergeTable({"vocab": vocabulary, "merges": ["ab c", "a b"]})._ranks_only_rise
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join), max_size=4))
 def test_any_text(counters, texts):
