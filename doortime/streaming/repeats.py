@@ -2,8 +2,8 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -11,10 +11,10 @@ def once_each(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``, however late a repeat comes. The state holds every key and nothing else.
 
     Unlike in a batch job, Spark drops no repeats before the shuffle, so a flood of one message would all go to one
-    task. Each Arrow batch is therefore thinned where it is read.
+    task. Each Arrow batch is therefore thinned where it is read. Keys may be numbers or text; null is one key.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])

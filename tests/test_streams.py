@@ -4,10 +4,13 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from doortime.queries import streams
+from doortime.streaming.repeats import once_each
+from doortime.streaming.sinks import Destination
 from tests import plain_ridge
 from tests.support import assert_same_rows, column
 
@@ -56,3 +59,14 @@ def test_streamed_predictions_equal_a_plain_fit(spark, odd_dir):
     found = streams.stream_latest_predictions(spark, odd_dir).toPandas().sort_values("message_no")
     assert list(found.message_no) == list(latest.message_no)
     np.testing.assert_allclose(found.residual, latest.prediction - latest.y)
+
+
+@pytest.mark.parametrize("flooding, other", [(7, 3), ("b", "a")])
+def test_a_flood_of_one_message_is_thinned_before_it_reaches_the_state(spark, tmp_path, flooding, other):
+    keys, arrivals = [flooding] * 1000 + [None, other, None, flooding, other], tmp_path / "arrivals"
+    arrivals.mkdir()
+    pq.write_table(pa.table({"key": keys, "place": range(len(keys))}), arrivals / "0.parquet")
+    stream = spark.readStream.schema(spark.read.parquet(str(arrivals)).schema).parquet(str(arrivals))
+    job = Destination(str(tmp_path / "output")).append(once_each(stream, "key"))
+    assert job.result().orderBy("place").collect() == [(flooding, 0), (None, 1000), (other, 1001)]
+    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
