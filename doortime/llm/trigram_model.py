@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from doortime.llm import ragged
 
@@ -47,16 +48,23 @@ class TrigramModel:
         return cls(tuple(languages), log_ratios.astype(np.float32))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``: log-likelihoods of ``text`` as random text and in each language; null if it has no letter."""
+        """Replace ``text`` by ``scores``: its log-likelihoods as random text and in each language.
+
+        They are null for a text without letters.
+        """
         ragged.prepare_workers(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self.log_ratios)
 
-        @F.arrow_udf("array<double>")
-        def score_languages(texts: pa.Array) -> pa.Array:
-            portions = ragged.portions(texts, _BYTES_AT_ONCE)
-            return pa.concat_arrays([_scores(shared.value, texts[some]) for some in portions])
+        def score_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                portions = ragged.portions(batch["text"], _BYTES_AT_ONCE)
+                scores = pa.concat_arrays([_scores(shared.value, batch["text"][some]) for some in portions])
+                yield batch.drop_columns(["text"]).append_column("scores", scores)
 
-        return rows.withColumn("scores", score_languages("text"))
+        # For a column function Spark keeps every input row until it reads the result, and it reads none while Python
+        # keeps up with the input. Texts that are slow to make, as from markup, would fill the heap by whole partitions.
+        schema = StructType([*rows.drop("text").schema, StructField("scores", ArrayType(DoubleType()))])
+        return rows.mapInArrow(score_languages, schema)
 
 
 def _scores(log_ratios: np.ndarray, texts: pa.Array) -> pa.Array:

@@ -91,3 +91,21 @@ def test_without_labels_or_rows_nothing_is_identified(spark, model):
     (row,) = identify_languages(small_table(spark, [("a", prose(0), "en", None)], EVIDENCE), untrained).collect()
     assert (row.language, row.accepted) == ("und", False)
     assert identify_languages(small_table(spark, [], EVIDENCE), model).collect() == []
+
+
+def test_texts_are_not_queued_in_the_executor_while_they_are_scored(spark, model, capsys):
+    rows = small_table(spark, [("a", prose(0, 40, "fr"), None, None)], EVIDENCE)
+    own = "map(1, array(1.5)) AS prices", "TIMESTAMP '2024-03-01 10:00' AS seen", "NULL AS nothing"
+    found = identify_languages(rows.selectExpr("*", *own, "parse_json('[1]') AS extra"), model)
+    found.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    kept = found.selectExpr("prices", "seen", "nothing", "to_json(extra)", "language")
+    assert kept.collect() == rows.selectExpr(*own, "'[1]'", "'fr'").collect()
+
+
+def test_texts_without_letters_are_undetermined_beside_chosen_columns(spark, model):
+    texts = {"a": prose(0, 40, "de"), "b": None, "c": "", "d": " 12 ! ", "e": prose(1, 40, "fr")}
+    rows = small_table(spark, [(name, text, "en", "made-up.test") for name, text in texts.items()], EVIDENCE)
+    found = sorted(identify_languages(rows.coalesce(1), model, keep=["name"]).collect())
+    assert [row.text_language for row in found] == [row.language for row in found] == ["de", "und", "und", "und", "fr"]
+    assert [(row.confidence, row.accepted) for row in found[1:4]] == [(0, False)] * 3
