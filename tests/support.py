@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -137,3 +138,16 @@ def _close(found: Any, wanted: Any, tolerance: float) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted
+
+
+@contextmanager
+def session_settings(spark, settings: dict):
+    """``settings`` hold inside, and the earlier ones afterwards."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

@@ -21,7 +21,7 @@ from doortime.operators.reduction import sum_summaries
 from doortime.operators.splits import Division, shuffled_folds
 from doortime.sources.scratch import stage
 from doortime.sources.tables import read_table
-from tests.support import column
+from tests.support import column, session_settings
 
 TREES = BoostedTrees(step=0.5, max_trees=8, max_leaves=7, min_leaf_rows=20)
 NETWORK = Network(hidden=(32, 16), epochs=4, batch_size=32, rate=0.01)
@@ -179,3 +179,25 @@ def test_every_kind_of_model_survives_saving_and_odd_orders(spark, features, odd
 def test_bad_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def spread_passes(features, monkeypatch) -> tuple[list[int], list[dict]]:
+    """The tasks and the result of each pass when the splits lie in several tasks, which must not change the fit."""
+    folds, n_tasks, results = shuffled_folds(features, n_folds=3), [], []
+
+    def recorded(blocks, *arguments):
+        n_tasks.append(blocks.rdd.getNumPartitions())
+        results.append(sum_summaries(blocks, *arguments))
+        return results[-1]
+
+    usual = TrainingSet(folds).fit(replace(TREES, max_trees=4)).members
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(boosting, "sum_summaries", recorded)
+    with session_settings(features.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        spread = TrainingSet(folds).fit(replace(TREES, max_trees=4)).members
+    np.testing.assert_allclose([forest.curve for forest in spread], [forest.curve for forest in usual], rtol=1e-12)
+    return n_tasks, results
+
+
+def test_a_pass_of_boosting_has_one_task_per_core(spark, features, monkeypatch):
+    assert set(spread_passes(features, monkeypatch)[0]) == {spark.sparkContext.defaultParallelism}
