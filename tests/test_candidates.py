@@ -201,3 +201,11 @@ def spread_passes(features, monkeypatch) -> tuple[list[int], list[dict]]:
 
 def test_a_pass_of_boosting_has_one_task_per_core(spark, features, monkeypatch):
     assert set(spread_passes(features, monkeypatch)[0]) == {spark.sparkContext.defaultParallelism}
+
+
+def test_one_pass_settles_the_medians_of_large_leaves():
+    random = np.random.default_rng(0)
+    leaf, residual = random.integers(8, size=4_000_000), random.normal(scale=4, size=4_000_000)
+    brackets = leaf_medians.Brackets.from_coarse_counts(leaf_medians.coarse_counts(leaf, 8, residual, 12), 12)
+    brackets = brackets.narrowed(brackets.count(leaf, residual))
+    assert brackets.is_settled and list(brackets.low) == [np.median(residual[leaf == number]) for number in range(8)]
