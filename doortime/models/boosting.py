@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortime.models import trees
+from doortime.models import leaf_medians, trees
 from doortime.models.encoders import Binner, input_columns
 from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_share, training_rows
 from doortime.models.leaf_medians import Brackets, Cells, coarse_counts
 from doortime.models.routing import Router
 from doortime.models.trees import Histograms, Tree
-from doortime.operators.reduction import add, sum_summaries
+from doortime.operators.reduction import SUMMARY_BYTES, add, sum_summaries
 from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.schema import FEATURES, ORDERED_FEATURES
 from doortime.session import concurrently, ship_library
@@ -175,7 +175,18 @@ class _Request:
             tally["coarse"] = coarse_counts(leaves[self.ripening], self.ripening.n_leaves, residuals, self.reach)
         return tally, residuals
 
-    def deepened(self, histograms: np.ndarray) -> list[Tree]:
+    def concluded(self, tally: Mapping[str, Any]) -> dict:
+        """The ``tally`` of all fitted rows, with its bulky counts replaced by what they decide."""
+        decided = dict(tally)
+        if "histograms" in decided:
+            decided["deepened"] = self._deepened(decided.pop("histograms"))
+        if "cells" in decided:
+            decided["narrowed"] = self.brackets.narrowed(decided.pop("cells"))
+        if "coarse" in decided:
+            decided["located"] = Brackets.from_coarse_counts(decided.pop("coarse"), self.reach)
+        return decided
+
+    def _deepened(self, histograms: np.ndarray) -> list[Tree]:
         """The ``growing`` trees with one more level, given the ``histograms`` of all fitted rows."""
         limits = len(ORDERED_FEATURES), self.settings.max_leaves, self.settings.min_leaf_rows
         per_tree = np.split(histograms, np.cumsum([tree.n_leaves for tree in self.growing]), axis=1)
@@ -221,10 +232,10 @@ class _Run:
         if request.ripe:
             self._give_values(request, tally)
         if request.growing:
-            deeper = dict(zip(request.growing, tally.get("deepened") or request.deepened(tally["histograms"])))
+            deeper = dict(zip(request.growing, tally["deepened"]))
             self.growing = [deeper.get(tree, tree) for tree in self.growing]
         if request.ripening:
-            self.ripe.append((self.growing.pop(0), Brackets.from_coarse_counts(tally["coarse"], request.reach)))
+            self.ripe.append((self.growing.pop(0), replace(tally["located"], n_cells=leaf_medians.FINE_CELLS)))
         elif self.settings.loss == "squared" and self.growing and self._is_full_grown(self.growing[0]):
             self.ripe.append((self.growing.pop(0), None))
 
@@ -234,7 +245,7 @@ class _Run:
     def _give_values(self, request: _Request, tally: Mapping[str, Any]) -> None:
         if not request.brackets:
             centres = tally["sums"][0] / tally["sums"][1]
-        elif (brackets := request.brackets.narrowed(tally["cells"])).is_settled:
+        elif (brackets := tally["narrowed"]).is_settled:
             centres = brackets.low
         else:
             self.ripe[0] = request.ripe, brackets
@@ -265,12 +276,15 @@ def _boost(first_blocks: AbstractContextManager[DataFrame], runs: Sequence[_Run]
     """Make passes until every run is over. Cached blocks can always be rebuilt from a table in the shared folder."""
     with ExitStack() as in_use:
         blocks = in_use.enter_context(first_blocks)
+        n_tasks, is_spread = blocks.rdd.getNumPartitions(), any(run.n_fitted >= 2 * MIN_TASK_ROWS for run in runs)
         while requests := {split: run.next_request() for split, run in enumerate(runs) if not run.is_over}:
-            tallies = sum_summaries(blocks, partial(_tally_blocks, requests), blocks.rdd.getNumPartitions())
+            tally, conclude = partial(_tally_blocks, requests), partial(_conclude, requests)
+            tallies = conclude(sum_summaries(blocks, tally, n_tasks, SUMMARY_BYTES, conclude if is_spread else None))
             if any(len(request.unstored) >= REWRITE_AFTER for request in requests.values()):
                 stored = StagedTable(blocks.mapInArrow(partial(_update_blocks, requests), _BLOCKS), "residuals")
                 in_use.close()
                 blocks = stored.rows.persist()
+                n_tasks = blocks.rdd.getNumPartitions()
                 in_use.callback(stored.discard)
                 for run in runs:
                     run.n_stored = len(run.finished)
@@ -331,9 +345,12 @@ def _tally_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordB
     blocks = (block for block in _read_blocks(batches) if block.split in requests)
     for split, of_split in groupby(blocks, lambda block: block.split):
         tally = requests[split].tally(of_split)
-        if "histograms" in tally and tally["training"][1] == requests[split].n_fitted:
-            tally["deepened"] = requests[split].deepened(tally.pop("histograms"))
-        yield {split: tally}
+        is_complete = "training" in tally and tally["training"][1] == requests[split].n_fitted
+        yield {split: requests[split].concluded(tally) if is_complete else tally}
+
+
+def _conclude(requests: Mapping[int, _Request], tallies: Mapping[int, dict]) -> dict:
+    return {split: requests[split].concluded(tally) for split, tally in tallies.items()}
 
 
 def _update_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from doortime.session import ship_library, shuffle_partitions
 
 # A level of the tree adds up this many summaries at a time, and fewer if they are large.
 FAN_IN = 32
+SUMMARY_BYTES = 2**23
 _MAX_RECEIVED_BYTES = 2**28
 
 _SCHEMA = "task bigint, summary binary"
@@ -54,14 +55,37 @@ def sum_summaries(
     rows: DataFrame,
     summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
     n_partitions: int | None = None,
-    summary_bytes: int = 2**23,
+    summary_bytes: int = SUMMARY_BYTES,
+    conclude: Callable[[dict], dict] | None = None,
 ) -> dict:
     """``add`` up all the dicts that ``summarise`` yields for the Arrow batches of each partition of ``rows``.
 
     Each task ships one sum of about ``summary_bytes``, and these are added in a tree of shuffles, which is one level
     shorter if ``n_partitions`` is known. The order of addition is fixed by the partition numbers, so a
-    floating-point result does not depend on which task ends first.
+    floating-point result does not depend on which task ends first. With ``conclude``, a task adds up the last level
+    too, and the driver receives only what that function makes of the total.
     """
+    summaries = _few_summaries(rows, summarise, n_partitions, summary_bytes)
+    return _total((_concluded(summaries, conclude) if conclude else summaries).toArrow())
+
+
+def number_column(columns: Iterable[str]) -> str:
+    """The column ``numbers``: ``columns`` as one array, with NaN for null. It reaches Python faster than many."""
+    return f"""array({", ".join(f"coalesce({name}, double('NaN'))" for name in columns)}) AS numbers"""
+
+
+def number_matrix(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
+    """The ``number_column`` of a batch as a ``[row, column]`` matrix."""
+    return batch["numbers"].flatten().to_numpy().reshape(-1, n_columns)
+
+
+def _few_summaries(
+    rows: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    n_partitions: int | None,
+    summary_bytes: int,
+) -> DataFrame:
+    """The sums of the tasks, added up until one receiver can take them all."""
     ship_library(rows.sparkSession)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,17 +107,16 @@ def sum_summaries(
     while n_summaries > fan_in:
         n_summaries = math.ceil(n_summaries / fan_in)
         summaries = merged_into(n_summaries)
-    return _total(summaries.toArrow())
+    return summaries
 
 
-def number_column(columns: Iterable[str]) -> str:
-    """The column ``numbers``: ``columns`` as one array, with NaN for null. It reaches Python faster than many."""
-    return f"""array({", ".join(f"coalesce({name}, double('NaN'))" for name in columns)}) AS numbers"""
-
+def _concluded(summaries: DataFrame, conclude: Callable[[dict], dict]) -> DataFrame:
+    def last_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            conclusion = conclude(_total(pa.Table.from_batches(received)))
+            yield pa.record_batch({"task": [-1], "summary": [pickle.dumps(conclusion)]})
 
-def number_matrix(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
-    """The ``number_column`` of a batch as a ``[row, column]`` matrix."""
-    return batch["numbers"].flatten().to_numpy().reshape(-1, n_columns)
+    return summaries.repartition(1).mapInArrow(last_level, _SCHEMA)
 
 
 @cache

@@ -1,5 +1,6 @@
 """Boosted trees and the network: what they learn, when they stop, and that reruns and saved copies agree."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -209,3 +210,7 @@ def test_one_pass_settles_the_medians_of_large_leaves():
     brackets = leaf_medians.Brackets.from_coarse_counts(leaf_medians.coarse_counts(leaf, 8, residual, 12), 12)
     brackets = brackets.narrowed(brackets.count(leaf, residual))
     assert brackets.is_settled and list(brackets.low) == [np.median(residual[leaf == number]) for number in range(8)]
+
+
+def test_the_driver_receives_cuts_and_medians_but_no_histograms(features, monkeypatch):
+    assert max(len(pickle.dumps(result)) for result in spread_passes(features, monkeypatch)[1]) < 10_000
