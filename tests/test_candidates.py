@@ -214,3 +214,9 @@ def test_one_pass_settles_the_medians_of_large_leaves():
 
 def test_the_driver_receives_cuts_and_medians_but_no_histograms(features, monkeypatch):
     assert max(len(pickle.dumps(result)) for result in spread_passes(features, monkeypatch)[1]) < 10_000
+
+
+def test_stored_residuals_come_back_in_no_more_tasks(spark, features, monkeypatch):
+    monkeypatch.setattr(boosting, "REWRITE_AFTER", 2)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert set(spread_passes(features, monkeypatch)[0]) == {spark.sparkContext.defaultParallelism}
