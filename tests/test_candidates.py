@@ -220,3 +220,21 @@ def test_stored_residuals_come_back_in_no_more_tasks(spark, features, monkeypatc
     monkeypatch.setattr(boosting, "REWRITE_AFTER", 2)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         assert set(spread_passes(features, monkeypatch)[0]) == {spark.sparkContext.defaultParallelism}
+
+
+def network_turns(features, monkeypatch) -> list[tuple[int, int]]:
+    """The tasks and the cached rows of each pass, for a network with 16 shards and two turns per epoch."""
+    passes = []
+
+    def recorded(rows, *arguments):
+        passes.append((rows.rdd.getNumPartitions(), rows.count()))
+        return sum_summaries(rows, *arguments)
+
+    monkeypatch.setattr(network, "_layout", lambda n_rows: (16, 2))
+    monkeypatch.setattr(network, "sum_summaries", recorded)
+    TrainingSet.of_all(features).fit(replace(NETWORK, epochs=1))
+    return passes
+
+
+def test_a_turn_reads_one_packed_stretch_per_shard_and_tasks_share_the_shards(features, monkeypatch):
+    assert network_turns(features, monkeypatch)[:2] == [(8, 16), (8, 16)]
