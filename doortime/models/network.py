@@ -20,7 +20,7 @@ from doortime.models import layers
 from doortime.models.encoders import DenseEncoder, indicator_slots, input_columns
 from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_share, training_rows
 from doortime.operators.packing import packed, unpacked
-from doortime.operators.reduction import sum_summaries
+from doortime.operators.reduction import SUMMARY_BYTES, sum_summaries
 from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.session import concurrently
 
@@ -29,7 +29,7 @@ MIN_IMPROVEMENT = 1e-6
 # Averaging pays only if each task has taken enough steps, and loses little unless tasks go on for too long.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 5_000, 500_000
 MAX_TURN_ROWS = 25_000
-_USUAL_SHARDS = 8
+_FEW_SHARDS, _USUAL_SHARDS = 3, 8
 
 # A task ships one sum for all its shards, so beyond the usual number of tasks each takes several shards.
 _USUAL_TASKS, _MAX_TASK_SHARDS = 12, 8
@@ -154,11 +154,13 @@ class _Trainer:
     def run(self, shards: DataFrame, starts: Sequence[Perceptron]) -> list[Perceptron]:
         kept, last_turn = list(starts), self.settings.epochs * self.n_turns
         learners = {s: _Learner(start, np.zeros((2, len(start.weights)), np.float32)) for s, start in enumerate(starts)}
+        # Unless there are very few, the copies of the tasks are added up before they reach the driver.
+        n_tasks, conclude = _n_tasks(self.n_shards), dict if self.n_shards > _FEW_SHARDS else None
         for turn in range(last_turn + 1):
             epochs_done, stretch = divmod(turn, self.n_turns)
             is_judging = turn > 0 and stretch == 0
             rows = shards.where(f"held_out AND {is_judging} OR {_fitted_in(stretch)} AND {turn < last_turn}")
-            sums = sum_summaries(rows, partial(self._take_turn, turn, learners), _n_tasks(self.n_shards))
+            sums = sum_summaries(rows, partial(self._take_turn, turn, learners), n_tasks, SUMMARY_BYTES, conclude)
             if is_judging:
                 for split, learner in learners.items():
                     error, n_judged = sums.get(split, {}).get("errors", (0, 0))

@@ -18,6 +18,7 @@ from doortime.models.network import Network
 from doortime.models.ridge import Ridge
 from doortime.models.storage import TrainedModel
 from doortime.models.validation import out_of_fold
+from doortime.operators import reduction
 from doortime.operators.reduction import sum_summaries
 from doortime.operators.splits import Division, shuffled_folds
 from doortime.sources.scratch import stage
@@ -238,3 +239,18 @@ def network_turns(features, monkeypatch) -> list[tuple[int, int]]:
 
 def test_a_turn_reads_one_packed_stretch_per_shard_and_tasks_share_the_shards(features, monkeypatch):
     assert network_turns(features, monkeypatch)[:2] == [(8, 16), (8, 16)]
+
+
+def test_the_driver_receives_one_network_per_turn_however_many_shards(features, monkeypatch):
+    received, total = [], reduction._total
+    fetch = type(features).toArrow
+
+    def recorded(rows):
+        table = fetch(rows)
+        if "summary" in table.column_names and "state" in total(table)[0]:
+            received.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr(type(features), "toArrow", recorded)
+    network_turns(features, monkeypatch)
+    assert received == [1, 1]
