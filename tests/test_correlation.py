@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doortime.operators import correlation, joins, ranking, spearman
+from doortime.operators import correlation, joins, kendall, ranking, spearman, value_ranges
 from doortime.queries import profiling, profiling_sql
 from doortime.schema import NUMERIC_FEATURES
 from doortime.sources.scratch import stage
@@ -86,3 +86,26 @@ def test_approximate_matrix_of_odd_orders_is_null_where_the_exact_one_is(spark,
 def test_unknown_method_is_refused(features):
     with pytest.raises(ValueError, match="cosine"):
         correlation.correlation_matrix(features, ["y"], "cosine")
+
+
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Many ranges, placed by a sample so small that it misses values of every column."""
+    monkeypatch.setattr(value_ranges, "RANGE_ROWS", 40)
+    monkeypatch.setattr(value_ranges, "_SAMPLE_ROWS", 30)
+    monkeypatch.setattr(kendall, "MAX_TABLED_VALUES", 6)
+    monkeypatch.setattr(spearman, "MAX_LOOKUP_COUNTS", 108)
+
+
+def crowded_columns(n: int) -> pd.DataFrame:
+    """``awkward_columns`` with repeated rows, a column of many small ties and one that is half zeros of either sign."""
+    table = awkward_columns(n)
+    table = table.assign(coarse=table.bent.round(1), crowded=(table.smooth - 1e9) * (table.tied > 0))
+    return pd.concat([table, table[: n // 4]], ignore_index=True)
+
+
+def test_kendall_matrix_is_exact_wherever_the_ranges_lie(spark, small_ranges):
+    table = crowded_columns(400)
+    pairs = correlation.correlation_matrix(as_rows(spark, table), list(table), "kendall")
+    np.testing.assert_allclose(found := as_matrix(pairs), table[list(found)].corr(tau_b), atol=1e-12)
+    assert len(found) == 7 and all(p.n == len(table[[p.feature_a, p.feature_b]].dropna()) for p in pairs.collect())
