@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from doortime.operators import correlation, joins, kendall, ranking, spearman, value_ranges
+from doortime.operators.reduction import number_column
 from doortime.queries import profiling, profiling_sql
 from doortime.schema import NUMERIC_FEATURES
 from doortime.sources.scratch import stage
@@ -109,3 +111,16 @@ def test_kendall_matrix_is_exact_wherever_the_ranges_lie(spark, small_ranges):
     pairs = correlation.correlation_matrix(as_rows(spark, table), list(table), "kendall")
     np.testing.assert_allclose(found := as_matrix(pairs), table[list(found)].corr(tau_b), atol=1e-12)
     assert len(found) == 7 and all(p.n == len(table[[p.feature_a, p.feature_b]].dropna()) for p in pairs.collect())
+
+
+def test_a_task_gets_a_bounded_range_and_only_the_columns_of_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(value_ranges, "RANGE_ROWS", 1000)
+    columns = ["crowded", "other", "y"]
+    rows = spark.range(12_000).selectExpr("double(greatest(id, 5999)) crowded", "double(id) other", "double(id % 7) y")
+    ranges = value_ranges.ValueRanges.of(rows, columns, only_with="y", max_points=10)
+
+    def shape(column, own_bin, values):
+        return pa.table({"width": [values.shape[0]], "n": [values.shape[1]]})
+
+    shapes = ranges.each(rows.selectExpr(number_column(columns)), [0, 2], shape, "width bigint, n bigint").toPandas()
+    assert set(shapes.width) == {2} and shapes.n.max() <= 1000 and shapes.n.sum() == 6000 - 6
