@@ -254,3 +254,14 @@ def test_the_driver_receives_one_network_per_turn_however_many_shards(features,
     monkeypatch.setattr(type(features), "toArrow", recorded)
     network_turns(features, monkeypatch)
     assert received == [1, 1]
+
+
+def test_turns_that_bypass_the_driver_train_the_same_networks(features, monkeypatch):
+    monkeypatch.setattr(network, "MAX_TURN_ROWS", 250)
+    folds, model, passes = shuffled_folds(features, n_folds=2), replace(NETWORK, epochs=2), []
+    usual = TrainingSet(folds).fit(model).members
+    monkeypatch.setattr(network, "MAX_FOLLOWED_BYTES", 0)
+    monkeypatch.setattr(network, "sum_summaries", lambda *given: passes.append(1) or sum_summaries(*given))
+    for relayed, expected in zip(TrainingSet(folds).fit(model).members, usual, strict=True):
+        assert relayed.curve == expected.curve and np.array_equal(relayed.weights, expected.weights)
+    assert len(passes) == model.epochs + 1
