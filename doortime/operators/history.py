@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.ranking import running_totals
+from doortime.session import TASK_ROWS, tasks_for
 from doortime.sources.scratch import stage_and_measure
 
 HISTORY_FIELDS = ("delivery_person_id", "restaurant_latitude", "restaurant_longitude", "order_date", "time_orderd")
@@ -30,7 +31,11 @@ def history_features(orders: DataFrame, key: Sequence[str]) -> DataFrame:
     owners = (f"{sql} AS {kind}" for kind, sql in _OWNERS.items())
     timed = orders.selectExpr(f"struct({', '.join(key)}) AS own", f"{_START} AS start", "y", *owners)
     timed, measured = stage_and_measure(timed, "starts", n_rows="count(*)")
-    lines = timed.unpivot(["own", "start", "y"], list(_OWNERS), "kind", "owner").dropna(subset=["start", "owner"])
+    # An order makes up to six events, so a task that reads stored orders would have too many of them to shuffle.
+    n_events = 6 * measured["n_rows"]
+    n_tasks = tasks_for(orders.sparkSession, n_events)
+    dealt = timed.repartition(n_tasks, "own") if n_events > TASK_ROWS * timed.rdd.getNumPartitions() else timed
+    lines = dealt.unpivot(["own", "start", "y"], list(_OWNERS), "kind", "owner").dropna(subset=["start", "owner"])
 
     # An end lies half a minute before the first whole minute at which it counts, so it never ties with a probe.
     end = "start + ceil(least(greatest(y, 1), 1e15)) - 0.5D"
@@ -40,7 +45,7 @@ def history_features(orders: DataFrame, key: Sequence[str]) -> DataFrame:
     own_events = f"IF(y IS NULL, array({probe}), array({probe}, {begun}, {ended}))"
     events = lines.selectExpr("kind", "owner", f"inline({own_events})")
     weights = {name: name for name in ("opened", "closed", "minutes")}
-    known = running_totals(events, ["kind", "owner"], weights, 6 * measured["n_rows"]).where("value.phase = 0")
+    known = running_totals(events, ["kind", "owner"], weights, n_events).where("value.phase = 0")
 
     columns = {}
     for kind in _OWNERS:
@@ -48,5 +53,7 @@ def history_features(orders: DataFrame, key: Sequence[str]) -> DataFrame:
         columns[f"{kind}_mean_y"] = kind, "try_divide(minutes_before, closed_before)"
     columns["queue_length"] = "restaurant", "opened_before - closed_before"
     every_order = known.withColumn("own", F.col("value.own")).unionByName(timed.select("own"), allowMissingColumns=True)
-    features = (F.expr(f"max(IF(kind = '{kind}', {sql}, NULL)) AS {name}") for name, (kind, sql) in columns.items())
-    return every_order.groupBy(*(F.col("own")[name].alias(name) for name in key)).agg(*features)
+    own = (F.col("own")[name].alias(name) for name in key)
+    features = (F.expr(f"IF(kind = '{kind}', {sql}, NULL) AS {name}") for name, (kind, sql) in columns.items())
+    parts = every_order.select(*own, *features).repartition(tasks_for(orders.sparkSession, measured["n_rows"]), *key)
+    return parts.groupBy(*key).agg(*(F.max(name).alias(name) for name in columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions.windows import over
 from doortime.operators.joins import join_back, join_null_safe, row_bytes
-from doortime.session import shuffle_partitions
+from doortime.session import tasks_for
 from doortime.sources.scratch import stage, stage_and_measure
 
 # A table that is known to have no more rows than this is left to a plain window.
@@ -70,16 +70,20 @@ def running_totals(
         per_value = counts.repartition(*keys).groupBy(*keys, "value").agg(*sums)
         return per_value.selectExpr("*", *_sums_before(weights, keys, "value", "before"), *_totals(weights, keys))
     # Spark draws range bounds anew in every job, so the rows are stored together with the range they fell in.
-    ranged = stage(counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()), "ranges")
-    ranges = [*keys, "_range"]
+    n_ranges, ranges = tasks_for(counts.sparkSession, n_rows), [*keys, "_range"]
+    ranged = counts.repartitionByRange(n_ranges, *keys, "value").withColumn("_range", F.spark_partition_id())
+    ranged = stage(ranged, "ranges")
     per_range = ranged.groupBy(*ranges).agg(*sums)
-    offsets = per_range.selectExpr(*ranges, *_sums_before(weights, keys, "_range", "offset"), *_totals(weights, keys))
-    per_value = ranged.repartitionById(shuffle_partitions(counts.sparkSession), "_range").groupBy(*ranges, "value")
-    within = per_value.agg(*sums).selectExpr("*", *_sums_before(weights, ranges, "value", "within"))
-    return join_null_safe(within, stage(offsets, "range-offsets"), ranges).selectExpr(
+    across = *_sums_before(weights, keys, "_range", "offset"), *_totals(weights, keys)
+    offsets = per_range.selectExpr(*ranges, *across, f"count(*) {over(keys)} > 1 AS _is_cut")
+    # Only the first and the last group of a range can reach into another, which bounds this broadcast.
+    offsets = F.broadcast(stage(offsets.where("_is_cut"), "range-offsets"))
+    per_value = ranged.repartitionById(n_ranges, "_range").groupBy(*ranges, "value").agg(*sums)
+    within = *_sums_before(weights, ranges, "value", "within"), *_totals(weights, ranges, "in_range")
+    return join_null_safe(per_value.selectExpr("*", *within), offsets, ranges, "left").selectExpr(
         *(*keys, "value", *weights),
-        *(f"{name}_offset + {name}_within AS {name}_before" for name in weights),
-        *(f"{name}_total" for name in weights),
+        *(f"coalesce({name}_offset, 0) + {name}_within AS {name}_before" for name in weights),
+        *(f"coalesce({name}_total, {name}_in_range) AS {name}_total" for name in weights),
     )
 
 
@@ -110,5 +114,5 @@ def _sums_before(weights: Iterable[str], keys: Sequence[str], order: str, suffix
     return [f"coalesce(sum({weight}) {earlier}, 0) AS {weight}_{suffix}" for weight in weights]
 
 
-def _totals(weights: Iterable[str], keys: Sequence[str]) -> list[str]:
-    return [f"sum({weight}) {over(keys)} AS {weight}_total" for weight in weights]
+def _totals(weights: Iterable[str], keys: Sequence[str], suffix: str = "total") -> list[str]:
+    return [f"sum({weight}) {over(keys)} AS {weight}_{suffix}" for weight in weights]

@@ -1,6 +1,7 @@
 """The Spark session of the command line, and what the library needs from any other session."""
 
 import io
+import math
 import os
 import weakref
 import zipfile
@@ -38,6 +39,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The rows that one task is given to sort or to aggregate.
+TASK_ROWS = 1_000_000
+
 _equipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -52,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int | None) -> int:
+    """The session's shuffle partitions, or more if each would get over ``TASK_ROWS`` of ``n_rows``."""
+    return max(shuffle_partitions(spark), math.ceil((n_rows or 0) / TASK_ROWS))
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream that is started inside keeps its state in RocksDB, unless the session has chosen otherwise."""

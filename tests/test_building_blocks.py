@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from doortime import session
 from doortime.operators import joins, quantiles, ranking, reduction
 from doortime.operators.distributions import sketched_summary
 from doortime.operators.evaluation import error_metrics, sketched_fold_errors
@@ -137,3 +138,19 @@ def test_metrics_by_hand_with_one_of_the_callers(spark):
 def test_an_error_in_a_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def largest_task(rows) -> int:
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_running_totals_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", -1)
+    monkeypatch.setattr(session, "TASK_ROWS", 250)
+    rows = spark.range(4000).selectExpr("IF(id < 2000, NULL, id % 90) AS owner", "id AS value", "id % 5 AS size")
+    running = ranking.running_totals(rows, ["owner"], {"n": "size"}, n_rows=4000)
+    found = running.toPandas().sort_values("value")
+    sizes = found.groupby("owner", dropna=False).n
+    assert list(found.n_before) == list(sizes.cumsum() - found.n)
+    assert list(found.n_total) == list(sizes.transform("sum"))
+    assert len(found) == 4000 and largest_task(running) < 500
