@@ -124,3 +124,10 @@ def test_a_task_gets_a_bounded_range_and_only_the_columns_of_its_pairs(spark, mo
 
     shapes = ranges.each(rows.selectExpr(number_column(columns)), [0, 2], shape, "width bigint, n bigint").toPandas()
     assert set(shapes.width) == {2} and shapes.n.max() <= 1000 and shapes.n.sum() == 6000 - 6
+
+
+def test_spearman_matrix_is_exact_wherever_the_ranges_lie(spark, small_ranges):
+    table = crowded_columns(400)
+    found = as_matrix(correlation.correlation_matrix(as_rows(spark, table), list(table)))
+    assert len(found) == 7
+    np.testing.assert_allclose(found, table[list(found)].corr("spearman"), atol=1e-12)
