@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from doortime.functions.text import identifier
-from doortime.session import shuffle_partitions
+from doortime.session import shuffle_partitions, tasks_for
 from doortime.sources.scratch import stage_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -55,7 +55,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, n_rows: int | Non
     The rows of a frequent value are dealt out, by a hash of all their columns, over as many tasks as their number
     calls for.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = tasks_for(rows.sparkSession, n_rows)
     fair_share = max((n_rows or 0) / (4 * tasks), 1)
     dealt = per_key.withColumn("_ways", F.ceil(F.col("n") / fair_share)).drop("n")
     # Fewer than 4 * tasks values can exceed the fair share, which bounds this broadcast.
@@ -63,6 +63,8 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, n_rows: int | Non
     ways = F.expr(f"coalesce(_ways, IF({key} IS NULL, {4 * tasks}, 1))")
     salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable_columns(rows)), ways))
     copies = dealt.withColumn("_salt", F.expr("explode(sequence(0, greatest(_ways, 1) - 1))"))
+    if tasks > shuffle_partitions(rows.sparkSession):
+        salted, copies = (side.repartition(tasks, key, "_salt") for side in (salted, copies))
     return salted.drop("_ways").join(copies.drop("_ways").hint(method), [key, "_salt"], "left").drop("_salt")
 
 

@@ -154,3 +154,10 @@ def test_running_totals_take_more_tasks_for_more_rows(spark, monkeypatch):
     assert list(found.n_before) == list(sizes.cumsum() - found.n)
     assert list(found.n_total) == list(sizes.transform("sum"))
     assert len(found) == 4000 and largest_task(running) < 500
+
+
+def test_a_salted_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 250)
+    rows = spark.range(4000).selectExpr("id", "id DIV 2 AS key")
+    joined = joins.salted_join(rows, rows.groupBy("key").agg(F.expr("count(*) AS n"), F.min("id")), "key", 4000)
+    assert largest_task(joined) < 500 and joined.where("`min(id)` = 2 * key").count() == 4000
