@@ -1,10 +1,13 @@
 """The array arithmetic of boosting against cutting and counting row by row."""
 
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from doortime.models import trees
 from doortime.models.routing import Router
 from doortime.models.trees import Histograms, Tree
 
@@ -53,3 +56,45 @@ def test_histograms_run_on_over_many_blocks(signs):
             for tree, leaf in leaves.items()
         ]
         np.testing.assert_array_equal(found, np.block(expected))
+
+
+def plain_histograms(leaves: dict[Tree, np.ndarray], bins: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    per_tree = [
+        [np.bincount(leaf * w + b, weights, tree.n_leaves * w).reshape(-1, w) for b, w in zip(bins, WIDTHS)]
+        for tree, leaf in leaves.items()
+    ]
+    return np.block(per_tree)
+
+
+def lopsided_leaves(random: np.random.Generator, n_rows: int, shares: tuple[float, ...]) -> dict[Tree, np.ndarray]:
+    """Trees of 32, 16, 8 and 4 leaves, which have the given ``shares`` of the rows in their third leaf."""
+    return {
+        Tree((0,) * (n_leaves - 1)): np.where(random.random(n_rows) < share, 2, random.integers(n_leaves, size=n_rows))
+        for n_leaves, share in zip((32, 16, 8, 4), shares)
+    }
+
+
+@pytest.mark.parametrize("signs", [True, False])
+@pytest.mark.parametrize("expected_rows", [0, 10**7])
+@pytest.mark.parametrize("shares", [(0.9, 0.9, 0.9, 0.9), (0.9, 0, 1, 0.8), (1, 1, 1, 1)])
+def test_histograms_of_lopsided_trees_are_exact_in_tables_of_any_width(signs, expected_rows, shares):
+    random = np.random.default_rng(0)
+    bins, residuals = random_bins(random, 9000), random.integers(-9, 3, 9000) / 2
+    leaves = lopsided_leaves(random, 9000, shares)
+    for tree, leaf in leaves.items():
+        leaf[6000:] = (leaf[6000:] + 1) % tree.n_leaves
+    histograms = Histograms(list(leaves), WIDTHS, signs, expected_rows)
+    for block in np.split(np.arange(9000), 3):
+        histograms.count({tree: leaf[block] for tree, leaf in leaves.items()}, bins[:, block], residuals[block])
+    for found, weights in zip(histograms.totals(), (None, np.sign(residuals) if signs else residuals)):
+        np.testing.assert_array_equal(found, plain_histograms(leaves, bins, weights))
+
+
+def test_rows_of_crowded_leaves_are_counted_once_for_all_trees(monkeypatch):
+    random, added = np.random.default_rng(0), []
+    spy = partial(np.add)
+    spy.at = lambda sums, places, weights: added.append(len(places))
+    monkeypatch.setattr(trees, "np", SimpleNamespace(**vars(np) | {"add": spy}))
+    leaves = lopsided_leaves(random, 9000, (0.95, 0.95, 0.95, 0.95))
+    Histograms(list(leaves), WIDTHS, signs=True).count(leaves, random_bins(random, 9000), random.normal(size=9000))
+    assert 0 < sum(added) < 9000 * len(WIDTHS)
