@@ -265,3 +265,34 @@ def test_turns_that_bypass_the_driver_train_the_same_networks(features, monkeypa
     for relayed, expected in zip(TrainingSet(folds).fit(model).members, usual, strict=True):
         assert relayed.curve == expected.curve and np.array_equal(relayed.weights, expected.weights)
     assert len(passes) == model.epochs + 1
+
+
+@pytest.fixture
+def batch_setting(spark):
+    """The name of the limit on Arrow batches, which is unset for the test and put back afterwards."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    yield setting
+    spark.conf.unset(setting)
+    if earlier is not None:
+        spark.conf.set(setting, earlier)
+
+
+def test_boosting_hands_large_blocks_to_python_a_few_at_a_time(spark, features, monkeypatch, batch_setting):
+    large = spark.range(24, numPartitions=1).selectExpr("binary(repeat(string(id % 10), 1000000)) AS bins")
+    sizes = set()
+
+    def probed(*arguments):
+        sizes.update(sum_summaries(large, lambda batches: ({batch.num_rows: 1} for batch in batches), 1))
+        return sum_summaries(*arguments)
+
+    monkeypatch.setattr(boosting, "sum_summaries", probed)
+    TrainingSet.of_all(features).fit_all({str(n): replace(TREES, max_trees=n, max_leaves=2) for n in (1, 3)})
+    assert max(sizes) <= 5 and spark.conf.get(batch_setting, None) is None
+
+
+def test_boosting_leaves_a_chosen_batch_size_alone(spark, features, batch_setting):
+    spark.conf.set(batch_setting, "9m")
+    TrainingSet.of_all(features).fit(replace(TREES, max_trees=1, max_leaves=2))
+    assert spark.conf.get(batch_setting) == "9m"
