@@ -24,6 +24,7 @@ from doortime.models.fitting import BatchScored, TrainingSet, check_held_out_sha
 from doortime.models.leaf_medians import Brackets, Cells, coarse_counts
 from doortime.models.routing import Router
 from doortime.models.trees import Histograms, Tree
+from doortime.operators.packing import packed_codes, unpacked_codes
 from doortime.operators.reduction import SUMMARY_BYTES, add, sum_summaries
 from doortime.operators.splits import HELD_OUT_SHARE, Splits
 from doortime.schema import FEATURES, ORDERED_FEATURES
@@ -34,12 +35,12 @@ LOSSES = ("absolute", "squared")
 MIN_IMPROVEMENT = 1e-7
 
 # Each pass applies the trees since the residuals were last stored. After this many they are stored again.
-REWRITE_AFTER = 24
+REWRITE_AFTER = 16
 
 # Every task ships whole histograms, so a pass has one task per core: fewer for a small table, more for a huge one.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 250_000, 8_000_000
 
-# A block holds rows of one split: the bin of each feature, in as few bytes as the widest needs, and the residual.
+# A block holds rows of one split: the bin of each feature, in as few bits as it needs, and the residual.
 _BLOCKS = "split bigint, held_out boolean, bins binary, residuals binary"
 # Parquet would put a hundred blocks into one row group, which a single task has to read, and to hold all at once.
 _BLOCK_FILES = {
@@ -126,7 +127,7 @@ class _Block(NamedTuple):
     residuals: np.ndarray
 
     def packed(self) -> pa.RecordBatch:
-        content = [[self.split], [self.held_out], [self.bins.tobytes()], [self.residuals.tobytes()]]
+        content = [[self.split], [self.held_out], [packed_codes(self.bins)], [self.residuals.tobytes()]]
         return pa.record_batch(content, names=self._fields)
 
 
@@ -376,6 +377,5 @@ def _update_blocks(requests: Mapping[int, _Request], batches: Iterator[pa.Record
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for split, held_out, packed_bins, packed_residuals in zip(*batch.columns):
-            residuals, content = np.frombuffer(packed_residuals.as_buffer()), packed_bins.as_buffer()
-            bins = np.frombuffer(content, f"u{len(content) // (len(FEATURES) * len(residuals))}")
-            yield _Block(split.as_py(), held_out.as_py(), bins.reshape(len(FEATURES), -1), residuals)
+            bins = unpacked_codes(packed_bins.as_buffer(), len(FEATURES))
+            yield _Block(split.as_py(), held_out.as_py(), bins, np.frombuffer(packed_residuals.as_buffer()))

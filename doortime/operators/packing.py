@@ -1,5 +1,8 @@
 """Many rows as one compressed value, which Spark shuffles and caches without handling each row."""
 
+from functools import lru_cache
+
+import numpy as np
 import pyarrow as pa
 
 
@@ -14,3 +17,36 @@ def unpacked(content: pa.BinaryScalar) -> pa.RecordBatch:
     """The rows that were ``packed``; there must be one at least."""
     stream = pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
     return pa.concat_batches(list(stream))
+
+
+def packed_codes(codes: np.ndarray) -> bytes:
+    """A ``[column, row]`` matrix of unsigned ``codes``, in which columns of few bits share a word of its type."""
+    n_bits = bytes(greatest.bit_length() for greatest in codes.max(axis=1, initial=1).tolist())
+    n_words, places = _places(n_bits, 8 * codes.itemsize)
+    words = np.zeros((n_words, codes.shape[1]), codes.dtype)
+    for column, (word, shift) in zip(codes, places):
+        words[word] |= column << shift
+    return words.tobytes() + n_bits + codes.itemsize.to_bytes(2)
+
+
+def unpacked_codes(content: bytes | pa.Buffer, n_columns: int) -> np.ndarray:
+    """The matrix that ``packed_codes`` was given."""
+    content, end = memoryview(content), -n_columns - 2
+    n_bits, word_bytes = bytes(content[end:-2]), int.from_bytes(bytes(content[-2:]))
+    n_words, places = _places(n_bits, 8 * word_bytes)
+    words = np.frombuffer(content[:end], f"u{word_bytes}").reshape(n_words, -1)
+    codes = np.empty((n_columns, words.shape[1]), words.dtype)
+    for column, bits, (word, shift) in zip(codes, n_bits, places):
+        np.bitwise_and(words[word] >> shift if shift else words[word], 2**bits - 1, out=column)
+    return codes
+
+
+@lru_cache
+def _places(n_bits: bytes, word_bits: int) -> tuple[int, list[tuple[int, int]]]:
+    """The number of words, and the word and shift of each column. The widest go first, each to the first that fits."""
+    used, places = [0] * len(n_bits), [(0, 0)] * len(n_bits)
+    for column in sorted(range(len(n_bits)), key=n_bits.__getitem__, reverse=True):
+        word = next(word for word, bits in enumerate(used) if bits + n_bits[column] <= word_bits)
+        places[column] = word, used[word]
+        used[word] += n_bits[column]
+    return len(used) - used.count(0), places
