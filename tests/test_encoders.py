@@ -31,3 +31,9 @@ def test_a_stretch_looks_up_each_distinct_level_once_and_gives_every_row_its_slo
     ]
     assert indicator_slots(fitted, KNOWN).tolist() == expected and max(looked_up) == len(texts)
     assert np.array_equal(number_matrix(fitted, len(ORDERED_FEATURES)), numbers[1::3])
+
+
+def test_rows_are_not_copied_for_a_split_that_is_fitted_on_all_of_them():
+    batch, splits = pa.record_batch({"fold": [-1, 0, -1], "y": [1.0, 2.0, 3.0]}), [{-1, 0}, {-1}]
+    assert training_rows(batch, splits, 0) is batch
+    assert training_rows(batch, splits, 1)["y"].to_pylist() == [1.0, 3.0]
